@@ -21,3 +21,8 @@ def lists(values: np.ndarray | pa.Array, sizes: np.ndarray | list[int]) -> pa.Li
 def row_lists(rows: np.ndarray) -> pa.ListArray:
     """One list per row of a matrix."""
     return lists(rows.ravel(), np.full(len(rows), rows.shape[1]))
+
+
+def extended(table: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
+    """``table`` with further columns."""
+    return pa.table(dict(zip(table.column_names, table.columns)) | columns)

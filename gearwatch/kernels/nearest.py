@@ -1,136 +1,29 @@
-"""Distance arithmetic for one task of the neighbour join.
+"""The nearest points of one cell for one chunk of queries.
 
-``power`` is the order of the Minkowski distance: 1, 2 or infinity.
+Boxes rule out most of the cell. What remains is screened with fast, slightly inexact arithmetic and
+a margin for its error, and only the survivors are measured exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
-TIE_DECIMALS = 9
-TIE_MARGIN = 2e-9
-_LEAF_POINTS = 384
-_QUERY_BATCH = 2048
-
-
-def principal_frame(points: np.ndarray, power: float) -> tuple[np.ndarray, np.ndarray]:
-    """Origin and axes in which boxes fit tightly. Only Euclidean distance survives a rotation."""
-    origin = points.mean(axis=0)
-    if power != 2:
-        return origin, np.eye(points.shape[1])
-    centred = points - origin
-    axes = np.linalg.eigh(centred.T @ centred)[1]
-    return origin, axes * np.where(axes.sum(axis=0) < 0, -1, 1)
-
-
-def _halve(points, members, size, low, high) -> Iterator[tuple]:
-    """Cut near the median of the widest axis until the pieces are small or all alike.
-
-    Yields each piece's members and the corners of the region that it was cut out of.
-    """
-    inside = points[members]
-    spread = (inside - inside[0]).var(axis=0) if len(members) > size else np.zeros(1)
-    if not spread.max() > 0:
-        yield members, low, high
-        return
-    along = inside[:, spread.argmax()]
-    median = np.median(along)
-    lower = along <= median if median < along.max() else along < median
-    on_axis = np.arange(len(spread)) == spread.argmax()
-    cut = (along[lower].max() + along[~lower].min()) / 2
-    yield from _halve(points, members[lower], size, low, np.where(on_axis, cut, high))
-    yield from _halve(points, members[~lower], size, np.where(on_axis, cut, low), high)
-
-
-def _pieces(points: np.ndarray, size: int) -> list[tuple]:
-    everywhere = np.full(points.shape[1], np.inf)
-    return list(_halve(points, np.arange(len(points)), size, -everywhere, everywhere))
-
-
-def regions(points: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower and upper corners of boxes that tile all space, with about ``size`` points each."""
-    _, low, high = zip(*_pieces(points, size))
-    return np.array(low), np.array(high)
-
-
-def gaps(queries: np.ndarray, low: np.ndarray, high: np.ndarray, power: float) -> np.ndarray:
-    """The least distance to any point of a box, with a row per box and a column per query."""
-    total = np.zeros((len(low), len(queries)))
-    for along, lows, highs in zip(np.ascontiguousarray(queries.T), low.T, high.T):
-        outside = np.maximum(lows[:, None] - along, along - highs[:, None])
-        np.maximum(outside, total if power == np.inf else 0, out=outside)
-        total = outside if power == np.inf else total + outside**power
-    return np.sqrt(total) if power == 2 else total
-
-
-def reach(radius: np.ndarray, nearest_gap: np.ndarray, slack: float) -> np.ndarray:
-    """How far off a box may be and still be searched by a query with neighbours within ``radius``.
-
-    Slack shortens only the part beyond the nearest box: for an outlier all boxes are about equally
-    far, and shortening the whole radius would rule out every one of them.
-    """
-    return (radius + slack * nearest_gap) / (1 + slack) * (1 + 1e-12) + TIE_MARGIN
-
-
-def _shortlist(queries, leaves, low, high, k, power, radius, slack):
-    """Pairs (query, point) that include every query's ``k`` nearest and whatever ties with them."""
-    exponent = 2 if power == 2 else 1
-    sizes = np.linalg.norm(queries, axis=1)
-    noise = 1e-13 * (sizes + np.linalg.norm(np.maximum(-low, high), axis=1).max()) ** exponent
-    operands = _operands(queries, power, left=True)
-    box_gaps = gaps(queries, low, high, power)
-    home, nearest_gap = box_gaps.argmin(axis=0), box_gaps.min(axis=0)
-    best, radius, found = np.full((len(queries), k), np.inf), radius.copy(), []
-
-    def limit(rows):
-        return (radius[rows] + TIE_MARGIN) ** exponent + noise[rows]
-
-    def scan(leaf, rows):
-        members, right = leaves[leaf]
-        rough = _screen(operands[rows], right, power)
-        near = rough.min(axis=1) <= limit(rows)
-        rows, rough = rows[near], rough[near]
-        merged = np.hstack([best[rows], rough])
-        merged.partition(k - 1, axis=1)
-        best[rows] = merged[:, :k]
-        kth = (np.maximum(merged[:, k - 1], 0) + noise[rows]) ** (1 / exponent)
-        radius[rows] = np.minimum(radius[rows], kth)
-        row, column = np.divmod(np.flatnonzero(rough <= limit(rows)[:, None]), len(members))
-        found.append((rows[row], members[column], rough[row, column]))
-
-    for leaf in np.unique(home):
-        scan(leaf, np.flatnonzero(home == leaf))
-    for leaf in box_gaps.mean(axis=1).argsort():
-        wanted = (box_gaps[leaf] <= reach(radius, nearest_gap, slack)) & (home != leaf)
-        if wanted.any():
-            scan(leaf, np.flatnonzero(wanted))
-
-    rows, members, rough = map(np.concatenate, zip(*found))
-    keep = rough <= limit(slice(None))[rows]
-    return rows[keep], members[keep]
-
-
-def _operands(vectors: np.ndarray, power: float, left: bool) -> np.ndarray:
-    """Vectors in the form that ``_screen`` takes; Euclidean ones multiply to squared distances."""
-    if power == 2:
-        squares, ones = np.einsum("ij,ij->i", vectors, vectors), np.ones(len(vectors))
-        parts = [vectors, squares, ones] if left else [-2 * vectors, ones, squares]
-        vectors = np.column_stack(parts)
-    return vectors if left else np.ascontiguousarray(vectors.T)
-
+from gearwatch.kernels.boxes import (
+    TIE_DECIMALS,
+    TIE_MARGIN,
+    divide,
+    gaps,
+    lengths,
+    principal_frame,
+    reach,
+)
 
-def _screen(left: np.ndarray, right: np.ndarray, power: float) -> np.ndarray:
-    """Fast distances from some queries to one leaf: squared and slightly inexact if Euclidean."""
-    if power == 2:
-        return left @ right
-    combine = np.add if power == 1 else np.maximum
-    total = np.zeros((len(left), right.shape[1]))
-    step = np.empty_like(total)
-    for mine, theirs in zip(left.T, right):
-        combine(total, np.abs(np.subtract(mine[:, None], theirs, out=step), out=step), out=total)
-    return total
+_LEAF_POINTS = 384
+_BOX_AXES = 9
+_QUERY_BATCH = 4096
+# Rows worked on at a time, so that intermediate arrays stay in the processor's cache.
+_SCREEN_ROWS = 384
+_MEASURE_ROWS = 1024
 
 
 def nearest(
@@ -138,35 +31,129 @@ def nearest(
     points: np.ndarray,
     k: int,
     power: float,
-    radius: np.ndarray,
     slack: float = 0.0,
+    radius: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and distances of each query's ``k`` nearest ``points`` within its ``radius``.
+    """Row numbers and distances of each query's ``k`` nearest ``points``, nearest first.
 
-    Both results have ``k`` columns, nearest first; unused places hold row number -1. Distances
-    are compared at nine decimals, and ties go to the lower row number.
+    Distances are compared at nine decimals, and ties go to the lower row number. Points beyond a
+    query's ``radius`` are not looked for; the places that they leave empty hold row number -1.
     """
+    k = min(k, len(points))
+    radius = np.full(len(queries), np.inf) if radius is None else radius
     origin, axes = principal_frame(points, power)
     turned_points, turned_queries = (points - origin) @ axes, (queries - origin) @ axes
-    # An oversized piece consists of equal points, of which only the first k can be chosen.
-    pieces = [m if len(m) <= _LEAF_POINTS else m[:k] for m, _, _ in _pieces(turned_points, _LEAF_POINTS)]
-    leaves = [(m, _operands(turned_points[m], power, left=False)) for m in pieces]
-    low = np.array([turned_points[m].min(axis=0) for m in pieces])
-    high = np.array([turned_points[m].max(axis=0) for m in pieces])
+    # An oversized leaf consists of equal points, of which only the first k can be chosen.
+    leaves = [m if len(m) <= _LEAF_POINTS else m[:k] for m, *_ in divide(turned_points, _LEAF_POINTS)]
+    low = np.array([turned_points[leaf, :_BOX_AXES].min(axis=0) for leaf in leaves])
+    high = np.array([turned_points[leaf, :_BOX_AXES].max(axis=0) for leaf in leaves])
     # Queries that lie close together want the same leaves, so they are searched together.
-    in_turn = np.concatenate([m for m, _, _ in _pieces(turned_queries, _QUERY_BATCH)])
+    in_turn = np.concatenate([region.members for region in divide(turned_queries, _QUERY_BATCH)])
 
     neighbors, distances = np.full((len(queries), k), -1), np.zeros((len(queries), k))
-    for start in range(0, len(queries), _QUERY_BATCH):
-        batch = in_turn[start : start + _QUERY_BATCH]
-        rows, members = _shortlist(
-            turned_queries[batch], leaves, low, high, k, power, radius[batch], slack
-        )
-        exact = np.linalg.norm(queries[batch[rows]] - points[members], power, axis=1)
-        order = np.lexsort((members, exact.round(TIE_DECIMALS), rows.astype(np.uint16)))
-        counts = np.bincount(rows, minlength=len(batch))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(counts) - counts, counts)
+    for batch in _in_lots(in_turn, _QUERY_BATCH):
+        shortlist = _Shortlist(turned_queries[batch], turned_points, k, power, radius[batch])
+        leaf_gaps = gaps(turned_queries[batch, :_BOX_AXES], low, high, power)
+        home, nearest_gap = leaf_gaps.argmin(axis=0), leaf_gaps.min(axis=0)
+        for leaf in np.unique(home):
+            shortlist.screen(np.flatnonzero(home == leaf), leaves[leaf], first=True)
+        for leaf in leaf_gaps.mean(axis=1).argsort():
+            wanted = leaf_gaps[leaf] <= reach(shortlist.radius, nearest_gap, slack)
+            shortlist.screen(np.flatnonzero(wanted & (home != leaf)), leaves[leaf])
+
+        rows, members = shortlist.trim()
+        pairs = zip(_in_lots(batch[rows], _MEASURE_ROWS), _in_lots(members, _MEASURE_ROWS))
+        exact = np.concatenate([[], *(lengths(queries.take(q, 0) - points.take(p, 0), power) for q, p in pairs)])
+        order = _ranking(rows, exact.round(TIE_DECIMALS), members)
+        rank = np.arange(len(order)) - _starts(rows, len(batch))[rows[order]]
         order, rank = order[rank < k], rank[rank < k]
         neighbors[batch[rows[order]], rank] = members[order]
         distances[batch[rows[order]], rank] = exact[order]
     return neighbors, distances
+
+
+class _Shortlist:
+    """Pairs (query, point) that include each query's ``k`` nearest so far and all that tie.
+
+    Screened values are distances, or squared distances if Euclidean.
+    """
+
+    def __init__(self, queries, points, k, power, radius):
+        self.points, self.k, self.power, self.radius = points, k, power, radius
+        self.exponent = 2 if power == 2 else 1
+        size = lengths(queries, power) ** self.exponent
+        self.error = 8 * (queries.shape[1] + 8) * np.finfo(float).eps
+        self.noise = 4 * self.error * size
+        columns = [queries, size, np.ones(len(size))] if power == 2 else [queries]
+        self.queries = np.column_stack(columns)
+        self.pairs, self.count = [], 0
+
+    def screen(self, rows: np.ndarray, members: np.ndarray, first: bool = False) -> None:
+        if not len(rows):
+            return
+        points = self.points[members]
+        if self.power == 2:
+            points = np.column_stack([-2 * points, np.ones(len(points)), lengths(points, 2) ** 2])
+        columns = np.ascontiguousarray(points.T)
+        for lot in _in_lots(rows, _SCREEN_ROWS):
+            rough = _rough_distances(self.queries[lot], columns, self.power)
+            if first and len(members) >= self.k:
+                self._tighten(lot, np.partition(rough, self.k - 1, axis=1)[:, self.k - 1])
+            hits = np.flatnonzero(rough <= self._limit(lot)[:, None])
+            row = hits // len(members)
+            self.pairs.append((lot[row], members[hits - row * len(members)], rough.ravel()[hits]))
+            self.count += len(hits)
+        if self.count > 3 * self.k * len(self.queries):
+            self.trim()
+
+    def trim(self) -> tuple[np.ndarray, np.ndarray]:
+        """Shrink each radius to the k-th distance so far, and return the pairs within it."""
+        rows, members, rough = map(np.concatenate, zip(*self.pairs))
+        starts = _starts(rows, len(self.queries))
+        full = np.flatnonzero(np.diff(starts) >= self.k)
+        kth = np.sort(_sort_keys(rows, rough))[starts[full] + self.k - 1]
+        self._tighten(full, (kth.astype(np.uint32) + 1).view(np.float32))
+        keep = np.flatnonzero(rough <= self._limit(slice(None))[rows])
+        self.pairs, self.count = [(rows[keep], members[keep], rough[keep])], self.k * len(full)
+        return self.pairs[0][:2]
+
+    def _tighten(self, rows: np.ndarray, kth: np.ndarray) -> None:
+        at_most = (np.maximum(kth, 0) + self.noise[rows]) * (1 + 2 * self.error)
+        self.radius[rows] = np.minimum(self.radius[rows], at_most ** (1 / self.exponent))
+
+    def _limit(self, rows) -> np.ndarray:
+        return (self.radius[rows] + TIE_MARGIN) ** self.exponent * (1 + self.error) + self.noise[rows]
+
+
+def _rough_distances(queries: np.ndarray, columns: np.ndarray, power: float) -> np.ndarray:
+    if power == 2:
+        return queries @ columns
+    combine = np.add if power == 1 else np.maximum
+    total = np.zeros((len(queries), columns.shape[1]))
+    step = np.empty_like(total)
+    for mine, theirs in zip(queries.T, columns):
+        combine(total, np.abs(np.subtract(mine[:, None], theirs, out=step), out=step), out=total)
+    return total
+
+
+def _ranking(rows: np.ndarray, distances: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """The order by row, distance and member; the slow full sort is left for the near ties."""
+    keys = _sort_keys(rows, distances)
+    order = keys.argsort()
+    same = np.diff(keys[order]) == 0
+    tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    order[tied] = order[tied][np.lexsort([key[order[tied]] for key in (members, distances, rows)])]
+    return order
+
+
+def _sort_keys(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """One integer per pair that sorts by row, then by the value in single precision."""
+    return rows << 32 | np.maximum(values.astype(np.float32).view(np.int32), 0)
+
+
+def _starts(rows: np.ndarray, count: int) -> np.ndarray:
+    return np.append(0, np.bincount(rows, minlength=count).cumsum())
+
+
+def _in_lots(items: np.ndarray, size: int) -> list[np.ndarray]:
+    return [items[start : start + size] for start in range(0, len(items), size)]

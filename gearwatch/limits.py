@@ -27,3 +27,6 @@ CELL_ROWS = Limit("spark.gearwatch.cellRows", 200_000)
 
 # Distinct values that an exact quantile buffers for one group.
 QUANTILE_ROWS = Limit("spark.gearwatch.quantileRows", 250_000)
+
+# Rows of one key that go to the same task in a salted join.
+SALT_ROWS = Limit("spark.gearwatch.saltRows", 500_000)

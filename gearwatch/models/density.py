@@ -9,15 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from gearwatch.functions.numeric import reaches
-from gearwatch.operators.neighbors import nearest_neighbors
-from gearwatch.operators.outlier_factor import (
-    fit_densities,
-    outlier_factors,
-    without_farthest,
-    without_self,
-)
+from gearwatch.operators.outlier_factor import OutlierFactor
 from gearwatch.operators.quantiles import exact_quantile
-from gearwatch.operators.relational import assign, attach
+from gearwatch.operators.relational import aggregate, assign, attach
 from gearwatch.operators.scaling import fit_scaler, standardize
 from gearwatch.settings import DensitySettings
 from gearwatch.staging import stage
@@ -25,26 +19,6 @@ from gearwatch.staging import stage
 TRAINING = "split = 'train'"
 
 
-def search(
-    points: DataFrame,
-    training: DataFrame,
-    keys: Sequence[str],
-    settings: DensitySettings,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """Lists with one neighbour to spare.
-
-    A model with few training rows lists them all, so taking one off always leaves the model's k:
-    ``n_neighbors``, or one less than its training rows.
-    """
-    spare = settings.n_neighbors + 1
-    return nearest_neighbors(points, training, keys, spare, settings.metric, settings.slack, keep)
-
-
-def _scored(rows: DataFrame, factors: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return stage(rows.join(factors.hint("shuffle_hash"), [*keys, "pos"]))
-
-
 def _flagged(scores: DataFrame, thresholds: DataFrame, keys: Sequence[str]) -> DataFrame:
     with_threshold = attach(scores, thresholds.select(*keys, "threshold"), keys)
     return assign(with_threshold, is_anomaly=reaches("anomaly_score"))
@@ -52,22 +26,20 @@ def _flagged(scores: DataFrame, thresholds: DataFrame, keys: Sequence[str]) -> D
 
 @dataclass(frozen=True)
 class DensityModel:
-    """All that is needed to score new rows."""
+    """All that is needed to score new rows; ``points`` are the training rows, fitted."""
 
     keys: Sequence[str]
     features: Sequence[str]
     settings: DensitySettings
     scaler: DataFrame
     points: DataFrame
-    densities: DataFrame
     thresholds: DataFrame
 
     def score(self, rows: DataFrame, keep: Sequence[str] = ("ts",)) -> DataFrame:
         """``anomaly_score``, ``threshold`` and ``is_anomaly`` of the rows whose key has a model."""
+        factor = OutlierFactor(self.keys, self.settings.metric, self.settings.slack, keep)
         points = standardize(rows, self.scaler, self.keys, self.features)
-        neighbors = without_farthest(search(points, self.points, self.keys, self.settings))
-        factors = outlier_factors(neighbors, self.densities, self.keys)
-        scores = _scored(rows.select(*self.keys, "pos", *keep), factors, self.keys)
+        scores = factor.score(points, self.points, self.settings.n_neighbors)
         return _flagged(scores, self.thresholds, self.keys)
 
 
@@ -89,45 +61,55 @@ class DensityFit:
         """The same fit over fewer rows; the models are the same if all training rows remain."""
         return replace(self, rows=self.rows.where(condition))
 
+    @property
+    def factor(self) -> OutlierFactor:
+        keep = [*self.keep, "split"]
+        return OutlierFactor(self.keys, self.settings.metric, self.settings.slack, keep)
+
     @cached_property
     def scaler(self) -> DataFrame:
         scaler = fit_scaler(self.rows.where(TRAINING), self.keys, self.features)
-        return stage(scaler.where("train_rows > 1"))
+        sizes = aggregate(self.rows, self.keys, "count(*) AS model_rows").hint("shuffle_hash")
+        return stage(scaler.where("train_rows > 1").join(sizes, list(self.keys)))
 
     @cached_property
-    def points(self) -> DataFrame:
-        return standardize(self.rows, self.scaler, self.keys, self.features)
+    def largest_model(self) -> int:
+        return self.scaler.selectExpr("nvl(max(model_rows), 0)").first()[0]
 
     @cached_property
-    def training_points(self) -> DataFrame:
-        return self.points.where(TRAINING).select(*self.keys, "pos", "vector")
+    def points(self) -> DataFrame:
+        return standardize(self.rows, self.scaler, self.keys, self.features, ["model_rows"])
 
     @cached_property
     def neighbors(self) -> DataFrame:
         """Every row's nearest training rows, with one to spare and itself allowed."""
-        return search(self.points, self.training_points, self.keys, self.settings, ["ts", "split"])
+        return self.factor.search(self.points, self.points.where(TRAINING), self.settings.n_neighbors)
 
-    @cached_property
-    def densities(self) -> DataFrame:
-        return stage(fit_densities(without_self(self.neighbors.where(TRAINING)), self.keys))
+    def scores_for(self, neighbor_counts: Sequence[int]) -> DataFrame:
+        """Scores and fitted values for several values of ``n_neighbors``, from one search."""
+        return self.factor.fit(
+            self.points, TRAINING, neighbor_counts, self.largest_model, self.settings.leave_self_out
+        )
 
     @cached_property
     def scores(self) -> DataFrame:
-        shorten = without_self if self.settings.leave_self_out else without_farthest
-        factors = outlier_factors(shorten(self.neighbors), self.densities, self.keys)
-        return _scored(self.rows.select(*self.keys, "pos", "split", *self.keep), factors, self.keys)
+        return self.scores_for([self.settings.n_neighbors]).drop("n_neighbors")
 
     @cached_property
     def thresholds(self) -> DataFrame:
         training, level = self.scores.where(TRAINING), 1 - self.settings.contamination
-        return stage(exact_quantile(training, self.keys, "anomaly_score", level, "threshold"))
+        return stage(
+            exact_quantile(training, self.keys, "anomaly_score", level, "threshold", self.largest_model)
+        )
 
     @cached_property
     def results(self) -> DataFrame:
         """The scores of all rows, with ``threshold`` and ``is_anomaly``."""
-        return _flagged(self.scores, self.thresholds, self.keys)
+        return _flagged(self.scores.drop("k_distance", "density"), self.thresholds, self.keys)
 
     @cached_property
     def model(self) -> DensityModel:
-        tables = self.scaler, self.training_points, self.densities, self.thresholds
-        return DensityModel(self.keys, self.features, self.settings, *tables)
+        point = [*self.keys, "pos"]
+        fitted = self.scores.where(TRAINING).select(*point, "k_distance", "density")
+        points = self.points.where(TRAINING).select(*point, "vector").join(fitted, point, "left")
+        return DensityModel(self.keys, self.features, self.settings, self.scaler, points, self.thresholds)

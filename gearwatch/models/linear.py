@@ -35,8 +35,8 @@ _BLOCKS_PER_SHARD = 32
 
 def window_mean(windows: np.ndarray) -> np.ndarray:
     """The baseline that needs no training: every feature is rebuilt as its mean in the window."""
-    first = windows[:, :1]
-    return np.broadcast_to(first + (windows - first).mean(axis=1, keepdims=True), windows.shape)
+    rows = windows.shape[1]
+    return np.repeat(np.ones((1, rows)) @ windows / rows, rows, axis=1)
 
 
 @dataclass(frozen=True)

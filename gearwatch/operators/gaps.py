@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gearwatch.functions.clock import seconds_between
-from gearwatch.functions.numeric import count_missing, double
-from gearwatch.operators.ordering import Total, piece_of, running, with_position
-from gearwatch.operators.relational import aggregate, assign, over
+from gearwatch.functions.numeric import double
+from gearwatch.kernels.arrays import extended, matrix, row_lists
+from gearwatch.operators.chunks import schema_with
+from gearwatch.operators.ordering import piece_of, with_position
+from gearwatch.operators.relational import assign, over, per_column
 from gearwatch.operators.rolling import with_previous
 
+# Maps (wanted positions, known positions, known values) to the values at the wanted positions.
+_Estimate = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 def interpolate(
     series: DataFrame, keys: Sequence[str], columns: Sequence[str], deltas: Sequence[str] = ()
@@ -22,72 +29,84 @@ def interpolate(
     ``filled_count``, the number of values given to the row, and for each of ``deltas`` the column
     ``<name>_delta``: the change of the filled value from the row before, 0 in the first row.
     """
-    piece = [*keys, "_piece"]
-    home, following = piece_of(series, "pos"), piece_of(series, "pos + 1")
-    rows = assign(series, **{name: f"double({name})" for name in columns})
-    anchors = _anchors(assign(rows, _piece=home), keys, columns)
-    # A piece's last row is copied into the next piece, whose first delta depends on it.
-    rows = rows.selectExpr("*", "0 AS _side", f"explode(sequence({home}, {following})) AS _piece")
-
-    in_order = over(piece, ["_side", "pos"])
-    nearest = {
-        f"_{look}_{name}": (
-            f"{look}(IF({name} IS NULL, _anchor_{name}, struct(pos, {name} AS value)))"
-            f" IGNORE NULLS {in_order}"
-        )
-        for name in columns
-        for look in ("lag", "lead")
-    }
-    filled = assign(
-        assign(rows.unionByName(anchors, allowMissingColumns=True), **nearest).where("_side = 0"),
-        **{name: _on_line(name, f"_lag_{name}", f"_lead_{name}") for name in columns},
-        _missing=count_missing(columns),
-    )
-    changes = [
-        f"coalesce({name} - lag({name}) {in_order}, 0D) AS {name}_delta" for name in deltas
-    ]
-    counted = f"_missing - {count_missing(columns)} AS filled_count"
-    result = filled.selectExpr(*series.columns, counted, *changes, "_piece")
-    return result.where(f"_piece = {home}").drop("_piece")
-
-
-def _anchors(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Two rows per piece with each column's nearest known value before and after the piece."""
-
-    def outermost(name: str, end: str) -> str:
-        known_pos = f"IF({name} IS NULL, NULL, pos)"
-        point = f"struct({end}({known_pos}) AS pos, {end}_by({name}, {known_pos}) AS value)"
-        return f"IF({end}({known_pos}) IS NULL, NULL, {point}) AS _{end}_{name}"
-
-    def side(number: int, look: str, end: str) -> str:
-        points = ", ".join(
-            f"{look}(_{end}_{name}) IGNORE NULLS {over(keys, ['_piece'])} AS _anchor_{name}"
-            for name in columns
-        )
-        return f"struct({number} AS _side, {points})"
+    return _fill(series, keys, columns, "pos", np.interp, deltas)
 
-    piece = [*keys, "_piece"]
-    ends = aggregate(rows, piece, *(outermost(n, end) for n in columns for end in ("min", "max")))
-    sides = f"array({side(-1, 'lag', 'max')}, {side(1, 'lead', 'min')}) AS _sides"
-    return ends.selectExpr(*piece, sides).selectExpr(*piece, "inline(_sides)")
 
+def fill_forward(
+    series: DataFrame, keys: Sequence[str], columns: Sequence[str], index: str = "pos"
+) -> DataFrame:
+    """Give each null the column's last known value before it by ``index``, as a double."""
 
-def _on_line(name: str, before: str, after: str) -> str:
-    slope = f"({after}.value - {before}.value) / ({after}.pos - {before}.pos)"
-    between = f"{before}.value + {slope} * (pos - {before}.pos)"
-    return f"coalesce({name}, {between}, {before}.value, {after}.value)"
+    def last_known(wanted: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.append(np.nan, values)[known.searchsorted(wanted, side="right")]
 
+    return _fill(series, keys, columns, index, last_known).drop("filled_count")
 
-def fill_forward(
-    series: DataFrame, keys: Sequence[str], columns: Sequence[str], index: str = "pos"
+
+def _fill(
+    series: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    index: str,
+    estimate: _Estimate,
+    deltas: Sequence[str] = (),
 ) -> DataFrame:
-    """Give each null the column's last known value before it by ``index``."""
-    latest = {
-        name: Total("max", f"IF({name} IS NULL, NULL, struct({index}, {name} AS value))")
-        for name in columns
-    }
-    carried = running(series, keys, index, **latest)
-    return assign(carried, **{name: f"{name}.value" for name in columns})
+    """Fill piece by piece; anchors stand in for the known values beyond a piece's borders."""
+    kept = [name for name in series.columns if name not in columns]
+
+    def fill_piece(piece: pa.Table) -> pa.Table:
+        piece = piece.sort_by(index)
+        at, values = piece[index].to_numpy(), matrix(piece["_values"])
+        own = np.flatnonzero(piece["_own"].to_numpy())
+
+        def column_at(name: str, wanted: np.ndarray) -> np.ndarray:
+            column = values[:, columns.index(name)]
+            known = ~np.isnan(column)
+            return estimate(wanted, at[known], column[known]) if known.any() else wanted * np.nan
+
+        filled = {name: column_at(name, at[own]) for name in columns}
+        changes = [np.nan_to_num(filled[name] - column_at(name, at[own] - 1)) for name in deltas]
+        results = np.column_stack([*filled.values(), *changes])
+        given = np.isnan(values[own]) & ~np.isnan(results[:, : len(columns)])
+        return extended(
+            piece.select(kept).take(own),
+            _results=row_lists(results),
+            filled_count=given.sum(axis=1, dtype=np.int32),
+        )
+
+    pieces = assign(series, _piece=piece_of(series, index))
+    values = f"array({', '.join(f'double({name})' for name in columns)}) AS _values"
+    filled = (
+        pieces.selectExpr(*kept, "_piece", values, "true AS _own")
+        .unionByName(_anchors(pieces, keys, columns, index), allowMissingColumns=True)
+        .groupBy(*keys, "_piece")
+        .applyInArrow(fill_piece, schema_with(series, kept, "_results array<double>, filled_count int"))
+    )
+    changes = [f"{name}_delta" for name in deltas]
+    results = {c: f"nanvl(get(_results, {i}), NULL)" for i, c in enumerate([*columns, *changes])}
+    return assign(filled, **results).selectExpr(*series.columns, "filled_count", *changes)
+
+
+def _anchors(pieces: DataFrame, keys: Sequence[str], columns: Sequence[str], index: str) -> DataFrame:
+    """For each piece and column, rows with just its nearest known values before and after."""
+    known_at = f"IF({{0}} IS NULL, NULL, {index})"
+    ends = per_column(
+        pieces,
+        [*keys, "_piece"],
+        columns,
+        "_column",
+        _min=f"struct(min({known_at}) AS at, double(min_by({{0}}, {known_at})) AS value)",
+        _max=f"struct(max({known_at}) AS at, double(max_by({{0}}, {known_at})) AS value)",
+    )
+    nearest = ", ".join(
+        f"{look}(nvl2({end}.at, {end}, NULL)) IGNORE NULLS {over([*keys, '_column'], ['_piece'])}"
+        for look, end in (("lag", "_max"), ("lead", "_min"))
+    )
+    anchors = ends.selectExpr("*", f"array_compact(array({nearest})) AS _nearest")
+    values = ", ".join(f"IF(_column = '{name}', _anchor.value, NULL)" for name in columns)
+    return anchors.selectExpr("*", "explode(_nearest) AS _anchor").selectExpr(
+        *keys, "_piece", f"_anchor.at AS {index}", f"array({values}) AS _values", "false AS _own"
+    )
 
 
 def sampling_holes(df: DataFrame, keys: Sequence[str], interval_seconds: float) -> DataFrame:

@@ -16,12 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from gearwatch.kernels import nearest as geometry
-from gearwatch.kernels.arrays import lists, matrix, row_lists
-from gearwatch.limits import BLOCK_ROWS, CELL_ROWS
+from gearwatch.kernels import boxes
+from gearwatch.kernels.arrays import extended, lists, matrix, row_lists
+from gearwatch.kernels.nearest import nearest
+from gearwatch.limits import CELL_ROWS
+from gearwatch.operators.chunks import Chunks, schema_with
 from gearwatch.operators.relational import aggregate, assign, attach, top_rows
 from gearwatch.staging import stage
 
@@ -34,8 +35,6 @@ _POWERS = {
     "l1": 1,
     "chebyshev": math.inf,
 }
-_COPIES_PER_QUERY = 8
-_ROWS_PER_TASK = 150_000
 _SAMPLE_ROWS = 16_384
 _CHILDREN = 64
 
@@ -68,22 +67,18 @@ def nearest_neighbors(
     join = _NeighborJoin(keys, keep, k, minkowski_power(metric), slack)
     queries = queries.selectExpr(*join.query, "vector", "'' AS _cell")
     candidates = candidates.selectExpr(*keys, "pos", "vector", "'' AS _cell")
-    loads = _Loads.count(queries, candidates, join.cell)
-    cell_rows = CELL_ROWS.of(queries)
-    if loads.largest_side <= cell_rows:
-        return stage(join.search(queries, candidates, loads))
-
-    large = loads.cells.where(f"_side_rows > {cell_rows}").select(*keys)
-    small_keys = join.search(*(attach(df, large, keys, "left_anti") for df in (queries, candidates)))
-    large_keys = join.search_many_cells(
-        *(attach(df, large, keys, "left_semi") for df in (queries, candidates)), cell_rows
-    )
-    return stage(small_keys.unionByName(large_keys))
+    chunks, cell_rows = Chunks(queries, candidates, join.cell), CELL_ROWS.of(queries)
+    found = chunks.apply(*join.answering(queries), where=f"side_rows <= {cell_rows}")
+    if chunks.largest_side > cell_rows:
+        large = chunks.sizes.where(f"side_rows > {cell_rows}")
+        queries, candidates = (attach(df, large, keys, "left_semi") for df in (queries, candidates))
+        found = found.unionByName(join.search_many_cells(queries, candidates, cell_rows))
+    return stage(found)
 
 
 def recall(found: DataFrame, exact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the share of ``found`` neighbours that are no farther than the ``exact`` k-th."""
-    radius = f"element_at(distances, -1) + {geometry.TIE_MARGIN} AS _radius"
+    radius = f"element_at(distances, -1) + {boxes.TIE_MARGIN} AS _radius"
     return aggregate(
         found.join(exact.selectExpr(*keys, "pos", radius), [*keys, "pos"]),
         keys,
@@ -92,72 +87,6 @@ def recall(found: DataFrame, exact: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
-@dataclass(frozen=True)
-class _Loads:
-    """How many chunks the rows of each cell are dealt into; each chunk gets the cell's side table.
-
-    Chunks grow with the side table, which keeps its copies in proportion to the rows.
-    """
-
-    cells: DataFrame
-    largest_side: int
-    total_rows: int
-
-    @classmethod
-    def count(cls, rows: DataFrame, side: DataFrame, cell: list[str]) -> _Loads:
-        both = _tagged_union(rows.select(*cell), side.select(*cell))
-        chunk_rows = f"greatest({BLOCK_ROWS.of(rows)}, count_if(_side) / {_COPIES_PER_QUERY})"
-        cells = stage(
-            aggregate(
-                both,
-                cell,
-                "count_if(_side) AS _side_rows",
-                "count_if(NOT _side) AS _rows",
-                f"ceil(count_if(NOT _side) / {chunk_rows}) AS _chunks",
-            ).where("_side_rows > 0 AND _rows > 0")
-        )
-        largest, total = cells.selectExpr("max(_side_rows)", "sum(_rows)").first()
-        return cls(cells, largest or 0, total or 0)
-
-
-def _tagged_union(rows: DataFrame, side: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "false AS _side").unionByName(
-        side.selectExpr("*", "true AS _side"), allowMissingColumns=True
-    )
-
-
-def _meet(
-    rows: DataFrame,
-    side: DataFrame,
-    cell: list[str],
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    loads: _Loads | None = None,
-) -> DataFrame:
-    """Call ``work`` on each bounded chunk of a cell's ``rows`` and on the cell's whole ``side``."""
-
-    def split_and_work(chunk: pa.Table) -> pa.Table:
-        return work(chunk.filter(pc.invert(chunk["_side"])), chunk.filter(chunk["_side"]))
-
-    loads = loads or _Loads.count(rows, side, cell)
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(parallelism, loads.total_rows // _ROWS_PER_TASK)
-    chunks = "IF(_side, sequence(0, _chunks - 1), array(pmod(xxhash64(pos), _chunks)))"
-    dealt = (
-        attach(_tagged_union(rows, side), loads.cells.select(*cell, "_chunks"), cell)
-        .selectExpr("*", f"explode({chunks}) AS _chunk")
-        .selectExpr("*", f"int(pmod(hash({', '.join(cell)}) + _chunk, {tasks})) AS _task")
-    )
-    # The chunks of one cell go to different tasks in turn; hashing would let them collide.
-    grouped = dealt.repartitionById(tasks, "_task").groupBy("_task", *cell, "_chunk")
-    return grouped.applyInArrow(split_and_work, schema)
-
-
-def _schema(df: DataFrame, columns: Sequence[str], added: str) -> str:
-    types = dict(df.dtypes)
-    return ", ".join([*(f"{name} {types[name]}" for name in columns), added])
-
-
 @dataclass(frozen=True)
 class _NeighborJoin:
     keys: Sequence[str]
@@ -174,32 +103,28 @@ class _NeighborJoin:
     def query(self) -> list[str]:
         return [*self.keys, "pos", *self.keep]
 
-    def search(
-        self,
-        queries: DataFrame,
-        candidates: DataFrame,
-        loads: _Loads | None = None,
-        also_keep: Sequence[str] = (),
-    ) -> DataFrame:
-        """Answer each query from the cell that it is addressed to, within any ``_radius``."""
+    def answering(self, queries: DataFrame, also_keep: Sequence[str] = ()) -> tuple[Callable, str]:
+        """The work and schema that answer queries from one cell, within any ``_radius``."""
         kept, k, power, slack = [*self.query, *also_keep], self.k, self.power, self.slack
+        bounded = "_radius" in queries.columns
 
         def answer(asked: pa.Table, points: pa.Table) -> pa.Table:
             asked, points = asked.sort_by("pos"), points.sort_by("pos")
-            bounded = "_radius" in asked.column_names
-            radius = asked["_radius"].to_numpy() if bounded else np.full(len(asked), np.inf)
+            radius = asked["_radius"].to_numpy() if bounded else None
             vectors = matrix(asked["vector"]), matrix(points["vector"])
-            rows, distances = geometry.nearest(*vectors, k, power, radius, slack)
+            rows, distances = nearest(*vectors, k, power, slack, radius)
             used = rows >= 0
-            sizes = used.sum(axis=1)
-            return (
-                asked.select(kept)
-                .append_column("neighbor_pos", lists(points["pos"].to_numpy()[rows[used]], sizes))
-                .append_column("distances", lists(distances[used], sizes))
+            return extended(
+                asked.select(kept),
+                neighbor_pos=lists(points["pos"].to_numpy()[rows[used]], used.sum(axis=1)),
+                distances=lists(distances[used], used.sum(axis=1)),
             )
 
-        schema = _schema(queries, kept, "neighbor_pos array<bigint>, distances array<double>")
-        return _meet(queries, candidates, self.cell, answer, schema, loads)
+        added = "neighbor_pos array<bigint>, distances array<double>"
+        return answer, schema_with(queries, kept, added)
+
+    def search(self, queries: DataFrame, cells: DataFrame, also_keep: Sequence[str] = ()) -> DataFrame:
+        return Chunks(queries, cells, self.cell).apply(*self.answering(queries, also_keep))
 
     def search_many_cells(
         self, queries: DataFrame, candidates: DataFrame, cell_rows: int
@@ -239,23 +164,21 @@ class _NeighborJoin:
         def plan(sample: pa.Table) -> pa.Table:
             points = matrix(sample.sort_by("pos")["vector"])
             share = max(0.9 * cell_rows / sample["_size"][0].as_py(), 1 / _CHILDREN)
-            origin, axes = geometry.principal_frame(points, power)
-            low, high = geometry.regions((points - origin) @ axes, int(share * len(points)))
-            frame = np.tile(np.vstack([origin, axes]).ravel(), (len(low), 1))
-            children = (
-                sample.select(cell)
-                .take([0] * len(low))
-                .append_column("_child", pa.array(np.arange(len(low))))
-                .append_column("_frame", row_lists(frame))
-                .append_column("_low", row_lists(low))
-                .append_column("_high", row_lists(high))
+            origin, axes = boxes.principal_frame(points, power)
+            _, low, high = zip(*boxes.divide((points - origin) @ axes, int(share * len(points))))
+            children = extended(
+                sample.select(cell).take([0] * len(low)),
+                _child=np.arange(len(low)),
+                _frame=row_lists(np.tile(np.vstack([origin, axes]).ravel(), (len(low), 1))),
+                _low=row_lists(np.array(low)),
+                _high=row_lists(np.array(high)),
             )
             return children if len(children) > 1 else children.slice(0, 0)
 
         # Only the shapes of the cells come from the sample; every point is then placed in one.
         sample = oversized.where(f"pmod(xxhash64(_cell, pos), _size) < {_SAMPLE_ROWS}")
-        boxes = "_child bigint, _frame array<double>, _low array<double>, _high array<double>"
-        return sample.groupBy(*cell).applyInArrow(plan, _schema(sample, cell, boxes))
+        added = "_child bigint, _frame array<double>, _low array<double>, _high array<double>"
+        return sample.groupBy(*cell).applyInArrow(plan, schema_with(sample, cell, added))
 
     def _shrink(self, regions: DataFrame, placed: DataFrame, dimensions: int) -> DataFrame:
         """Replace each region by the bounding box of the points that fell in it."""
@@ -264,11 +187,11 @@ class _NeighborJoin:
             return f"array({', '.join(f'{function}(_turned[{i}])' for i in range(dimensions))})"
 
         child = [*self.cell, "_child"]
-        boxes = aggregate(placed, child, f"{corner('min')} AS _low", f"{corner('max')} AS _high")
-        return boxes.join(regions.drop("_low", "_high"), child)
+        tight = aggregate(placed, child, f"{corner('min')} AS _low", f"{corner('max')} AS _high")
+        return tight.join(regions.drop("_low", "_high"), child)
 
     def _choose_children(
-        self, rows: DataFrame, boxes: DataFrame, with_coordinates: bool = False
+        self, rows: DataFrame, level: DataFrame, with_coordinates: bool = False
     ) -> DataFrame:
         """Add ``_child``: the nearest box, or for rows with a ``_radius`` every box within it."""
         columns, power, slack = rows.columns, self.power, self.slack
@@ -278,28 +201,27 @@ class _NeighborJoin:
             frame = matrix(children["_frame"])[0].reshape(-1, vectors.shape[1])
             turned = (vectors - frame[0]) @ frame[1:]
             low, high = matrix(children["_low"]), matrix(children["_high"])
-            gaps = geometry.gaps(turned, low, high, power)
+            gaps = boxes.gaps(turned, low, high, power)
             if "_radius" in columns:
                 radius = chunk["_radius"].to_numpy()
-                box, row = np.nonzero(gaps <= geometry.reach(radius, gaps.min(axis=0), slack))
+                box, row = np.nonzero(gaps <= boxes.reach(radius, gaps.min(axis=0), slack))
             else:
                 box, row = gaps.argmin(axis=0), np.arange(len(chunk))
-            chosen = chunk.select(columns).take(row)
-            chosen = chosen.append_column("_child", children["_child"].take(box))
-            return chosen.append_column("_turned", row_lists(turned)) if with_coordinates else chosen
+            chosen = extended(chunk.select(columns).take(row), _child=children["_child"].take(box))
+            return extended(chosen, _turned=row_lists(turned)) if with_coordinates else chosen
 
         added = "_child bigint" + (", _turned array<double>" if with_coordinates else "")
-        return _meet(rows, boxes, self.cell, choose, _schema(rows, columns, added))
+        return Chunks(rows, level, self.cell).apply(choose, schema_with(rows, columns, added))
 
-    def _enter_children(self, rows: DataFrame, boxes: DataFrame, chosen: DataFrame) -> DataFrame:
-        staying = attach(rows, boxes.select(*self.cell).distinct(), self.cell, "left_anti")
+    def _enter_children(self, rows: DataFrame, level: DataFrame, chosen: DataFrame) -> DataFrame:
+        staying = attach(rows, level.select(*self.cell).distinct(), self.cell, "left_anti")
         moved = assign(chosen, _cell="concat(_cell, '/', _child)").select(*rows.columns)
         return staying.unionByName(moved)
 
     def _descend(self, queries: DataFrame, levels: list[DataFrame]) -> DataFrame:
         """Address queries to leaf cells, other than any ``_home`` that they have been to."""
-        for boxes in levels:
-            queries = self._enter_children(queries, boxes, self._choose_children(queries, boxes))
+        for level in levels:
+            queries = self._enter_children(queries, level, self._choose_children(queries, level))
             if "_home" in queries.columns:
                 queries = queries.where("_cell != _home")
             queries = stage(queries)
@@ -310,7 +232,7 @@ class _NeighborJoin:
         query = [*self.keys, "pos"]
         entries = (
             "zip_with(neighbor_pos, distances, (p, d) -> "
-            f"struct(rint(d * 1e{geometry.TIE_DECIMALS}) AS _tie, p AS _pos, d AS _distance))"
+            f"struct(rint(d * 1e{boxes.TIE_DECIMALS}) AS _tie, p AS _pos, d AS _distance))"
         )
         offers = others.selectExpr(*query, f"inline({entries})")
         best_offers = aggregate(

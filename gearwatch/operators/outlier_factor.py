@@ -1,68 +1,191 @@
-"""The Local Outlier Factor (Breunig, Kriegel, Ng and Sander, 2000) as joins over neighbour lists.
+"""The Local Outlier Factor (Breunig, Kriegel, Ng and Sander, 2000) in novelty mode.
 
-One search for a neighbour more than needed serves both fitting and scoring: ``without_self`` and
-``without_farthest`` each take one entry off its lists.
+Rows have ``pos`` and ``vector``; only training rows are ever neighbours. A model's k is the wanted
+number of neighbours, or one less than its training rows. One search for a neighbour more than that
+serves both fitting, which leaves a row itself out, and scoring, which leaves the farthest out.
+
+Most models are small, and are worked out in the task that searches them. For the others, the
+neighbours' values are looked up with joins, so that a model may be of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gearwatch.operators.relational import aggregate, assign, fits_broadcast
-from gearwatch.staging import stage
+from gearwatch.kernels.arrays import extended, matrix
+from gearwatch.kernels.nearest import nearest
+from gearwatch.kernels.outliers import REACH_FLOOR, Lists
+from gearwatch.limits import BLOCK_ROWS, CELL_ROWS
+from gearwatch.operators.chunks import Chunks, schema_with
+from gearwatch.operators.neighbors import minkowski_power, nearest_neighbors
+from gearwatch.operators.relational import aggregate, assign, attach, checked_for_broadcast
+from gearwatch.staging import concurrently, stage
 
-# The small constant keeps the density of many equal rows finite.
-_DENSITY = "1 / (1e-10 + avg(greatest(distance, neighbor_k_distance)))"
+_LISTS = ("neighbor_pos", "distances")
+_DENSITY = f"(1 / ({REACH_FLOOR} + avg(greatest(distance, neighbor_k_distance))))"
+_BLOCKS_PER_SMALL_MODEL = 2
 
 
 def without_farthest(neighbors: DataFrame) -> DataFrame:
-    return _without(neighbors, "size(neighbor_pos)")
+    return assign(neighbors, **{name: f"slice({name}, 1, size({name}) - 1)" for name in _LISTS})
 
 
 def without_self(neighbors: DataFrame) -> DataFrame:
     """Take each row out of its own list, or the farthest neighbour if it is not in there."""
-    return _without(neighbors, "nvl(nullif(array_position(neighbor_pos, pos), 0), size(distances))")
-
-
-def _without(neighbors: DataFrame, place: str) -> DataFrame:
+    place = "int(nvl(nullif(array_position(neighbor_pos, pos), 0), size(distances)))"
     shortened = {
         name: f"concat(slice({name}, 1, _place - 1), slice({name}, _place + 1, size({name})))"
-        for name in ("neighbor_pos", "distances")
+        for name in _LISTS
     }
-    return assign(assign(neighbors, _place=f"int({place})"), **shortened).drop("_place")
-
-
-def fit_densities(neighbors: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``k_distance`` and local reachability ``density`` of training rows, from their lists."""
-    k_distances = stage(neighbors.selectExpr(*keys, "pos", "array_max(distances) AS k_distance"))
-    return aggregate(
-        _edges(neighbors, k_distances, keys, ["k_distance"]),
-        [*keys, "pos"],
-        "int(count(*)) AS neighbor_count",
-        "max(distance) AS k_distance",
-        f"{_DENSITY} AS density",
-    )
-
-
-def outlier_factors(neighbors: DataFrame, densities: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``anomaly_score``: the neighbours' mean fitted density over the row's own density."""
-    return aggregate(
-        _edges(neighbors, densities, keys, ["k_distance", "density"]),
-        [*keys, "pos"],
-        f"avg(neighbor_density) / ({_DENSITY}) AS anomaly_score",
-    )
+    return assign(assign(neighbors, _place=place), **shortened).drop("_place")
+
+
+@dataclass(frozen=True)
+class OutlierFactor:
+    """Fits and scores one model per key. The columns ``keep`` are carried into the results."""
+
+    keys: Sequence[str]
+    metric: str = "euclidean"
+    slack: float = 0.0
+    keep: Sequence[str] = ()
+
+    def search(self, points: DataFrame, training: DataFrame, n_neighbors: int) -> DataFrame:
+        """Neighbour lists with one entry to spare."""
+        arguments = self.keys, n_neighbors + 1, self.metric, self.slack, self.keep
+        return nearest_neighbors(points, training, *arguments)
+
+    def fit(
+        self,
+        points: DataFrame,
+        training: str,
+        counts: Sequence[int],
+        largest: int,
+        leave_self_out: bool = False,
+    ) -> DataFrame:
+        """Fit to the rows that meet the condition ``training`` and score all, for each of ``counts``.
+
+        The condition is on ``keep``, and every key must have two such rows. ``points`` must have
+        ``model_rows``, the size of their key, which is at most ``largest``. Returns staged rows with
+        ``n_neighbors``, ``anomaly_score`` and, for training rows, ``k_distance`` and ``density``.
+        """
+        limit = _BLOCKS_PER_SMALL_MODEL * BLOCK_ROWS.of(points)
+        arguments = training, counts, leave_self_out
+        parts = [lambda: self._fit_in_tasks(points.where(f"model_rows <= {limit}"), *arguments)]
+        if largest > limit:
+            parts.append(lambda: self._fit_by_joins(points.where(f"model_rows > {limit}"), *arguments))
+        return reduce(DataFrame.unionByName, concurrently(points.sparkSession, *parts))
+
+    def score(self, points: DataFrame, fitted: DataFrame, n_neighbors: int) -> DataFrame:
+        """Staged ``anomaly_score`` of new rows, given training rows with their fitted values."""
+        kept, power, slack = self._kept, minkowski_power(self.metric), self.slack
+
+        def score_chunk(rows: pa.Table, model: pa.Table) -> pa.Table:
+            rows, model = rows.sort_by("pos"), model.sort_by("pos")
+            k = min(n_neighbors, len(model) - 1)
+            lists = Lists(*nearest(matrix(rows["vector"]), matrix(model["vector"]), k, power, slack))
+            factors = lists.factors(model["k_distance"].to_numpy(), model["density"].to_numpy())
+            return extended(rows.select(kept), anomaly_score=factors)
+
+        limit = CELL_ROWS.of(points)
+        chunks = Chunks(points.select(*kept, "vector"), fitted, self.keys)
+        schema = schema_with(points, kept, "anomaly_score double")
+        scores = chunks.apply(score_chunk, schema, where=f"side_rows <= {limit}")
+        if chunks.largest_side > limit:
+            large = chunks.sizes.where(f"side_rows > {limit}")
+            points, fitted = (attach(df, large, self.keys, "left_semi") for df in (points, fitted))
+            lists = _with_k(self.search(points, fitted, n_neighbors), str(n_neighbors))
+            factors = _factors(lists, fitted, self.keys)
+            scores = scores.unionByName(lists.select(*kept).join(factors, [*self.keys, "pos"]))
+        return stage(scores)
+
+    @property
+    def _kept(self) -> list[str]:
+        return [*self.keys, "pos", *self.keep]
+
+    def _fit_in_tasks(
+        self, points: DataFrame, training: str, counts: Sequence[int], leave_self_out: bool
+    ) -> DataFrame:
+        kept, power, slack = self._kept, minkowski_power(self.metric), self.slack
+
+        def fit_model(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("pos")
+            vectors, trains = matrix(rows["vector"]), rows["_trains"].to_numpy()
+            own = np.where(trains, trains.cumsum() - 1, -1)
+            widest = Lists(*nearest(vectors, vectors[trains], max(counts) + 1, power, slack))
+            results = []
+            for count in counts:
+                spare = widest.first(count + 1)
+                others = spare.without(own)
+                k_distances = others.distances[:, -1]
+                densities = others.densities(k_distances[trains])
+                scoring = others if leave_self_out else spare.first(-1)
+                results.append(
+                    extended(
+                        rows.select(kept),
+                        n_neighbors=np.full(len(rows), count, np.int32),
+                        anomaly_score=scoring.factors(k_distances[trains], densities[trains]),
+                        k_distance=pa.array(k_distances, mask=~trains),
+                        density=pa.array(densities, mask=~trains),
+                    )
+                )
+            return pa.concat_tables(results)
+
+        added = "n_neighbors int, anomaly_score double, k_distance double, density double"
+        models = points.selectExpr(*kept, "vector", f"{training} AS _trains").groupBy(*self.keys)
+        return stage(models.applyInArrow(fit_model, schema_with(points, kept, added)))
+
+    def _fit_by_joins(
+        self, points: DataFrame, training: str, counts: Sequence[int], leave_self_out: bool
+    ) -> DataFrame:
+        keys = [*self.keys, "n_neighbors"]
+        widest = self.search(points, points.where(training), max(counts))
+        each = widest.selectExpr("*", f"explode(array({', '.join(map(str, counts))})) AS n_neighbors")
+        spare = _with_k(each, "n_neighbors")
+        others = assign(spare, _skip="int(least(nullif(array_position(neighbor_pos, pos), 0) - 1, _k))")
+        k_distance = "get(distances, IF(_skip = _k, _k - 1, _k)) AS k_distance"
+        fitting = others.where(training)
+        fitted = stage(
+            aggregate(
+                _edges(fitting, fitting.selectExpr(*keys, "pos", k_distance), keys, ["k_distance"]),
+                [*keys, "pos"],
+                "max(distance) AS k_distance",
+                f"{_DENSITY} AS density",
+            )
+        )
+        factors = _factors(others if leave_self_out else spare, fitted, keys)
+        scores = each.drop(*_LISTS).join(factors, [*keys, "pos"])
+        return stage(scores.join(fitted, [*keys, "pos"], "left"))
+
+
+def _with_k(lists: DataFrame, n_neighbors: str) -> DataFrame:
+    """Entries 0 to ``_k`` of a list count, except for entry ``_skip``: here the farthest."""
+    k = f"least({n_neighbors}, size(distances) - 1)"
+    return assign(lists, _k=k, _skip=k)
+
+
+def _factors(lists: DataFrame, fitted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    edges = _edges(lists, fitted, keys, ["k_distance", "density"])
+    return aggregate(edges, [*keys, "pos"], f"avg(neighbor_density) / {_DENSITY} AS anomaly_score")
 
 
 def _edges(
-    neighbors: DataFrame, fitted: DataFrame, keys: Sequence[str], columns: Sequence[str]
+    lists: DataFrame, fitted: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """A row per list entry, with the neighbour's fitted values.
 
-    A point that is everyone's neighbour is left to Spark's adaptive skew join.
+    A point that is everyone's neighbour is split up by Spark's adaptive skew join.
     """
-    entries = "inline(arrays_zip(neighbor_pos, distances)) AS (neighbor, distance)"
+    edges = (
+        lists.selectExpr("*", "posexplode(neighbor_pos) AS (_entry, neighbor)")
+        .where("_entry <= _k AND _entry != _skip")
+        .selectExpr(*keys, "pos", "neighbor", "get(distances, _entry) AS distance")
+    )
     values = fitted.selectExpr(*keys, "pos AS neighbor", *(f"{c} AS neighbor_{c}" for c in columns))
-    values = values.hint("broadcast" if fits_broadcast(values) else "shuffle_hash")
-    return neighbors.selectExpr(*keys, "pos", entries).join(values, [*keys, "neighbor"])
+    values, small = checked_for_broadcast(values)
+    return edges.join(values.hint("broadcast" if small else "shuffle_hash"), [*keys, "neighbor"])

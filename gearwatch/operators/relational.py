@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gearwatch.limits import SALT_ROWS
 from gearwatch.staging import stage
 
-_ROWS_PER_SALT = 500_000
 _SALTED_KEYS = 10_000
 
 
@@ -18,6 +18,19 @@ def aggregate(df: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     return df.groupBy(*keys).agg(*map(F.expr, measures))
 
 
+def per_column(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str, **measures: str
+) -> DataFrame:
+    """Aggregate many columns in one pass and return a row per key and column.
+
+    In ``measures``, ``{0}`` stands for the column and ``{1}`` for its index in ``columns``.
+    """
+    fields = ", ".join([f"'{{0}}' AS {name}", *(f"{m} AS {n}" for n, m in measures.items())])
+    entries = ", ".join(f"struct({fields.format(c, i)})" for i, c in enumerate(columns))
+    wide = aggregate(df, keys, f"array({entries}) AS _entries")
+    return wide.selectExpr(*keys, "inline(_entries)")
+
+
 def assign(df: DataFrame, **expressions: str) -> DataFrame:
     """Add or replace columns, each given as SQL over the columns of ``df``."""
     columns = {name: name for name in df.columns} | expressions
@@ -44,10 +57,20 @@ def top_rows(
     return df.selectExpr("*", f"row_number() {over(keys, order)} AS {rank}").where(f"{rank} <= {n}")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def checked_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
+    """``table`` and whether it is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Unless the files that it derives from are small enough already, it is staged to be measured.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+    def fits(df: DataFrame) -> bool:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+    if fits(table):
+        return table, True
+    staged = stage(table)
+    return staged, fits(staged)
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,16 +80,15 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Otherwise the rows of large keys are spread over salts, each with its own copy of the key's
     entries. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if not fits_broadcast(table):
-        table = stage(table)
-        if not fits_broadcast(table):
-            return _salted_join(rows, table, list(keys), how)
-    return rows.join(F.broadcast(table), list(keys), how)
+    table, small = checked_for_broadcast(table)
+    if small:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return _salted_join(rows, table, list(keys), how)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     # A key that is not among the largest holds less than 1/_SALTED_KEYS of the rows.
-    sizes = aggregate(rows, keys, f"ceil(count(*) / {_ROWS_PER_SALT}) AS _salts")
+    sizes = aggregate(rows, keys, f"ceil(count(*) / {SALT_ROWS.of(rows)}) AS _salts")
     largest = stage(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
 
     def salted(df: DataFrame, salt: str) -> DataFrame:

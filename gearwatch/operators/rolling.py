@@ -11,11 +11,11 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from gearwatch.kernels.arrays import row_lists
+from gearwatch.kernels.arrays import extended, row_lists
 from gearwatch.kernels.moving import moving_moments
 from gearwatch.limits import BLOCK_ROWS
+from gearwatch.operators.chunks import schema_with
 from gearwatch.operators.ordering import UP_TO_HERE
 from gearwatch.operators.relational import assign, over
 
@@ -46,19 +46,20 @@ def rolling_stats(
     min_periods = window if min_periods is None else min_periods
     if not 1 <= min_periods <= window:
         raise ValueError(f"need 1 <= min_periods <= window, got {min_periods} and {window}")
+    kept = series.columns
 
     def add_moments(block: pa.Table) -> pa.Table:
         block = block.sort_by("pos")
         copies = int(block["_copy"].to_numpy().sum())
         values = np.column_stack([block[name].to_numpy() for name in columns]).astype(float)
         moments = np.hstack(moving_moments(values, window, min_periods))
-        return block.slice(copies).append_column("_moments", row_lists(moments[copies:]))
+        return extended(block.select(kept), _moments=row_lists(moments)).slice(copies)
 
     blocks = _overlapping_blocks(series, window - 1)
-    schema = StructType([*blocks.schema, StructField("_moments", ArrayType(DoubleType()))])
+    schema = schema_with(series, kept, "_moments array<double>")
     rolled = blocks.groupBy(*keys, "_block").applyInArrow(add_moments, schema)
-    added = [f"nanvl(_moments[{i}], NULL) AS {n}" for i, n in enumerate(rolling_names(columns))]
-    return rolled.selectExpr(*series.columns, *added)
+    added = [f"nanvl(get(_moments, {i}), NULL) AS {n}" for i, n in enumerate(rolling_names(columns))]
+    return rolled.selectExpr(*kept, *added)
 
 
 def rolling_rate(

@@ -36,17 +36,21 @@ def _divisor(deviation: str) -> str:
 
 
 def standardize(
-    rows: DataFrame, scaler: DataFrame, keys: Sequence[str], features: Sequence[str]
+    rows: DataFrame,
+    scaler: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    also_add: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``vector``, the standardized features, and the scaler's ``train_rows``.
+    """Add ``vector``, the standardized features, and the scaler's columns ``also_add``.
 
     ``features`` must be in the scaler's order. Rows of keys without a scaler are left out.
     """
-    scaled = ", ".join(
-        f"({name} - means[{i}]) / {_divisor(f'deviations[{i}]')}" for i, name in enumerate(features)
-    )
-    joined = attach(rows, scaler.select(*keys, "train_rows", "means", "deviations"), keys)
-    return joined.selectExpr(*rows.columns, "train_rows", f"array({scaled}) AS vector")
+    # Checked indexing and division would make the generated method too long for the JVM to compile.
+    factors = f"transform(deviations, deviation -> 1 / {_divisor('deviation')}) AS factors"
+    scaled = ", ".join(f"({c} - get(means, {i})) * get(factors, {i})" for i, c in enumerate(features))
+    joined = attach(rows, scaler.selectExpr(*keys, *also_add, "means", factors), keys)
+    return joined.selectExpr(*rows.columns, *also_add, f"array({scaled}) AS vector")
 
 
 def scaler_by_feature(scaler: DataFrame, keys: Sequence[str]) -> DataFrame:

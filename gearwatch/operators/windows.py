@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from gearwatch.kernels.arrays import lists, row_lists
 from gearwatch.limits import BLOCK_ROWS
+from gearwatch.operators.chunks import schema_with
 from gearwatch.operators.relational import aggregate, assign
 
 # Maps windows of shape (windows, rows, features) to their reconstruction, of the same shape.
@@ -100,8 +100,8 @@ def with_errors(blocks: DataFrame, shape: WindowShape, model: Reconstructor) ->
             nested = lists(row_lists(np.concatenate(errors)), [len(part) for part in errors])
             yield batch.drop_columns("vector").append_column("errors", nested)
 
-    added = StructField("errors", ArrayType(ArrayType(DoubleType())))
-    return blocks.mapInArrow(score, StructType([*blocks.drop("vector").schema, added]))
+    kept = [name for name in blocks.columns if name != "vector"]
+    return blocks.mapInArrow(score, schema_with(blocks, kept, "errors array<array<double>>"))
 
 
 def feature_errors(model: Reconstructor, windows: np.ndarray) -> np.ndarray:
@@ -113,7 +113,7 @@ def feature_errors(model: Reconstructor, windows: np.ndarray) -> np.ndarray:
         if rebuilt.shape != given.shape:
             raise ValueError(f"the model turned shape {given.shape} into {rebuilt.shape}")
         residual = given - rebuilt
-        errors.append(np.einsum("wtf,wtf->wf", residual, residual) / given.shape[1])
+        errors.append(np.ones(given.shape[1]) @ np.square(residual, out=residual) / given.shape[1])
     return np.concatenate(errors)
 
 

@@ -13,7 +13,7 @@ from gearwatch.models.density import DensityFit, DensityModel
 from gearwatch.operators.cleaning import choose_channels
 from gearwatch.operators.metrics import anomaly_summary
 from gearwatch.operators.profiling import missing_by_channel, overview
-from gearwatch.operators.relational import aggregate, assign, attach
+from gearwatch.operators.relational import assign, attach
 from gearwatch.operators.rolling import rolling_names, rolling_stats
 from gearwatch.operators.splits import with_split
 from gearwatch.plans import density_reports as reports
@@ -78,7 +78,7 @@ class SavedModels:
     def load(cls, output: OutputFolder) -> SavedModels:
         _, folder, manifest = ModelStore(output / "model").require()
         metadata = folder.read("metadata.json", METADATA_COLUMNS)
-        tables = (folder.read(f"{name}.parquet") for name in ("scalers", "points", "densities"))
+        tables = (folder.read(f"{name}.parquet") for name in ("scalers", "points"))
         settings = DensitySettings(**manifest["settings"])
         model = DensityModel(TURBINE, manifest["feature_columns"], settings, *tables, metadata)
         return cls(manifest["base_features"], model, metadata)
@@ -100,7 +100,7 @@ def save_models(
         "feature_columns": list(fitted.features),
         "settings": asdict(settings) | {"include": channels, "exclude": []},
     }
-    sizes = aggregate(fitted.scores, TURBINE, "count(*) AS scored_rows")
+    sizes = model.scaler.selectExpr(*TURBINE, "model_rows AS scored_rows")
     train_end = settings.fractions.train_end("scored_rows")
     metadata = sizes.join(model.thresholds, list(TURBINE)).select(
         *TURBINE,
@@ -118,7 +118,6 @@ def save_models(
     tables = {
         "scalers.parquet": model.scaler,
         "points.parquet": model.points,
-        "densities.parquet": model.densities,
         "metadata.json": metadata,
     }
     store = ModelStore(output / "model")
@@ -163,10 +162,11 @@ def train(
 
     With ``keep_others``, the saved models of turbines that are not trained now stay in force.
     """
-    fitted = fit(feed, settings, feature_names(channels_of(feed, settings)))
+    fitted = fit(feed, settings)
     results = fitted.results
+    features = fitted.rows.select(*TURBINE, "pos", "ts", *fitted.features)
     datasets = {
-        "results.csv": results.select(*RESULT_COLUMNS[:4], *fitted.features, *RESULT_COLUMNS[4:]),
+        "results.csv": features.join(results.drop("ts"), [*TURBINE, "pos"]),
         "summary.csv": anomaly_summary(results, TURBINE),
         "untrained_turbines.csv": turbines_without(feed, fitted.scaler, "too short to train"),
     }

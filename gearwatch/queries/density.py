@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gearwatch.models.density import TRAINING, DensityFit
 from gearwatch.operators.outlier_factor import without_farthest, without_self
 from gearwatch.operators.profiling import drift
+from gearwatch.operators.relational import attach
 from gearwatch.operators.scaling import scaler_by_feature
 from gearwatch.plans import density
 from gearwatch.plans import density_reports as reports
@@ -117,8 +118,9 @@ def query_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted models: every training row's k-distance and local reachability density."""
     fitted = _fit(spark, data_dir).only(TRAINING)
-    timed = fitted.rows.select(*_POINT).join(fitted.densities, [*TURBINE, "pos"])
-    return timed.select(*_POINT, "neighbor_count", "k_distance", "density")
+    k = f"int(least({fitted.settings.n_neighbors}, train_rows - 1)) AS neighbor_count"
+    rows = attach(fitted.scores, fitted.scaler.selectExpr(*TURBINE, k), TURBINE)
+    return rows.select(*_POINT, "neighbor_count", "k_distance", "density")
 
 
 @tidy

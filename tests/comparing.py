@@ -15,7 +15,7 @@ def stated_result(name: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for table in TABLES:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return database.execute(statement(name)).arrow().read_all()
+        return pa.table(database.sql(statement(name)))
 
 
 def _sorted(table: pa.Table) -> pa.Table:
