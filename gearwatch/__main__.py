@@ -1,4 +1,4 @@
-"""Command line: ``python -m gearwatch <command> --track <track> --input <path> --output <folder>``."""
+"""Usage: ``python -m gearwatch <command> --track <track> --input <path> --output <folder>``."""
 
 from __future__ import annotations
 

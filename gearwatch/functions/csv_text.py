@@ -13,8 +13,8 @@ MISSING_WORDS = ("", "NaN", "nan", "NA", "N/A", "null", "NULL", "inf", "-inf")
 
 _OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf',({_OPEN_QUOTE}(?:"[^,]*+)?|[^,]*+)'
-_NUMBER = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_TIMESTAMP = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?Z?\z"
+_NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+_TIMESTAMP = r"^ *+(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?=Z? *+\z)"
 
 
 def lines(content: str) -> str:
@@ -48,8 +48,7 @@ def has_open_quote(line: str) -> str:
 
 def number(text: str) -> str:
     """A finite decimal number, else null; a plain cast would also accept ``1.0d`` or ``inf``."""
-    value = finite(f"try_cast({text} AS DOUBLE)")
-    return f"IF(trim({text}) RLIKE r'{_NUMBER}', {value}, NULL)"
+    return finite(f"try_cast(regexp_substr({text}, r'{_NUMBER}') AS DOUBLE)")
 
 
 def label(text: str) -> str:
@@ -59,8 +58,7 @@ def label(text: str) -> str:
 
 def timestamp(text: str) -> str:
     """A real UTC date and time of day, to the second or finer, else null."""
-    value = f"try_cast(replace({text}, 'Z') AS TIMESTAMP_NTZ)"
-    return f"IF(trim({text}) RLIKE r'{_TIMESTAMP}', {value}, NULL)"
+    return f"try_cast(regexp_substr({text}, r'{_TIMESTAMP}') AS TIMESTAMP_NTZ)"
 
 
 def is_missing(text: str) -> str:

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from gearwatch.functions.literals import double
+
 # Values closer than this count as equal when they are ranked or held against a threshold.
 TOLERANCE = 1e-9
 
 
-def double(value: float) -> str:
-    """A literal that Spark reads as this exact double, not as a decimal."""
-    return f"{float(value)!r}D"
-
-
 def finite(value: str) -> str:
     """``value``, or null if it is NaN or infinite."""
     return f"IF(abs(double({value})) < double('inf'), {value}, NULL)"

@@ -20,6 +20,8 @@ from gearwatch.kernels.boxes import (
 
 _LEAF_POINTS = 384
 _BOX_AXES = 9
+# With fewer points than this, slack would save next to nothing, so the search stays exact.
+_SLACK_POINTS = 6000
 _QUERY_BATCH = 4096
 # Rows worked on at a time, so that intermediate arrays stay in the processor's cache.
 _SCREEN_ROWS = 384
@@ -39,12 +41,13 @@ def nearest(
     Distances are compared at nine decimals, and ties go to the lower row number. Points beyond a
     query's ``radius`` are not looked for; the places that they leave empty hold row number -1.
     """
-    k = min(k, len(points))
+    k, slack = min(k, len(points)), slack if len(points) >= _SLACK_POINTS else 0.0
     radius = np.full(len(queries), np.inf) if radius is None else radius
     origin, axes = principal_frame(points, power)
     turned_points, turned_queries = (points - origin) @ axes, (queries - origin) @ axes
+    leaves = [region.members for region in divide(turned_points, _LEAF_POINTS)]
     # An oversized leaf consists of equal points, of which only the first k can be chosen.
-    leaves = [m if len(m) <= _LEAF_POINTS else m[:k] for m, *_ in divide(turned_points, _LEAF_POINTS)]
+    leaves = [leaf if len(leaf) <= _LEAF_POINTS else leaf[:k] for leaf in leaves]
     low = np.array([turned_points[leaf, :_BOX_AXES].min(axis=0) for leaf in leaves])
     high = np.array([turned_points[leaf, :_BOX_AXES].max(axis=0) for leaf in leaves])
     # Queries that lie close together want the same leaves, so they are searched together.
@@ -62,8 +65,7 @@ def nearest(
             shortlist.screen(np.flatnonzero(wanted & (home != leaf)), leaves[leaf])
 
         rows, members = shortlist.trim()
-        pairs = zip(_in_lots(batch[rows], _MEASURE_ROWS), _in_lots(members, _MEASURE_ROWS))
-        exact = np.concatenate([[], *(lengths(queries.take(q, 0) - points.take(p, 0), power) for q, p in pairs)])
+        exact = _exact_distances(queries, batch[rows], points, members, power)
         order = _ranking(rows, exact.round(TIE_DECIMALS), members)
         rank = np.arange(len(order)) - _starts(rows, len(batch))[rows[order]]
         order, rank = order[rank < k], rank[rank < k]
@@ -122,7 +124,8 @@ class _Shortlist:
         self.radius[rows] = np.minimum(self.radius[rows], at_most ** (1 / self.exponent))
 
     def _limit(self, rows) -> np.ndarray:
-        return (self.radius[rows] + TIE_MARGIN) ** self.exponent * (1 + self.error) + self.noise[rows]
+        within = (self.radius[rows] + TIE_MARGIN) ** self.exponent
+        return within * (1 + self.error) + self.noise[rows]
 
 
 def _rough_distances(queries: np.ndarray, columns: np.ndarray, power: float) -> np.ndarray:
@@ -136,6 +139,14 @@ def _rough_distances(queries: np.ndarray, columns: np.ndarray, power: float) ->
     return total
 
 
+def _exact_distances(queries, rows, points, members, power) -> np.ndarray:
+    exact = np.empty(len(rows))
+    for start in range(0, len(rows), _MEASURE_ROWS):
+        lot = slice(start, start + _MEASURE_ROWS)
+        exact[lot] = lengths(queries.take(rows[lot], 0) - points.take(members[lot], 0), power)
+    return exact
+
+
 def _ranking(rows: np.ndarray, distances: np.ndarray, members: np.ndarray) -> np.ndarray:
     """The order by row, distance and member; the slow full sort is left for the near ties."""
     keys = _sort_keys(rows, distances)

@@ -83,7 +83,8 @@ class DensityFit:
     @cached_property
     def neighbors(self) -> DataFrame:
         """Every row's nearest training rows, with one to spare and itself allowed."""
-        return self.factor.search(self.points, self.points.where(TRAINING), self.settings.n_neighbors)
+        training = self.points.where(TRAINING)
+        return self.factor.search(self.points, training, self.settings.n_neighbors)
 
     def scores_for(self, neighbor_counts: Sequence[int]) -> DataFrame:
         """Scores and fitted values for several values of ``n_neighbors``, from one search."""
@@ -98,9 +99,10 @@ class DensityFit:
     @cached_property
     def thresholds(self) -> DataFrame:
         training, level = self.scores.where(TRAINING), 1 - self.settings.contamination
-        return stage(
-            exact_quantile(training, self.keys, "anomaly_score", level, "threshold", self.largest_model)
+        quantile = exact_quantile(
+            training, self.keys, "anomaly_score", level, "threshold", self.largest_model
         )
+        return stage(quantile)
 
     @cached_property
     def results(self) -> DataFrame:
@@ -112,4 +114,6 @@ class DensityFit:
         point = [*self.keys, "pos"]
         fitted = self.scores.where(TRAINING).select(*point, "k_distance", "density")
         points = self.points.where(TRAINING).select(*point, "vector").join(fitted, point, "left")
-        return DensityModel(self.keys, self.features, self.settings, self.scaler, points, self.thresholds)
+        return DensityModel(
+            self.keys, self.features, self.settings, self.scaler, points, self.thresholds
+        )

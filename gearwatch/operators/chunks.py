@@ -27,7 +27,7 @@ def schema_with(df: DataFrame, columns: Sequence[str], added: str) -> str:
 
 
 class Chunks:
-    """``rows`` and ``side`` of the keys that have both. Creating this counts them into ``sizes``."""
+    """``rows`` and ``side`` of the keys that have both; they are counted into ``sizes``."""
 
     def __init__(self, rows: DataFrame, side: DataFrame, keys: Sequence[str]):
         self._keys = keys

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gearwatch.functions.numeric import TOLERANCE, double
+from gearwatch.functions.literals import double
+from gearwatch.functions.numeric import TOLERANCE
 from gearwatch.operators.quantiles import exact_quantile, largest_group
 from gearwatch.operators.relational import aggregate, assign, attach
 from gearwatch.staging import stage
@@ -28,16 +29,22 @@ def _without_resets(delta: str) -> str:
 
 
 def step_limits(
-    rows: DataFrame, keys: Sequence[str], delta: str, reset_quantile: float, clip_quantile: float
+    rows: DataFrame,
+    keys: Sequence[str],
+    delta: str,
+    reset_quantile: float,
+    clip_quantile: float,
+    largest: int | None = None,
 ) -> DataFrame:
     """Per series, ``reset_limit`` and ``clip_limit``.
 
     A step below the ``reset_quantile`` of the falling steps is a reset and counts as 0. The clip
-    limit is the ``clip_quantile`` of the sizes of all steps after that.
+    limit is the ``clip_quantile`` of the sizes of all steps after that. ``largest`` is as in
+    ``exact_quantiles``.
     """
     check_counter_quantiles(reset_quantile, clip_quantile)
     steps = rows.select(*keys, delta)
-    largest = largest_group(steps, keys)
+    largest = largest_group(steps, keys) if largest is None else largest
     falling = f"IF({delta} < 0, {delta}, NULL)"
     resets = exact_quantile(steps, keys, falling, reset_quantile, "reset_limit", largest)
     # The reset limit rides along as part of the key, where it must not be null.

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gearwatch.functions.clock import seconds_between
-from gearwatch.functions.numeric import double
+from gearwatch.functions.literals import array, double
 from gearwatch.kernels.arrays import extended, matrix, row_lists
 from gearwatch.operators.chunks import schema_with
 from gearwatch.operators.ordering import piece_of, with_position
@@ -75,19 +75,22 @@ def _fill(
         )
 
     pieces = assign(series, _piece=piece_of(series, index))
-    values = f"array({', '.join(f'double({name})' for name in columns)}) AS _values"
+    values = array(f"double({name})" for name in columns) + " AS _values"
+    schema = schema_with(series, kept, "_results array<double>, filled_count int")
     filled = (
         pieces.selectExpr(*kept, "_piece", values, "true AS _own")
         .unionByName(_anchors(pieces, keys, columns, index), allowMissingColumns=True)
         .groupBy(*keys, "_piece")
-        .applyInArrow(fill_piece, schema_with(series, kept, "_results array<double>, filled_count int"))
+        .applyInArrow(fill_piece, schema)
     )
     changes = [f"{name}_delta" for name in deltas]
     results = {c: f"nanvl(get(_results, {i}), NULL)" for i, c in enumerate([*columns, *changes])}
     return assign(filled, **results).selectExpr(*series.columns, "filled_count", *changes)
 
 
-def _anchors(pieces: DataFrame, keys: Sequence[str], columns: Sequence[str], index: str) -> DataFrame:
+def _anchors(
+    pieces: DataFrame, keys: Sequence[str], columns: Sequence[str], index: str
+) -> DataFrame:
     """For each piece and column, rows with just its nearest known values before and after."""
     known_at = f"IF({{0}} IS NULL, NULL, {index})"
     ends = per_column(
@@ -98,14 +101,14 @@ def _anchors(pieces: DataFrame, keys: Sequence[str], columns: Sequence[str], ind
         _min=f"struct(min({known_at}) AS at, double(min_by({{0}}, {known_at})) AS value)",
         _max=f"struct(max({known_at}) AS at, double(max_by({{0}}, {known_at})) AS value)",
     )
-    nearest = ", ".join(
+    nearest = array(
         f"{look}(nvl2({end}.at, {end}, NULL)) IGNORE NULLS {over([*keys, '_column'], ['_piece'])}"
         for look, end in (("lag", "_max"), ("lead", "_min"))
     )
-    anchors = ends.selectExpr("*", f"array_compact(array({nearest})) AS _nearest")
-    values = ", ".join(f"IF(_column = '{name}', _anchor.value, NULL)" for name in columns)
+    anchors = ends.selectExpr("*", f"array_compact({nearest}) AS _nearest")
+    values = array(f"IF(_column = '{name}', _anchor.value, NULL)" for name in columns)
     return anchors.selectExpr("*", "explode(_nearest) AS _anchor").selectExpr(
-        *keys, "_piece", f"_anchor.at AS {index}", f"array({values}) AS _values", "false AS _own"
+        *keys, "_piece", f"_anchor.at AS {index}", f"{values} AS _values", "false AS _own"
     )
 
 

@@ -123,7 +123,9 @@ class _NeighborJoin:
         added = "neighbor_pos array<bigint>, distances array<double>"
         return answer, schema_with(queries, kept, added)
 
-    def search(self, queries: DataFrame, cells: DataFrame, also_keep: Sequence[str] = ()) -> DataFrame:
+    def search(
+        self, queries: DataFrame, cells: DataFrame, also_keep: Sequence[str] = ()
+    ) -> DataFrame:
         return Chunks(queries, cells, self.cell).apply(*self.answering(queries, also_keep))
 
     def search_many_cells(

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gearwatch.functions.literals import array
 from gearwatch.kernels.arrays import extended, matrix
 from gearwatch.kernels.nearest import nearest
 from gearwatch.kernels.outliers import REACH_FLOOR, Lists
@@ -68,17 +69,18 @@ class OutlierFactor:
         largest: int,
         leave_self_out: bool = False,
     ) -> DataFrame:
-        """Fit to the rows that meet the condition ``training`` and score all, for each of ``counts``.
+        """Fit to the ``training`` rows and score all rows, for each neighbour count in ``counts``.
 
-        The condition is on ``keep``, and every key must have two such rows. ``points`` must have
-        ``model_rows``, the size of their key, which is at most ``largest``. Returns staged rows with
-        ``n_neighbors``, ``anomaly_score`` and, for training rows, ``k_distance`` and ``density``.
+        ``training`` is a condition on ``keep`` that two rows of every key must meet. ``points``
+        must have ``model_rows``, the size of their key, which is at most ``largest``. Returns
+        staged rows with ``n_neighbors`` and ``anomaly_score``; training rows also have
+        ``k_distance`` and ``density``.
         """
         limit = _BLOCKS_PER_SMALL_MODEL * BLOCK_ROWS.of(points)
-        arguments = training, counts, leave_self_out
-        parts = [lambda: self._fit_in_tasks(points.where(f"model_rows <= {limit}"), *arguments)]
+        small, large = points.where(f"model_rows <= {limit}"), points.where(f"model_rows > {limit}")
+        parts = [lambda: self._fit_in_tasks(small, training, counts, leave_self_out)]
         if largest > limit:
-            parts.append(lambda: self._fit_by_joins(points.where(f"model_rows > {limit}"), *arguments))
+            parts.append(lambda: self._fit_by_joins(large, training, counts, leave_self_out))
         return reduce(DataFrame.unionByName, concurrently(points.sparkSession, *parts))
 
     def score(self, points: DataFrame, fitted: DataFrame, n_neighbors: int) -> DataFrame:
@@ -88,7 +90,8 @@ class OutlierFactor:
         def score_chunk(rows: pa.Table, model: pa.Table) -> pa.Table:
             rows, model = rows.sort_by("pos"), model.sort_by("pos")
             k = min(n_neighbors, len(model) - 1)
-            lists = Lists(*nearest(matrix(rows["vector"]), matrix(model["vector"]), k, power, slack))
+            vectors = matrix(rows["vector"]), matrix(model["vector"])
+            lists = Lists(*nearest(*vectors, k, power, slack))
             factors = lists.factors(model["k_distance"].to_numpy(), model["density"].to_numpy())
             return extended(rows.select(kept), anomaly_score=factors)
 
@@ -145,9 +148,10 @@ class OutlierFactor:
     ) -> DataFrame:
         keys = [*self.keys, "n_neighbors"]
         widest = self.search(points, points.where(training), max(counts))
-        each = widest.selectExpr("*", f"explode(array({', '.join(map(str, counts))})) AS n_neighbors")
+        each = widest.selectExpr("*", f"explode({array(counts)}) AS n_neighbors")
         spare = _with_k(each, "n_neighbors")
-        others = assign(spare, _skip="int(least(nullif(array_position(neighbor_pos, pos), 0) - 1, _k))")
+        own_entry = "nullif(array_position(neighbor_pos, pos), 0) - 1"
+        others = assign(spare, _skip=f"int(least({own_entry}, _k))")
         k_distance = "get(distances, IF(_skip = _k, _k - 1, _k)) AS k_distance"
         fitting = others.where(training)
         fitted = stage(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gearwatch.functions.numeric import double
+from gearwatch.functions.literals import array, double, shares
 from gearwatch.limits import QUANTILE_ROWS
 from gearwatch.operators.relational import aggregate, assign, attach
 from gearwatch.staging import stage
@@ -102,7 +102,7 @@ def _per_level(
     name: str,
     *measures: str,
 ) -> DataFrame:
-    listed = f"array({', '.join(map(double, levels))})"
+    listed = array(map(double, levels))
     found = aggregate(values, keys, f"{function.format(levels=listed)} AS _found", *measures)
     rows = found.selectExpr("*", f"posexplode({listed}) AS (_level, quantile)")
     return rows.selectExpr("*", f"_found[_level] AS {name}").drop("_found", "_level")
@@ -113,13 +113,12 @@ def _narrow(values: DataFrame, keys: Sequence[str], level: float) -> DataFrame:
     if "_low" not in values.columns:
         values = assign(values, _low="double('-inf')", _high="double('inf')")
     inner = "IF(_value > _low AND _value < _high, _value, NULL)"
-    grid = ", ".join(double(step / _STEPS) for step in range(_STEPS + 1))
     sketch = aggregate(
         values,
         [*keys, "_low", "_high"],
         f"(count(_value) - 1) * {double(level)} - count_if(_value <= _low) AS _rank",
         f"greatest(count({inner}), 1) AS _inside",
-        f"approx_percentile({inner}, array({grid}), {10 * _STEPS}) AS _marks",
+        f"approx_percentile({inner}, {shares(_STEPS)}, {10 * _STEPS}) AS _marks",
     )
 
     def mark(step: str) -> str:

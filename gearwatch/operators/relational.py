@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gearwatch.functions.literals import array
 from gearwatch.limits import SALT_ROWS
 from gearwatch.staging import stage
 
@@ -26,8 +27,8 @@ def per_column(
     In ``measures``, ``{0}`` stands for the column and ``{1}`` for its index in ``columns``.
     """
     fields = ", ".join([f"'{{0}}' AS {name}", *(f"{m} AS {n}" for n, m in measures.items())])
-    entries = ", ".join(f"struct({fields.format(c, i)})" for i, c in enumerate(columns))
-    wide = aggregate(df, keys, f"array({entries}) AS _entries")
+    entries = array(f"struct({fields.format(c, i)})" for i, c in enumerate(columns))
+    wide = aggregate(df, keys, f"{entries} AS _entries")
     return wide.selectExpr(*keys, "inline(_entries)")
 
 

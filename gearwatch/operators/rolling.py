@@ -58,8 +58,8 @@ def rolling_stats(
     blocks = _overlapping_blocks(series, window - 1)
     schema = schema_with(series, kept, "_moments array<double>")
     rolled = blocks.groupBy(*keys, "_block").applyInArrow(add_moments, schema)
-    added = [f"nanvl(get(_moments, {i}), NULL) AS {n}" for i, n in enumerate(rolling_names(columns))]
-    return rolled.selectExpr(*kept, *added)
+    added = enumerate(rolling_names(columns))
+    return rolled.selectExpr(*kept, *(f"nanvl(get(_moments, {i}), NULL) AS {c}" for i, c in added))
 
 
 def rolling_rate(

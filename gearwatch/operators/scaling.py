@@ -10,7 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gearwatch.functions.numeric import TOLERANCE, double
+from gearwatch.functions.literals import array, double
+from gearwatch.functions.numeric import TOLERANCE
 from gearwatch.operators.relational import aggregate, attach
 
 
@@ -18,7 +19,7 @@ def fit_scaler(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) ->
     """Mean and population deviation of each feature; a negligible deviation is given as 0."""
 
     def each(template: str) -> str:
-        return f"array({', '.join(template.format(name) for name in features)})"
+        return array(map(template.format, features))
 
     deviation = f"IF(stddev_pop({{0}}) < {double(TOLERANCE)}, 0D, stddev_pop({{0}}))"
     return aggregate(
@@ -48,9 +49,9 @@ def standardize(
     """
     # Checked indexing and division would make the generated method too long for the JVM to compile.
     factors = f"transform(deviations, deviation -> 1 / {_divisor('deviation')}) AS factors"
-    scaled = ", ".join(f"({c} - get(means, {i})) * get(factors, {i})" for i, c in enumerate(features))
+    scaled = array(f"({c} - get(means, {i})) * get(factors, {i})" for i, c in enumerate(features))
     joined = attach(rows, scaler.selectExpr(*keys, *also_add, "means", factors), keys)
-    return joined.selectExpr(*rows.columns, *also_add, f"array({scaled}) AS vector")
+    return joined.selectExpr(*rows.columns, *also_add, f"{scaled} AS vector")
 
 
 def scaler_by_feature(scaler: DataFrame, keys: Sequence[str]) -> DataFrame:

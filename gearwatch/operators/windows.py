@@ -172,4 +172,4 @@ def spread_to_rows(
     latest_window = f"least(pos DIV {shape.stride}, {shape.count('series_rows')} - 1)"
     covered_pos = f"least(pos, {latest_window} * {shape.stride} + {shape.size - 1})"
     tiled = assign(series, _tile=f"{covered_pos} DIV {tile}")
-    return tiled.join(tile_scores.hint("shuffle_hash"), [*keys, "_tile"]).drop("_tile")
+    return tiled.join(tile_scores, [*keys, "_tile"]).drop("_tile")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gearwatch.functions.clock import seconds_between
+from gearwatch.functions.literals import array
 from gearwatch.functions.numeric import comparable
 from gearwatch.operators.relational import aggregate
 from gearwatch.operators.runs import number_runs, run_members, summarize_runs
@@ -15,17 +16,18 @@ from gearwatch.staging import stage
 
 def alarm_intervals(detection: Detection) -> DataFrame:
     """Runs of flagged windows, each with its peak and the feature that contributes most."""
-    features = ", ".join(
-        f"struct(-{comparable(f'avg(IF(in_run, errors[{i}], NULL))')} AS rank, '{name}' AS name)"
-        for name, i in counted_features(detection.settings.exclude_features).items()
-    )
+    means = {
+        name: comparable(f"avg(IF(in_run, get(errors, {place}), NULL))")
+        for name, place in counted_features(detection.settings.exclude_features).items()
+    }
+    features = array(f"struct(-{mean} AS rank, '{name}' AS name)" for name, mean in means.items())
     runs = summarize_runs(
         run_members(detection.windows, TURBINE, "window_no", "flagged = 1"),
         TURBINE,
         "min(mid_ts) AS start_ts",
         "max(mid_ts) AS end_ts",
         "max(IF(in_run, error, NULL)) AS peak_error",
-        f"array_min(array({features})).name AS top_feature",
+        f"array_min({features}).name AS top_feature",
         "any(in_run AND label = 1) AS is_confirmed",
     )
     return number_runs(runs, TURBINE, "alarm_no").selectExpr(

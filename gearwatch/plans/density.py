@@ -1,10 +1,10 @@
-"""The density track: rolling features, a Local Outlier Factor model per turbine, and its reports."""
+"""The density track: rolling features, a Local Outlier Factor model per turbine, reports."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,9 @@ def with_rolling_features(series: DataFrame, channels: Sequence[str], window: in
     return assign(framed, pos=f"pos - {window - 1}")
 
 
-def feature_rows(samples: DataFrame, channels: Sequence[str], settings: DensitySettings) -> DataFrame:
+def feature_rows(
+    samples: DataFrame, channels: Sequence[str], settings: DensitySettings
+) -> DataFrame:
     """The features and ``split`` of each complete sample that has a full frame."""
     series = complete_series(samples.drop("reading_id"), channels)
     rows = with_rolling_features(series, channels, settings.rolling_window)
@@ -63,7 +65,8 @@ def fit(
     """A model per turbine. The feature columns ``keep`` are carried into its results."""
     channels = channels_of(feed, settings)
     rows = stage(feature_rows(first_sendings(feed, channels), channels, settings))
-    return DensityFit(rows, TURBINE, feature_names(channels), settings, ["ts", *keep])
+    resolved = replace(settings, include=channels, exclude=())
+    return DensityFit(rows, TURBINE, feature_names(channels), resolved, ["ts", *keep])
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,7 @@ def save_models(
 ) -> None:
     """Save the models in place of all earlier ones, or only of their own turbines' earlier ones."""
     settings, model = fitted.settings, fitted.model
-    channels = list(fitted.features[: len(fitted.features) // 3])
+    channels = list(settings.include)
     manifest = {
         "base_features": channels,
         "feature_columns": list(fitted.features),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,17 +23,15 @@ from gearwatch.staging import stage
 BASELINE_SCORING = ScoringSettings(margin=TOLERANCE, score_decimals=6)
 
 
-def counted_features(
-    excluded: Iterable[str], features: Sequence[str] = MODEL_FEATURES
-) -> dict[str, int]:
+def counted_features(excluded: Collection[str]) -> dict[str, int]:
     """The features that make up a window's error, with their places in ``errors``."""
-    places = {name: i for i, name in enumerate(features)}
+    places = {name: i for i, name in enumerate(MODEL_FEATURES)}
     return {name: i for name, i in places.items() if name not in excluded} or places
 
 
-def mean_error(excluded: Iterable[str] = (), features: Sequence[str] = MODEL_FEATURES) -> str:
-    places = counted_features(excluded, features).values()
-    return f"({' + '.join(f'errors[{i}]' for i in places)}) / {len(places)}"
+def mean_error(excluded: Collection[str] = ()) -> str:
+    places = counted_features(excluded).values()
+    return f"({' + '.join(f'get(errors, {i})' for i in places)}) / {len(places)}"
 
 
 @dataclass(frozen=True)
@@ -53,7 +51,7 @@ class Detection:
     @cached_property
     def thresholds(self) -> DataFrame:
         training, level = self.errors.where("is_training"), self.settings.threshold_quantile
-        return stage(exact_quantile(training, TURBINE, "error", level, "threshold"))
+        return self.error_quantile(training, level)
 
     @cached_property
     def windows(self) -> DataFrame:
@@ -88,9 +86,18 @@ class Detection:
         rows = self.row_scores.selectExpr(*TURBINE, "'row'", "is_anomaly", "max_score", "false")
         return windows.union(rows)
 
-    def flag(self, scored: DataFrame, thresholds: DataFrame, score: str) -> DataFrame:
+    def error_quantile(
+        self, windows: DataFrame, level: float, keys: Sequence[str] = TURBINE
+    ) -> DataFrame:
+        """A ``threshold`` per key, from some of the turbines' windows."""
+        longest = self.sequences.prepared.longest_series // self.sequences.shape.stride + 1
+        return stage(exact_quantile(windows, keys, "error", level, "threshold", longest))
+
+    def flag(
+        self, scored: DataFrame, thresholds: DataFrame, score: str, keys: Sequence[str] = TURBINE
+    ) -> DataFrame:
         flagged = exceeds(score, margin=self.settings.margin)
-        return assign(attach(scored, thresholds, TURBINE), flagged=flagged)
+        return assign(attach(scored, thresholds, keys), flagged=flagged)
 
     def ranked(self, score: str) -> str:
         """``score`` at the precision at which scores are ranked against each other."""

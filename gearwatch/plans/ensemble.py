@@ -11,7 +11,8 @@ from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearwatch.functions.numeric import TOLERANCE, double
+from gearwatch.functions.literals import double
+from gearwatch.functions.numeric import TOLERANCE
 from gearwatch.operators.curves import curve_areas, cutoff_counts
 from gearwatch.operators.metrics import confusion
 from gearwatch.operators.ordering import with_position
@@ -121,14 +122,18 @@ class FaultClassifier:
         return f"1 / (1 + exp(-({double(self.intercept)} + {' + '.join(terms)})))"
 
 
-def learn_probabilities(combined: DataFrame, output: OutputFolder, test_every: int = 4) -> DataFrame:
+def learn_probabilities(
+    combined: DataFrame, output: OutputFolder, test_every: int = 4
+) -> DataFrame:
     """Fit and save the classifier, and give every row its fault probability.
 
     Every ``test_every``-th turbine by id is held out; ``roc_areas.json`` has the area per split.
     """
     combined = stage(combined)
-    turbines = with_position(combined.selectExpr("0 AS fleet", *TURBINE).distinct(), ["fleet"], TURBINE)
-    splits = turbines.selectExpr(*TURBINE, f"IF((pos + 1) % {test_every} = 0, 'test', 'fit') AS split")
+    turbines = combined.selectExpr("0 AS fleet", *TURBINE).distinct()
+    splits = with_position(turbines, ["fleet"], TURBINE).selectExpr(
+        *TURBINE, f"IF((pos + 1) % {test_every} = 0, 'test', 'fit') AS split"
+    )
     rows = attach(combined, stage(splits), TURBINE)
     FaultClassifier.fit(rows.where("split = 'fit'")).save(output)
     rated = assign(rows, probability=FaultClassifier.load(output).probability)

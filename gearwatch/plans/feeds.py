@@ -1,8 +1,8 @@
 """From a feed of deliveries to one sample per turbine and time.
 
-A feed has ``turbine_id``, ``ts``, the channels, and ``reading_id``, which orders the sendings of one
-sample. The density track trusts the first sending; the reconstruction track trusts the last, since
-it may correct the label.
+A feed has ``turbine_id``, ``ts``, the channels, and ``reading_id``, which orders the sendings of
+one sample. The density track trusts the first sending; the reconstruction track trusts the last,
+since it may correct the label.
 """
 
 from __future__ import annotations

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -48,7 +49,7 @@ TIMELINE_COLUMNS = (
     "flagged",
 )
 
-# Mini-batches should mix many turbines and times, so gradient descent gets its windows in small lots.
+# Gradient descent gets its windows in small blocks, so that mini-batches mix turbines and times.
 _WINDOWS_PER_MIXED_BLOCK = 16
 
 
@@ -125,22 +126,24 @@ class Trainer:
         """
         model, training = self.config.model, self.config.training
         if model.kind == "linear":
-            return self._run(lambda windows: fit_linear(windows, model.latent_size), False)
+            return self._run(partial(fit_linear, latent_size=model.latent_size), validated=False)
         if model.kind == "recurrent":
             learner = AveragedAdam(model, training)
         else:
             learner = SubspaceIteration(model.latent_size, training.random_seed)
         progress = ModelStore(self.output / "progress")
-        return self._run(lambda windows: train_by_epochs(learner, windows, training, progress), True)
+        return self._run(partial(train_by_epochs, learner, settings=training, progress=progress))
 
     def fit_best_latent_size(self, max_size: int, patience: int, min_delta: float) -> DataFrame:
         """Like ``fit`` for the linear model, with a history row for each latent size tried."""
         if self.config.model.kind == "recurrent":
             raise ValueError("only the latent size of a linear model can be chosen in one pass")
-        return self._run(lambda windows: choose_latent_size(windows, max_size, patience, min_delta), True)
+        return self._run(lambda windows: choose_latent_size(windows, max_size, patience, min_delta))
 
     def _run(
-        self, learn: Callable[[TrainingWindows], tuple[Tensors, EarlyStopping]], validated: bool
+        self,
+        learn: Callable[[TrainingWindows], tuple[Tensors, EarlyStopping]],
+        validated: bool = True,
     ) -> DataFrame:
         spark = self.output.spark
         with sharded(self.blocks, TURBINE, self.config.data.shape) as windows:
@@ -164,7 +167,8 @@ class Trainer:
 
         def loss_of(reconstructor: Reconstructor, name: str) -> DataFrame:
             windows = unpack_windows(with_errors(self.blocks, shape, reconstructor), keys, shape)
-            return aggregate(windows, keys, "count(*) AS window_count", f"avg({mean_error()}) {name}")
+            loss = f"avg({mean_error()}) AS {name}"
+            return aggregate(windows, keys, "count(*) AS window_count", loss)
 
         untrained = loss_of(lambda windows: 0 * windows, "zero_loss")
         return untrained.join(loss_of(model, "loss"), [*keys, "window_count"])

@@ -43,27 +43,34 @@ class PreparedFeed:
         series = labeled_series(self.feed)
         return stage(interpolate(series, TURBINE, CHANNELS, ["oil_pressure", COUNTER]))
 
+    @cached_property
+    def prefixes(self) -> DataFrame:
+        return stage(normal_prefix(self.filled, TURBINE, self.settings.val_split))
+
+    @cached_property
+    def longest_series(self) -> int:
+        return self.filled.selectExpr("nvl(max(series_rows), 0)").first()[0]
+
     @cached_property
     def features(self) -> DataFrame:
         """The engineered features of the turbines that have a value for every channel."""
         quantiles = self.settings.reset_quantile, self.settings.clip_quantile
-        limits = step_limits(self.filled, TURBINE, COUNTER_DELTA, *quantiles)
+        limits = step_limits(self.filled, TURBINE, COUNTER_DELTA, *quantiles, self.longest_series)
         tamed = tame_steps(self.filled.where(all_known(CHANNELS)), limits, TURBINE, COUNTER_DELTA)
-        return tamed.selectExpr("*", *single_row_features()).select(*FEATURE_COLUMNS)
-
-    @cached_property
-    def prefixes(self) -> DataFrame:
-        """The normal prefixes that are long enough for a training window."""
-        prefixes = normal_prefix(self.filled, TURBINE, self.settings.val_split)
-        long_enough = prefixes.where(f"train_rows >= {self.settings.window_size}")
-        return stage(long_enough.selectExpr(*TURBINE, "train_rows AS train_end", "normal_rows"))
+        return tamed.selectExpr("*", *single_row_features()).selectExpr(*FEATURE_COLUMNS)
 
     def standardized(self, scaler: DataFrame | None = None) -> Sequences:
-        """Standardize by a saved ``scaler``, or else by each turbine's own training rows."""
-        spark = self.filled.sparkSession
-        rows = attach(*concurrently(spark, lambda: self.features, lambda: self.prefixes), TURBINE)
+        """Standardize by a saved ``scaler``, or else by each turbine's own training rows.
+
+        Turbines whose normal prefix is too short for a training window are left out.
+        """
+        features, prefixes = concurrently(
+            self.filled.sparkSession, lambda: self.features, lambda: self.prefixes
+        )
+        long_enough = prefixes.where(f"train_rows >= {self.settings.window_size}")
+        rows = attach(features, long_enough.select(*TURBINE, "train_rows", "normal_rows"), TURBINE)
         if scaler is None:
-            scaler = stage(fit_scaler(rows.where("pos < train_end"), TURBINE, MODEL_FEATURES))
+            scaler = stage(fit_scaler(rows.where("pos < train_rows"), TURBINE, MODEL_FEATURES))
         return Sequences(self, scaler, standardize(rows, scaler, TURBINE, MODEL_FEATURES))
 
 
@@ -81,22 +88,22 @@ class Sequences:
 
     def windows(self, model: Reconstructor | None = None, label_rule: str = "any") -> DataFrame:
         """All windows, with their ``steps``, or with their ``errors`` under ``model``."""
-        keys, shape = [*TURBINE, "train_end"], self.shape
+        keys, shape = [*TURBINE, "train_rows"], self.shape
         blocks = window_blocks(self.points, keys, shape, ["ts", "is_anomaly", "vector"])
         if model is not None:
             blocks = with_errors(blocks, shape, model)
         return assign(
             unpack_windows(blocks, keys, shape),
             label=shape.label(label_rule),
-            is_training=f"window_no < {shape.count('train_end')}",
-        ).drop("train_end", "anomalous_rows")
+            is_training=f"window_no < {shape.count('train_rows')}",
+        ).drop("train_rows", "anomalous_rows")
 
     def training_blocks(self, windows_per_block: int | None = None) -> DataFrame:
         """Staged blocks of the normal prefixes; each ``split`` is cut from its own first row."""
         normal = assign(
             self.points.where("pos < normal_rows"),
-            split="IF(pos < train_end, 'train', 'val')",
-            pos="IF(pos < train_end, pos, pos - train_end)",
+            split="IF(pos < train_rows, 'train', 'val')",
+            pos="IF(pos < train_rows, pos, pos - train_rows)",
         )
         keys, shape = [*TURBINE, "split"], self.shape
         return stage(window_blocks(normal, keys, shape, ["vector"], windows_per_block))

@@ -1,8 +1,8 @@
 """Ready-made analyses of a fleet's tables: ``query(spark, data_dir)`` returns a DataFrame.
 
-Every query stands alone. If it needs a trained model it trains one, and whatever it writes goes to a
-new folder under ``spark.checkpoint.dir``. To choose folders and parameters, use ``gearwatch.plans``
-and ``gearwatch.streaming``.
+Every query stands alone. If it needs a trained model it trains one, and whatever it writes goes to
+a new folder under ``spark.checkpoint.dir``. To choose folders and parameters, use
+``gearwatch.plans`` and ``gearwatch.streaming``.
 """
 
 from pyspark.sql import SparkSession

@@ -25,7 +25,7 @@ VIBRATION_SETTINGS = DensitySettings(
     contamination=0.02,
     metric="manhattan",
 )
-APPROXIMATE_SETTINGS = DensitySettings(slack=0.5)
+APPROXIMATE_SETTINGS = DensitySettings(slack=1.0)
 
 _POINT = (*TURBINE, "pos", "ts")
 _LISTS = ("neighbor_pos", "distances")

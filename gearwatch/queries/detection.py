@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gearwatch.functions.gearbox import MODEL_FEATURES
+from gearwatch.functions.literals import text_array
 from gearwatch.operators.curves import compact_curve, exact_curve
 from gearwatch.operators.metrics import COUNTS
 from gearwatch.operators.quantiles import approximate_quantiles
@@ -27,16 +28,14 @@ def _row_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 @tidy
 def window_feature_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window's reconstruction error, feature by feature."""
-    pairs = ", ".join(f"'{name}', errors[{i}]" for i, name in enumerate(MODEL_FEATURES))
-    by_feature = f"stack({len(MODEL_FEATURES)}, {pairs}) AS (feature, error)"
+    by_feature = f"inline(arrays_zip({text_array(MODEL_FEATURES)}, errors)) AS (feature, error)"
     return _baseline(spark, data_dir).errors.selectExpr(*TURBINE, "window_no", by_feature)
 
 
 @tidy
 def window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window's error, flagged against a threshold from its turbine's training windows."""
-    times, score = ["window_no", "mid_ts", "end_ts"], ["error", "threshold", "flagged"]
-    return _baseline(spark, data_dir).windows.select(*TURBINE, *times, "label", "is_training", *score)
+    return _baseline(spark, data_dir).windows.drop("start_ts", "errors")
 
 
 @tidy

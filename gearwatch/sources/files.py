@@ -16,6 +16,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def matches(self) -> bool:
+        """Whether anything exists that the path, read as a glob pattern, stands for."""
+        return bool(self.file_system.globStatus(self.hadoop_path))
+
     def create_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 

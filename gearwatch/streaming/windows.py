@@ -31,7 +31,7 @@ def save_baseline(
 ) -> None:
     """Save the scalers and the window-mean thresholds that ``WindowScores`` works with."""
     if COUNTER_DELTA not in scoring.exclude_features:
-        raise ValueError(f"{COUNTER_DELTA} depends on the whole series; exclude it from live scores")
+        raise ValueError(f"{COUNTER_DELTA} needs the whole series; exclude it from live scores")
     thresholds = Detection(sequences, window_mean, scoring).thresholds
     manifest = {"data": asdict(sequences.prepared.settings), "scoring": asdict(scoring)}
     with ModelStore(output / "baseline").publish(manifest) as folder:
@@ -107,7 +107,8 @@ class DailyAlarmRate(LiveJob):
         )
         self.days = DailyTable(
             output / "daily_alarm_rate",
-            f"site_id bigint, {counts}, alarm_rate double, alarmed_turbines bigint, peak_error double",
+            f"site_id bigint, {counts}, alarm_rate double, alarmed_turbines bigint, "
+            "peak_error double",
             ["site_id"],
             "alarm_date",
         )

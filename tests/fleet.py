@@ -34,7 +34,8 @@ LABELED_READINGS = pa.schema([*_READING, ("is_anomaly", pa.int32()), ("received_
 def series(turbine_id: int, rows: int, seed: int = 0, step: timedelta = STEP) -> list[dict]:
     """Clean samples that follow a daily load with noise."""
     random = np.random.default_rng([turbine_id, seed])
-    load = np.sin(np.arange(rows) / 23 + random.random())[:, None] + random.normal(0, 0.3, (rows, 6))
+    cycle = np.sin(np.arange(rows) / 23 + random.random())
+    load = cycle[:, None] + random.normal(0, 0.3, (rows, 6))
     gauges = (np.array([55, 66, 2.2, 1.6, 1.3, 4.1]) + load * [3, 4, 0.4, 0.3, 0.2, 0.1]).round(3)
     counter = 120 + np.arange(rows) % 170 + random.integers(0, 12, rows)
     return [

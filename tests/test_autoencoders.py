@@ -12,9 +12,15 @@ from gearwatch.models.linear import SubspaceIteration
 from gearwatch.models.recurrent import RecurrentAutoencoder, tensor_shapes
 from gearwatch.models.sharding import as_part, reduce_parts, sum_of_parts
 from gearwatch.models.tensors import as_table, from_table
+from gearwatch.operators.relational import assign
 from gearwatch.plans import reconstruction
 from gearwatch.plans.reconstruction import SavedAutoencoder, Trainer
-from gearwatch.settings import ModelSettings, ReconstructionConfig, SequenceSettings, TrainingSettings
+from gearwatch.settings import (
+    ModelSettings,
+    ReconstructionConfig,
+    SequenceSettings,
+    TrainingSettings,
+)
 from gearwatch.sources.datasets import OutputFolder
 from gearwatch.sources.model_store import NotTrainedError
 from tests import fleet
@@ -32,8 +38,8 @@ def feed_of(spark, *lengths):
 
 
 def random_tensors(layers: int = 2) -> dict:
-    random = np.random.default_rng(0)
-    return {name: random.normal(0, 0.5, shape) for name, shape in tensor_shapes(3, 4, 2, layers).items()}
+    random, shapes = np.random.default_rng(0), tensor_shapes(3, 4, 2, layers)
+    return {name: random.normal(0, 0.5, shape) for name, shape in shapes.items()}
 
 
 @pytest.mark.parametrize("layers, dropout", [(1, 0.0), (2, 0.0), (3, 0.3)])
@@ -49,7 +55,8 @@ def test_gradients_equal_finite_differences(layers, dropout):
     for name, gradient in run(tensors)[1].items():
         nudge = np.random.default_rng(3).normal(size=gradient.shape) * 1e-6
         up, down = (run(tensors | {name: tensors[name] + s * nudge})[0] for s in (1, -1))
-        assert_allclose(np.vdot(gradient, nudge), (up - down) / 2, rtol=1e-4, atol=1e-13, err_msg=name)
+        change = (up - down) / 2
+        assert_allclose(np.vdot(gradient, nudge), change, rtol=1e-4, atol=1e-13, err_msg=name)
     assert run(tensors)[1].keys() == tensors.keys()
 
 
@@ -59,7 +66,7 @@ def test_missing_and_misshapen_tensors_are_named(spark):
         RecurrentAutoencoder({n: t for n, t in tensors.items() if n != "decoder.bias_hh_l1"}, 3)
     with pytest.raises(ValueError, match="output_layer.bias has shape"):
         RecurrentAutoencoder(tensors | {"output_layer.bias": np.zeros(4)}, 3)
-    cut_short = as_table(spark, tensors).selectExpr("tensor_name", "shape", "slice(weights, 1, 1) weights")
+    cut_short = assign(as_table(spark, tensors), weights="slice(weights, 1, 1)")
     with pytest.raises(ValueError, match="does not hold"):
         from_table(cut_short)
 
@@ -119,7 +126,8 @@ def test_turbine_models_do_not_depend_on_sharding_or_on_other_turbines(spark, ou
     session = spark.newSession()
     session.conf.set("spark.gearwatch.blockRows", 2)
     shared = OutputFolder(session, output.path)
-    together = reconstruction.train_per_turbine(feed_of(session, 2000, 60, 20), shared, SHORT_WINDOWS)
+    feed = feed_of(session, 2000, 60, 20)
+    together = reconstruction.train_per_turbine(feed, shared, SHORT_WINDOWS)
     assert_same_rows(together.where("turbine_id = 0").toArrow(), alone.toArrow())
     assert reconstruction.load_turbine_autoencoder(shared, 1).model.axes.shape == (3, 8 * 15)
     with pytest.raises(NotTrainedError):

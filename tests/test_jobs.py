@@ -36,10 +36,11 @@ def test_all_commands_write_what_their_jobs_return(spark, smallest_tables):
         for dataset, query in sources.items()
         for turbine in stated_result(query, smallest_tables)["turbine_id"].to_pylist()
     )
-    assert {row[:3]: row.row_count for row in run_commands(spark, smallest_tables).collect()} == expected
+    written = run_commands(spark, smallest_tables).collect()
+    assert {row[:3]: row.row_count for row in written} == expected
 
 
-def test_command_line_finds_a_spike_in_a_plain_csv_and_resumes(spark, output, tmp_path, monkeypatch):
+def test_command_line_finds_a_spike_and_resumes(spark, output, tmp_path, monkeypatch):
     rows = series(1, 120)
     rows[-1]["vibration_x"] = 500.0
     (tmp_path / "turbine.csv").write_text(export_text(rows))
@@ -61,15 +62,20 @@ def test_command_line_trains_and_reports_from_a_configuration(spark, output, tmp
     for row in rows[260:]:
         row.update(is_anomaly=1, vibration_z=row["vibration_z"] + 5)
     (tmp_path / "turbine.csv").write_text(export_text(rows, ("timestamp", *list(rows[0])[2:-1])))
-    config = {"data": {"window_size": 10, "stride": 2, "val_split": 0.2}, "model": {"latent_size": 4}}
+    config = {
+        "data": {"window_size": 10, "stride": 2, "val_split": 0.2},
+        "model": {"latent_size": 4},
+    }
     (tmp_path / "config.json").write_text(json.dumps(config))
-    options = f"--input {tmp_path}/turbine.csv --output {output.path} --config {tmp_path}/config.json"
+    options = f"--input {tmp_path}/turbine.csv --output {output.path}"
+    options += f" --config {tmp_path}/config.json"
     for command in ("train", "report"):
         main([command, "--track", "reconstruction", "--exclude-features", "", *options.split()])
     report = output / "reconstruction" / "report"
     metrics = report.read("metrics.json").where("level = 'window'").first()
     assert (metrics.positives, metrics.recall) == (20, 1)
-    assert report.read("feature_ranking.csv").where("error_rank = 1").first().feature == "vibration_z"
+    leader = report.read("feature_ranking.csv").where("error_rank = 1").first()
+    assert leader.feature == "vibration_z"
     assert report.read("fault_intervals.csv").count() == report.read("history.json").count() == 1
     assert report.read("feature_series.parquet").count() == 300
 
@@ -120,7 +126,7 @@ def test_bad_lines_and_files_are_listed(spark, output):
     # Made-up exports with one open quote, one surplus field and one impossible date.
     files = spark.createDataFrame(
         [
-            (1, 9, 'timestamp,vibration_x\n2020-01-01 00:00:00,1\n\n"open,2\n2020-01-01 00:10:00,1,2'),
+            (1, 9, 'timestamp,vibration_x\n2020-01-01 00:00:00,1\n\n"open,2\n1,2,3'),
             (2, 9, "timestamp,vibration_x\n2020-13-01 00:00:00,1\n2020-01-01 00:20:00,3"),
         ],
         "file_id bigint, turbine_id bigint, content string",
@@ -128,7 +134,7 @@ def test_bad_lines_and_files_are_listed(spark, output):
     assert logger_exports.lenient_feed(files, output).count() == 2
     assert sorted(output.read("quarantine.parquet").drop("turbine_id").collect()) == [
         (1, 4, "malformed", '"open,2'),
-        (1, 5, "malformed", "2020-01-01 00:10:00,1,2"),
+        (1, 5, "malformed", "1,2,3"),
         (2, 2, "bad_timestamp", "2020-13-01 00:00:00,1"),
     ]
     assert logger_exports.strict_feed(files, output).count() == 2

@@ -15,14 +15,18 @@ WINDOW, SAMPLE = ["turbine_id", "window_no"], ["turbine_id", "ts"]
 COUNTED = [name != "particle_count_delta" for name in MODEL_FEATURES]
 
 
+def in_order(table, order) -> pd.DataFrame:
+    return table.to_pandas().sort_values(order, ignore_index=True)
+
+
 @pytest.fixture(scope="module")
 def frame(result_of):
-    return lambda query, order: result_of(query).to_pandas().sort_values(order, ignore_index=True)
+    return lambda query, order: in_order(result_of(query), order)
 
 
 @pytest.fixture(scope="module")
 def stated(fleet):
-    return lambda name, order: stated_result(name, fleet).to_pandas().sort_values(order, ignore_index=True)
+    return lambda name, order: in_order(stated_result(name, fleet), order)
 
 
 @pytest.fixture(scope="module")
@@ -37,8 +41,8 @@ def windows(stated) -> dict[str, dict[int, np.ndarray]]:
         deviation = values[:end].std(axis=0)
         z = (values - values[:end].mean(axis=0)) / np.where(deviation < 1e-9, 1, deviation)
         for kind, part in (("all", z), ("train", z[:end]), ("val", z[end:normal])):
-            if len(part) >= 50:
-                found[kind][turbine] = np.array([part[i : i + 50] for i in range(0, len(part) - 49, 5)])
+            if starts := range(0, len(part) - 49, 5):
+                found[kind][turbine] = np.array([part[i : i + 50] for i in starts])
     return found
 
 
@@ -52,7 +56,8 @@ def best_projection(training: np.ndarray):
     _, strengths, axes = np.linalg.svd(flat - flat.mean(axis=0), full_matrices=False)
 
     def squared_errors(given: np.ndarray, size: int = 16) -> np.ndarray:
-        centred, kept = given.reshape(len(given), -1) - flat.mean(axis=0), axes[strengths > 1e-6][:size]
+        centred = given.reshape(len(given), -1) - flat.mean(axis=0)
+        kept = axes[strengths > 1e-6][:size]
         return (centred - centred @ kept.T @ kept).reshape(given.shape) ** 2
 
     return squared_errors
@@ -92,8 +97,8 @@ def test_each_turbine_gets_its_own_best_subspace(frame, windows):
     for fit in fits.itertuples():
         train, val = windows["train"][fit.turbine_id], windows["val"][fit.turbine_id]
         errors = best_projection(train)
-        expected = [len(train), len(val), np.mean(train**2), errors(train).mean(), errors(val).mean()]
-        assert_allclose(fit[2:], expected)
+        losses = np.mean(train**2), errors(train).mean(), errors(val).mean()
+        assert_allclose(fit[2:], [len(train), len(val), *losses])
 
 
 def test_latent_sizes_are_tried_until_three_fail_to_improve(frame, windows):
@@ -145,7 +150,8 @@ def plain_network(tensors: dict, window: np.ndarray) -> np.ndarray:
             h, c, outputs = start, 0, []
             for x in inputs:
                 drives = (
-                    tensors[f"{part}.weight_{kind}_l{layer}"] @ v + tensors[f"{part}.bias_{kind}_l{layer}"]
+                    tensors[f"{part}.weight_{kind}_l{layer}"] @ v
+                    + tensors[f"{part}.bias_{kind}_l{layer}"]
                     for kind, v in (("ih", x), ("hh", h))
                 )
                 i, f, g, o = np.split(sum(drives), 4)
@@ -176,7 +182,8 @@ def test_supplied_network_is_applied_as_a_standard_lstm(frame, windows, fleet):
 
 def test_evaluation_and_report_tell_the_same_story(frame, stated):
     timeline = frame(autoencoders.reconstruction_report, WINDOW)
-    metrics = frame(autoencoders.reconstruction_evaluate, "turbine_id").set_index(["turbine_id", "level"])
+    metrics = frame(autoencoders.reconstruction_evaluate, "turbine_id")
+    metrics = metrics.set_index(["turbine_id", "level"])
     assert_allclose(timeline.error, frame(autoencoders.linear_window_scores, WINDOW).error)
     assert_thresholds(timeline, "error", timeline.is_training, 0.999)
     assert_array_equal(timeline.flagged, timeline.error > timeline.threshold)
@@ -186,7 +193,10 @@ def test_evaluation_and_report_tell_the_same_story(frame, stated):
         by_row = np.full(len(labels[turbine]), np.nan)
         for start, error in zip(own.window_no * 5, own.error):
             by_row[start : start + 50] = np.fmax(by_row[start : start + 50], error)
-        levels = {"window": (own.label, own.error), "row": (labels[turbine], pd.Series(by_row).ffill())}
+        levels = {
+            "window": (own.label, own.error),
+            "row": (labels[turbine], pd.Series(by_row).ffill()),
+        }
         for level, (truth, score) in levels.items():
             found, flagged = metrics.loc[turbine, level], score > own.threshold.iloc[0]
             assert (found.tp, found.fp) == (flagged[truth == 1].sum(), flagged[truth == 0].sum())
@@ -208,7 +218,8 @@ def test_ensemble_pairs_the_tracks_and_rises_with_both(result_of, frame, fleet):
 
 
 def test_learned_probabilities_are_calibrated_and_informative(frame):
-    rows, scores = (frame(q, SAMPLE) for q in (detection.learned_ensemble, detection.ensemble_scores))
+    rows = frame(detection.learned_ensemble, SAMPLE)
+    scores = frame(detection.ensemble_scores, SAMPLE)
     assert rows[[*SAMPLE, "is_anomaly"]].equals(scores[[*SAMPLE, "is_anomaly"]])
     assert_array_equal(rows.split == "test", rows.turbine_id.isin(rows.turbine_id.unique()[3::4]))
     fit, scores = rows[rows.split == "fit"], scores[rows.split == "fit"]
@@ -219,14 +230,16 @@ def test_learned_probabilities_are_calibrated_and_informative(frame):
 
     assert abs(fit.probability.mean() - share) < 0.001
     assert log_loss(fit.probability) < log_loss(share)
-    singles = [roc_area(fit.is_anomaly, scores[f"{n}_score"]) for n in ("density", "reconstruction")]
+    inputs = scores.density_score, scores.reconstruction_score
+    singles = [roc_area(fit.is_anomaly, score) for score in inputs]
     assert roc_area(fit.is_anomaly, fit.probability) > min(singles) - 0.02
 
 
 def test_approximate_neighbours_are_nearly_all_true_ones(frame, stated):
     found, exact = frame(density.approx_neighbors, SAMPLE), stated("query_neighbors", SAMPLE)
     assert_array_equal(found.neighbor_pos.map(set).map(len), exact.neighbor_pos.map(len))
-    hits = [np.mean(mine <= true[-1] + 1e-9) for mine, true in zip(found.distances, exact.distances)]
+    pairs = zip(found.distances, exact.distances)
+    hits = [np.mean(mine <= true[-1] + 1e-9) for mine, true in pairs]
     assert pd.Series(hits).groupby(found.turbine_id).mean().min() >= 0.9
 
 
@@ -245,7 +258,8 @@ def test_estimated_thresholds_keep_their_rank_error(frame, stated):
     assert estimates["quantile"].tolist() == [0.9, 0.99, 0.999, 0.9999]
     for level, count, threshold in estimates.itertuples(index=False):
         leeway = 1 + 0.1 * (1 - level) * count
-        ranks = np.clip([math.floor(level * count - leeway), math.ceil(level * count + leeway)], 1, count)
+        rank = level * count
+        ranks = np.clip([math.floor(rank - leeway), math.ceil(rank + leeway)], 1, count)
         assert count == len(errors)
         assert errors[ranks[0] - 1] - 1e-9 <= threshold <= errors[ranks[1] - 1] + 1e-9
 

@@ -103,7 +103,8 @@ def test_slack_keeps_its_guarantee_and_recall_is_measured(spark):
     assert recall(rough, exact, ["key"]).first().recall == pytest.approx(share)
 
 
-def plain_outlier_factors(vectors, training_rows, n_neighbors, leave_self_out):
+def plain_outlier_factors(vectors, n_neighbors, leave_self_out):
+    training_rows = int(0.7 * len(vectors))
     training, k = vectors[:training_rows], min(n_neighbors, training_rows - 1)
     apart = np.linalg.norm(vectors[:, None] - training, axis=2)
     without_self = apart + np.where(np.eye(*apart.shape), np.inf, 0)
@@ -127,11 +128,11 @@ def test_outlier_factors_in_tasks_and_by_joins(request, session, leave_self_out)
     scores = factor.fit(points, "trains", [5, 60], 400, leave_self_out)
     results = [(count, scores.where(f"n_neighbors = {count}")) for count in (5, 60)]
     if not leave_self_out:
-        fitted = scores.where("trains AND n_neighbors = 5").select("key", "pos", "k_distance", "density")
+        fitted = scores.where("trains AND n_neighbors = 5").drop("trains")
         model = fitted.join(points.select("key", "pos", "vector"), ["key", "pos"])
         results.append((5, factor.score(points, model, 5)))
     for count, result in results:
         found = by_key(result)
         for key, vectors in enumerate(clouds):
-            expected = plain_outlier_factors(vectors, int(0.7 * len(vectors)), count, leave_self_out)
+            expected = plain_outlier_factors(vectors, count, leave_self_out)
             assert_allclose(found.get_group(key).anomaly_score, expected, rtol=1e-9)

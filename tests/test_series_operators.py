@@ -1,5 +1,7 @@
 """Operators on ordered series equal pandas, however the series are cut into pieces."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -11,7 +13,13 @@ from numpy.testing import assert_allclose, assert_array_equal
 from gearwatch.kernels.moving import moving_moments
 from gearwatch.operators.cleaning import as_measurements, choose_channels, keep_first, keep_last
 from gearwatch.operators.gaps import fill_forward, interpolate
-from gearwatch.operators.ordering import BEFORE_HERE, Total, running, running_in_order, with_position
+from gearwatch.operators.ordering import (
+    BEFORE_HERE,
+    Total,
+    running,
+    running_in_order,
+    with_position,
+)
 from gearwatch.operators.profiling import histogram, missing_by_channel
 from gearwatch.operators.quantiles import exact_quantile, exact_quantiles
 from gearwatch.operators.relational import attach
@@ -31,12 +39,14 @@ KEYS = ["key"]
 
 @pytest.fixture(scope="module")
 def rows() -> pd.DataFrame:
-    """One long series with gaps of all lengths, a short one, a single row, and one without values."""
+    """A long series with gaps of all lengths, a short one, a single row, and one of nulls."""
     random = np.random.default_rng(0)
     lengths = [700, 45, 1, 8]
-    table = pd.DataFrame({"key": np.repeat(range(4), lengths), "series_rows": np.repeat(lengths, lengths)})
+    table = pd.DataFrame({"key": np.repeat(range(4), lengths)})
+    table["series_rows"] = np.repeat(lengths, lengths)
     table["pos"] = table.groupby("key").cumcount()
-    table["value"] = np.where(random.random(len(table)) < 0.2, np.nan, random.normal(size=len(table)))
+    missing = random.random(len(table)) < 0.2
+    table["value"] = np.where(missing, np.nan, random.normal(size=len(table)))
     table.loc[np.r_[0:40, 200:480, 650:700, 746:754], "value"] = np.nan
     table["flag"] = (table.value.isna() | (table.value > 1)).astype(int)
     return table
@@ -119,16 +129,17 @@ def test_windows_and_their_way_back_to_rows(series, rows, size, stride):
     labeled = series.selectExpr("*", "pos AS ts", "flag AS is_anomaly")
     windows = unpack_windows(window_blocks(labeled, KEYS, shape, ["ts", "is_anomaly"]), KEYS, shape)
     expected = pd.DataFrame(
-        (key, start // stride, start, start + size // 2, start + size - 1, own.flag[start : start + size].sum())
+        (key, i // stride, i, i + size // 2, i + size - 1, own.flag[i : i + size].sum())
         for key, own in rows.groupby("key")
-        for start in range(0, len(own) - size + 1, stride)
+        for i in range(0, len(own) - size + 1, stride)
     ).set_axis(windows.columns, axis=1)
     assert_array_equal(in_order(windows, "window_no"), expected)
 
     ways = {how: (how, "anomalous_rows") for how in ("max", "mean", "sum")}
     found = in_order(spread_to_rows(series, windows, KEYS, shape, **ways))
     covers = expected.assign(pos=[range(s, s + size) for s in expected.start_ts]).explode("pos")
-    scores = rows.join(covers.groupby(["key", "pos"]).anomalous_rows.agg(list(ways)), ["key", "pos"])
+    combined = covers.groupby(["key", "pos"]).anomalous_rows.agg(list(ways))
+    scores = rows.join(combined, ["key", "pos"])
     assert_allclose(found[list(ways)], scores.groupby("key")[list(ways)].ffill().dropna())
 
 
@@ -165,16 +176,16 @@ def test_quantiles_outside_the_unit_interval_are_rejected(series):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(cramped, series, how):
-    table = cramped.sql("SELECT * FROM VALUES (0L, 'a'), (0L, 'b'), (2L, 'c'), (9L, 'd') t(key, tag)")
-    salted = attach(series, table, KEYS, how)
-    assert sorted(map(str, salted.collect())) == sorted(map(str, series.join(table, KEYS, how).collect()))
+    table = cramped.sql("SELECT * FROM VALUES (0L, 1), (0L, 2), (2L, 3), (9L, 4) t(key, tag)")
+    salted, plain = attach(series, table, KEYS, how), series.join(table, KEYS, how)
+    assert Counter(salted.collect()) == Counter(plain.collect())
 
 
 @pytest.mark.parametrize("order", ["sent", "(sent, key)"])
 def test_a_kept_row_wins_whole(spark, order):
     sendings = spark.sql(
-        "SELECT * FROM VALUES (1, 1L, NULL), (1, 1L, NULL), (1, 2L, 5), (NULL, 3L, 6), (NULL, 4L, NULL)"
-        " t(key, sent, value)"
+        "SELECT * FROM VALUES (1, 1L, NULL), (1, 1L, NULL), (1, 2L, 5), (NULL, 3L, 6),"
+        " (NULL, 4L, NULL) t(key, sent, value)"
     )
     assert set(keep_first(sendings, KEYS, order).collect()) == {(1, 1, None), (None, 3, 6)}
     assert set(keep_last(sendings, KEYS, order).collect()) == {(1, 2, 5), (None, 4, None)}

@@ -15,6 +15,7 @@ from gearwatch.settings import (
 )
 
 DATA = {"window_size": 20, "stride": 2, "val_split": 0.2}
+MODEL = {"latent_size": 4}
 
 
 @pytest.mark.parametrize(
@@ -47,14 +48,14 @@ def test_invalid_settings(kind, values):
 
 def test_a_configuration_must_state_windows_and_model():
     with pytest.raises(ValueError, match="stride"):
-        ReconstructionConfig.from_mapping({"data": {"window_size": 20}, "model": {"latent_size": 4}})
+        ReconstructionConfig.from_mapping({"data": {"window_size": 20}, "model": MODEL})
     with pytest.raises(ValueError, match="num_layers"):
-        ReconstructionConfig.from_mapping({"data": DATA, "model": {"latent_size": 4, "hidden_size": 8}})
+        ReconstructionConfig.from_mapping({"data": DATA, "model": MODEL | {"hidden_size": 8}})
 
 
 def test_a_configuration_survives_being_saved():
     config = ReconstructionConfig.from_mapping(
-        {"data": DATA, "model": {"latent_size": 4}, "training": {"learning_rate": "1e-2", "device": "cpu"}}
+        {"data": DATA, "model": MODEL, "training": {"learning_rate": "1e-2", "device": "cpu"}}
     )
     assert (config.model.kind, config.training.learning_rate) == ("linear", 0.01)
     assert ReconstructionConfig.from_mapping(asdict(config)) == config

@@ -43,8 +43,9 @@ def test_a_rerun_replaces_a_dataset_and_values_come_back_exactly(spark, output,
 
 def test_a_failed_write_is_not_read_as_complete(spark, output):
     output.write("rows.csv", spark.range(3))
+    failing = spark.range(3).selectExpr("IF(id < 2, id, raise_error('stopped')) AS id")
     with pytest.raises(Exception, match="stopped"):
-        output.write("rows.csv", spark.range(3).selectExpr("IF(id < 2, id, raise_error('stopped')) id"))
+        output.write("rows.csv", failing)
     with pytest.raises(IncompleteDatasetError):
         output.read("rows.csv")
 
@@ -84,7 +85,7 @@ def test_a_merge_that_stops_while_swapping_days_loses_nothing(spark, output, mon
     table.replace(days(spark, (1, 10), (2, 20)))
 
     def lose_a_day(*_):
-        days(spark, (2, 0)).limit(0).write.parquet(f"{output.path}/rows/day=2020-01-02", "overwrite")
+        spark.range(0).write.parquet(f"{output.path}/rows/day=2020-01-02", "overwrite")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -131,6 +132,9 @@ def test_a_plain_csv_file_becomes_a_feed(spark, tmp_path):
     feed = read_sensor_csv(spark, str(tmp_path / "one.csv"), "time", "fault")
     rows = feed.orderBy("reading_id").drop("reading_id")
     assert rows.columns == ["turbine_id", "ts", "oil_pressure", "rotor_speed", "is_anomaly"]
-    assert rows.collect() == [(0, datetime(2020, 1, 1, 0, 10), None, 7, 1), (0, None, 4.5, None, None)]
-    with pytest.raises(ValueError, match="timestamp"):
-        read_sensor_csv(spark, str(tmp_path / "one.csv"))
+    assert rows.collect() == [
+        (0, datetime(2020, 1, 1, 0, 10), None, 7, 1),
+        (0, None, 4.5, None, None),
+    ]
+    untimed = read_sensor_csv(spark, str(tmp_path / "one.csv"))
+    assert untimed.orderBy("ts").select("rotor_speed").collect() == [(7,), (None,)]
