@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from gearwatch.functions.numeric import reaches
 from gearwatch.operators.outlier_factor import OutlierFactor
 from gearwatch.operators.quantiles import exact_quantile
-from gearwatch.operators.relational import aggregate, assign, attach
+from gearwatch.operators.relational import assign, attach
 from gearwatch.operators.scaling import fit_scaler, standardize
 from gearwatch.settings import DensitySettings
 from gearwatch.staging import stage
@@ -68,9 +68,8 @@ class DensityFit:
 
     @cached_property
     def scaler(self) -> DataFrame:
-        scaler = fit_scaler(self.rows.where(TRAINING), self.keys, self.features)
-        sizes = aggregate(self.rows, self.keys, "count(*) AS model_rows").hint("shuffle_hash")
-        return stage(scaler.where("train_rows > 1").join(sizes, list(self.keys)))
+        scaler = fit_scaler(self.rows, self.keys, self.features, TRAINING)
+        return stage(scaler.where("train_rows > 1"))
 
     @cached_property
     def largest_model(self) -> int:

@@ -13,7 +13,7 @@ from gearwatch.functions.literals import array, double
 from gearwatch.kernels.arrays import extended, matrix, row_lists
 from gearwatch.operators.chunks import schema_with
 from gearwatch.operators.ordering import piece_of, with_position
-from gearwatch.operators.relational import assign, over, per_column
+from gearwatch.operators.relational import aggregate, assign, over
 from gearwatch.operators.rolling import with_previous
 
 # Maps (wanted positions, known positions, known values) to the values at the wanted positions.
@@ -74,12 +74,13 @@ def _fill(
             filled_count=given.sum(axis=1, dtype=np.int32),
         )
 
-    pieces = assign(series, _piece=piece_of(series, index))
-    values = array(f"double({name})" for name in columns) + " AS _values"
+    values = array(f"double({name})" for name in columns)
+    pieces = series.selectExpr(
+        *kept, f"{piece_of(series, index)} AS _piece", f"{values} AS _values", "true AS _own"
+    )
     schema = schema_with(series, kept, "_results array<double>, filled_count int")
     filled = (
-        pieces.selectExpr(*kept, "_piece", values, "true AS _own")
-        .unionByName(_anchors(pieces, keys, columns, index), allowMissingColumns=True)
+        pieces.unionByName(_anchors(pieces, keys, index, len(columns)), allowMissingColumns=True)
         .groupBy(*keys, "_piece")
         .applyInArrow(fill_piece, schema)
     )
@@ -88,25 +89,20 @@ def _fill(
     return assign(filled, **results).selectExpr(*series.columns, "filled_count", *changes)
 
 
-def _anchors(
-    pieces: DataFrame, keys: Sequence[str], columns: Sequence[str], index: str
-) -> DataFrame:
+def _anchors(pieces: DataFrame, keys: Sequence[str], index: str, width: int) -> DataFrame:
     """For each piece and column, rows with just its nearest known values before and after."""
-    known_at = f"IF({{0}} IS NULL, NULL, {index})"
-    ends = per_column(
-        pieces,
-        [*keys, "_piece"],
-        columns,
-        "_column",
-        _min=f"struct(min({known_at}) AS at, double(min_by({{0}}, {known_at})) AS value)",
-        _max=f"struct(max({known_at}) AS at, double(max_by({{0}}, {known_at})) AS value)",
-    )
-    nearest = array(
-        f"{look}(nvl2({end}.at, {end}, NULL)) IGNORE NULLS {over([*keys, '_column'], ['_piece'])}"
-        for look, end in (("lag", "_max"), ("lead", "_min"))
+    known_at = f"nvl2(_x, {index}, NULL)"
+    ends = aggregate(
+        pieces.selectExpr(*keys, "_piece", index, "posexplode(_values) AS (_column, _x)"),
+        [*keys, "_column", "_piece"],
+        f"struct(min({known_at}) AS at, min_by(_x, {known_at}) AS value) AS _first",
+        f"struct(max({known_at}) AS at, max_by(_x, {known_at}) AS value) AS _last",
     )
-    anchors = ends.selectExpr("*", f"array_compact({nearest}) AS _nearest")
-    values = array(f"IF(_column = '{name}', _anchor.value, NULL)" for name in columns)
+    along = over([*keys, "_column"], ["_piece"])
+    before = f"lag(nvl2(_last.at, _last, NULL)) IGNORE NULLS {along}"
+    after = f"lead(nvl2(_first.at, _first, NULL)) IGNORE NULLS {along}"
+    anchors = ends.selectExpr("*", f"array_compact(array({before}, {after})) AS _nearest")
+    values = array(f"IF(_column = {column}, _anchor.value, NULL)" for column in range(width))
     return anchors.selectExpr("*", "explode(_nearest) AS _anchor").selectExpr(
         *keys, "_piece", f"_anchor.at AS {index}", f"{values} AS _values", "false AS _own"
     )

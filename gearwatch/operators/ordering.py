@@ -17,6 +17,7 @@ from gearwatch.staging import stage
 
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_BLOCKS_PER_PIECE = 16
 
 
 class Total(NamedTuple):
@@ -28,17 +29,15 @@ class Total(NamedTuple):
 
 
 def _sorted_pieces(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Range-partition the rows, which balances the pieces however keys and times are spread.
+    """Sort the rows and cut them into pieces of one size, however keys and times are spread.
 
-    The ranges come from a sample and differ between evaluations, so the result is stored.
+    ``_serial`` rises with the order and is consecutive within a piece. The ranges of the sort come
+    from a sample and differ between evaluations, so the result is stored.
     """
     columns = [*keys, *order]
     ranges = df.repartitionByRange(*columns).sortWithinPartitions(*columns)
-    return stage(
-        ranges.selectExpr(
-            "*", "spark_partition_id() AS _piece", "monotonically_increasing_id() AS _serial"
-        )
-    )
+    numbered = stage(ranges.selectExpr("*", "monotonically_increasing_id() AS _serial"))
+    return assign(numbered, _piece=f"_serial DIV {_BLOCKS_PER_PIECE * BLOCK_ROWS.of(df)}")
 
 
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("ts",)) -> DataFrame:

@@ -1,7 +1,7 @@
 """Standardization per series or model.
 
-A scaler is a table with one row per key: ``train_rows`` and the arrays ``features``, ``means`` and
-``deviations``.
+A scaler is a table with one row per key: ``train_rows``, ``model_rows`` (all rows of the key), and
+the arrays ``features``, ``means`` and ``deviations``.
 """
 
 from __future__ import annotations
@@ -10,25 +10,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gearwatch.functions.literals import array, double
+from gearwatch.functions.literals import array, double, text_array
 from gearwatch.functions.numeric import TOLERANCE
 from gearwatch.operators.relational import aggregate, attach
 
 
-def fit_scaler(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Mean and population deviation of each feature; a negligible deviation is given as 0."""
-
-    def each(template: str) -> str:
-        return array(map(template.format, features))
+def fit_scaler(
+    rows: DataFrame, keys: Sequence[str], features: Sequence[str], training: str
+) -> DataFrame:
+    """Each feature's mean and population deviation over the rows that meet ``training``.
 
-    deviation = f"IF(stddev_pop({{0}}) < {double(TOLERANCE)}, 0D, stddev_pop({{0}}))"
+    Nulls are ignored, and a negligible deviation counts as 0. Keys without such rows are left out.
+    """
+    values = f"IF({training}, {array(f'double({name})' for name in features)}, array(NULL))"
+    moments = aggregate(
+        rows.selectExpr(*keys, f"{training} AS _trains", f"posexplode({values}) AS (_place, _x)"),
+        [*keys, "_place"],
+        "count_if(_trains) AS train_rows",
+        "count(*) AS model_rows",
+        "avg(_x) AS mean",
+        f"IF(stddev_pop(_x) < {double(TOLERANCE)}, 0D, stddev_pop(_x)) AS deviation",
+    )
+    in_order = "sort_array(collect_list(struct(_place, mean, deviation)))"
     return aggregate(
-        rows,
+        moments.where("train_rows > 0"),
         keys,
-        "count(*) AS train_rows",
-        each("'{0}'") + " AS features",
-        each("avg({0})") + " AS means",
-        each(deviation) + " AS deviations",
+        "max(train_rows) AS train_rows",
+        "max(model_rows) AS model_rows",
+        f"{text_array(features)} AS features",
+        f"{in_order}.mean AS means",
+        f"{in_order}.deviation AS deviations",
     )
 
 

@@ -70,7 +70,7 @@ class PreparedFeed:
         long_enough = prefixes.where(f"train_rows >= {self.settings.window_size}")
         rows = attach(features, long_enough.select(*TURBINE, "train_rows", "normal_rows"), TURBINE)
         if scaler is None:
-            scaler = stage(fit_scaler(rows.where("pos < train_rows"), TURBINE, MODEL_FEATURES))
+            scaler = stage(fit_scaler(rows, TURBINE, MODEL_FEATURES, "pos < train_rows"))
         return Sequences(self, scaler, standardize(rows, scaler, TURBINE, MODEL_FEATURES))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,9 @@ from gearwatch.staging import concurrently, stage
 from gearwatch.streaming.job import AppendTable, Carry, LiveJob
 from gearwatch.streaming.series import GrowingSeries
 
+# Turns a batch and its id into the scored windows that it completes, as ``WindowScores`` does.
+NewWindows = Callable[[DataFrame, int], DataFrame]
+
 
 def save_baseline(
     sequences: Sequences, output: OutputFolder, scoring: ScoringSettings = BASELINE_SCORING
@@ -93,9 +97,9 @@ class WindowScores(LiveJob):
 class DailyAlarmRate(LiveJob):
     """Keeps the share of flagged windows per site and day."""
 
-    def __init__(self, output: OutputFolder, trained: OutputFolder, register: DataFrame):
+    def __init__(self, output: OutputFolder, new_windows: NewWindows, register: DataFrame):
         super().__init__(output)
-        self.scores = WindowScores(output, trained)
+        self.new_windows = new_windows
         self.sites = register.select(*TURBINE, "site_id").where("site_id IS NOT NULL")
         counts = "alarm_date date, window_count bigint, flagged_windows bigint"
         # What each batch adds is kept apart, so that a repeated batch can take its share back.
@@ -115,7 +119,7 @@ class DailyAlarmRate(LiveJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         added = aggregate(
-            assign(self.scores.new_windows(batch, batch_id), alarm_date="date(end_ts)"),
+            assign(self.new_windows(batch, batch_id), alarm_date="date(end_ts)"),
             [*TURBINE, "alarm_date"],
             "count(*) AS window_count",
             "sum(flagged) AS flagged_windows",
@@ -145,9 +149,9 @@ class DailyAlarmRate(LiveJob):
 class LiveAlarms(LiveJob):
     """Opens an alarm at a flagged window, extends it, and closes it at the next unflagged one."""
 
-    def __init__(self, output: OutputFolder, trained: OutputFolder):
+    def __init__(self, output: OutputFolder, new_windows: NewWindows):
         super().__init__(output)
-        self.scores = WindowScores(output, trained)
+        self.new_windows = new_windows
         columns = (
             "turbine_id bigint, first_window bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, "
             "window_count bigint, peak_error double, is_open boolean"
@@ -156,7 +160,7 @@ class LiveAlarms(LiveJob):
         self.still_open = Carry(output / "open_alarms", columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        windows = self.scores.new_windows(batch, batch_id).selectExpr(
+        windows = self.new_windows(batch, batch_id).selectExpr(
             *TURBINE,
             "window_no",
             "flagged",

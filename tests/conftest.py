@@ -1,15 +1,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from gearwatch.sources.datasets import OutputFolder
 from tests.fleet import write_fleet
+from tests.sessions import QueryResults, with_low_limits
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -28,6 +28,7 @@ def spark() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -39,18 +40,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def cramped(spark: SparkSession) -> SparkSession:
-    """A session with limits so low that small data takes the paths meant for large data."""
-    session = spark.newSession()
-    for key, value in {
-        "spark.gearwatch.blockRows": 32,
-        "spark.gearwatch.cellRows": 120,
-        "spark.gearwatch.quantileRows": 40,
-        "spark.gearwatch.saltRows": 100,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }.items():
-        session.conf.set(key, value)
-    return session
+    return with_low_limits(spark)
 
 
 @pytest.fixture(scope="session")
@@ -67,24 +57,19 @@ def fleet(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFacto
 
 
 @pytest.fixture(scope="session")
-def result_of(
-    request: pytest.FixtureRequest, spark: SparkSession, fleet: str
-) -> Iterator[Callable[[Callable], pa.Table]]:
-    """Runs each query once. Those that selected tests take as ``query`` are started ahead."""
-    results: dict[Callable, Future] = {}
-    pool = ThreadPoolExecutor(4)
-
-    def start(query: Callable) -> Future:
-        if query not in results:
-            results[query] = pool.submit(lambda: query(spark, fleet).toArrow())
-        return results[query]
+def results(spark: SparkSession, fleet: str) -> Iterator[QueryResults]:
+    with ThreadPoolExecutor(3) as pool:
+        yield QueryResults(spark, fleet, pool)
+        pool.shutdown(cancel_futures=True)
+
 
+@pytest.fixture(scope="session", autouse=True)
+def start_queries_ahead(request: pytest.FixtureRequest) -> None:
+    """Let the queries that the selected tests are marked with run while other tests do."""
     for test in request.session.items:
-        parameters = test.callspec.params if hasattr(test, "callspec") else {}
-        if "query" in parameters and "result_of" in test.fixturenames:
-            start(parameters["query"])
-    yield lambda query: start(query).result()
-    pool.shutdown(cancel_futures=True)
+        for marker in test.iter_markers("runs"):
+            for query in marker.kwargs["queries"]:
+                request.getfixturevalue("results").start(query)
 
 
 @pytest.fixture

@@ -8,9 +8,10 @@ import pytest
 from numpy.testing import assert_allclose
 
 from gearwatch.kernels.lstm import Pass
+from gearwatch.models.epochs import train_by_epochs
 from gearwatch.models.linear import SubspaceIteration
 from gearwatch.models.recurrent import RecurrentAutoencoder, tensor_shapes
-from gearwatch.models.sharding import as_part, reduce_parts, sum_of_parts
+from gearwatch.models.sharding import as_part, reduce_parts, sharded, sum_of_parts
 from gearwatch.models.tensors import as_table, from_table
 from gearwatch.operators.relational import assign
 from gearwatch.plans import reconstruction
@@ -22,7 +23,7 @@ from gearwatch.settings import (
     TrainingSettings,
 )
 from gearwatch.sources.datasets import OutputFolder
-from gearwatch.sources.model_store import NotTrainedError
+from gearwatch.sources.model_store import ModelStore, NotTrainedError
 from tests import fleet
 from tests.comparing import assert_same_rows
 
@@ -78,32 +79,38 @@ def test_many_shards_are_added_in_a_tree(spark):
     assert sum_of_parts(reduced).tolist() == [300, sum(range(300))]
 
 
-def test_stopped_training_goes_on_and_keeps_the_best_epoch(spark, output, monkeypatch):
+def test_stopped_training_goes_on_from_its_last_epoch(spark, output):
+    epochs_run = []
+
+    class Interrupted(SubspaceIteration):
+        def epoch(self, windows, state, number):
+            epochs_run.append(number)
+            if epochs_run == [0, 1, 2, 3]:
+                raise InterruptedError
+            return super().epoch(windows, state, number)
+
+    blocks = Trainer.prepare(feed_of(spark, 400, 300), output, SHORT_WINDOWS).blocks
+    learner, settings = Interrupted(latent_size=3, seed=1), TrainingSettings(epochs=5)
+    with sharded(blocks, ["turbine_id"], SHORT_WINDOWS.data.shape) as windows:
+        with pytest.raises(InterruptedError):
+            train_by_epochs(learner, windows, settings, ModelStore(output / "stopped"))
+        resumed = train_by_epochs(learner, windows, settings, ModelStore(output / "stopped"))
+        assert epochs_run == [0, 1, 2, 3, 3, 4, 5]
+        whole = train_by_epochs(learner, windows, settings, ModelStore(output / "whole"))
+    assert resumed[1] == whole[1]
+    assert np.array_equal(resumed[0]["axes"], whole[0]["axes"])
+
+
+def test_the_best_epoch_is_saved_and_not_the_last(spark, output):
     config = replace(
         SHORT_WINDOWS,
         model=ModelSettings("linear_by_epochs", 3),
         training=TrainingSettings(early_stopping_patience=3, early_stopping_min_delta=0.01),
     )
-    trainer = Trainer.prepare(feed_of(spark, 400, 300), output / "whole", config)
-    expected = trainer.fit().toArrow()
-
-    epochs_run, epoch = [], SubspaceIteration.epoch
-
-    def fail_once(self, windows, state, number):
-        epochs_run.append(number)
-        if epochs_run == [0, 1, 2, 3]:
-            raise InterruptedError
-        return epoch(self, windows, state, number)
-
-    monkeypatch.setattr(SubspaceIteration, "epoch", fail_once)
-    stopped = replace(trainer, output=output / "stopped")
-    with pytest.raises(InterruptedError):
-        stopped.fit()
-    with pytest.raises(NotTrainedError):
-        SavedAutoencoder.load(stopped.output)
-    assert_same_rows(stopped.fit().toArrow(), expected, rtol=0)
-    assert epochs_run[4] == 3
-    assert_saved_model_is_best_epoch(stopped, 1e-9)
+    trainer = Trainer.prepare(feed_of(spark, 400, 300), output, config)
+    best = trainer.fit().where("is_best").first()
+    assert best.stopped_at == best.step + 3
+    assert_saved_model_is_best_epoch(trainer, 1e-9)
 
 
 def assert_saved_model_is_best_epoch(trainer: Trainer, tolerance: float) -> None:

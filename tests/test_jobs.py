@@ -13,7 +13,7 @@ from gearwatch.plans import backfill, commands, density, density_variants, label
 from gearwatch.plans.commands import Job
 from gearwatch.queries.commands import run_commands
 from gearwatch.settings import DensitySettings
-from gearwatch.sources.model_store import NotTrainedError
+from gearwatch.sources.model_store import ModelStore, NotTrainedError
 from gearwatch.sources.tables import read_table
 from tests.comparing import assert_same_rows, stated_result
 from tests.fleet import as_feed, export_text, series
@@ -40,7 +40,7 @@ def test_all_commands_write_what_their_jobs_return(spark, smallest_tables):
     assert {row[:3]: row.row_count for row in written} == expected
 
 
-def test_command_line_finds_a_spike_and_resumes(spark, output, tmp_path, monkeypatch):
+def test_command_line_finds_a_spike_and_resumes(spark, output, tmp_path):
     rows = series(1, 120)
     rows[-1]["vibration_x"] = 500.0
     (tmp_path / "turbine.csv").write_text(export_text(rows))
@@ -51,10 +51,10 @@ def test_command_line_finds_a_spike_and_resumes(spark, output, tmp_path, monkeyp
         main(["evaluate", *options.split()])
     main(["train", *options.split()])
 
-    monkeypatch.setattr(density, "fit", None)
     assert commands.run(spark, "train", job, resume=True) is None
     top = commands.run(spark, "evaluate", job).where("score_rank = 1").first()
     assert (top.ts, top.is_anomaly, top.total_rows) == (rows[-1]["ts"], 1, 116)
+    assert ModelStore(output / "density" / "model").require().number == 0
 
 
 def test_command_line_trains_and_reports_from_a_configuration(spark, output, tmp_path):

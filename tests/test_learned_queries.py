@@ -14,14 +14,34 @@ from tests.comparing import assert_same_rows, stated_result
 WINDOW, SAMPLE = ["turbine_id", "window_no"], ["turbine_id", "ts"]
 COUNTED = [name != "particle_count_delta" for name in MODEL_FEATURES]
 
+pytestmark = pytest.mark.runs(
+    queries=[
+        autoencoders.linear_window_scores,
+        autoencoders.reconstruction_train,
+        autoencoders.turbine_autoencoders,
+        autoencoders.latent_size_sweep,
+        autoencoders.autoencoder_training_history,
+        autoencoders.recurrent_autoencoder_train,
+        autoencoders.saved_network_scores,
+        autoencoders.reconstruction_report,
+        autoencoders.reconstruction_evaluate,
+        detection.ensemble_scores,
+        detection.learned_ensemble,
+        density.approx_neighbors,
+        density.approx_density_scores,
+        detection.approx_error_thresholds,
+        detection.approx_roc_curve,
+    ]
+)
+
 
 def in_order(table, order) -> pd.DataFrame:
     return table.to_pandas().sort_values(order, ignore_index=True)
 
 
 @pytest.fixture(scope="module")
-def frame(result_of):
-    return lambda query, order: in_order(result_of(query), order)
+def frame(results):
+    return lambda query, order: in_order(results.of(query), order)
 
 
 @pytest.fixture(scope="module")
@@ -205,8 +225,8 @@ def test_evaluation_and_report_tell_the_same_story(frame, stated):
             assert_allclose(found.auc, roc_area(truth, score))
 
 
-def test_ensemble_pairs_the_tracks_and_rises_with_both(result_of, frame, fleet):
-    paired = result_of(detection.ensemble_scores).drop_columns("ensemble_score")
+def test_ensemble_pairs_the_tracks_and_rises_with_both(results, frame, fleet):
+    paired = results.of(detection.ensemble_scores).drop_columns("ensemble_score")
     assert_same_rows(paired, stated_result("paired_flags", fleet))
     for _, own in frame(detection.ensemble_scores, SAMPLE).groupby("turbine_id"):
         dense, rebuilt, both = (

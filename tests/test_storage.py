@@ -9,8 +9,7 @@ from pyspark.errors import AnalysisException
 from gearwatch.schema import READINGS
 from gearwatch.sources.daily_table import DailyTable
 from gearwatch.sources.datasets import IncompleteDatasetError
-from gearwatch.sources.exports import read_exports, unpack_exports
-from gearwatch.sources.files import SharedPath
+from gearwatch.sources.exports import read_exports, unpack_exports, write_as_partitions
 from gearwatch.sources.model_store import ModelStore, NotTrainedError
 from gearwatch.sources.sensor_csv import read_sensor_csv
 from gearwatch.sources.tables import read_parquet
@@ -80,17 +79,18 @@ def test_a_merge_rewrites_only_its_days_and_may_empty_them(spark, output):
     assert untouched and all(local(file).exists() for file in untouched)
 
 
-def test_a_merge_that_stops_while_swapping_days_loses_nothing(spark, output, monkeypatch):
+def test_a_merge_that_stops_while_swapping_days_loses_nothing(spark, output):
     table = DailyTable(output, "ts timestamp_ntz, value int", ["ts"])
     table.replace(days(spark, (1, 10), (2, 20)))
 
-    def lose_a_day(*_):
-        spark.range(0).write.parquet(f"{output.path}/rows/day=2020-01-02", "overwrite")
-        raise InterruptedError
+    class Interrupted(DailyTable):
+        def _swap_in(self, pending):
+            spark.range(0).write.parquet(f"{output.path}/rows/day=2020-01-02", "overwrite")
+            raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(type(table.read()), "repartitionByRange", lose_a_day)
-        table.merge(days(spark, (2, 21)), lambda stored, new: stored.union(new))
+    with pytest.raises(InterruptedError):
+        stopping = Interrupted(output, table.schema, table.keys)
+        stopping.merge(days(spark, (2, 21)), lambda stored, new: stored.union(new))
     assert content(table) == [(1, 10), (2, 20), (2, 21)]
     table.merge(days(spark, (3, 30)), lambda stored, new: stored.union(new))
     assert content(table) == [(1, 10), (2, 20), (2, 21), (3, 30)]
@@ -109,17 +109,13 @@ def test_only_the_stages_that_a_result_reads_are_left(spark):
     assert files and not any(local(file).exists() for file in files)
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_exports_come_back_from_their_folder(spark, tmp_path, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(SharedPath, "mount_path", lambda _: None)
-    uploads = spark.createDataFrame(
-        [(1, -7, "\ufeffa,b\r\n1,é\n"), (2**40, 8, "x\n"), (3, 8, None)],
-        "file_id bigint, turbine_id bigint, content string",
-    )
-    unpack_exports(uploads, str(tmp_path / "a folder"))
-    (tmp_path / "a folder" / "notes.txt").write_text("no export")
-    assert sorted(read_exports(spark, str(tmp_path / "a folder")).collect()) == uploads.take(2)
+@pytest.mark.parametrize("write", [unpack_exports, write_as_partitions])
+def test_exports_come_back_from_their_folder(spark, tmp_path, write):
+    uploads = [(1, -7, "\ufeffa,b\r\n1,é\n"), (2**40, 8, "x\n")]
+    columns, folder = "file_id bigint, turbine_id bigint, content string", tmp_path / "a folder"
+    write(spark.createDataFrame(uploads, columns), str(folder))
+    (folder / "notes.txt").write_text("no export")
+    assert sorted(read_exports(spark, str(folder)).collect()) == uploads
 
 
 def test_a_plain_csv_file_becomes_a_feed(spark, tmp_path):

@@ -68,21 +68,19 @@ def test_rolling_features_resume_and_account_for_every_delivery(spark, output, f
 def test_alarms_and_rates_are_not_doubled_by_a_repeated_batch(spark, output, fleet):
     feed = read_table(spark, fleet, "labeled_readings")
     save_baseline(PreparedFeed(feed).standardized(), output)
+    register = read_table(spark, fleet, "turbines")
+    one, other = (WindowScores(output / name, trained=output) for name in ("one", "other"))
     jobs = {
-        "stream_alarm_intervals": LiveAlarms(output / "alarms", output),
-        "stream_daily_alarm_rate": DailyAlarmRate(
-            output / "rates", output, read_table(spark, fleet, "turbines")
-        ),
+        "stream_alarm_intervals": LiveAlarms(output / "alarms", one.new_windows),
+        "stream_daily_alarm_rate": DailyAlarmRate(output / "rates", other.new_windows, register),
     }
     for name, job in jobs.items():
         result = replay_readings(crashing(job, crash_at=1), feed, batches=2)
         assert_same_rows(result.toArrow(), stated_result(name, fleet))
 
 
-def test_an_alarm_is_stored_when_it_opens_and_updated_in_place(spark, output, monkeypatch):
-    monkeypatch.setattr(WindowScores, "__init__", lambda *_: None)
-    monkeypatch.setattr(WindowScores, "new_windows", lambda _, windows, batch_id: windows)
-    job, first, states = LiveAlarms(output, output), 0, []
+def test_an_alarm_is_stored_when_it_opens_and_updated_in_place(spark, output):
+    job, first, states = LiveAlarms(output, lambda windows, _: windows), 0, []
     for batch_id, errors in enumerate([[0, 5], [], [7, 6], [0, 0, 3]]):
         windows = spark.sql(f"SELECT posexplode(CAST(array({str(errors)[1:-1]}) AS ARRAY<DOUBLE>))")
         job.process(
