@@ -6,8 +6,6 @@ export has its own header and must be accounted for line by line.
 
 from __future__ import annotations
 
-from gearwatch.functions.numeric import finite
-
 # What loggers write for a value that they do not have.
 MISSING_WORDS = ("", "NaN", "nan", "NA", "N/A", "null", "NULL", "inf", "-inf")
 
@@ -48,7 +46,8 @@ def has_open_quote(line: str) -> str:
 
 def number(text: str) -> str:
     """A finite decimal number, else null; a plain cast would also accept ``1.0d`` or ``inf``."""
-    return finite(f"try_cast(regexp_substr({text}, r'{_NUMBER}') AS DOUBLE)")
+    value = f"try_cast(IF({text} RLIKE r'{_NUMBER}', {text}, NULL) AS DOUBLE)"
+    return f"nullif(nullif({value}, double('inf')), double('-inf'))"
 
 
 def label(text: str) -> str:

@@ -1,7 +1,8 @@
 """Bringing any number of rows together with their key's side table of bounded size.
 
 The rows of a key are dealt into chunks, and each chunk gets a copy of the side table. Chunks grow
-with the side table, which keeps its copies in proportion to the rows.
+with the side table, which keeps its copies in proportion to the rows, and with the square root of
+the rows, which bounds the number of copies. Rows must have a ``pos``.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ class Chunks:
         self._both = rows.selectExpr("*", "false AS _side").unionByName(
             side.selectExpr("*", "true AS _side"), allowMissingColumns=True
         )
-        chunk_rows = f"greatest({BLOCK_ROWS.of(rows)}, count_if(_side) / {_COPIES_PER_ROW})"
+        for_side, for_rows = f"count_if(_side) / {_COPIES_PER_ROW}", "sqrt(count_if(NOT _side))"
+        chunk_rows = f"greatest({BLOCK_ROWS.of(rows)}, {for_side}, {for_rows})"
         sizes = aggregate(
             self._both,
             keys,

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gearwatch.functions.literals import array
 from gearwatch.kernels import boxes
 from gearwatch.kernels.arrays import extended, lists, matrix, row_lists
 from gearwatch.kernels.nearest import nearest
@@ -186,7 +187,7 @@ class _NeighborJoin:
         """Replace each region by the bounding box of the points that fell in it."""
 
         def corner(function: str) -> str:
-            return f"array({', '.join(f'{function}(_turned[{i}])' for i in range(dimensions))})"
+            return array(f"{function}(get(_turned, {i}))" for i in range(dimensions))
 
         child = [*self.cell, "_child"]
         tight = aggregate(placed, child, f"{corner('min')} AS _low", f"{corner('max')} AS _high")

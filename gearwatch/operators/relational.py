@@ -11,6 +11,8 @@ from gearwatch.functions.literals import array
 from gearwatch.limits import SALT_ROWS
 from gearwatch.staging import stage
 
+_BYTES_PER_TASK = 32 * 2**20
+_TASKS_PER_CORE = 64
 _SALTED_KEYS = 10_000
 
 
@@ -58,20 +60,27 @@ def top_rows(
     return df.selectExpr("*", f"row_number() {over(keys, order)} AS {rank}").where(f"{rank} <= {n}")
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate, which for a stored table rests on the size of its files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def task_count(stored: DataFrame) -> int:
+    """Tasks for work on a stored table that takes far longer than its bytes would tell Spark."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, _estimated_bytes(stored) // _BYTES_PER_TASK), _TASKS_PER_CORE * cores)
+
+
 def checked_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
     """``table`` and whether it is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Unless the files that it derives from are small enough already, it is staged to be measured.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-    def fits(df: DataFrame) -> bool:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-    if fits(table):
+    if _estimated_bytes(table) <= limit:
         return table, True
     staged = stage(table)
-    return staged, fits(staged)
+    return staged, _estimated_bytes(staged) <= limit
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
