@@ -14,25 +14,9 @@ from tests.comparing import assert_same_rows, stated_result
 WINDOW, SAMPLE = ["turbine_id", "window_no"], ["turbine_id", "ts"]
 COUNTED = [name != "particle_count_delta" for name in MODEL_FEATURES]
 
-pytestmark = pytest.mark.runs(
-    queries=[
-        autoencoders.linear_window_scores,
-        autoencoders.reconstruction_train,
-        autoencoders.turbine_autoencoders,
-        autoencoders.latent_size_sweep,
-        autoencoders.autoencoder_training_history,
-        autoencoders.recurrent_autoencoder_train,
-        autoencoders.saved_network_scores,
-        autoencoders.reconstruction_report,
-        autoencoders.reconstruction_evaluate,
-        detection.ensemble_scores,
-        detection.learned_ensemble,
-        density.approx_neighbors,
-        density.approx_density_scores,
-        detection.approx_error_thresholds,
-        detection.approx_roc_curve,
-    ]
-)
+
+def runs(*queries):
+    return pytest.mark.runs(queries=queries)
 
 
 def in_order(table, order) -> pd.DataFrame:
@@ -94,6 +78,7 @@ def assert_thresholds(scores: pd.DataFrame, score: str, training: pd.Series, lev
     assert_allclose(scores.threshold, expected, rtol=1e-9, atol=1e-12)
 
 
+@runs(autoencoders.linear_window_scores)
 def test_linear_scores_are_those_of_the_best_subspace(frame, windows):
     scores = frame(autoencoders.linear_window_scores, WINDOW)
     errors = best_projection(pooled(windows["train"]))(pooled(windows["all"]))
@@ -102,6 +87,7 @@ def test_linear_scores_are_those_of_the_best_subspace(frame, windows):
     assert_thresholds(scores, "error", scores.is_training, 0.999)
 
 
+@runs(autoencoders.reconstruction_train)
 def test_training_reports_the_losses_of_the_best_subspace(frame, windows):
     losses = frame(autoencoders.reconstruction_train, ["split", "turbine_id"])
     errors = best_projection(pooled(windows["train"]))
@@ -111,6 +97,7 @@ def test_training_reports_the_losses_of_the_best_subspace(frame, windows):
     assert_allclose(losses.loss, [errors(part).mean() for part in parts])
 
 
+@runs(autoencoders.turbine_autoencoders)
 def test_each_turbine_gets_its_own_best_subspace(frame, windows):
     fits = frame(autoencoders.turbine_autoencoders, "turbine_id")
     assert fits.turbine_id.tolist() == list(windows["val"])
@@ -121,6 +108,7 @@ def test_each_turbine_gets_its_own_best_subspace(frame, windows):
         assert_allclose(fit[2:], [len(train), len(val), *losses])
 
 
+@runs(autoencoders.latent_size_sweep)
 def test_latent_sizes_are_tried_until_three_fail_to_improve(frame, windows):
     history = frame(autoencoders.latent_size_sweep, "latent_size")
     errors = best_projection(pooled(windows["train"]))
@@ -141,6 +129,7 @@ def assert_early_stopping(history: pd.DataFrame, min_delta: float, patience: int
     assert np.flatnonzero(history.is_best).tolist() == [best - 1]
 
 
+@runs(autoencoders.autoencoder_training_history)
 def test_epochs_approach_the_best_subspace(frame, windows):
     history = frame(autoencoders.autoencoder_training_history, "epoch")
     train = pooled(windows["train"])
@@ -151,6 +140,7 @@ def test_epochs_approach_the_best_subspace(frame, windows):
     assert_early_stopping(history, 0.0001, 10, 50)
 
 
+@runs(autoencoders.recurrent_autoencoder_train)
 def test_recurrent_training_learns_what_holds_on_unseen_windows(frame, windows):
     history = frame(autoencoders.recurrent_autoencoder_train, "epoch")
     assert history.val_loss.min() < 0.9 * np.mean(pooled(windows["val"]) ** 2)
@@ -186,6 +176,7 @@ def plain_network(tensors: dict, window: np.ndarray) -> np.ndarray:
     return np.array([dense("output_layer", h) for h in lstm("decoder", [summary] * 50, summary)])
 
 
+@runs(autoencoders.saved_network_scores)
 def test_supplied_network_is_applied_as_a_standard_lstm(frame, windows, fleet):
     scores = frame(autoencoders.saved_network_scores, WINDOW)
     stored = pd.read_parquet(f"{fleet}/network_weights.parquet").itertuples()
@@ -200,6 +191,11 @@ def test_supplied_network_is_applied_as_a_standard_lstm(frame, windows, fleet):
     assert_thresholds(scores, "error", scores.window_no < trained, 0.999)
 
 
+@runs(
+    autoencoders.reconstruction_report,
+    autoencoders.reconstruction_evaluate,
+    autoencoders.linear_window_scores,
+)
 def test_evaluation_and_report_tell_the_same_story(frame, stated):
     timeline = frame(autoencoders.reconstruction_report, WINDOW)
     metrics = frame(autoencoders.reconstruction_evaluate, "turbine_id")
@@ -225,6 +221,7 @@ def test_evaluation_and_report_tell_the_same_story(frame, stated):
             assert_allclose(found.auc, roc_area(truth, score))
 
 
+@runs(detection.ensemble_scores)
 def test_ensemble_pairs_the_tracks_and_rises_with_both(results, frame, fleet):
     paired = results.of(detection.ensemble_scores).drop_columns("ensemble_score")
     assert_same_rows(paired, stated_result("paired_flags", fleet))
@@ -237,6 +234,7 @@ def test_ensemble_pairs_the_tracks_and_rises_with_both(results, frame, fleet):
         assert (both[(dense > 1e-9) & (rebuilt > 1e-9)] > 0).all()
 
 
+@runs(detection.learned_ensemble, detection.ensemble_scores)
 def test_learned_probabilities_are_calibrated_and_informative(frame):
     rows = frame(detection.learned_ensemble, SAMPLE)
     scores = frame(detection.ensemble_scores, SAMPLE)
@@ -255,6 +253,7 @@ def test_learned_probabilities_are_calibrated_and_informative(frame):
     assert roc_area(fit.is_anomaly, fit.probability) > min(singles) - 0.02
 
 
+@runs(density.approx_neighbors)
 def test_approximate_neighbours_are_nearly_all_true_ones(frame, stated):
     found, exact = frame(density.approx_neighbors, SAMPLE), stated("query_neighbors", SAMPLE)
     assert_array_equal(found.neighbor_pos.map(set).map(len), exact.neighbor_pos.map(len))
@@ -263,6 +262,7 @@ def test_approximate_neighbours_are_nearly_all_true_ones(frame, stated):
     assert pd.Series(hits).groupby(found.turbine_id).mean().min() >= 0.9
 
 
+@runs(density.approx_density_scores)
 def test_approximate_scores_are_close_to_the_exact_ones(frame, stated):
     found, exact = frame(density.approx_density_scores, SAMPLE), stated("density_train", SAMPLE)
     close = (found.anomaly_score / exact.anomaly_score - 1).abs() <= 0.05
@@ -272,6 +272,7 @@ def test_approximate_scores_are_close_to_the_exact_ones(frame, stated):
     assert found.is_anomaly[exact.is_anomaly == 1].mean() >= 0.9
 
 
+@runs(detection.approx_error_thresholds)
 def test_estimated_thresholds_keep_their_rank_error(frame, stated):
     errors = stated("window_scores", "error").query("label == 0").error.to_numpy()
     estimates = frame(detection.approx_error_thresholds, "quantile")
@@ -284,6 +285,7 @@ def test_estimated_thresholds_keep_their_rank_error(frame, stated):
         assert errors[ranks[0] - 1] - 1e-9 <= threshold <= errors[ranks[1] - 1] + 1e-9
 
 
+@runs(detection.approx_roc_curve)
 def test_compact_curve_lies_on_the_exact_one(frame, stated):
     points, exact = frame(detection.approx_roc_curve, "point_no"), stated("roc_points", "point_no")
     assert points.point_no.tolist() == list(range(len(points))) and len(points) <= 1001
