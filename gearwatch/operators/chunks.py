@@ -1,8 +1,7 @@
 """Bringing any number of rows together with their key's side table of bounded size.
 
-The rows of a key are dealt into chunks, and each chunk gets a copy of the side table. Chunks grow
-with the side table, which keeps its copies in proportion to the rows, and with the square root of
-the rows, which bounds the number of copies. Rows must have a ``pos``.
+The rows of a key, which must have a ``pos``, are dealt into chunks, and each chunk gets a copy of
+the side table.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from gearwatch.operators.relational import aggregate, attach
 from gearwatch.staging import stage
 
 _COPIES_PER_ROW = 8
+_PLENTY_OF_CHUNKS = 4096
 _ROWS_PER_TASK = 150_000
 
 
@@ -35,14 +35,8 @@ class Chunks:
         self._both = rows.selectExpr("*", "false AS _side").unionByName(
             side.selectExpr("*", "true AS _side"), allowMissingColumns=True
         )
-        for_side, for_rows = f"count_if(_side) / {_COPIES_PER_ROW}", "sqrt(count_if(NOT _side))"
-        chunk_rows = f"greatest({BLOCK_ROWS.of(rows)}, {for_side}, {for_rows})"
         sizes = aggregate(
-            self._both,
-            keys,
-            "count_if(_side) AS side_rows",
-            "count_if(NOT _side) AS dealt_rows",
-            f"ceil(count_if(NOT _side) / {chunk_rows}) AS _chunks",
+            self._both, keys, "count_if(_side) AS side_rows", "count_if(NOT _side) AS dealt_rows"
         )
         self.sizes = stage(sizes.where("side_rows > 0 AND dealt_rows > 0"))
         totals = self.sizes.selectExpr("nvl(max(side_rows), 0)", "nvl(sum(dealt_rows), 0)")
@@ -59,12 +53,25 @@ class Chunks:
 
         keys, cores = self._keys, self._both.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, self._dealt_rows // _ROWS_PER_TASK)
+        counts = self.sizes.where(where).selectExpr(
+            *keys, f"ceil(dealt_rows / {self._chunk_rows()}) AS _chunks"
+        )
         chunks = "IF(_side, sequence(0, _chunks - 1), array(pmod(xxhash64(pos), _chunks)))"
         dealt = (
-            attach(self._both, self.sizes.where(where).select(*keys, "_chunks"), keys)
+            attach(self._both, counts, keys)
             .selectExpr("*", f"explode({chunks}) AS _chunk")
             .selectExpr("*", f"int(pmod(hash({', '.join(keys)}) + _chunk, {tasks})) AS _task")
         )
         # The chunks of one key go to different tasks in turn; hashing would let them collide.
         grouped = dealt.repartitionById(tasks, "_task").groupBy("_task", *keys, "_chunk")
         return grouped.applyInArrow(split_and_work, schema)
+
+    def _chunk_rows(self) -> str:
+        """Small chunks spread the work, and large ones save copies of the side table.
+
+        A row pays for a few copied rows at most, and for only one when there are plenty of chunks
+        anyway. No side table is copied more often than the square root of its key's rows.
+        """
+        with_plenty = f"least(side_rows, {self._dealt_rows // _PLENTY_OF_CHUNKS})"
+        bounds = f"side_rows / {_COPIES_PER_ROW}, {with_plenty}, sqrt(dealt_rows)"
+        return f"greatest({BLOCK_ROWS.of(self._both)}, {bounds})"

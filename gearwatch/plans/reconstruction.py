@@ -30,7 +30,7 @@ from gearwatch.plans.detection import Detection, mean_error
 from gearwatch.plans.feeds import report_skipped, turbines_without
 from gearwatch.plans.labels import fault_intervals
 from gearwatch.plans.sequences import PreparedFeed, Sequences
-from gearwatch.schema import SAMPLE, TURBINE
+from gearwatch.schema import TURBINE
 from gearwatch.settings import ReconstructionConfig, ScoringSettings, SequenceSettings
 from gearwatch.sources.datasets import OutputFolder
 from gearwatch.sources.model_store import ModelStore, NotTrainedError
@@ -206,8 +206,6 @@ def report(
     saved = SavedAutoencoder.load(output)
     detection = saved.detect(saved.prepare(feed), scoring)
     timeline = detection.windows.select(*TIMELINE_COLUMNS)
-    flags = detection.rows.select(*SAMPLE, "flagged")
-    series = detection.sequences.prepared.features.select(*SAMPLE, *MODEL_FEATURES, "is_anomaly")
     counts = confusion(timeline, TURBINE, "label", "flagged").select(*TURBINE, *COUNTS)
     folder = output / "report"
 
@@ -226,7 +224,7 @@ def report(
     ready = {
         "error_timeline.parquet": timeline,
         "feature_ranking.csv": quality.feature_ranking(detection),
-        "feature_series.parquet": series.join(flags, list(SAMPLE)),
+        "feature_series.parquet": quality.feature_series(detection),
         "confusion.csv": counts,
     } | ({} if saved.history is None else {"history.json": saved.history})
     concurrently(

@@ -58,6 +58,12 @@ def feature_error_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feature_ranking(_baseline(spark, data_dir))
 
 
+@tidy
+def feature_flag_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of every reading with true and detected flags, to see what an alarm saw."""
+    return quality.feature_series(_baseline(spark, data_dir))
+
+
 @tidy
 def feature_exclusion_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How threshold and detections change when a feature is left out of the error."""

@@ -149,6 +149,16 @@ def test_recurrent_training_learns_what_holds_on_unseen_windows(frame, windows):
     assert_early_stopping(history, 0.0001, training.early_stopping_patience, training.epochs)
 
 
+@runs(autoencoders.recurrent_autoencoder_evaluate, autoencoders.reconstruction_evaluate)
+def test_the_trained_network_finds_faults_that_it_never_saw(frame):
+    order = ["turbine_id", "level"]
+    recurrent = frame(autoencoders.recurrent_autoencoder_evaluate, order)
+    linear = frame(autoencoders.reconstruction_evaluate, order)
+    truths = [*order, "positives", "negatives"]
+    assert recurrent[truths].equals(linear[truths])
+    assert recurrent.auc.mean() > max(linear.auc.mean() - 0.1, 0.7)
+
+
 def plain_network(tensors: dict, window: np.ndarray) -> np.ndarray:
     """The recurrent autoencoder for one window, step by step as in a textbook."""
 
