@@ -10,7 +10,6 @@ from gearwatch.functions.literals import double
 from gearwatch.functions.numeric import TOLERANCE
 from gearwatch.operators.quantiles import exact_quantile, largest_group
 from gearwatch.operators.relational import aggregate, assign, attach
-from gearwatch.staging import stage
 
 
 def check_counter_quantiles(reset_quantile: float, clip_quantile: float) -> None:
@@ -58,15 +57,19 @@ def step_limits(
         "clip_limit",
         largest,
     )
-    return stage(assign(limits, reset_limit="nullif(reset_limit, double('-inf'))"))
+    return assign(limits, reset_limit="nullif(reset_limit, double('-inf'))")
 
 
 def tame_steps(rows: DataFrame, limits: DataFrame, keys: Sequence[str], delta: str) -> DataFrame:
-    """Set resets to 0 and clip all other steps; a clip limit of 0 clips nothing."""
+    """Set resets to 0 and clip all other steps; a clip limit of 0 clips nothing.
+
+    Any further columns of ``limits`` are added to the rows, which saves them a join of their own.
+    """
     step = _without_resets(delta)
     clipped = f"IF(clip_limit > 0, greatest(-clip_limit, least(clip_limit, {step})), {step})"
-    tamed = assign(attach(rows, limits, keys), **{delta: f"IF({delta} IS NULL, 0D, {clipped})"})
-    return tamed.select(*rows.columns)
+    limited = attach(rows, limits, keys, reused=True)
+    tamed = assign(limited, **{delta: f"nvl2({delta}, {clipped}, 0D)"})
+    return tamed.drop("reset_limit", "clip_limit")
 
 
 def count_tamed_steps(

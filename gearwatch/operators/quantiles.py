@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -49,21 +50,14 @@ def exact_quantiles(
     limit = max(QUANTILE_ROWS.of(df), 2 * _SPARE_ROWS)
     values = df.selectExpr(*keys, f"double({value}) AS _value")
     if largest <= limit:
-        return _per_level(values, keys, "percentile(_value, {levels})", levels, name)
-
-    result = None
-    for level in levels:
-        clamped, inside = values, largest
-        while inside > limit:
-            bracket = stage(_narrow(clamped, keys, level))
-            clamped = assign(
-                attach(values, bracket, keys),
-                _value="IF(_value IS NULL, NULL, least(greatest(_value, _low), _high))",
-            )
-            inside = inside * _STEPS_KEPT // _STEPS + _SPARE_ROWS
-        part = _per_level(clamped, keys, "percentile(_value, {levels})", [level], name)
-        result = part if result is None else result.unionByName(part)
-    return result
+        found = aggregate(values, keys, f"percentile(_value, {_listed(levels)}) AS _found")
+        return _per_level(found, levels, name)
+
+    passes = 0
+    while largest > limit:
+        passes, largest = passes + 1, largest * _STEPS_KEPT // _STEPS + _SPARE_ROWS
+    parts = (_per_level(_bracketed(values, keys, level, passes), [level], name) for level in levels)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def exact_quantile(
@@ -89,34 +83,48 @@ def approximate_quantiles(
     """Quantiles from one pass, with ``value_count``; ranks are off by ``rank_error`` of it."""
     check_levels(levels)
     # Merging the sketches of several tasks can double their error.
-    sketch = f"approx_percentile(_value, {{levels}}, {int(2 / rank_error) + 1})"
-    values = df.selectExpr(*keys, f"double({value}) AS _value")
-    return _per_level(values, keys, sketch, levels, name, "count(_value) AS value_count")
+    accuracy = int(2 / rank_error) + 1
+    found = aggregate(
+        df,
+        keys,
+        f"count({value}) AS value_count",
+        f"approx_percentile(double({value}), {_listed(levels)}, {accuracy}) AS _found",
+    )
+    return _per_level(found, levels, name)
 
 
-def _per_level(
-    values: DataFrame,
-    keys: Sequence[str],
-    function: str,
-    levels: Sequence[float],
-    name: str,
-    *measures: str,
-) -> DataFrame:
-    listed = array(map(double, levels))
-    found = aggregate(values, keys, f"{function.format(levels=listed)} AS _found", *measures)
-    rows = found.selectExpr("*", f"posexplode({listed}) AS (_level, quantile)")
+def _listed(levels: Sequence[float]) -> str:
+    return array(map(double, levels))
+
+
+def _per_level(found: DataFrame, levels: Sequence[float], name: str) -> DataFrame:
+    rows = found.selectExpr("*", f"posexplode({_listed(levels)}) AS (_level, quantile)")
     return rows.selectExpr("*", f"_found[_level] AS {name}").drop("_found", "_level")
 
 
-def _narrow(values: DataFrame, keys: Sequence[str], level: float) -> DataFrame:
-    """Per group, closer bounds ``_low`` and ``_high`` on the two values that decide ``level``."""
-    if "_low" not in values.columns:
-        values = assign(values, _low="double('-inf')", _high="double('inf')")
+def _bracketed(values: DataFrame, keys: Sequence[str], level: float, passes: int) -> DataFrame:
+    """The percentile of the values clamped to their group's bracket, which is checked by counts."""
+    rank = f"(count(_value) - 1) * {double(level)}"
+    bounded = assign(values, _low="double('-inf')", _high="double('inf')")
+    for _ in range(passes):
+        bounded = attach(values, stage(_narrow(bounded, keys, rank)), keys)
+    holds = (
+        f"count_if(_value < _low) <= floor({rank}) AND count_if(_value <= _high) > ceil({rank})"
+        " OR count(_value) = 0"
+    )
+    clamped = "nvl2(_value, least(greatest(_value, _low), _high), NULL)"
+    found = f"percentile({clamped}, {_listed([level])})"
+    missed = "raise_error('a quantile sketch exceeded its error bound')"
+    return aggregate(bounded, keys, f"IF({holds}, {found}, {missed}) AS _found")
+
+
+def _narrow(bounded: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:
+    """Per group, closer bounds ``_low`` and ``_high`` on the two values next to ``rank``."""
     inner = "IF(_value > _low AND _value < _high, _value, NULL)"
     sketch = aggregate(
-        values,
+        bounded,
         [*keys, "_low", "_high"],
-        f"(count(_value) - 1) * {double(level)} - count_if(_value <= _low) AS _rank",
+        f"{rank} - count_if(_value <= _low) AS _rank",
         f"greatest(count({inner}), 1) AS _inside",
         f"approx_percentile({inner}, {shares(_STEPS)}, {10 * _STEPS}) AS _marks",
     )

@@ -83,17 +83,21 @@ def checked_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
     return staged, _estimated_bytes(staged) <= limit
 
 
-def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", reused: bool = False
+) -> DataFrame:
     """Join a table with a few rows per key to ``rows``, in which keys may be heavily skewed.
 
     The table grows with the number of keys, so it is broadcast only after a check of its size.
     Otherwise the rows of large keys are spread over salts, each with its own copy of the key's
-    entries. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    entries. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the result is to be
+    ``reused``, a salted join is staged, so that its shuffle is not repeated.
     """
     table, small = checked_for_broadcast(table)
     if small:
         return rows.join(F.broadcast(table), list(keys), how)
-    return _salted_join(rows, table, list(keys), how)
+    joined = _salted_join(rows, table, list(keys), how)
+    return stage(joined) if reused else joined
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

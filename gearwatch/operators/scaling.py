@@ -61,7 +61,7 @@ def standardize(
     # Checked indexing and division would make the generated method too long for the JVM to compile.
     factors = f"transform(deviations, deviation -> 1 / {_divisor('deviation')}) AS factors"
     scaled = array(f"({c} - get(means, {i})) * get(factors, {i})" for i, c in enumerate(features))
-    joined = attach(rows, scaler.selectExpr(*keys, *also_add, "means", factors), keys)
+    joined = attach(rows, scaler.selectExpr(*keys, *also_add, "means", factors), keys, reused=True)
     return joined.selectExpr(*rows.columns, *also_add, f"{scaled} AS vector")
 
 

@@ -150,7 +150,7 @@ class Trainer:
             if not windows.train_count or (validated and not windows.val_count):
                 return EarlyStopping().history(spark, windows)
             tensors, record = learn(windows)
-        with ModelStore(self.output / "model").publish(asdict(self.config)) as folder:
+        with ModelStore(self.output / "model").publish(self._manifest(tensors)) as folder:
             folder.write_all(
                 {
                     "weights.parquet": as_table(spark, tensors).coalesce(1),
@@ -161,6 +161,13 @@ class Trainer:
         log.info("saved step %d of %d in %s", record.best, len(record.steps), folder.path)
         return folder.read("history.json", HISTORY_COLUMNS)
 
+    def _manifest(self, tensors: Tensors) -> dict:
+        """The configuration, with the latent size that a linear model has turned out to have."""
+        manifest = asdict(self.config)
+        if len(tensors.get("axes", ())):
+            manifest["model"]["latent_size"] = len(tensors["axes"])
+        return manifest
+
     def losses(self, model: Reconstructor) -> DataFrame:
         """Per turbine and split, the mean squared error of ``model`` and of rebuilding nothing."""
         keys, shape = [*TURBINE, "split"], self.config.data.shape

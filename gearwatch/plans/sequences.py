@@ -11,7 +11,7 @@ from gearwatch.functions.gearbox import DERIVED_FEATURES, MODEL_FEATURES, single
 from gearwatch.functions.numeric import all_known
 from gearwatch.operators.counters import step_limits, tame_steps
 from gearwatch.operators.gaps import interpolate
-from gearwatch.operators.relational import assign, attach
+from gearwatch.operators.relational import assign
 from gearwatch.operators.scaling import fit_scaler, standardize
 from gearwatch.operators.splits import normal_prefix
 from gearwatch.operators.windows import (
@@ -24,7 +24,7 @@ from gearwatch.operators.windows import (
 from gearwatch.plans.feeds import labeled_series
 from gearwatch.schema import CHANNELS, COUNTER, SAMPLE, TURBINE
 from gearwatch.settings import SequenceSettings
-from gearwatch.staging import concurrently, stage
+from gearwatch.staging import stage
 
 COUNTER_DELTA = f"{COUNTER}_delta"
 FEATURE_COLUMNS = (*SAMPLE, "pos", *CHANNELS, "is_anomaly", *DERIVED_FEATURES)
@@ -43,32 +43,33 @@ class PreparedFeed:
         series = labeled_series(self.feed)
         return stage(interpolate(series, TURBINE, CHANNELS, ["oil_pressure", COUNTER]))
 
-    @cached_property
-    def prefixes(self) -> DataFrame:
-        return stage(normal_prefix(self.filled, TURBINE, self.settings.val_split))
-
     @cached_property
     def longest_series(self) -> int:
         return self.filled.selectExpr("nvl(max(series_rows), 0)").first()[0]
 
     @cached_property
-    def features(self) -> DataFrame:
-        """The engineered features of the turbines that have a value for every channel."""
+    def _engineered(self) -> DataFrame:
+        """The features, with each turbine's ``normal_rows`` and ``train_rows``."""
         quantiles = self.settings.reset_quantile, self.settings.clip_quantile
         limits = step_limits(self.filled, TURBINE, COUNTER_DELTA, *quantiles, self.longest_series)
-        tamed = tame_steps(self.filled.where(all_known(CHANNELS)), limits, TURBINE, COUNTER_DELTA)
-        return tamed.selectExpr("*", *single_row_features()).selectExpr(*FEATURE_COLUMNS)
+        prefixes = normal_prefix(self.filled, TURBINE, self.settings.val_split)
+        lengths = prefixes.select(*TURBINE, "normal_rows", "train_rows").hint("shuffle_hash")
+        per_turbine = stage(limits.join(lengths, list(TURBINE)))
+        usable = self.filled.where(all_known(CHANNELS))
+        tamed = tame_steps(usable, per_turbine, TURBINE, COUNTER_DELTA)
+        return tamed.selectExpr("*", *single_row_features())
+
+    @property
+    def features(self) -> DataFrame:
+        """The engineered features of the turbines that have a value for every channel."""
+        return self._engineered.selectExpr(*FEATURE_COLUMNS)
 
     def standardized(self, scaler: DataFrame | None = None) -> Sequences:
         """Standardize by a saved ``scaler``, or else by each turbine's own training rows.
 
         Turbines whose normal prefix is too short for a training window are left out.
         """
-        features, prefixes = concurrently(
-            self.filled.sparkSession, lambda: self.features, lambda: self.prefixes
-        )
-        long_enough = prefixes.where(f"train_rows >= {self.settings.window_size}")
-        rows = attach(features, long_enough.select(*TURBINE, "train_rows", "normal_rows"), TURBINE)
+        rows = self._engineered.where(f"train_rows >= {self.settings.window_size}")
         if scaler is None:
             scaler = stage(fit_scaler(rows, TURBINE, MODEL_FEATURES, "pos < train_rows"))
         return Sequences(self, scaler, standardize(rows, scaler, TURBINE, MODEL_FEATURES))

@@ -5,11 +5,17 @@ a new folder under ``spark.checkpoint.dir``. To choose folders and parameters, u
 ``gearwatch.plans`` and ``gearwatch.streaming``.
 """
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from gearwatch.sources.datasets import OutputFolder
 from gearwatch.staging import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 def new_output(spark: SparkSession) -> OutputFolder:
-    return OutputFolder(spark, scratch_folder(spark, "output"))
+    path = scratch_folder(spark, "output")
+    log.info("models and reports go to %s", path)
+    return OutputFolder(spark, path)

@@ -37,7 +37,7 @@ def counter_delta_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = interpolate(series, TURBINE, [COUNTER], deltas=[COUNTER])
     steps = stage(filled.where(f"{COUNTER} IS NOT NULL").select(*TURBINE, COUNTER_DELTA))
     limits = step_limits(steps, TURBINE, COUNTER_DELTA, reset_quantile=0.01, clip_quantile=0.99)
-    return count_tamed_steps(steps, limits, TURBINE, COUNTER_DELTA).select(
+    return count_tamed_steps(steps, stage(limits), TURBINE, COUNTER_DELTA).select(
         *TURBINE, "negative_deltas", "reset_limit", "reset_count", "clip_limit", "clipped_count"
     )
 
