@@ -12,7 +12,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from gearwatch.plans.commands import COMMANDS, INPUT_FORMATS, TRACKS, Job, run
-from gearwatch.settings import DensitySettings, ReconstructionConfig, ScoringSettings
+from gearwatch.settings import DensitySettings, ModelSettings, ReconstructionConfig, ScoringSettings
+
+# A track can also be chosen by its method; "lstm" makes the recurrent model the default.
+_TRACK_OF_METHOD = {"lof": "density", "lstm": "reconstruction"}
 
 
 def _names(text: str) -> tuple[str, ...]:
@@ -26,9 +29,9 @@ def _parser() -> argparse.ArgumentParser:
         argument_default=argparse.SUPPRESS,
     )
     parser.add_argument("command", choices=[*COMMANDS, "all"])
-    parser.add_argument("--track", choices=TRACKS, required=True)
-    parser.add_argument("--input", dest="input_path", required=True)
-    parser.add_argument("--output", dest="output_dir", required=True)
+    parser.add_argument("--track", choices=[*TRACKS, *_TRACK_OF_METHOD], required=True)
+    parser.add_argument("--input", "--data-path", dest="input_path", required=True)
+    parser.add_argument("--output", "--output-dir", dest="output_dir", required=True)
     parser.add_argument("--input-format", choices=INPUT_FORMATS, help="by default by file name")
     parser.add_argument("--timestamp-col", help="the time column of a plain CSV file")
     parser.add_argument("--label-col", help="the label column of a plain CSV file")
@@ -70,6 +73,8 @@ def _job(options: dict) -> Job:
         return {f.name: options[f.name] for f in fields(kind) if f.name in options}
 
     configured = {}
+    if options["track"] == "lstm":
+        configured["reconstruction"] = ReconstructionConfig(model=ModelSettings(kind="recurrent"))
     if "config" in options:
         document = _read_config(options["config"])
         configured["reconstruction"] = ReconstructionConfig.from_mapping(document)
@@ -77,8 +82,9 @@ def _job(options: dict) -> Job:
         configured |= {name: document["data"][name] for name in columns}
     if options["input_path"].rstrip("/").endswith((".csv", ".csv.gz")):
         configured["input_format"] = "csv"
+    track = _TRACK_OF_METHOD.get(options["track"], options["track"])
     return Job(
-        **configured | given(Job),
+        **configured | given(Job) | {"track": track},
         density=DensitySettings(**given(DensitySettings)),
         scoring=ScoringSettings(**given(ScoringSettings)),
     )

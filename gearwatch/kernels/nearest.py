@@ -6,6 +6,8 @@ a margin for its error, and only the survivors are measured exactly.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from gearwatch.kernels.boxes import (
@@ -22,6 +24,8 @@ _LEAF_POINTS = 384
 _BOX_AXES = 9
 # With fewer points than this, slack would save next to nothing, so the search stays exact.
 _SLACK_POINTS = 6000
+# The slack of a first sweep over the closest leaves, which shrinks the radius for all others.
+_FIRST_SLACK = 3.0
 _QUERY_BATCH = 4096
 # Rows worked on at a time, so that intermediate arrays stay in the processor's cache.
 _SCREEN_ROWS = 384
@@ -45,26 +49,15 @@ def nearest(
     radius = np.full(len(queries), np.inf) if radius is None else radius
     origin, axes = principal_frame(points, power)
     turned_points, turned_queries = (points - origin) @ axes, (queries - origin) @ axes
-    leaves = [region.members for region in divide(turned_points, _LEAF_POINTS)]
-    # An oversized leaf consists of equal points, of which only the first k can be chosen.
-    leaves = [leaf if len(leaf) <= _LEAF_POINTS else leaf[:k] for leaf in leaves]
-    low = np.array([turned_points[leaf, :_BOX_AXES].min(axis=0) for leaf in leaves])
-    high = np.array([turned_points[leaf, :_BOX_AXES].max(axis=0) for leaf in leaves])
+    regions = divide(turned_points, _LEAF_POINTS)
+    leaves = [_Leaf.of(turned_points, region.members, k, power) for region in regions]
     # Queries that lie close together want the same leaves, so they are searched together.
     in_turn = np.concatenate([region.members for region in divide(turned_queries, _QUERY_BATCH)])
 
     neighbors, distances = np.full((len(queries), k), -1), np.zeros((len(queries), k))
     for batch in _in_lots(in_turn, _QUERY_BATCH):
-        shortlist = _Shortlist(turned_queries[batch], turned_points, k, power, radius[batch])
-        leaf_gaps = gaps(turned_queries[batch, :_BOX_AXES], low, high, power)
-        home, nearest_gap = leaf_gaps.argmin(axis=0), leaf_gaps.min(axis=0)
-        for leaf in np.unique(home):
-            shortlist.screen(np.flatnonzero(home == leaf), leaves[leaf], first=True)
-        for leaf in leaf_gaps.mean(axis=1).argsort():
-            wanted = leaf_gaps[leaf] <= reach(shortlist.radius, nearest_gap, slack)
-            shortlist.screen(np.flatnonzero(wanted & (home != leaf)), leaves[leaf])
-
-        rows, members = shortlist.trim()
+        shortlist = _Shortlist(turned_queries[batch], k, power, radius[batch])
+        rows, members = shortlist.search(leaves, slack)
         exact = _exact_distances(queries, batch[rows], points, members, power)
         order = _ranking(rows, exact.round(TIE_DECIMALS), members)
         rank = np.arange(len(order)) - _starts(rows, len(batch))[rows[order]]
@@ -74,42 +67,80 @@ def nearest(
     return neighbors, distances
 
 
+class _Leaf(NamedTuple):
+    """A few points, the box around their widest axes, and their side of the screening."""
+
+    members: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    columns: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray, members: np.ndarray, k: int, power: float) -> _Leaf:
+        # An oversized region consists of equal points, of which only the first k can be chosen.
+        members = members if len(members) <= _LEAF_POINTS else members[:k]
+        columns = np.ascontiguousarray(points[members].T)
+        low, high = columns[:_BOX_AXES].min(axis=1), columns[:_BOX_AXES].max(axis=1)
+        if power == 2:
+            columns = np.vstack([-2 * columns, (columns**2).sum(axis=0), np.ones(len(members))])
+        return cls(members, low, high, columns)
+
+
 class _Shortlist:
     """Pairs (query, point) that include each query's ``k`` nearest so far and all that tie.
 
-    Screened values are distances, or squared distances if Euclidean.
+    Screened values are distances. Euclidean ones are squared, and come from one matrix product of
+    the queries' ``operands`` and a leaf's ``columns``; ``error`` and ``noise`` bound its rounding.
     """
 
-    def __init__(self, queries, points, k, power, radius):
-        self.points, self.k, self.power, self.radius = points, k, power, radius
+    def __init__(self, queries: np.ndarray, k: int, power: float, radius: np.ndarray):
+        self.queries, self.k, self.power, self.radius = queries, k, power, radius
         self.exponent = 2 if power == 2 else 1
-        size = lengths(queries, power) ** self.exponent
+        sizes = lengths(queries, power) ** self.exponent
         self.error = 8 * (queries.shape[1] + 8) * np.finfo(float).eps
-        self.noise = 4 * self.error * size
-        columns = [queries, size, np.ones(len(size))] if power == 2 else [queries]
-        self.queries = np.column_stack(columns)
+        self.noise = 4 * self.error * sizes
+        squared = [np.ones(len(sizes)), sizes] if power == 2 else []
+        self.operands = np.column_stack([queries, *squared])
         self.pairs, self.count = [], 0
 
-    def screen(self, rows: np.ndarray, members: np.ndarray, first: bool = False) -> None:
-        if not len(rows):
-            return
-        points = self.points[members]
-        if self.power == 2:
-            points = np.column_stack([-2 * points, np.ones(len(points)), lengths(points, 2) ** 2])
-        columns = np.ascontiguousarray(points.T)
+    def search(self, leaves: list[_Leaf], slack: float) -> tuple[np.ndarray, np.ndarray]:
+        """Screen each query's nearest leaf, then those close by, then all that are in reach.
+
+        Which leaves a query sees does not depend on the other queries of the batch.
+        """
+        _, low, high, _ = zip(*leaves)
+        unseen = gaps(self.queries[:, :_BOX_AXES], np.array(low), np.array(high), self.power)
+        nearest_gap, homeless = unseen.min(axis=0), np.ones(len(self.queries), bool)
+        for leaf, gap in zip(leaves, unseen):
+            rows = np.flatnonzero(homeless & (gap == nearest_gap))
+            homeless[rows], gap[rows] = False, np.nan
+            self._screen(rows, leaf, at_home=True)
+        for sweep_slack in (max(_FIRST_SLACK, slack), slack):
+            wanted = unseen <= reach(self.radius, nearest_gap, sweep_slack)
+            np.putmask(unseen, wanted, np.nan)
+            for leaf in np.flatnonzero(wanted.any(axis=1)):
+                self._screen(np.flatnonzero(wanted[leaf]), leaves[leaf])
+            self._trim()
+        return self.pairs[0][:2]
+
+    def _screen(self, rows: np.ndarray, leaf: _Leaf, at_home: bool = False) -> None:
+        width = len(leaf.members)
         for lot in _in_lots(rows, _SCREEN_ROWS):
-            rough = _rough_distances(self.queries[lot], columns, self.power)
-            if first and len(members) >= self.k:
+            rough = _rough_distances(self.operands.take(lot, 0), leaf.columns, self.power)
+            if not at_home:
+                near = np.flatnonzero(rough.min(axis=1) <= self._limit(lot))
+                lot, rough = lot[near], rough.take(near, 0)
+            elif width >= self.k:
                 self._tighten(lot, np.partition(rough, self.k - 1, axis=1)[:, self.k - 1])
             hits = np.flatnonzero(rough <= self._limit(lot)[:, None])
-            row = hits // len(members)
-            self.pairs.append((lot[row], members[hits - row * len(members)], rough.ravel()[hits]))
+            row = hits // width
+            self.pairs.append((lot[row], leaf.members[hits - row * width], rough.ravel()[hits]))
             self.count += len(hits)
-        if self.count > 3 * self.k * len(self.queries):
-            self.trim()
+        if self.count > 4 * self.k * len(self.queries):
+            self._trim()
 
-    def trim(self) -> tuple[np.ndarray, np.ndarray]:
-        """Shrink each radius to the k-th distance so far, and return the pairs within it."""
+    def _trim(self) -> None:
+        """Shrink each radius to the k-th distance so far, and keep the pairs within it."""
         rows, members, rough = map(np.concatenate, zip(*self.pairs))
         starts = _starts(rows, len(self.queries))
         full = np.flatnonzero(np.diff(starts) >= self.k)
@@ -117,7 +148,6 @@ class _Shortlist:
         self._tighten(full, (kth.astype(np.uint32) + 1).view(np.float32))
         keep = np.flatnonzero(rough <= self._limit(slice(None))[rows])
         self.pairs, self.count = [(rows[keep], members[keep], rough[keep])], self.k * len(full)
-        return self.pairs[0][:2]
 
     def _tighten(self, rows: np.ndarray, kth: np.ndarray) -> None:
         at_most = (np.maximum(kth, 0) + self.noise[rows]) * (1 + 2 * self.error)

@@ -12,12 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from gearwatch.functions.literals import double
 from gearwatch.limits import BLOCK_ROWS
 from gearwatch.operators.relational import aggregate, attach
 from gearwatch.staging import stage
 
-_COPIES_PER_ROW = 8
-_PLENTY_OF_CHUNKS = 4096
+# How the cost of a neighbour search has been measured to grow with the points searched.
+_WORK_PER_ROW = "sqrt(side_rows)"
+_FEWEST_COPIES_PER_ROW, _MOST_COPIES_PER_ROW = 2, 8
+_CHUNKS_PER_CORE = 2
 _ROWS_PER_TASK = 150_000
 
 
@@ -39,8 +42,11 @@ class Chunks:
             self._both, keys, "count_if(_side) AS side_rows", "count_if(NOT _side) AS dealt_rows"
         )
         self.sizes = stage(sizes.where("side_rows > 0 AND dealt_rows > 0"))
-        totals = self.sizes.selectExpr("nvl(max(side_rows), 0)", "nvl(sum(dealt_rows), 0)")
-        self.largest_side, self._dealt_rows = totals.first()
+        self.largest_side, self._dealt_rows, self._work = self.sizes.selectExpr(
+            "nvl(max(side_rows), 0)",
+            "nvl(sum(dealt_rows), 0)",
+            f"nvl(sum(dealt_rows * {_WORK_PER_ROW}), 0)",
+        ).first()
 
     def apply(
         self, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str, where: str = "true"
@@ -54,7 +60,7 @@ class Chunks:
         keys, cores = self._keys, self._both.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, self._dealt_rows // _ROWS_PER_TASK)
         counts = self.sizes.where(where).selectExpr(
-            *keys, f"ceil(dealt_rows / {self._chunk_rows()}) AS _chunks"
+            *keys, f"ceil(dealt_rows / {self._chunk_rows(cores)}) AS _chunks"
         )
         chunks = "IF(_side, sequence(0, _chunks - 1), array(pmod(xxhash64(pos), _chunks)))"
         dealt = (
@@ -66,12 +72,15 @@ class Chunks:
         grouped = dealt.repartitionById(tasks, "_task").groupBy("_task", *keys, "_chunk")
         return grouped.applyInArrow(split_and_work, schema)
 
-    def _chunk_rows(self) -> str:
+    def _chunk_rows(self, cores: int) -> str:
         """Small chunks spread the work, and large ones save copies of the side table.
 
-        A row pays for a few copied rows at most, and for only one when there are plenty of chunks
-        anyway. No side table is copied more often than the square root of its key's rows.
+        A row pays for a few copied rows at most, and for fewer while that leaves every core several
+        chunks. No side table is copied more often than the square root of its key's rows.
         """
-        with_plenty = f"least(side_rows, {self._dealt_rows // _PLENTY_OF_CHUNKS})"
-        bounds = f"side_rows / {_COPIES_PER_ROW}, {with_plenty}, sqrt(dealt_rows)"
-        return f"greatest({BLOCK_ROWS.of(self._both)}, {bounds})"
+        fair_share = f"{double(self._work / cores / _CHUNKS_PER_CORE)} / {_WORK_PER_ROW}"
+        return f"""greatest(
+            {BLOCK_ROWS.of(self._both)},
+            side_rows / {_MOST_COPIES_PER_ROW},
+            least(side_rows / {_FEWEST_COPIES_PER_ROW}, {fair_share}),
+            sqrt(dealt_rows))"""

@@ -45,7 +45,7 @@ def test_command_line_finds_a_spike_and_resumes(spark, output, tmp_path):
     rows[-1]["vibration_x"] = 500.0
     (tmp_path / "turbine.csv").write_text(export_text(rows))
     job = Job("density", str(tmp_path / "turbine.csv"), output.path, "csv", density=QUICK)
-    options = f"--track density --input {job.input_path} --output {output.path} --rolling-window 5"
+    options = f"--track lof --input {job.input_path} --output {output.path} --rolling-window 5"
     options += " --n-neighbors 5 --include vibration_x,oil_pressure --resume"
     with pytest.raises(NotTrainedError):
         main(["evaluate", *options.split()])

@@ -90,6 +90,13 @@ def test_search_down_several_levels_with_cells_smaller_than_k(spark):
     assert_array_equal(np.stack(lists.neighbor_pos), brute_force(vectors, vectors, 10)[0])
 
 
+def test_an_approximate_list_does_not_depend_on_the_other_queries():
+    vectors = cloud("plain", 12_000, dimensions=10)
+    together = nearest(vectors, vectors, 20, 2, slack=2.0)
+    apart = nearest(vectors[::7], vectors, 20, 2, slack=2.0)
+    assert_array_equal(together[0][::7], apart[0])
+
+
 def test_slack_keeps_its_guarantee_and_recall_is_measured(spark):
     vectors = cloud("plain", 12_000, dimensions=10)
     points = as_table(spark, [vectors], training_share=1)
