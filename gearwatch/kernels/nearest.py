@@ -45,7 +45,8 @@ def nearest(
     Distances are compared at nine decimals, and ties go to the lower row number. Points beyond a
     query's ``radius`` are not looked for; the places that they leave empty hold row number -1.
     """
-    k, slack = min(k, len(points)), slack if len(points) >= _SLACK_POINTS else 0.0
+    k = min(k, len(points))
+    slack = slack if len(points) >= _SLACK_POINTS else 0.0
     radius = np.full(len(queries), np.inf) if radius is None else radius
     origin, axes = principal_frame(points, power)
     turned_points, turned_queries = (points - origin) @ axes, (queries - origin) @ axes

@@ -133,7 +133,8 @@ class _NeighborJoin:
         self, queries: DataFrame, candidates: DataFrame, cell_rows: int
     ) -> DataFrame:
         # Of equal vectors only the first k can be anyone's neighbours, and no box separates them.
-        distinct = top_rows(candidates, [*self.keys, "vector"], ["pos"], self.k, "_copy")
+        alike = ["xxhash64(vector)", *self.keys, "vector"]
+        distinct = top_rows(candidates, alike, ["pos"], self.k, "_copy")
         cells, levels = self._grow_tree(stage(distinct.drop("_copy")), cell_rows)
 
         at_home = self._descend(queries, levels)

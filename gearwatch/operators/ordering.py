@@ -67,9 +67,9 @@ def piece_of(df: DataFrame, index: str) -> str:
     """The piece that a position falls in.
 
     Pieces start at the block size and grow with the square root of the position, which keeps both
-    the rows of a piece and the pieces of a series within a few million for 10^12 rows.
+    the rows of a piece and the pieces of a series within two million for 10^12 rows.
     """
-    return f"floor(sqrt({index} + {BLOCK_ROWS.of(df) ** 2 // 16}) / 2)"
+    return f"floor(2 * sqrt({index} + {BLOCK_ROWS.of(df) ** 2}L))"
 
 
 def running(df: DataFrame, keys: Sequence[str], index: str, **totals: Total) -> DataFrame:

@@ -146,10 +146,10 @@ class Trainer:
         validated: bool = True,
     ) -> DataFrame:
         spark = self.output.spark
-        with sharded(self.blocks, TURBINE, self.config.data.shape) as windows:
-            if not windows.train_count or (validated and not windows.val_count):
-                return EarlyStopping().history(spark, windows)
-            tensors, record = learn(windows)
+        windows = sharded(self.blocks, TURBINE, self.config.data.shape, len(MODEL_FEATURES))
+        if not windows.train_count or (validated and not windows.val_count):
+            return EarlyStopping().history(spark, windows)
+        tensors, record = learn(windows)
         with ModelStore(self.output / "model").publish(self._manifest(tensors)) as folder:
             folder.write_all(
                 {

@@ -28,7 +28,8 @@ class SavedVersion(NamedTuple):
 class ModelStore:
     """Versions take turns in two subfolders, and a version counts once its manifest is written.
 
-    So a training run that is stopped leaves the previous version usable.
+    So a training run that is stopped leaves the previous version usable, and a job that has loaded
+    a version can go on reading it until the second training after it.
     """
 
     folder: OutputFolder

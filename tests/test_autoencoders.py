@@ -91,12 +91,12 @@ def test_stopped_training_goes_on_from_its_last_epoch(spark, output):
 
     blocks = Trainer.prepare(feed_of(spark, 400, 300), output, SHORT_WINDOWS).blocks
     learner, settings = Interrupted(latent_size=3, seed=1), TrainingSettings(epochs=5)
-    with sharded(blocks, ["turbine_id"], SHORT_WINDOWS.data.shape) as windows:
-        with pytest.raises(InterruptedError):
-            train_by_epochs(learner, windows, settings, ModelStore(output / "stopped"))
-        resumed = train_by_epochs(learner, windows, settings, ModelStore(output / "stopped"))
-        assert epochs_run == [0, 1, 2, 3, 3, 4, 5]
-        whole = train_by_epochs(learner, windows, settings, ModelStore(output / "whole"))
+    windows = sharded(blocks, ["turbine_id"], SHORT_WINDOWS.data.shape, features=15)
+    with pytest.raises(InterruptedError):
+        train_by_epochs(learner, windows, settings, ModelStore(output / "stopped"))
+    resumed = train_by_epochs(learner, windows, settings, ModelStore(output / "stopped"))
+    assert epochs_run == [0, 1, 2, 3, 3, 4, 5]
+    whole = train_by_epochs(learner, windows, settings, ModelStore(output / "whole"))
     assert resumed[1] == whole[1]
     assert np.array_equal(resumed[0]["axes"], whole[0]["axes"])
 
