@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy matrices."""
+"""Conversions between Arrow columns and NumPy matrices."""
 
 from __future__ import annotations
 
@@ -7,9 +7,19 @@ import pyarrow as pa
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists, as one matrix row per list."""
-    values = column.combine_chunks().flatten()
-    return values.to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    """A non-empty column of equally long lists, or of ``packed`` rows, as a matrix."""
+    if pa.types.is_list(column.type):
+        values = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    else:
+        rows = pa.concat_arrays(column.chunks)
+        values = np.frombuffer(rows.buffers()[-1], count=rows.total_values_length // 8)
+    return values.reshape(len(column), -1)
+
+
+def packed(rows: np.ndarray) -> pa.BinaryArray:
+    """One binary value per row of a matrix of doubles."""
+    width, content = rows.shape[1] * 8, pa.py_buffer(np.ascontiguousarray(rows, float))
+    return pa.Array.from_buffers(pa.binary(width), len(rows), [None, content]).cast(pa.binary())
 
 
 def lists(values: np.ndarray | pa.Array, sizes: np.ndarray | list[int]) -> pa.ListArray:

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 
 from gearwatch.functions.literals import double
 from gearwatch.limits import BLOCK_ROWS
-from gearwatch.operators.relational import aggregate, attach
+from gearwatch.operators.relational import aggregate, assign, attach
 from gearwatch.staging import stage
 
 # How the cost of a neighbour search has been measured to grow with the points searched.
-_WORK_PER_ROW = "sqrt(side_rows)"
+_WORK_PER_ROW = "sqrt(side_rows + 1000)"
 _FEWEST_COPIES_PER_ROW, _MOST_COPIES_PER_ROW = 2, 8
-_CHUNKS_PER_CORE = 2
-_ROWS_PER_TASK = 150_000
+_CHUNKS_PER_CORE = 4
+_WORK_PER_TASK = 4_000_000
 
 
 def schema_with(df: DataFrame, columns: Sequence[str], added: str) -> str:
@@ -35,17 +35,18 @@ class Chunks:
 
     def __init__(self, rows: DataFrame, side: DataFrame, keys: Sequence[str]):
         self._keys = keys
-        self._both = rows.selectExpr("*", "false AS _side").unionByName(
+        both = rows.selectExpr("*", "false AS _side").unionByName(
             side.selectExpr("*", "true AS _side"), allowMissingColumns=True
         )
+        # Spark's Arrow writer takes quadratic time over a run of null arrays, unlike empty ones.
+        arrays = [name for name, kind in both.dtypes if kind.startswith("array")]
+        self._both = assign(both, **{name: f"nvl({name}, array())" for name in arrays})
         sizes = aggregate(
             self._both, keys, "count_if(_side) AS side_rows", "count_if(NOT _side) AS dealt_rows"
         )
         self.sizes = stage(sizes.where("side_rows > 0 AND dealt_rows > 0"))
-        self.largest_side, self._dealt_rows, self._work = self.sizes.selectExpr(
-            "nvl(max(side_rows), 0)",
-            "nvl(sum(dealt_rows), 0)",
-            f"nvl(sum(dealt_rows * {_WORK_PER_ROW}), 0)",
+        self.largest_side, self._work = self.sizes.selectExpr(
+            "nvl(max(side_rows), 0)", f"nvl(sum(dealt_rows * {_WORK_PER_ROW}), 0)"
         ).first()
 
     def apply(
@@ -58,7 +59,7 @@ class Chunks:
             return work(chunk, group.filter(group["_side"])) if len(chunk) else pa.table({})
 
         keys, cores = self._keys, self._both.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, self._dealt_rows // _ROWS_PER_TASK)
+        tasks = max(cores, int(self._work / _WORK_PER_TASK))
         counts = self.sizes.where(where).selectExpr(
             *keys, f"ceil(dealt_rows / {self._chunk_rows(cores)}) AS _chunks"
         )

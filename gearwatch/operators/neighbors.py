@@ -11,7 +11,7 @@ Rows have ``pos``, unique within their key, and ``vector``.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from gearwatch.functions.literals import array
 from gearwatch.kernels import boxes
-from gearwatch.kernels.arrays import extended, lists, matrix, row_lists
+from gearwatch.kernels.arrays import extended, lists, matrix, packed, row_lists
 from gearwatch.kernels.nearest import nearest
 from gearwatch.limits import CELL_ROWS
 from gearwatch.operators.chunks import Chunks, schema_with
@@ -88,6 +88,18 @@ def recall(found: DataFrame, exact: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
+def _pack_vectors(points: DataFrame) -> DataFrame:
+    """Spark moves and stores one binary value several times faster than an array of doubles."""
+    others = [name for name in points.columns if name != "vector"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.table, batches):
+            vectors = packed(matrix(rows["vector"]))
+            yield from extended(rows.select(others), vector=vectors).to_batches()
+
+    return points.mapInArrow(pack, schema_with(points, others, "vector binary"))
+
+
 @dataclass(frozen=True)
 class _NeighborJoin:
     keys: Sequence[str]
@@ -132,9 +144,9 @@ class _NeighborJoin:
     def search_many_cells(
         self, queries: DataFrame, candidates: DataFrame, cell_rows: int
     ) -> DataFrame:
+        queries, candidates = stage(_pack_vectors(queries)), _pack_vectors(candidates)
         # Of equal vectors only the first k can be anyone's neighbours, and no box separates them.
-        alike = ["xxhash64(vector)", *self.keys, "vector"]
-        distinct = top_rows(candidates, alike, ["pos"], self.k, "_copy")
+        distinct = top_rows(candidates, ["vector", *self.keys], ["pos"], self.k, "_copy")
         cells, levels = self._grow_tree(stage(distinct.drop("_copy")), cell_rows)
 
         at_home = self._descend(queries, levels)
@@ -157,7 +169,7 @@ class _NeighborJoin:
             any_region = regions.selectExpr("size(_low) AS dimensions").first()
             if any_region is None:
                 return points, levels
-            placed = stage(self._choose_children(points, regions, with_coordinates=True))
+            placed = stage(self._choose_children(points, regions, with_extent=True))
             levels.append(stage(self._shrink(regions, placed, any_region.dimensions)))
             points = self._enter_children(points, regions, placed)
 
@@ -191,13 +203,17 @@ class _NeighborJoin:
             return array(f"{function}(get(_turned, {i}))" for i in range(dimensions))
 
         child = [*self.cell, "_child"]
-        tight = aggregate(placed, child, f"{corner('min')} AS _low", f"{corner('max')} AS _high")
+        outer = placed.where("size(_turned) > 0")
+        tight = aggregate(outer, child, f"{corner('min')} AS _low", f"{corner('max')} AS _high")
         return tight.join(regions.drop("_low", "_high"), child)
 
     def _choose_children(
-        self, rows: DataFrame, level: DataFrame, with_coordinates: bool = False
+        self, rows: DataFrame, level: DataFrame, with_extent: bool = False
     ) -> DataFrame:
-        """Add ``_child``: the nearest box, or for rows with a ``_radius`` every box within it."""
+        """Add ``_child``: the nearest box, or for rows with a ``_radius`` every box within it.
+
+        ``with_extent`` adds the coordinates ``_turned`` to enough rows to span each child's points.
+        """
         columns, power, slack = rows.columns, self.power, self.slack
 
         def choose(chunk: pa.Table, children: pa.Table) -> pa.Table:
@@ -212,9 +228,12 @@ class _NeighborJoin:
             else:
                 box, row = gaps.argmin(axis=0), np.arange(len(chunk))
             chosen = extended(chunk.select(columns).take(row), _child=children["_child"].take(box))
-            return extended(chosen, _turned=row_lists(turned)) if with_coordinates else chosen
+            if not with_extent:
+                return chosen
+            outer = boxes.outermost(turned, box)
+            return extended(chosen, _turned=lists(turned[outer].ravel(), outer * turned.shape[1]))
 
-        added = "_child bigint" + (", _turned array<double>" if with_coordinates else "")
+        added = "_child bigint" + (", _turned array<double>" if with_extent else "")
         return Chunks(rows, level, self.cell).apply(choose, schema_with(rows, columns, added))
 
     def _enter_children(self, rows: DataFrame, level: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -244,10 +263,10 @@ class _NeighborJoin:
             query,
             "collect_list(struct(_tie, _pos, _distance)) AS _offers",
         )
-        merged = first.join(best_offers, query, "left").selectExpr(
+        best = f"slice(sort_array(concat({entries}, _offers)), 1, {self.k})"
+        offered = first.join(best_offers, query, "left")
+        return assign(offered, _best=f"nvl2(_offers, {best}, NULL)").selectExpr(
             *self.query,
-            f"slice(sort_array(concat({entries}, nvl(_offers, array()))), 1, {self.k}) AS _best",
-        )
-        return merged.selectExpr(
-            *self.query, "_best._pos AS neighbor_pos", "_best._distance AS distances"
+            "nvl(_best._pos, neighbor_pos) AS neighbor_pos",
+            "nvl(_best._distance, distances) AS distances",
         )
