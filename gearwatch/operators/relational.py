@@ -71,16 +71,20 @@ def task_count(stored: DataFrame) -> int:
     return min(max(cores, _estimated_bytes(stored) // _BYTES_PER_TASK), _TASKS_PER_CORE * cores)
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= limit
+
+
 def checked_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
     """``table`` and whether it is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Unless the files that it derives from are small enough already, it is staged to be measured.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _estimated_bytes(table) <= limit:
+    if _fits_broadcast(table):
         return table, True
     staged = stage(table)
-    return staged, _estimated_bytes(staged) <= limit
+    return staged, _fits_broadcast(staged)
 
 
 def attach(
@@ -96,19 +100,37 @@ def attach(
     table, small = checked_for_broadcast(table)
     if small:
         return rows.join(F.broadcast(table), list(keys), how)
-    joined = _salted_join(rows, table, list(keys), how)
+    joined = attach_stored(rows, table, keys, how)
     return stage(joined) if reused else joined
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def attach_stored(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted: str | None = None,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """``attach`` for a table that is stored already, so that its size is known.
+
+    If it has one row per key, its column ``counted`` may tell how many ``rows`` have that key,
+    which saves a pass over them. Salts are drawn from the columns ``spread_by``, or else from all.
+    """
+    keys = list(keys)
+    if _fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), keys, how)
+
     # A key that is not among the largest holds less than 1/_SALTED_KEYS of the rows.
-    sizes = aggregate(rows, keys, f"ceil(count(*) / {SALT_ROWS.of(rows)}) AS _salts")
+    salts = f"ceil({counted or 'count(*)'} / {SALT_ROWS.of(rows)}) AS _salts"
+    sizes = stored.selectExpr(*keys, salts) if counted else aggregate(rows, keys, salts)
     largest = stage(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
 
     def salted(df: DataFrame, salt: str) -> DataFrame:
         with_count = df.join(F.broadcast(largest), keys, "left")
         return with_count.selectExpr("*", f"{salt} AS _salt").drop("_salts")
 
-    spread = salted(rows, f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_salts, 1))")
-    copies = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    drawn_from = ", ".join(spread_by or rows.columns)
+    spread = salted(rows, f"pmod(xxhash64({drawn_from}), coalesce(_salts, 1))")
+    copies = salted(stored, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return spread.join(copies.hint("shuffle_hash"), [*keys, "_salt"], how).drop("_salt")
