@@ -9,6 +9,7 @@ class SharedPath:
     """A path resolved with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self.name = path.rstrip("/").rsplit("/", 1)[-1]
         self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -20,6 +21,17 @@ class SharedPath:
         """Whether anything exists that the path, read as a glob pattern, stands for."""
         return bool(self.file_system.globStatus(self.hadoop_path))
 
+    def files(self, pattern: str) -> list[SharedPath]:
+        """What matches a glob pattern inside this folder."""
+        found = self.file_system.globStatus(self.hadoop_path.suffix(f"/{pattern}")) or []
+        return [SharedPath(self._spark, status.getPath().toString()) for status in found]
+
+    def rename(self, name: str) -> None:
+        """Give the file another name in its folder."""
+        target = self.hadoop_path.getParent().suffix(f"/{name}")
+        if not self.file_system.rename(self.hadoop_path, target):
+            raise OSError(f"could not rename {self.hadoop_path.toString()} to {name}")
+
     def create_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 

@@ -34,14 +34,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/gearwatch/{label}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``df`` once and return it as a stored table."""
     spark = df.sparkSession
     folder = scratch_folder(spark, "stage")
     staged = _staged_in_scope.get()
     if staged is not None:
         staged.append(SharedPath(spark, folder))
-    df.write.option("parquet.enable.dictionary", "false").parquet(folder)
+    df.write.option("parquet.enable.dictionary", "false").parquet(folder, compression=compression)
     return spark.read.schema(df.schema).parquet(folder)
 
 
