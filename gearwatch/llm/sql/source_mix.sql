@@ -14,9 +14,9 @@ WITH sized AS (
     FROM sources
     WINDOW filling AS (ORDER BY source_size / weight, source ROWS UNBOUNDED PRECEDING)
 ), targets AS (
-    SELECT *, least(3 * source_size, weight * (SELECT max(level) FROM levels))::DOUBLE AS target,
+    SELECT *, least(3 * source_size, weight * level)::DOUBLE AS target,
            coalesce(target / nullif(source_size, 0), 0) AS rate
-    FROM sources
+    FROM sources, (SELECT max(level) AS level FROM levels)
 ), decided AS (
     SELECT *, (floor(rate) + (draw < rate - floor(rate))::INT)::BIGINT AS copies
     FROM sized JOIN targets ON sized.source IS NOT DISTINCT FROM targets.source
