@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     density.add_argument("--train-frac", type=float)
     density.add_argument("--val-frac", type=float)
     density.add_argument("--leave-self-out", action="store_true")
-    density.add_argument("--slack", type=float, help="above 0, search neighbours approximately")
+    density.add_argument("--probes", type=int, help="above 0, search neighbours approximately")
     density.add_argument("--top-n", type=int)
 
     reconstruction = parser.add_argument_group("reconstruction track")

@@ -42,6 +42,11 @@ def divide(points: np.ndarray, size: int) -> list[Region]:
     return list(_halve(points, Region(np.arange(len(points)), -everywhere, everywhere), size))
 
 
+def distinct_regions(points: np.ndarray, size: int, k: int) -> list[np.ndarray]:
+    """The members of ``divide``; of too many equal points, only the first ``k`` are of use."""
+    return [rows if len(rows) <= size else rows[:k] for rows, _, _ in divide(points, size)]
+
+
 def _halve(points: np.ndarray, region: Region, size: int) -> Iterator[Region]:
     members, low, high = region
     axis = _widest_axis(points, members) if len(members) > size else None

@@ -6,6 +6,7 @@ a margin for its error, and only the survivors are measured exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ import numpy as np
 from gearwatch.kernels.boxes import (
     TIE_DECIMALS,
     TIE_MARGIN,
+    distinct_regions,
     divide,
     gaps,
     lengths,
@@ -22,8 +24,6 @@ from gearwatch.kernels.boxes import (
 
 _LEAF_POINTS = 384
 _BOX_AXES = 9
-# With fewer points than this, slack would save next to nothing, so the search stays exact.
-_SLACK_POINTS = 6000
 # The slack of a first sweep over the closest leaves, which shrinks the radius for all others.
 _FIRST_SLACK = 3.0
 _QUERY_BATCH = 4096
@@ -37,28 +37,30 @@ def nearest(
     points: np.ndarray,
     k: int,
     power: float,
-    slack: float = 0.0,
     radius: np.ndarray | None = None,
+    probed: tuple[list[np.ndarray], Callable[[np.ndarray], np.ndarray]] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and distances of each query's ``k`` nearest ``points``, nearest first.
 
     Distances are compared at nine decimals, and ties go to the lower row number. Points beyond a
     query's ``radius`` are not looked for; the places that they leave empty hold row number -1.
+    ``probed`` confines the search: it holds groups of points, and what chooses among them for
+    some rows of ``queries``.
     """
     k = min(k, len(points))
-    slack = slack if len(points) >= _SLACK_POINTS else 0.0
     radius = np.full(len(queries), np.inf) if radius is None else radius
     origin, axes = principal_frame(points, power)
     turned_points, turned_queries = (points - origin) @ axes, (queries - origin) @ axes
-    regions = divide(turned_points, _LEAF_POINTS)
-    leaves = [_Leaf.of(turned_points, region.members, k, power) for region in regions]
+    groups, chosen = probed or (distinct_regions(turned_points, _LEAF_POINTS, k), None)
+    leaves = [_Leaf.of(turned_points, members, power) for members in groups]
     # Queries that lie close together want the same leaves, so they are searched together.
     in_turn = np.concatenate([region.members for region in divide(turned_queries, _QUERY_BATCH)])
 
     neighbors, distances = np.full((len(queries), k), -1), np.zeros((len(queries), k))
     for batch in _in_lots(in_turn, _QUERY_BATCH):
         shortlist = _Shortlist(turned_queries[batch], k, power, radius[batch])
-        rows, members = shortlist.search(leaves, slack)
+        found = shortlist.probe(leaves, chosen(batch)) if probed else shortlist.search(leaves)
+        rows, members = found
         exact = _exact_distances(queries, batch[rows], points, members, power)
         order = _ranking(rows, exact.round(TIE_DECIMALS), members)
         rank = np.arange(len(order)) - _starts(rows, len(batch))[rows[order]]
@@ -77,9 +79,7 @@ class _Leaf(NamedTuple):
     columns: np.ndarray
 
     @classmethod
-    def of(cls, points: np.ndarray, members: np.ndarray, k: int, power: float) -> _Leaf:
-        # An oversized region consists of equal points, of which only the first k can be chosen.
-        members = members if len(members) <= _LEAF_POINTS else members[:k]
+    def of(cls, points: np.ndarray, members: np.ndarray, power: float) -> _Leaf:
         columns = np.ascontiguousarray(points[members].T)
         low, high = columns[:_BOX_AXES].min(axis=1), columns[:_BOX_AXES].max(axis=1)
         if power == 2:
@@ -104,7 +104,7 @@ class _Shortlist:
         self.operands = np.column_stack([queries, *squared])
         self.pairs, self.count = [], 0
 
-    def search(self, leaves: list[_Leaf], slack: float) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, leaves: list[_Leaf]) -> tuple[np.ndarray, np.ndarray]:
         """Screen each query's nearest leaf, then those close by, then all that are in reach.
 
         Which leaves a query sees does not depend on the other queries of the batch.
@@ -116,14 +116,25 @@ class _Shortlist:
             rows = np.flatnonzero(homeless & (gap == nearest_gap))
             homeless[rows], gap[rows] = False, np.nan
             self._screen(rows, leaf, at_home=True)
-        for sweep_slack in (max(_FIRST_SLACK, slack), slack):
-            wanted = unseen <= reach(self.radius, nearest_gap, sweep_slack)
+        for slack in (_FIRST_SLACK, 0.0):
+            wanted = unseen <= reach(self.radius, nearest_gap, slack)
             np.putmask(unseen, wanted, np.nan)
             for leaf in np.flatnonzero(wanted.any(axis=1)):
                 self._screen(np.flatnonzero(wanted[leaf]), leaves[leaf])
             self._trim()
         return self.pairs[0][:2]
 
+    def probe(self, leaves: list[_Leaf], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Screen just the leaves in each query's row of ``chosen``, where -1 stands for none."""
+        for turn, lot in enumerate(np.hsplit(chosen, [1, 3])):
+            order = lot.argsort(axis=None, kind="stable")
+            numbers, starts = np.unique(lot.ravel()[order], return_index=True)
+            for leaf, places in zip(numbers, np.split(order, starts[1:])):
+                if leaf >= 0:
+                    self._screen(places // lot.shape[1], leaves[leaf], at_home=turn == 0)
+            self._trim()
+        return self.pairs[0][:2]
+
     def _screen(self, rows: np.ndarray, leaf: _Leaf, at_home: bool = False) -> None:
         width = len(leaf.members)
         for lot in _in_lots(rows, _SCREEN_ROWS):

@@ -1,0 +1,84 @@
+"""A density model's points in small saved cells, so that scoring a few rows reads a few cells."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from gearwatch.limits import BLOCK_ROWS
+from gearwatch.operators.neighbors import grow_cells
+from gearwatch.operators.relational import assign
+from gearwatch.settings import DensitySettings
+from gearwatch.sources.datasets import OutputFolder
+from gearwatch.sources.model_store import ModelStore
+from gearwatch.staging import stage
+
+_CELLS_PER_SHELF = 4
+_MAX_SHELVES = 8192
+
+
+@dataclass(frozen=True)
+class SavedCells:
+    """Cells lie on ``shelves``, the partitions of ``points``. ``levels`` are the boxes above them."""
+
+    keys: Sequence[str]
+    points: DataFrame
+    levels: list[DataFrame]
+    shelves: int
+
+    @classmethod
+    def of(
+        cls,
+        points: DataFrame,
+        keys: Sequence[str],
+        settings: DensitySettings,
+        output: OutputFolder,
+        model_version: int,
+    ) -> SavedCells:
+        """Load the cells of a model's ``points``, after saving them if this version has none."""
+        store = ModelStore(output)
+        saved = store.latest()
+        if saved is None or saved.manifest["model_version"] != model_version:
+            _save(points, keys, settings, store, model_version)
+        _, folder, manifest = store.require()
+        levels = [folder.read(f"boxes-{n}.parquet") for n in range(manifest["levels"])]
+        shelved = folder.read("points.parquet", manifest["columns"])
+        return cls(keys, shelved, levels, manifest["shelves"])
+
+    def fetch(self, addressed: DataFrame) -> DataFrame:
+        """The points of the cells that rows name in ``_cell``. Other shelves are not opened."""
+        cell = [*self.keys, "_cell"]
+        wanted = stage(addressed.select(*cell).distinct())
+        shelves = wanted.selectExpr(f"collect_set({_shelf(self.keys, self.shelves)})").first()[0]
+        opened = self.points.where(self.points["shelf"].isin(shelves)).drop("shelf")
+        return stage(opened.join(wanted, cell, "left_semi"))
+
+
+def _shelf(keys: Sequence[str], shelves: int) -> str:
+    return f"pmod(hash({', '.join(keys)}, _cell), {shelves})"
+
+
+def _save(
+    points: DataFrame,
+    keys: Sequence[str],
+    settings: DensitySettings,
+    store: ModelStore,
+    model_version: int,
+) -> None:
+    cell_rows = BLOCK_ROWS.of(points)
+    cells, levels = grow_cells(points, keys, settings.n_neighbors + 1, settings.metric, cell_rows)
+    shelves = min(math.ceil((points.count() + 1) / cell_rows / _CELLS_PER_SHELF), _MAX_SHELVES)
+    shelved = assign(cells, shelf=_shelf(keys, shelves))
+    manifest = {
+        "model_version": model_version,
+        "levels": len(levels),
+        "shelves": shelves,
+        "columns": shelved.schema.toDDL(),
+    }
+    with store.publish(manifest) as folder:
+        ordered = shelved.repartition("shelf").sortWithinPartitions("shelf", *keys, "_cell")
+        folder.write("points.parquet", ordered, partition_by=["shelf"])
+        folder.write_all({f"boxes-{n}.parquet": boxes for n, boxes in enumerate(levels)})

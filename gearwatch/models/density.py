@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from gearwatch.functions.numeric import reaches
+from gearwatch.models.cells import SavedCells
 from gearwatch.operators.outlier_factor import OutlierFactor
 from gearwatch.operators.quantiles import exact_quantile
 from gearwatch.operators.relational import assign, attach
@@ -26,7 +27,10 @@ def _flagged(scores: DataFrame, thresholds: DataFrame, keys: Sequence[str]) -> D
 
 @dataclass(frozen=True)
 class DensityModel:
-    """All that is needed to score new rows; ``points`` are the training rows, fitted."""
+    """All that is needed to score new rows; ``points`` are the training rows, fitted.
+
+    With ``cells``, scoring reads only the points near the rows, which suits small batches.
+    """
 
     keys: Sequence[str]
     features: Sequence[str]
@@ -34,12 +38,17 @@ class DensityModel:
     scaler: DataFrame
     points: DataFrame
     thresholds: DataFrame
+    cells: SavedCells | None = None
 
     def score(self, rows: DataFrame, keep: Sequence[str] = ("ts",)) -> DataFrame:
         """``anomaly_score``, ``threshold`` and ``is_anomaly`` of the rows whose key has a model."""
-        factor = OutlierFactor(self.keys, self.settings.metric, self.settings.slack, keep)
+        factor = OutlierFactor(self.keys, self.settings.metric, self.settings.probes, keep)
         points = standardize(rows, self.scaler, self.keys, self.features)
-        scores = factor.score(points, self.points, self.settings.n_neighbors)
+        k, cells = self.settings.n_neighbors, self.cells
+        if cells is None:
+            scores = factor.score(points, self.points, k)
+        else:
+            scores = factor.score_in_cells(points, cells.levels, cells.fetch, k)
         return _flagged(scores, self.thresholds, self.keys)
 
 
@@ -64,7 +73,7 @@ class DensityFit:
     @property
     def factor(self) -> OutlierFactor:
         keep = [*self.keep, "split"]
-        return OutlierFactor(self.keys, self.settings.metric, self.settings.slack, keep)
+        return OutlierFactor(self.keys, self.settings.metric, self.settings.probes, keep)
 
     @cached_property
     def scaler(self) -> DataFrame:

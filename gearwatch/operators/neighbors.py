@@ -5,6 +5,9 @@ with more is cut by a tree of boxes that is grown level by level from samples. A
 in its own cell first. That gives a radius, and the query then visits just those other cells whose
 box lies within the radius. Inside a task, the same is repeated with smaller boxes.
 
+The approximate search divides every cell into small clusters. A query is sent to a set number of
+them, those with the nearest centres, which are found by the same search among the centres.
+
 Rows have ``pos``, unique within their key, and ``vector``.
 """
 
@@ -19,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gearwatch.functions.literals import array
-from gearwatch.kernels import boxes
+from gearwatch.kernels import boxes, probing
 from gearwatch.kernels.arrays import extended, lists, matrix, packed, row_lists
 from gearwatch.kernels.nearest import nearest
 from gearwatch.limits import CELL_ROWS
 from gearwatch.operators.chunks import Chunks, schema_with
-from gearwatch.operators.relational import aggregate, assign, attach, top_rows
+from gearwatch.operators.relational import aggregate, assign, attach, over, top_rows
 from gearwatch.staging import stage
 
 _POWERS = {
@@ -38,6 +41,11 @@ _POWERS = {
 }
 _SAMPLE_ROWS = 16_384
 _CHILDREN = 64
+_CLUSTERS_PER_CELL = 2**20
+_ENTRIES = (
+    "zip_with(neighbor_pos, distances, (p, d) -> "
+    f"struct(rint(d * 1e{boxes.TIE_DECIMALS}) AS _tie, p AS _pos, d AS _distance))"
+)
 
 
 def minkowski_power(metric: str) -> float:
@@ -52,7 +60,7 @@ def nearest_neighbors(
     keys: Sequence[str],
     k: int,
     metric: str = "euclidean",
-    slack: float = 0.0,
+    probes: int = 0,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Each query's ``k`` nearest candidates of the same key, fewer if the key has fewer.
@@ -60,12 +68,11 @@ def nearest_neighbors(
     Returns a staged table of the queries' ``keys``, ``pos`` and ``keep`` with the lists
     ``neighbor_pos`` and ``distances``, nearest first. Distances are compared at nine decimals, and
     ties go to the lower ``pos``. Queries of keys without candidates are left out. The search is
-    exact unless ``slack`` is positive; then no listed distance is more than ``1 + slack`` times the
-    true one.
+    exact unless ``probes`` is positive; then a query looks into so many clusters only.
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
-    join = _NeighborJoin(keys, keep, k, minkowski_power(metric), slack)
+    join = _NeighborJoin(keys, keep, k, minkowski_power(metric), probes)
     queries = queries.selectExpr(*join.query, "vector", "'' AS _cell")
     candidates = candidates.selectExpr(*keys, "pos", "vector", "'' AS _cell")
     chunks, cell_rows = Chunks(queries, candidates, join.cell), CELL_ROWS.of(queries)
@@ -77,6 +84,32 @@ def nearest_neighbors(
     return stage(found)
 
 
+def grow_cells(
+    candidates: DataFrame, keys: Sequence[str], k: int, metric: str, cell_rows: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Prepare for many searches: the candidates with their ``_cell``, and the levels of boxes.
+
+    A key that needs only one cell has no boxes, and its ``_cell`` is empty.
+    """
+    join = _NeighborJoin(keys, (), k, minkowski_power(metric), 0)
+    return join.grow(assign(candidates, _cell="''"), cell_rows)
+
+
+def nearest_in_cells(
+    queries: DataFrame,
+    levels: list[DataFrame],
+    fetch: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    k: int,
+    metric: str,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The exact ``nearest_neighbors`` from ``grow_cells``; ``fetch`` gets the cells of some rows."""
+    join = _NeighborJoin(keys, keep, k, minkowski_power(metric), 0)
+    packed_queries = pack_vectors(queries.selectExpr(*join.query, "vector", "'' AS _cell"))
+    return stage(join.search_tree(stage(packed_queries), levels, fetch))
+
+
 def recall(found: DataFrame, exact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the share of ``found`` neighbours that are no farther than the ``exact`` k-th."""
     radius = f"element_at(distances, -1) + {boxes.TIE_MARGIN} AS _radius"
@@ -88,8 +121,10 @@ def recall(found: DataFrame, exact: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
-def _pack_vectors(points: DataFrame) -> DataFrame:
+def pack_vectors(points: DataFrame) -> DataFrame:
     """Spark moves and stores one binary value several times faster than an array of doubles."""
+    if dict(points.dtypes)["vector"] == "binary":
+        return points
     others = [name for name in points.columns if name != "vector"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +141,7 @@ class _NeighborJoin:
     keep: Sequence[str]
     k: int
     power: float
-    slack: float
+    probes: int
 
     @property
     def cell(self) -> list[str]:
@@ -117,15 +152,19 @@ class _NeighborJoin:
         return [*self.keys, "pos", *self.keep]
 
     def answering(self, queries: DataFrame, also_keep: Sequence[str] = ()) -> tuple[Callable, str]:
-        """The work and schema that answer queries from one cell, within any ``_radius``."""
-        kept, k, power, slack = [*self.query, *also_keep], self.k, self.power, self.slack
-        bounded = "_radius" in queries.columns
+        """The work and schema that answer queries from one cell, within any limit of theirs."""
+        kept, k, power, probes = [*self.query, *also_keep], self.k, self.power, self.probes
 
         def answer(asked: pa.Table, points: pa.Table) -> pa.Table:
             asked, points = asked.sort_by("pos"), points.sort_by("pos")
-            radius = asked["_radius"].to_numpy() if bounded else None
-            vectors = matrix(asked["vector"]), matrix(points["vector"])
-            rows, distances = nearest(*vectors, k, power, slack, radius)
+            wanted, offered = matrix(asked["vector"]), matrix(points["vector"])
+            if "_radius" in asked.column_names:
+                rows, distances = nearest(wanted, offered, k, power, asked["_radius"].to_numpy())
+            elif "_probes" in asked.column_names:
+                clusters = probing.Clusters(offered, k, power)
+                rows, distances = clusters.nearest(wanted, asked["_probes"].to_numpy())
+            else:
+                rows, distances = probing.search(wanted, offered, k, power, probes)
             used = rows >= 0
             return extended(
                 asked.select(kept),
@@ -144,13 +183,57 @@ class _NeighborJoin:
     def search_many_cells(
         self, queries: DataFrame, candidates: DataFrame, cell_rows: int
     ) -> DataFrame:
-        queries, candidates = stage(_pack_vectors(queries)), _pack_vectors(candidates)
+        queries, (cells, levels) = stage(pack_vectors(queries)), self.grow(candidates, cell_rows)
+        if self.probes:
+            return self.probe_cells(queries, cells)
+        return self.search_tree(queries, levels, lambda _: cells)
+
+    def grow(self, candidates: DataFrame, cell_rows: int) -> tuple[DataFrame, list[DataFrame]]:
         # Of equal vectors only the first k can be anyone's neighbours, and no box separates them.
-        distinct = top_rows(candidates, ["vector", *self.keys], ["pos"], self.k, "_copy")
-        cells, levels = self._grow_tree(stage(distinct.drop("_copy")), cell_rows)
+        distinct = top_rows(pack_vectors(candidates), ["vector", *self.keys], ["pos"], self.k, "_n")
+        return self._grow_tree(stage(distinct.drop("_n")), cell_rows)
+
+    def probe_cells(self, queries: DataFrame, cells: DataFrame) -> DataFrame:
+        """Send each query to the cells that hold the clusters nearest to it."""
+        keys, k, power = list(self.keys), self.k, self.power
+
+        def summarize(points: pa.Table) -> pa.Table:
+            clusters = probing.Clusters(matrix(points.sort_by("pos")["vector"]), k, power)
+            numbers = np.arange(len(clusters.centres))
+            return extended(
+                points.select(keys).take(0 * numbers),
+                pos=points["_cell"][0].as_py() * _CLUSTERS_PER_CELL + numbers,
+                vector=row_lists(clusters.centres),
+                needed=np.full(len(numbers), clusters.needed_probes()),
+            )
 
+        # A cell is named by its first point, so that a centre's pos can tell its cell.
+        cells = stage(assign(cells, _cell=f"min(pos) {over(self.cell)}"))
+        described = schema_with(cells, [*keys, "pos"], "vector array<double>, needed bigint")
+        centres = stage(cells.groupBy(*self.cell).applyInArrow(summarize, described))
+        # A trial within one cell does not see the neighbours beyond its borders.
+        needed = centres.selectExpr("2 * approx_percentile(needed, 0.9)").first()[0]
+        probes = max(self.probes, needed)
+
+        asking, kept = assign(queries, _asked="vector"), [*self.keep, "_asked"]
+        chosen = nearest_neighbors(
+            asking, pack_vectors(centres), keys, probes, probes=probes, keep=list(dict.fromkeys(kept))
+        )
+        homes = f"transform(neighbor_pos, centre -> centre DIV {_CLUSTERS_PER_CELL})"
+        visits = assign(chosen, _homes=homes).selectExpr("*", "explode(array_distinct(_homes)) _cell")
+        count = "size(_homes) - size(array_remove(_homes, _cell)) AS _probes"
+        found = self.search(visits.selectExpr(*self.query, "_asked vector", "_cell", count), cells)
+        best = f"slice(sort_array(flatten(collect_list({_ENTRIES}))), 1, {k}) AS _best"
+        return aggregate(found, self.query, best).selectExpr(
+            *self.query, "_best._pos AS neighbor_pos", "_best._distance AS distances"
+        )
+
+    def search_tree(
+        self, queries: DataFrame, levels: list[DataFrame], fetch: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """``fetch`` gives the points of at least those cells that some queries are addressed to."""
         at_home = self._descend(queries, levels)
-        first = stage(self.search(at_home, cells, also_keep=["_cell", "vector"]))
+        first = stage(self.search(at_home, fetch(at_home), also_keep=["_cell", "vector"]))
         travelling = first.selectExpr(
             *self.query,
             "vector",
@@ -158,7 +241,8 @@ class _NeighborJoin:
             "_cell AS _home",
             f"coalesce(get(distances, {self.k - 1}), double('inf')) AS _radius",
         )
-        return self._merge(first, self.search(self._descend(travelling, levels), cells))
+        away = self._descend(travelling, levels).where("_cell != _home")
+        return self._merge(first, self.search(away, fetch(away)))
 
     def _grow_tree(self, points: DataFrame, cell_rows: int) -> tuple[DataFrame, list[DataFrame]]:
         """Split cells until all are small. Returns the points and, per level, the child boxes."""
@@ -214,7 +298,7 @@ class _NeighborJoin:
 
         ``with_extent`` adds the coordinates ``_turned`` to enough rows to span each child's points.
         """
-        columns, power, slack = rows.columns, self.power, self.slack
+        columns, power = rows.columns, self.power
 
         def choose(chunk: pa.Table, children: pa.Table) -> pa.Table:
             children, vectors = children.sort_by("_child"), matrix(chunk["vector"])
@@ -224,7 +308,7 @@ class _NeighborJoin:
             gaps = boxes.gaps(turned, low, high, power)
             if "_radius" in columns:
                 radius = chunk["_radius"].to_numpy()
-                box, row = np.nonzero(gaps <= boxes.reach(radius, gaps.min(axis=0), slack))
+                box, row = np.nonzero(gaps <= boxes.reach(radius, gaps.min(axis=0), 0.0))
             else:
                 box, row = gaps.argmin(axis=0), np.arange(len(chunk))
             chosen = extended(chunk.select(columns).take(row), _child=children["_child"].take(box))
@@ -253,17 +337,13 @@ class _NeighborJoin:
     def _merge(self, first: DataFrame, others: DataFrame) -> DataFrame:
         """Fold what the other cells offer into the list from the home cell."""
         query = [*self.keys, "pos"]
-        entries = (
-            "zip_with(neighbor_pos, distances, (p, d) -> "
-            f"struct(rint(d * 1e{boxes.TIE_DECIMALS}) AS _tie, p AS _pos, d AS _distance))"
-        )
-        offers = others.selectExpr(*query, f"inline({entries})")
+        offers = others.selectExpr(*query, f"inline({_ENTRIES})")
         best_offers = aggregate(
             top_rows(offers, query, ["_tie", "_pos"], self.k, "_rank"),
             query,
             "collect_list(struct(_tie, _pos, _distance)) AS _offers",
         )
-        best = f"slice(sort_array(concat({entries}, _offers)), 1, {self.k})"
+        best = f"slice(sort_array(concat({_ENTRIES}, _offers)), 1, {self.k})"
         offered = first.join(best_offers, query, "left")
         return assign(offered, _best=f"nvl2(_offers, {best}, NULL)").selectExpr(
             *self.query,

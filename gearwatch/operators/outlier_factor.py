@@ -10,7 +10,7 @@ neighbours' values are looked up with joins, so that a model may be of any size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,12 +20,17 @@ from pyspark.sql import DataFrame
 
 from gearwatch.functions.literals import array
 from gearwatch.kernels.arrays import extended, matrix
-from gearwatch.kernels.nearest import nearest
 from gearwatch.kernels.outliers import REACH_FLOOR, Lists
+from gearwatch.kernels.probing import search
 from gearwatch.limits import BLOCK_ROWS, CELL_ROWS
 from gearwatch.operators.chunks import Chunks, schema_with
-from gearwatch.operators.neighbors import minkowski_power, nearest_neighbors
-from gearwatch.operators.relational import aggregate, assign, attach, checked_for_broadcast
+from gearwatch.operators.neighbors import (
+    minkowski_power,
+    nearest_in_cells,
+    nearest_neighbors,
+    pack_vectors,
+)
+from gearwatch.operators.relational import aggregate, assign, attach
 from gearwatch.staging import concurrently, stage
 
 _LISTS = ("neighbor_pos", "distances")
@@ -53,12 +58,12 @@ class OutlierFactor:
 
     keys: Sequence[str]
     metric: str = "euclidean"
-    slack: float = 0.0
+    probes: int = 0
     keep: Sequence[str] = ()
 
     def search(self, points: DataFrame, training: DataFrame, n_neighbors: int) -> DataFrame:
         """Neighbour lists with one entry to spare."""
-        arguments = self.keys, n_neighbors + 1, self.metric, self.slack, self.keep
+        arguments = self.keys, n_neighbors + 1, self.metric, self.probes, self.keep
         return nearest_neighbors(points, training, *arguments)
 
     def fit(
@@ -85,13 +90,13 @@ class OutlierFactor:
 
     def score(self, points: DataFrame, fitted: DataFrame, n_neighbors: int) -> DataFrame:
         """Staged ``anomaly_score`` of new rows, given training rows with their fitted values."""
-        kept, power, slack = self._kept, minkowski_power(self.metric), self.slack
+        kept, power, probes = self._kept, minkowski_power(self.metric), self.probes
 
         def score_chunk(rows: pa.Table, model: pa.Table) -> pa.Table:
             rows, model = rows.sort_by("pos"), model.sort_by("pos")
             k = min(n_neighbors, len(model) - 1)
             vectors = matrix(rows["vector"]), matrix(model["vector"])
-            lists = Lists(*nearest(*vectors, k, power, slack))
+            lists = Lists(*search(*vectors, k, power, probes))
             factors = lists.factors(model["k_distance"].to_numpy(), model["density"].to_numpy())
             return extended(rows.select(kept), anomaly_score=factors)
 
@@ -102,11 +107,41 @@ class OutlierFactor:
         if chunks.largest_side > limit:
             large = chunks.sizes.where(f"side_rows > {limit}")
             points, fitted = (attach(df, large, self.keys, "left_semi") for df in (points, fitted))
-            lists = _with_k(self.search(points, fitted, n_neighbors), str(n_neighbors))
-            factors = _factors(lists, fitted, self.keys)
-            scores = scores.unionByName(lists.select(*kept).join(factors, [*self.keys, "pos"]))
+            lists = self.search(points, fitted, n_neighbors)
+            scores = scores.unionByName(self._scores(lists, fitted, n_neighbors))
         return stage(scores)
 
+    def score_in_cells(
+        self,
+        points: DataFrame,
+        levels: list[DataFrame],
+        fetch: Callable[[DataFrame], DataFrame],
+        n_neighbors: int,
+    ) -> DataFrame:
+        """``score`` against stored cells, of which ``fetch`` reads those that rows are sent to."""
+        fetched = []
+
+        def fetch_and_keep(addressed: DataFrame) -> DataFrame:
+            fetched.append(fetch(addressed))
+            return fetched[-1]
+
+        def in_only_cell() -> DataFrame:
+            return self.score(pack_vectors(points), fetch(assign(points, _cell="''")), n_neighbors)
+
+        def across_cells() -> DataFrame:
+            divided = attach(points, levels[0].select(*self.keys).distinct(), self.keys, "left_semi")
+            arguments = self.keys, n_neighbors + 1, self.metric, self.keep
+            lists = nearest_in_cells(divided, levels, fetch_and_keep, *arguments)
+            visited = reduce(DataFrame.union, fetched).drop("vector", "_cell").distinct()
+            return stage(self._scores(lists, visited, n_neighbors))
+
+        parts = [in_only_cell, across_cells] if levels else [in_only_cell]
+        return reduce(DataFrame.unionByName, concurrently(points.sparkSession, *parts))
+
+    def _scores(self, lists: DataFrame, fitted: DataFrame, n_neighbors: int) -> DataFrame:
+        factors = _factors(_with_k(lists, str(n_neighbors)), fitted, self.keys)
+        return lists.select(*self._kept).join(factors, [*self.keys, "pos"])
+
     @property
     def _kept(self) -> list[str]:
         return [*self.keys, "pos", *self.keep]
@@ -114,13 +149,13 @@ class OutlierFactor:
     def _fit_in_tasks(
         self, points: DataFrame, training: str, counts: Sequence[int], leave_self_out: bool
     ) -> DataFrame:
-        kept, power, slack = self._kept, minkowski_power(self.metric), self.slack
+        kept, power, probes = self._kept, minkowski_power(self.metric), self.probes
 
         def fit_model(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("pos")
             vectors, trains = matrix(rows["vector"]), rows["_trains"].to_numpy()
             own = np.where(trains, trains.cumsum() - 1, -1)
-            widest = Lists(*nearest(vectors, vectors[trains], max(counts) + 1, power, slack))
+            widest = Lists(*search(vectors, vectors[trains], max(counts) + 1, power, probes))
             results = []
             for count in counts:
                 spare = widest.first(count + 1)
@@ -183,7 +218,7 @@ def _edges(
 ) -> DataFrame:
     """A row per list entry, with the neighbour's fitted values.
 
-    A point that is everyone's neighbour is split up by Spark's adaptive skew join.
+    A point may be everyone's neighbour, as with a frozen logger, so the join is a salted one.
     """
     edges = (
         lists.selectExpr("*", "posexplode(neighbor_pos) AS (_entry, neighbor)")
@@ -191,5 +226,4 @@ def _edges(
         .selectExpr(*keys, "pos", "neighbor", "get(distances, _entry) AS distance")
     )
     values = fitted.selectExpr(*keys, "pos AS neighbor", *(f"{c} AS neighbor_{c}" for c in columns))
-    values, small = checked_for_broadcast(values)
-    return edges.join(values.hint("broadcast" if small else "shuffle_hash"), [*keys, "neighbor"])
+    return attach(edges, values, [*keys, "neighbor"])

@@ -9,6 +9,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gearwatch.models.cells import SavedCells
 from gearwatch.models.density import DensityFit, DensityModel
 from gearwatch.operators.cleaning import choose_channels
 from gearwatch.operators.metrics import anomaly_summary
@@ -78,12 +79,16 @@ class SavedModels:
     metadata: DataFrame
 
     @classmethod
-    def load(cls, output: OutputFolder) -> SavedModels:
-        _, folder, manifest = ModelStore(output / "model").require()
+    def load(cls, output: OutputFolder, in_cells: bool = False) -> SavedModels:
+        """``in_cells`` adds the points' cells, which are saved with the models on first use."""
+        version, folder, manifest = ModelStore(output / "model").require()
         metadata = folder.read("metadata.json", METADATA_COLUMNS)
         tables = (folder.read(f"{name}.parquet") for name in ("scalers", "points"))
         settings = DensitySettings(**manifest["settings"])
         model = DensityModel(TURBINE, manifest["feature_columns"], settings, *tables, metadata)
+        if in_cells:
+            cells = SavedCells.of(model.points, TURBINE, settings, folder / "cells", version)
+            model = replace(model, cells=cells)
         return cls(manifest["base_features"], model, metadata)
 
     def features(self, feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -25,7 +25,7 @@ VIBRATION_SETTINGS = DensitySettings(
     contamination=0.02,
     metric="manhattan",
 )
-APPROXIMATE_SETTINGS = DensitySettings(slack=1.0)
+APPROXIMATE_SETTINGS = DensitySettings(probes=10)
 
 _POINT = (*TURBINE, "pos", "ts")
 _LISTS = ("neighbor_pos", "distances")
@@ -155,7 +155,7 @@ def density_site_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @tidy
 def approx_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all nearest training rows at less cost; the recall on a sample is written too."""
+    """Nearly all nearest training rows, from ten clusters each; the recall is written too."""
     fitted = density.fit(_feed(spark, data_dir), APPROXIMATE_SETTINGS)
     new_output(spark).write("recall.csv", variants.sampled_recall(fitted))
     return without_farthest(fitted.neighbors).select(*_POINT, *_LISTS)

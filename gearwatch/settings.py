@@ -32,7 +32,7 @@ class DensitySettings:
         contamination: Share of the training rows that the threshold flags.
         metric: Distance between standardized feature vectors.
         leave_self_out: Score a training row without itself among its neighbours.
-        slack: 0 searches exactly; a positive value trades a few neighbours for speed.
+        probes: Clusters of training rows in which a reading looks for neighbours; 0 is exact.
     """
 
     include: tuple[str, ...] | None = None
@@ -44,7 +44,7 @@ class DensitySettings:
     train_frac: float = 0.7
     val_frac: float = 0.15
     leave_self_out: bool = False
-    slack: float = 0.0
+    probes: int = 0
 
     def __post_init__(self) -> None:
         _check_positive(self, "n_neighbors")
@@ -56,8 +56,8 @@ class DensitySettings:
             raise ValueError(f"rolling_window must be at least 2, got {self.rolling_window}")
         if not 0 < self.contamination <= 0.5:
             raise ValueError(f"contamination must lie in (0, 0.5], got {self.contamination}")
-        if self.slack < 0:
-            raise ValueError(f"slack must not be negative, got {self.slack}")
+        if self.probes < 0:
+            raise ValueError(f"probes must not be negative, got {self.probes}")
 
     @property
     def fractions(self) -> SplitFractions:

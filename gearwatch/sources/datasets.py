@@ -36,12 +36,12 @@ class OutputFolder:
     def file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{name}")
 
-    def write(self, name: str, df: DataFrame) -> None:
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Write a dataset in place of its earlier version."""
         form = _format(name)
         writer = df.write.mode("overwrite").format(form).options(**_OPTIONS[form])
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{name}")
+        writer.save(f"{self.path}/{name}", partitionBy=partition_by, partitionOverwriteMode="static")
 
     def write_all(self, datasets: dict[str, DataFrame]) -> None:
         """Write several datasets side by side."""

@@ -7,8 +7,10 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from gearwatch.kernels import nearest as kernel
 from gearwatch.kernels.arrays import row_lists
 from gearwatch.kernels.nearest import nearest
+from gearwatch.kernels.probing import search
 from gearwatch.operators.neighbors import minkowski_power, nearest_neighbors, recall
 from gearwatch.operators.outlier_factor import OutlierFactor
 
@@ -92,21 +94,49 @@ def test_search_down_several_levels_with_cells_smaller_than_k(spark):
 
 def test_an_approximate_list_does_not_depend_on_the_other_queries():
     vectors = cloud("plain", 12_000, dimensions=10)
-    together = nearest(vectors, vectors, 20, 2, slack=2.0)
-    apart = nearest(vectors[::7], vectors, 20, 2, slack=2.0)
+    together = search(vectors, vectors, 20, 2, probes=10)
+    apart = search(vectors[::7], vectors, 20, 2, probes=10)
     assert_array_equal(together[0][::7], apart[0])
 
 
-def test_slack_keeps_its_guarantee_and_recall_is_measured(spark):
-    vectors = cloud("plain", 12_000, dimensions=10)
-    points = as_table(spark, [vectors], training_share=1)
+@pytest.mark.parametrize("power", [1, 2])
+@pytest.mark.parametrize("kind", KINDS)
+def test_probing_gives_full_lists_of_true_distances(kind, power):
+    vectors = cloud(kind, 6000)
+    rows, distances = search(vectors[::20], vectors, 21, power, probes=4)
+    assert all(len(set(listed)) == 21 for listed in rows) and rows.min() >= 0
+    assert_allclose(distances, np.linalg.norm(vectors[rows] - vectors[::20, None], power, axis=2))
+    assert np.mean(distances <= brute_force(vectors[::20], vectors, 21, power)[1][:, -1:] + 1e-9) > 0.9
+
+
+def test_four_times_the_points_cost_a_probing_query_no_more(monkeypatch):
+    measure, compared = kernel._rough_distances, []
+
+    def counting(queries, columns, power):
+        compared[-1] += len(queries) * columns.shape[1]
+        return measure(queries, columns, power)
+
+    monkeypatch.setattr(kernel, "_rough_distances", counting)
+    vectors = cloud("plain", 160_000, dimensions=7)
+    for count in (10_000, 40_000, 160_000):
+        compared.append(0)
+        search(vectors[:2000], vectors[:count], 20, 2, probes=10)
+    assert max(compared) < 1.15 * compared[0] < 2000 * 2000
+
+
+@pytest.mark.parametrize("cell_rows", [200_000, 3000, 70])
+def test_probing_misses_few_neighbours_and_recall_is_measured(spark, cell_rows):
+    session = spark.newSession()
+    session.conf.set("spark.gearwatch.cellRows", cell_rows)
+    vectors = cloud("plain", 12_000, dimensions=10 if cell_rows > 70 else 4)
+    points = as_table(session, [vectors], training_share=1)
     asked = points.where("pos < 400")
-    rough, exact = (nearest_neighbors(asked, points, ["key"], 20, slack=s) for s in (2.0, 0.0))
+    rough, exact = (nearest_neighbors(asked, points, ["key"], 20, probes=n) for n in (10, 0))
     found = np.stack(by_key(rough).get_group(0).distances)
     true = brute_force(vectors[:400], vectors, 20)[1]
     share = np.mean(found <= true[:, -1:] + 1e-9)
-    assert (found <= 3 * true + 1e-9).all()
-    assert 0.8 < share < 1
+    assert found.shape == true.shape and (np.diff(found) >= 0).all()
+    assert 0.9 < share < 1
     assert recall(rough, exact, ["key"]).first().recall == pytest.approx(share)
 
 
