@@ -1,9 +1,17 @@
 """Live jobs give the same tables whatever the batches are, and when a batch is worked twice."""
 
+from datetime import timedelta
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gearwatch.models import cells
+from gearwatch.plans import density
 from gearwatch.plans.sequences import PreparedFeed
+from gearwatch.settings import DensitySettings
+from gearwatch.sources.datasets import OutputFolder
 from gearwatch.sources.model_store import NotTrainedError
 from gearwatch.sources.tables import read_table
 from gearwatch.streaming.density import DensityScores, RollingFeatures
@@ -11,6 +19,7 @@ from gearwatch.streaming.feeds import replay_exports, replay_readings
 from gearwatch.streaming.ingest import ExportLoader, FeedHealth, LabeledUpsert, ReadingIngest
 from gearwatch.streaming.windows import DailyAlarmRate, LiveAlarms, WindowScores, save_baseline
 from tests.comparing import assert_same_rows, stated_result
+from tests.fleet import as_feed, export_text, series
 
 
 def crashing(job, crash_at: int):
@@ -42,8 +51,8 @@ def crashing(job, crash_at: int):
     ],
 )
 def test_order_and_repetition_of_batches_do_not_matter(spark, output, fleet, kind, table, name):
-    job, feed = kind(output), read_table(spark, fleet, table)
-    for batch_id, remainder in [(0, 1), (1, 0), (1, 0), (2, 1)]:
+    job, feed = kind(output, compact_every=2), read_table(spark, fleet, table)
+    for batch_id, remainder in [(0, 1), (1, 0), (1, 0), (2, 1), (2, 1), (3, 1)]:
         job.process(feed.where(f"reading_id % 2 = {remainder}"), batch_id)
     assert_same_rows(job.result().toArrow(), stated_result(name, fleet))
 
@@ -108,3 +117,49 @@ def test_an_alarm_is_stored_when_it_opens_and_updated_in_place(spark, output):
 def test_scoring_needs_saved_models(output, kind):
     with pytest.raises(NotTrainedError):
         kind(output / "live", output / "never trained")
+
+
+def stored_rows(folder: str) -> dict[Path, int]:
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet")}
+
+
+@pytest.mark.parametrize("kind", [ReadingIngest, LabeledUpsert, FeedHealth, ExportLoader])
+def test_a_batch_with_a_late_row_writes_in_proportion_to_its_own_size(spark, output, kind):
+    def batch(by_turbine: list[list[dict]], upload: int):
+        if kind is ExportLoader:
+            files = [(upload + t, t, export_text(rows)) for t, rows in enumerate(by_turbine)]
+            return spark.createDataFrame(files, "file_id long, turbine_id long, content string")
+        feed = as_feed(spark, [row for rows in by_turbine for row in rows])
+        return feed if kind is LabeledUpsert else feed.drop("is_anomaly")
+
+    history, job = [series(turbine, 401) for turbine in range(3)], kind(output)
+    job.process(batch([rows[:400] for rows in history], upload=0), 0)
+    before = stored_rows(output.path)
+    late = history[0][7] | {"ts": history[0][7]["ts"] + timedelta(seconds=1)}
+    job.process(batch([[history[0][400], late], history[1][400:], history[2][400:]], upload=9), 1)
+    written = sum(n for file, n in stored_rows(output.path).items() if file not in before)
+    assert written == (4 if kind in (ReadingIngest, LabeledUpsert) else 8)
+
+
+def test_live_scoring_reads_a_few_saved_cells_and_grows_none(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.gearwatch.blockRows", 64)
+    output, settings = OutputFolder(session, str(tmp_path)), DensitySettings(("vibration_x",))
+    feed = as_feed(session, series(1, 4000) + series(2, 100))
+    density.save_models(density.fit(feed, settings), output)
+    density.SavedModels.load(output, in_cells=True)
+
+    fetch, fetched, files = cells.SavedCells.fetch, [], stored_rows(output.path)
+    saved = density.SavedModels.load(output, in_cells=True)
+
+    def counting(own, addressed):
+        points = fetch(own, addressed)
+        fetched.append(points.count() if own is saved.model.cells else 0)
+        return points
+
+    monkeypatch.setattr(cells.SavedCells, "fetch", counting)
+    newest = saved.features(feed).where("pos = series_rows - 1")
+    whole = density.SavedModels.load(output).model.score(newest)
+    assert_same_rows(saved.model.score(newest).toArrow(), whole.toArrow(), rtol=1e-12)
+    assert 0 < sum(fetched) < saved.model.points.count() / 4
+    assert stored_rows(output.path) == files
