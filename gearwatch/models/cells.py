@@ -22,7 +22,7 @@ _MAX_SHELVES = 8192
 
 @dataclass(frozen=True)
 class SavedCells:
-    """Cells lie on ``shelves``, the partitions of ``points``. ``levels`` are the boxes above them."""
+    """Cells lie on ``shelves``, the partitions of ``points``; ``levels`` holds their boxes."""
 
     keys: Sequence[str]
     points: DataFrame

@@ -70,6 +70,11 @@ class DensityFit:
         """The same fit over fewer rows; the models are the same if all training rows remain."""
         return replace(self, rows=self.rows.where(condition))
 
+    def keeping_features(self) -> DensityFit:
+        """The fit with the features in its results, which spares joining them back."""
+        missing = [name for name in self.features if name not in self.keep]
+        return replace(self, keep=[*self.keep, *missing]) if missing else self
+
     @property
     def factor(self) -> OutlierFactor:
         keep = [*self.keep, "split"]
@@ -119,9 +124,9 @@ class DensityFit:
 
     @cached_property
     def model(self) -> DensityModel:
-        point = [*self.keys, "pos"]
-        fitted = self.scores.where(TRAINING).select(*point, "k_distance", "density")
-        points = self.points.where(TRAINING).select(*point, "vector").join(fitted, point, "left")
+        """Needs the features among the columns to ``keep``."""
+        training = standardize(self.scores.where(TRAINING), self.scaler, self.keys, self.features)
+        points = training.select(*self.keys, "pos", "vector", "k_distance", "density")
         return DensityModel(
             self.keys, self.features, self.settings, self.scaler, points, self.thresholds
         )

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -104,7 +104,7 @@ def nearest_in_cells(
     metric: str,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The exact ``nearest_neighbors`` from ``grow_cells``; ``fetch`` gets the cells of some rows."""
+    """The exact ``nearest_neighbors`` in grown cells; ``fetch`` reads the cells of some rows."""
     join = _NeighborJoin(keys, keep, k, minkowski_power(metric), 0)
     packed_queries = pack_vectors(queries.selectExpr(*join.query, "vector", "'' AS _cell"))
     return stage(join.search_tree(stage(packed_queries), levels, fetch))
@@ -217,10 +217,11 @@ class _NeighborJoin:
 
         asking, kept = assign(queries, _asked="vector"), [*self.keep, "_asked"]
         chosen = nearest_neighbors(
-            asking, pack_vectors(centres), keys, probes, probes=probes, keep=list(dict.fromkeys(kept))
+            asking, pack_vectors(centres), keys, probes, probes=probes, keep=sorted(set(kept))
         )
         homes = f"transform(neighbor_pos, centre -> centre DIV {_CLUSTERS_PER_CELL})"
-        visits = assign(chosen, _homes=homes).selectExpr("*", "explode(array_distinct(_homes)) _cell")
+        each_home = "explode(array_distinct(_homes)) AS _cell"
+        visits = assign(chosen, _homes=homes).selectExpr("*", each_home)
         count = "size(_homes) - size(array_remove(_homes, _cell)) AS _probes"
         found = self.search(visits.selectExpr(*self.query, "_asked vector", "_cell", count), cells)
         best = f"slice(sort_array(flatten(collect_list({_ENTRIES}))), 1, {k}) AS _best"
@@ -234,15 +235,16 @@ class _NeighborJoin:
         """``fetch`` gives the points of at least those cells that some queries are addressed to."""
         at_home = self._descend(queries, levels)
         first = stage(self.search(at_home, fetch(at_home), also_keep=["_cell", "vector"]))
+        light = replace(self, keep=())
         travelling = first.selectExpr(
-            *self.query,
+            *light.query,
             "vector",
             "'' AS _cell",
             "_cell AS _home",
             f"coalesce(get(distances, {self.k - 1}), double('inf')) AS _radius",
         )
         away = self._descend(travelling, levels).where("_cell != _home")
-        return self._merge(first, self.search(away, fetch(away)))
+        return self._merge(first, light.search(away, fetch(away)))
 
     def _grow_tree(self, points: DataFrame, cell_rows: int) -> tuple[DataFrame, list[DataFrame]]:
         """Split cells until all are small. Returns the points and, per level, the child boxes."""

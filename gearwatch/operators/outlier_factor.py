@@ -129,7 +129,8 @@ class OutlierFactor:
             return self.score(pack_vectors(points), fetch(assign(points, _cell="''")), n_neighbors)
 
         def across_cells() -> DataFrame:
-            divided = attach(points, levels[0].select(*self.keys).distinct(), self.keys, "left_semi")
+            boxed_keys = levels[0].select(*self.keys).distinct()
+            divided = attach(points, boxed_keys, self.keys, "left_semi")
             arguments = self.keys, n_neighbors + 1, self.metric, self.keep
             lists = nearest_in_cells(divided, levels, fetch_and_keep, *arguments)
             visited = reduce(DataFrame.union, fetched).drop("vector", "_cell").distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from gearwatch.operators.relational import assign, attach
 from gearwatch.operators.rolling import rolling_names, rolling_stats
 from gearwatch.operators.splits import with_split
 from gearwatch.plans import density_reports as reports
-from gearwatch.plans.feeds import complete_series, first_sendings, turbines_without
+from gearwatch.plans.feeds import complete_series, csv_feed, first_sendings, turbines_without
 from gearwatch.schema import SAMPLE, TURBINE
 from gearwatch.settings import DensitySettings
 from gearwatch.sources.datasets import OutputFolder
@@ -31,11 +32,18 @@ RESULT_COLUMNS = (*SAMPLE, "pos", "split", "anomaly_score", "threshold", "is_ano
 METADATA_COLUMNS = (
     "turbine_id bigint, base_features array<string>, feature_columns array<string>, "
     "rolling_window int, contamination double, neighbor_count int, scored_rows bigint, "
-    "train_end bigint, val_end bigint, threshold double, input_path string"
+    "train_end bigint, val_end bigint, threshold double, input_path string, timestamp_col string"
 )
 _NEVER_CHANNELS = (*SAMPLE, "reading_id", "is_anomaly")
 
 
+class Source(NamedTuple):
+    """Where a feed was read from, as a model's metadata records it."""
+
+    input_path: str = ""
+    timestamp_col: str = "ts"
+
+
 def channels_of(feed: DataFrame, settings: DensitySettings) -> tuple[str, ...]:
     return choose_channels(feed, settings.include, (*_NEVER_CHANNELS, *settings.exclude))
 
@@ -98,10 +106,10 @@ class SavedModels:
 
 
 def save_models(
-    fitted: DensityFit, output: OutputFolder, input_path: str = "", keep_others: bool = False
+    fitted: DensityFit, output: OutputFolder, source: Source = Source(), keep_others: bool = False
 ) -> None:
     """Save the models in place of all earlier ones, or only of their own turbines' earlier ones."""
-    settings, model = fitted.settings, fitted.model
+    settings, model = fitted.settings, fitted.keeping_features().model
     channels = list(settings.include)
     manifest = {
         "base_features": channels,
@@ -121,7 +129,7 @@ def save_models(
         F.expr(f"{train_end} AS train_end"),
         F.expr(f"{settings.fractions.val_end('scored_rows')} AS val_end"),
         "threshold",
-        F.lit(input_path).alias("input_path"),
+        *(F.lit(value).alias(name) for name, value in source._asdict().items()),
     )
     tables = {
         "scalers.parquet": model.scaler,
@@ -163,30 +171,40 @@ def train(
     feed: DataFrame,
     output: OutputFolder,
     settings: DensitySettings = DensitySettings(),
-    input_path: str = "",
+    source: Source = Source(),
     keep_others: bool = False,
 ) -> DataFrame:
     """Fit, score and flag; write the results, their summary and the models.
 
     With ``keep_others``, the saved models of turbines that are not trained now stay in force.
     """
-    fitted = fit(feed, settings)
+    fitted = fit(feed, settings).keeping_features()
     results = fitted.results
-    features = fitted.rows.select(*TURBINE, "pos", "ts", *fitted.features)
     datasets = {
-        "results.csv": features.join(results.drop("ts"), [*TURBINE, "pos"]),
+        "results.csv": results,
         "summary.csv": anomaly_summary(results, TURBINE),
         "untrained_turbines.csv": turbines_without(feed, fitted.scaler, "too short to train"),
     }
     concurrently(
         output.spark,
         lambda: output.write_all(datasets),
-        lambda: save_models(fitted, output, input_path, keep_others),
+        lambda: save_models(fitted, output, source, keep_others),
     )
     log.info("saved density models and results in %s", output.path)
     return results.select(*RESULT_COLUMNS)
 
 
+def train_from_csv(
+    path: str,
+    output: OutputFolder,
+    settings: DensitySettings = DensitySettings(),
+    timestamp_col: str = "timestamp",
+) -> DataFrame:
+    """``train`` on a plain CSV file, of whose lines with the same time the first counts."""
+    feed = csv_feed(path, output, timestamp_col)
+    return train(feed, output, settings, Source(path, timestamp_col))
+
+
 def evaluate(feed: DataFrame, output: OutputFolder, top_n: int = 10) -> DataFrame:
     """Score with the saved models; write and return each turbine's summary and highest scores."""
     saved = SavedModels.load(output)

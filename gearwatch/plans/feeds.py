@@ -16,6 +16,24 @@ from gearwatch.operators.cleaning import as_measurements, keep_first, keep_last
 from gearwatch.operators.ordering import with_position
 from gearwatch.schema import CHANNELS, SAMPLE, TURBINE
 from gearwatch.sources.datasets import OutputFolder
+from gearwatch.sources.sensor_csv import read_sensor_csv
+
+
+class TooLittleDataError(ValueError):
+    """No turbine has the rows that a job needs."""
+
+
+def csv_feed(
+    path: str,
+    output: OutputFolder,
+    timestamp_col: str = "timestamp",
+    label_col: str = "is_anomaly",
+    needs_time: bool = True,
+) -> DataFrame:
+    """The usable lines of plain CSV files; the others go to ``quarantine.parquet``."""
+    feed, quarantine = read_sensor_csv(output.spark, path, timestamp_col, label_col, needs_time)
+    output.write("quarantine.parquet", quarantine)
+    return feed
 
 
 def first_sendings(
@@ -57,4 +75,4 @@ def report_skipped(feed: DataFrame, present: DataFrame, output: OutputFolder, re
     """List the turbines that a job leaves out in ``skipped_turbines.csv``; fail if that is all."""
     output.write("skipped_turbines.csv", turbines_without(feed, present, reason))
     if present.isEmpty():
-        raise ValueError(f"every turbine was skipped: {reason}")
+        raise TooLittleDataError(f"every turbine was skipped: {reason}")

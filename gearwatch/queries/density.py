@@ -46,7 +46,8 @@ def _results(spark: SparkSession, data_dir: str, settings: DensitySettings) -> D
 def trained_models(spark: SparkSession, data_dir: str) -> OutputFolder:
     """A new output folder with the default models of the feed saved in it."""
     output = new_output(spark)
-    density.save_models(_fit(spark, data_dir), output, table_path(data_dir, "readings"))
+    source = density.Source(table_path(data_dir, "readings"))
+    density.save_models(_fit(spark, data_dir), output, source)
     return output
 
 
@@ -59,8 +60,8 @@ def density_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 @tidy
 def density_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model on each turbine's early history, save it, and score and flag all its rows."""
-    source = table_path(data_dir, "readings")
-    return density.train(_feed(spark, data_dir), new_output(spark), input_path=source)
+    source = density.Source(table_path(data_dir, "readings"))
+    return density.train(_feed(spark, data_dir), new_output(spark), source=source)
 
 
 @tidy
@@ -78,7 +79,8 @@ def density_report(spark: SparkSession, data_dir: str) -> DataFrame:
 @tidy
 def density_model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of the saved models, read back from its JSON files."""
-    return density.SavedModels.load(trained_models(spark, data_dir)).metadata.drop("input_path")
+    saved = density.SavedModels.load(trained_models(spark, data_dir))
+    return saved.metadata.drop(*density.Source._fields)
 
 
 @tidy

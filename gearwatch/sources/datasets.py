@@ -41,7 +41,8 @@ class OutputFolder:
         form = _format(name)
         writer = df.write.mode("overwrite").format(form).options(**_OPTIONS[form])
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{name}", partitionBy=partition_by, partitionOverwriteMode="static")
+        writer.option("partitionOverwriteMode", "static")
+        writer.save(f"{self.path}/{name}", partitionBy=partition_by)
 
     def write_all(self, datasets: dict[str, DataFrame]) -> None:
         """Write several datasets side by side."""

@@ -106,7 +106,8 @@ def test_probing_gives_full_lists_of_true_distances(kind, power):
     rows, distances = search(vectors[::20], vectors, 21, power, probes=4)
     assert all(len(set(listed)) == 21 for listed in rows) and rows.min() >= 0
     assert_allclose(distances, np.linalg.norm(vectors[rows] - vectors[::20, None], power, axis=2))
-    assert np.mean(distances <= brute_force(vectors[::20], vectors, 21, power)[1][:, -1:] + 1e-9) > 0.9
+    farthest = brute_force(vectors[::20], vectors, 21, power)[1][:, -1:]
+    assert np.mean(distances <= farthest + 1e-9) > 0.9
 
 
 def test_four_times_the_points_cost_a_probing_query_no_more(monkeypatch):

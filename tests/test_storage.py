@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from gearwatch.plans import commands, logger_exports
 from gearwatch.schema import READINGS
 from gearwatch.sources.daily_table import DailyTable
 from gearwatch.sources.datasets import IncompleteDatasetError
-from gearwatch.sources.exports import read_exports, unpack_exports, write_as_partitions
+from gearwatch.sources.exports import placed, read_exports, unpack_exports
 from gearwatch.sources.model_store import ModelStore, NotTrainedError
 from gearwatch.sources.sensor_csv import read_sensor_csv
 from gearwatch.sources.tables import read_parquet
@@ -109,28 +110,83 @@ def test_only_the_stages_that_a_result_reads_are_left(spark):
     assert files and not any(local(file).exists() for file in files)
 
 
-@pytest.mark.parametrize("write", [unpack_exports, write_as_partitions])
-def test_exports_come_back_from_their_folder(spark, tmp_path, write):
-    uploads = [(1, -7, "\ufeffa,b\r\n1,é\n"), (2**40, 8, "x\n")]
+def test_exports_come_back_from_their_folder(spark, tmp_path):
+    uploads = [(1, -7, "﻿a,b\r\n1,é\n"), (2**40, 8, "x\n")]
     columns, folder = "file_id bigint, turbine_id bigint, content string", tmp_path / "a folder"
-    write(spark.createDataFrame(uploads, columns), str(folder))
+    unpack_exports(spark.createDataFrame(uploads, columns), str(folder))
+    (folder / "turbine_id=8/file_id=0.csv").write_text("y")
     (folder / "notes.txt").write_text("no export")
-    assert sorted(read_exports(spark, str(folder)).collect()) == uploads
+    found = placed(read_exports(spark, str(folder))).drop("path")
+    assert sorted(found.collect()) == [(0, 8, "y"), *uploads]
+
+
+@pytest.mark.parametrize("load", [logger_exports.strict_feed, logger_exports.lenient_feed])
+def test_files_outside_the_layout_are_rejected_and_alone_they_fail(spark, output, tmp_path, load):
+    turbine, export = tmp_path / "in/turbine_id=1", "timestamp,vibration_x\n2018-02-01 00:00:00,1\n"
+    turbine.mkdir(parents=True)
+    (turbine / "log_2018-02.csv").write_text(export)
+    job = commands.Job("density", str(turbine.parent), output.path, "exports")
+    with pytest.raises(ValueError, match="log_2018-02.csv"):
+        commands.run(spark, "preprocess", job)
+    (turbine / "file_id=3.csv").write_text(export)
+    assert load(read_exports(spark, job.input_path), output).count() == 1
+    (rejected,) = output.read("rejected_files.csv").collect()
+    assert "log_2018-02.csv is not laid out" in rejected.reason
 
 
 def test_a_plain_csv_file_becomes_a_feed(spark, tmp_path):
-    # Made-up lines with a bad time, a bad number, a text column and a name that is no identifier.
+    # Made-up lines with a bad number, a text column and a name that is no identifier.
     (tmp_path / "one.csv").write_text(
-        "time,oil_pressure,rotor speed,note,fault\n"
-        "2020-01-01 00:10,ERR,7,fine,1\n"
-        "never,4.5,NA,3,\n"
+        "﻿time,oil_pressure,rotor speed,note,fault\r\n"
+        "2020-01-01 00:10:00,ERR,7,fine,1\r\n"
+        "2020-01-01T00:00:00.5Z,4.5,NA,3,\r\n"
     )
-    feed = read_sensor_csv(spark, str(tmp_path / "one.csv"), "time", "fault")
+    feed, quarantine = read_sensor_csv(spark, str(tmp_path / "one.csv"), "time", "fault")
     rows = feed.orderBy("reading_id").drop("reading_id")
     assert rows.columns == ["turbine_id", "ts", "oil_pressure", "rotor_speed", "is_anomaly"]
     assert rows.collect() == [
         (0, datetime(2020, 1, 1, 0, 10), None, 7, 1),
-        (0, None, 4.5, None, None),
+        (0, datetime(2020, 1, 1, microsecond=500_000), 4.5, None, None),
     ]
-    untimed = read_sensor_csv(spark, str(tmp_path / "one.csv"))
+    assert quarantine.isEmpty()
+    untimed = read_sensor_csv(spark, str(tmp_path / "one.csv"), needs_time=False).feed
     assert untimed.orderBy("ts").select("rotor_speed").collect() == [(7,), (None,)]
+
+
+def test_bad_lines_of_a_plain_file_are_quarantined_and_never_guessed_at(spark, tmp_path):
+    # Made-up lines, each spoiled in another way.
+    header = "turbine_id,timestamp,vibration_x,oil_pressure"
+    bad = {
+        "1,2018-02,3,4": "bad_timestamp",
+        "1,2018-02-11 04:1,3,4": "bad_timestamp",
+        "1,2018-02-11 06:20:00+02:00,3,4": "bad_timestamp",
+        "1,2018-02-11 06:30:00,3,75,4.1": "malformed",
+        '1,2018-02-11 06:40:00,"3,4': "malformed",
+        "WT-07,2018-02-11 06:50:00,3,4": "bad_turbine_id",
+        header: "bad_turbine_id",
+    }
+    (tmp_path / "one.csv").write_text("\n".join([header, *bad, "", "1,2018-02-11 07:00:00,3"]))
+    feed, quarantine = read_sensor_csv(spark, str(tmp_path))
+    assert feed.drop("reading_id").collect() == [(1, datetime(2018, 2, 11, 7), 3, None)]
+    assert sorted(quarantine.select("text", "status").collect()) == sorted(bad.items())
+
+
+def test_plain_files_keep_their_order_over_many_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    for part in (0, 1):
+        lines = (f"2020-01-01 00:00:00,{300 * part + i}" for i in range(300))
+        (tmp_path / f"{part}.csv").write_text("\n".join(["timestamp,vibration_x", *lines]))
+    feed, quarantine = read_sensor_csv(session, str(tmp_path))
+    assert [row.vibration_x for row in feed.orderBy("reading_id").collect()] == list(range(600))
+    assert quarantine.isEmpty()
+    (tmp_path / "2.csv").write_text("vibration_x,timestamp\n")
+    with pytest.raises(ValueError, match="another header"):
+        read_sensor_csv(session, str(tmp_path))
+
+
+def test_the_reconstruction_track_fails_without_its_time_column(spark, output, tmp_path):
+    (tmp_path / "one.csv").write_text("Timestamp,vibration_x\n2020-01-01 00:00:00,1\n")
+    job = commands.Job("reconstruction", str(tmp_path / "one.csv"), output.path, "csv")
+    with pytest.raises(ValueError, match="no column 'timestamp'"):
+        commands.run(spark, "preprocess", job)
