@@ -20,13 +20,16 @@ RATES = {
 }
 
 
+def confusion_counts(truth: str, flag: str, prefix: str = "") -> list[str]:
+    cells = zip(COUNTS, [(1, 1), (0, 1), (1, 0), (0, 0)])
+    return [f"count_if({truth} = {t} AND {flag} = {f}) AS {prefix}{name}" for name, (t, f) in cells]
+
+
 def confusion(
     df: DataFrame, keys: Sequence[str], truth: str, flag: str, *measures: str
 ) -> DataFrame:
     """``COUNTS`` and ``RATES`` per key, 1 being positive; a rate of nothing is 0."""
-    cells = zip(COUNTS, [(1, 1), (0, 1), (1, 0), (0, 0)])
-    counts = [f"count_if({truth} = {t} AND {flag} = {f}) AS {name}" for name, (t, f) in cells]
-    return assign(aggregate(df, keys, *measures, *counts), **RATES)
+    return assign(aggregate(df, keys, *measures, *confusion_counts(truth, flag)), **RATES)
 
 
 def anomaly_summary(

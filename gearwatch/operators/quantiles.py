@@ -1,7 +1,8 @@
-"""Exact and approximate quantiles per group."""
+"""Exact quantiles per group, and cheap estimates of high ones."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from gearwatch.functions.literals import array, double, shares
 from gearwatch.limits import QUANTILE_ROWS
+from gearwatch.operators.ordering import Total, running_in_order
 from gearwatch.operators.relational import aggregate, assign, attach
 from gearwatch.staging import stage
 
@@ -17,6 +19,8 @@ from gearwatch.staging import stage
 _STEPS = 1000
 _STEPS_KEPT = 5
 _SPARE_ROWS = 8
+# monotonically_increasing_id() counts a task's rows in its lower 33 bits.
+_RANK_IN_TASK = f"monotonically_increasing_id() % {2**33} + 1"
 
 
 def check_levels(levels: Sequence[float]) -> None:
@@ -72,25 +76,41 @@ def exact_quantile(
     return exact_quantiles(df, keys, value, [level], name, largest).drop("quantile")
 
 
-def approximate_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    levels: Sequence[float],
-    name: str,
-    rank_error: float,
+def thinned_from_top(df: DataFrame, value: str, error: float) -> DataFrame:
+    """A few hundred of each task's values, each with the ``weight`` of those that it stands for.
+
+    The greatest all stay, and further down ever fewer. The weights of the values from any cutoff up
+    fall short of the true count by less than the share ``error`` of their sum.
+    """
+    dense = math.ceil(math.log2(1 / error)) + 1
+    values = df.selectExpr(f"double({value}) AS value").dropna()
+    ranked = values.sortWithinPartitions("value", ascending=False).selectExpr(
+        "value", "spark_partition_id() AS task", f"{_RANK_IN_TASK} AS rank"
+    )
+    weighted = assign(ranked, weight=f"shiftleft(1L, greatest(length(bin(rank)) - {dense}, 0))")
+    return weighted.where("rank % weight = 0")
+
+
+def tail_quantiles(
+    df: DataFrame, value: str, levels: Sequence[float], name: str, tail_error: float
 ) -> DataFrame:
-    """Quantiles from one pass, with ``value_count``; ranks are off by ``rank_error`` of it."""
+    """``quantile``, ``value_count`` and an estimate ``name``, for which no values are shuffled.
+
+    An estimate's rank is off by at most the share ``tail_error`` of the values above the quantile.
+    Even the tasks' summaries are added up in ranges and never meet in one task.
+    """
     check_levels(levels)
-    # Merging the sketches of several tasks can double their error.
-    accuracy = int(2 / rank_error) + 1
-    found = aggregate(
-        df,
-        keys,
-        f"count({value}) AS value_count",
-        f"approx_percentile(double({value}), {_listed(levels)}, {accuracy}) AS _found",
+    count, least = df.selectExpr(f"count({value})", f"nvl(min(double({value})), 0)").first()
+    summaries = assign(stage(thinned_from_top(df, value, tail_error)), _all="0", _down="-value")
+    summed = running_in_order(
+        summaries, ["_all"], ["_down", "task", "rank"], above=Total("sum", "weight")
+    )
+    estimates = array(
+        f"nvl(max(IF(above >= {double((1 - level) * count)}, value, NULL)), {double(least)})"
+        for level in levels
     )
-    return _per_level(found, levels, name)
+    found = aggregate(summed, [], f"{estimates} AS _found", f"{count}L AS value_count")
+    return _per_level(found.where("value_count > 0"), levels, name)
 
 
 def _listed(levels: Sequence[float]) -> str:

@@ -6,7 +6,7 @@ from gearwatch.functions.gearbox import MODEL_FEATURES
 from gearwatch.functions.literals import text_array
 from gearwatch.operators.curves import compact_curve, exact_curve
 from gearwatch.operators.metrics import COUNTS
-from gearwatch.operators.quantiles import approximate_quantiles
+from gearwatch.operators.quantiles import tail_quantiles
 from gearwatch.plans import alarms, ensemble, quality
 from gearwatch.plans.detection import Detection, baseline_detection
 from gearwatch.queries import new_output
@@ -145,11 +145,8 @@ def approx_error_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """High quantiles of all normal windows' errors, each off by under a tenth of its tail."""
     levels = (0.9, 0.99, 0.999, 0.9999)
     normal = _baseline(spark, data_dir).errors.where("label = 0")
-    rank_error = (1 - max(levels)) / 10
-    estimates = approximate_quantiles(normal, [], "error", levels, "threshold", rank_error)
-    return estimates.where("value_count > 0").selectExpr(
-        "quantile", "value_count AS window_count", "threshold"
-    )
+    estimates = tail_quantiles(normal, "error", levels, "threshold", tail_error=0.05)
+    return estimates.selectExpr("quantile", "value_count AS window_count", "threshold")
 
 
 @tidy

@@ -60,7 +60,7 @@ def csv_density_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density job from a folder of exports to flagged readings and saved models."""
     folder, output = _unpacked_archive(spark, data_dir), new_output(spark)
     feed = logger_exports.strict_feed(read_exports(spark, folder), output)
-    return density.train(feed, output, input_path=folder)
+    return density.train(feed, output, source=density.Source(folder, "timestamp"))
 
 
 @tidy

@@ -6,6 +6,7 @@ import pytest
 
 from gearwatch.operators.curves import compact_curve, exact_curve
 from gearwatch.operators.metrics import anomaly_summary, confusion
+from gearwatch.operators.quantiles import tail_quantiles, thinned_from_top
 
 
 def scored(spark, truths, scores):
@@ -52,3 +53,31 @@ def test_compact_curve_keeps_the_area_despite_heavy_ties(spark):
     points = compact_curve(rows, "score", "truth").collect()
     assert len(points) <= 1001
     assert points[0].auc == pytest.approx(exact_curve(rows, "score", "truth").first().auc, abs=1e-4)
+
+
+@pytest.mark.parametrize("blocks", [248, 500, 997])
+def test_compact_curve_keeps_its_bound_on_alternating_blocks(spark, blocks):
+    truths = np.tile(np.repeat([0, 1], 100), blocks)
+    points = compact_curve(scored(spark, truths, range(len(truths))), "score", "truth").collect()
+    assert len(points) <= 1001
+    assert points[0].auc == pytest.approx((blocks + 1) / (2 * blocks), abs=0.001)
+
+
+def test_compact_curve_of_nothing_is_its_origin(spark):
+    assert compact_curve(scored(spark, [], []), "score", "truth").count() == 1
+
+
+def test_two_flags_in_five_rows(spark):
+    flags = scored(spark, [0, 1, 0, 0, 1], [0] * 5)
+    assert anomaly_summary(flags, [], flag="truth").first() == (5, 2, 0.4)
+
+
+@pytest.mark.parametrize("value", ["id", "id * 7919 % 1000000"])
+def test_tail_quantiles_keep_their_rank_error_from_small_summaries(spark, value):
+    levels = [0.0, 0.5, 0.9, 0.999, 0.9999, 1.0]
+    values = spark.range(0, 1_000_000, numPartitions=5).selectExpr(f"{value} AS value")
+    found = sorted(tail_quantiles(values, "value", levels, "estimate", 0.05).collect())
+    assert [row[:2] for row in found] == [(1_000_000, level) for level in levels]
+    for count, level, estimate in found:
+        assert abs(estimate - level * count) <= 1 + 0.05 * (1 - level) * count
+    assert thinned_from_top(values, "value", 0.05).count() < 5 * 450
