@@ -150,7 +150,7 @@ def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.nd
 
 
 def _features(spellings: pa.Array) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """A feature per word; three per letter (alone, with the last, with both neighbours); offsets."""
+    """A feature per word, three per letter (its 1-, 2- and 3-gram), and the words' offsets."""
 
     def feature(values: np.ndarray) -> np.ndarray:
         return (scrambled(values) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
@@ -173,7 +173,8 @@ def _feature_counts(labelled: DataFrame) -> DataFrame:
         whole, grams, offsets = _features(words.spellings.dictionary)
         uses = np.bincount(words.spellings.indices.to_numpy())
         letter_uses = np.repeat(uses, np.diff(offsets))
-        counts = np.bincount(whole, uses, size) + sum(np.bincount(g, letter_uses, size) for g in grams)
+        counts = np.bincount(whole, uses, size)
+        counts += sum(np.bincount(gram, letter_uses, size) for gram in grams)
         counts[_FEATURES:] = np.bincount(words.scripts, minlength=len(SCRIPT_RANGES))
         return counts.astype(np.int64)
 
@@ -222,7 +223,8 @@ def _verdicts(words: Words, scores: np.ndarray, path: np.ndarray, model: Languag
     names, runs = pa.array([*model.languages, UNDETERMINED]), run_offsets(text, path)
     first, last = runs[:-1], runs[1:] - 1
     ends = words.starts[last] + words.lengths[last]
-    spans = pa.StructArray.from_arrays([words.starts[first], ends, names.take(path[first])], type=_SPAN)
+    fields = [words.starts[first], ends, names.take(path[first])]
+    spans = pa.StructArray.from_arrays(fields, type=_SPAN)
     lang = names.take(np.where(sizes > 0, winner, n_languages))
     per_text_spans = lists(spans, np.bincount(text[first], minlength=n))
     return pa.StructArray.from_arrays([lang, score, per_text_spans], type=_RESULT)

@@ -114,7 +114,8 @@ class _Scanner:
             raise ValueError("min_match must be positive, and every template needs a word")
         coded = words.dictionary_encode()
         tokens = [part.tolist() for part in np.split(coded.indices.to_numpy(), offsets[1:-1])]
-        self._vocabulary, self._automaton = coded.dictionary, SuffixAutomaton(tokens, self._shortest)
+        self._vocabulary = coded.dictionary
+        self._automaton = SuffixAutomaton(tokens, self._shortest)
         self._templates, self._min_match = templates, min_match
         self._max_gap, self._min_coverage = max_gap, coverage
 

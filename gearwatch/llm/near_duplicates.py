@@ -114,7 +114,8 @@ def drop_near_duplicates(
     """
     dropped = duplicate_classes(docs, settings, id_col, text_col).where("NOT kept").select("doc_id")
     rows = docs.select(named(id_col).alias("doc_id"), F.struct("*").alias("row"))
-    kept = rows.where("doc_id IS NOT NULL").join(dropped.hint("shuffle_hash"), "doc_id", "left_anti")
+    identified = rows.where("doc_id IS NOT NULL")
+    kept = identified.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row")[text_col]))
     once = kept.withColumn("place", place).where("place = 1").select("row.*")
     return once.union(docs.where(named(id_col).isNull()))
@@ -130,7 +131,7 @@ def _sketched(rows: DataFrame, settings: MinHashSettings) -> DataFrame:
 
     found = per_text(sketch, pa.struct({"fingerprint": pa.binary(), "sketch": pa.binary()}), "text")
     load = F.greatest(F.octet_length("text") / settings.block_bytes, F.lit(1 / settings.block_rows))
-    return rows.select("id", load.alias("load"), found.alias("found")).select("id", "load", "found.*")
+    return rows.withColumn("found", found).select("id", load.alias("load"), "found.*")
 
 
 def _bucket_members(distinct: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -209,7 +210,7 @@ def _remaining_links(
 def _plausible_pairs(
     rows: pa.RecordBatch, offsets: np.ndarray, sketches: np.ndarray, settings: MinHashSettings
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of a tile with different labels and close sketches, in the first band that they share."""
+    """Rows of a tile with different labels and close sketches, in their first common band."""
     block, low, high = (rows[name].to_numpy() for name in ("block", "low", "high"))
     labels = rows["label"].dictionary_encode().indices.to_numpy()
     bands = rows["bucket"].to_numpy() & _BAND_MASK

@@ -92,7 +92,7 @@ def _kinds(code_points: Iterable[int]) -> np.ndarray:
     split = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
 
     def kind(character: str) -> int:
-        runs_on = (k for k, sample in enumerate(_KIND_SAMPLES) if len(split(sample + character)) < 2)
-        return next(runs_on, _SPACE)
+        runs_on = [len(split(sample + character)) == 1 for sample in _KIND_SAMPLES]
+        return runs_on.index(True) if any(runs_on) else _SPACE
 
     return np.array([kind(chr(point)) for point in code_points], np.uint8)

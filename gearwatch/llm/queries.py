@@ -110,8 +110,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hamming_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every fiftieth vector, the ten others whose signs differ from its own in fewest places."""
-    codes = embeddings(spark, data_dir).select("vec_id", sign_code(F.col("embedding")).alias("code"))
+    """For every fiftieth vector, the ten others whose signs differ from its own least often."""
+    codes = embeddings(spark, data_dir).withColumn("code", sign_code(F.col("embedding")))
     return nearest_codes(codes.where("vec_id % 50 = 0"), codes, k=10)
 
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from gearwatch.llm.ragged import offsets_of
 from gearwatch.llm.texts import cut, flat_bytes
 
-# The Unicode blocks that hold each script's letters. Letters outside them are of the script "other".
+# The Unicode blocks that hold each script's letters. All further letters are "other".
 SCRIPT_RANGES = {
     "other": [],
     "latin": [(0x0041, 0x02FF), (0x1D00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF)],

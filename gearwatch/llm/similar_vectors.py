@@ -93,7 +93,8 @@ def similar_vector_classes(
     linked = counted.selectExpr(
         *content, "id AS original", "copies", "coalesce(links, 0) + copies - 1 AS n_links"
     ).where("n_links > 0")
-    members = stage(attach_stored(linkable, stage(linked), content, counted="copies").drop(*content))
+    with_links = attach_stored(linkable, stage(linked), content, counted="copies")
+    members = stage(with_links.drop(*content))
     roots = connected_components(found.select("id", "root").union(members.select("id", "original")))
     known = rows.select("id").join(members, "id", "left").join(roots, "id", "left")
     return known.selectExpr(
@@ -111,10 +112,11 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
 
 
 def _pivots(points: DataFrame, settings: JoinSettings) -> dict[int, np.ndarray]:
-    """A bounded draw of the vectors, by ``space``. Larger groups get more pivots, small ones none."""
+    """A bounded draw of the vectors, by ``space``. Large groups get many, small ones none."""
     n, widest = points.agg(F.count("*"), F.max("width")).first()
     wanted = max(settings.min_pivots, math.ceil(n / settings.cell_rows))
-    drawn = points.orderBy(F.xxhash64("id"), "id").limit(min(wanted, _PIVOT_VALUES // (widest or 1)))
+    allowed = _PIVOT_VALUES // (widest or 1)
+    drawn = points.orderBy(F.xxhash64("id"), "id").limit(min(wanted, allowed))
     table = drawn.select("space", "vector").toArrow()
     by_space = defaultdict(list)
     for row, space in enumerate(table["space"].to_pylist()):

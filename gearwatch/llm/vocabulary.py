@@ -126,6 +126,7 @@ def _alphabet() -> list[str]:
 def _is_plain_byte_level(described: dict) -> bool:
     model, splitter = described["model"], described["pre_tokenizer"] or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    token_rules = ("single_word", "lstrip", "rstrip")
     return (
         model["type"] == "BPE"
         and splitter.get("type") == "ByteLevel"
@@ -133,5 +134,5 @@ def _is_plain_byte_level(described: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not described["normalizer"]
         and not any(map(model.get, model_options))
-        and not any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in described["added_tokens"])
+        and not any(token[rule] for token in described["added_tokens"] for rule in token_rules)
     )

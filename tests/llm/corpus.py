@@ -25,7 +25,8 @@ CLASHING_NAMES = (
 
 
 def prose(chance: random.Random, n_words: int, lang: str = "en") -> list[str]:
-    return ["".join(chance.choices(SYLLABLES[lang], k=chance.randint(2, 5))) for _ in range(n_words)]
+    syllables = SYLLABLES[lang]
+    return ["".join(chance.choices(syllables, k=chance.randint(2, 5))) for _ in range(n_words)]
 
 
 def edited(chance: random.Random, words: Sequence[str], changes: int) -> list[str]:

@@ -16,7 +16,7 @@ from tests.llm.corpus import with_clashing_columns
 FILES = "path string, content binary"
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 ABC_DIGEST = "VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5"
-LOOKS_LIKE_RECORDS = b"\nhttp://x.example/ 0.0.0.0 19990101000000 a/b 1\nx\n\r\n\r\nWARC/1.1\r\n\xff\0"
+LOOKS_LIKE_RECORDS = b"\nhttp://x.example/ 0 19990101000000 a/b 1\nx\n\r\n\r\nWARC/1.1\r\n\xff\0"
 
 
 def record(version, url, block, date="19961104142103", kind="text/html", length=None):
@@ -48,7 +48,8 @@ def test_both_versions_plain_and_gzipped_survive_the_round_trip(spark, tmp_path)
     files = archive_files(spark, str(tmp_path / "arc"))
     assert convert_to_warc(files, str(tmp_path / "warc")).collect() == []
 
-    read = warc_records(archive_files(spark, str(tmp_path / "warc"))).drop("path", "offset").collect()
+    written = archive_files(spark, str(tmp_path / "warc"))
+    read = warc_records(written).drop("path", "offset").collect()
     assert Counter(read) == Counter(arc_records(files).drop("path", "offset").collect())
     by_url = {row.url: row for row in read if row.record_type != "warcinfo"}
     assert {url: (row.record_type, row.payload) for url, row in by_url.items()} == {

@@ -36,7 +36,7 @@ def test_the_automaton_finds_all_maximal_matches(templates, text, shortest):
 
 def test_notices_are_found_at_all_their_places(spark):
     chance = random.Random(1)
-    parts = ["Under the", "MIT", "license", "the", "CC-BY", "nc", "é", "Apache License,", "Version 2"]
+    parts = "Under the|MIT|license|the|CC-BY|nc|é|Apache License,|Version 2".split("|")
     texts = [chance.choice(" \n_").join(chance.choices(parts, k=40)) for _ in range(100)]
     texts += [None, "", "...", "under the", "MIT license", "cc by nc", "cc by nc", "cc by nc"]
     texts += [" ".join(prose(chance, 300_000)) + " under the MIT license"]

@@ -87,7 +87,7 @@ def test_held_out_languages_are_predicted_and_never_learned(spark, tables, docs,
     held_out = {i for i in docs if zlib.crc32(str(i).encode()) % 4 == 2}
     hidden = [doc | {"lang": "secret"} if i in held_out else doc for i, doc in docs.items()]
     pq.write_table(pa.Table.from_pylist(hidden), tmp_path / "documents.parquet")
-    found = {row.doc_id: row for row in queries.language_predictions(spark, str(tmp_path)).collect()}
+    found = {row[0]: row for row in queries.language_predictions(spark, str(tmp_path)).collect()}
     assert {i for i, row in found.items() if row.held_out} == held_out
     right = [found[i].lang_pred == docs[i]["lang"] for i in held_out if docs[i]["lang"]]
     assert sum(right) >= 0.95 * len(right)

@@ -73,7 +73,8 @@ def test_counts_equal_the_librarys(spark, vocabulary, expected_ids):
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, expected_ids):
     ids = tokens.encode("text", vocabulary)
     assert values_of(spark, ODD_TEXTS, ids) == expected_ids
-    assert values_of(spark, ODD_TEXTS, tokens.decode(ids, vocabulary)) == [t or "" for t in ODD_TEXTS]
+    decoded = values_of(spark, ODD_TEXTS, tokens.decode(ids, vocabulary))
+    assert decoded == [text or "" for text in ODD_TEXTS]
 
 
 @settings(max_examples=300, deadline=None)
@@ -99,8 +100,9 @@ def test_no_token_spans_a_forced_boundary(vocabulary):
 
 def test_ids_that_spell_no_text_decode_as_in_the_library(spark, vocabulary, library):
     chance = random.Random(2)
-    rows = [[], [50256, 60000, 64], *([chance.randrange(256) for _ in range(9)] for _ in range(200))]
-    table = spark.createDataFrame([*enumerate([*rows, None, [None, -1, 64]])], "n int, ids array<int>")
+    rows = [[], [50256, 60000, 64], *(chance.choices(range(256), k=9) for _ in range(200))]
+    with_nulls = list(enumerate([*rows, None, [None, -1, 64]]))
+    table = spark.createDataFrame(with_nulls, "n int, ids array<int>")
     decoded = sorted(table.select("n", tokens.decode("ids", vocabulary)).collect())
     expected = library.decode_batch(rows, skip_special_tokens=False)
     assert [text for _, text in decoded] == [*expected, "", "a"]

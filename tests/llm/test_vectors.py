@@ -10,7 +10,7 @@ from gearwatch.llm.similar_vectors import JoinSettings, _in_cells, similar_vecto
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>, label int"
-UNUSABLE = [None, [], [0.0, -0.0, 0.0], [1.0, None, 1.0], [1.0, math.nan, 0.0], [math.inf, 1.0, 0.0]]
+UNUSABLE = [None, [], [0.0, -0.0, 0.0], *([1.0, odd, 1.0] for odd in (None, math.nan, math.inf))]
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +81,8 @@ def test_the_search_is_exact_with_ties_and_a_very_common_code(request, session,
 
     def ranked(query, code):
         others = {i: c for i, c in coded.items() if i != query and len(c) == len(code)}
-        apart = {i: (int.from_bytes(c) ^ int.from_bytes(code)).bit_count() for i, c in others.items()}
+        own = int.from_bytes(code, "big")
+        apart = {i: (int.from_bytes(c, "big") ^ own).bit_count() for i, c in others.items()}
         best = sorted(apart, key=lambda i: (apart[i], i))[:4]
         return [(query, i, apart[i], rank) for rank, i in enumerate(best, 1)]
 
@@ -95,5 +96,5 @@ def test_the_search_is_exact_with_ties_and_a_very_common_code(request, session,
 def test_sign_codes(spark):
     vectors = [[1.0, -1.0, 0.0, 2.0, 1.0, 1.0, -3.0, -1.0, 5.0], [-1.0], *UNUSABLE]
     table = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], VECTORS)
-    codes = [code for _, code in sorted(table.select("vec_id", sign_code(F.col("embedding"))).collect())]
+    codes = [code for (code,) in table.select(sign_code(F.col("embedding"))).collect()]
     assert codes == [bytes([0b10011100, 0b10000000]), b"\0"] + [None] * len(UNUSABLE)
