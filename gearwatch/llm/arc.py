@@ -41,12 +41,12 @@ def convert_to_warc(
     Returns ``path``, ``offset`` and ``problem`` of the stretches that could not be converted. See
     ``arc_records`` for odd input and ``warc.with_revisits`` for the other arguments.
     """
-    records = arc_records(files)
-    write_warc(with_revisits(records, preference, min_revisit_bytes), folder)
-    return records.where("problem IS NOT NULL").select("path", "offset", "problem")
+    index = arc_records(files, payloads=False)
+    write_warc(with_revisits(arc_records(files), index, preference, min_revisit_bytes), folder)
+    return index.where("problem IS NOT NULL").select("path", "offset", "problem")
 
 
-def arc_records(files: DataFrame) -> DataFrame:
+def arc_records(files: DataFrame, payloads: bool = True) -> DataFrame:
     """The records of ARC ``files`` (``path``, ``content``), with the columns ``warc.RECORDS``.
 
     The file description becomes a ``warcinfo``, a capture with an HTTP head a ``response``, and any
@@ -55,9 +55,10 @@ def arc_records(files: DataFrame) -> DataFrame:
 
     A stretch that is no valid record gives one row with its offset and ``problem``, and reading
     goes on at the next valid header line. A null or empty file has no records. Other columns are
-    not read, and an empty table gives an empty result.
+    not read, and an empty table gives an empty result. Without ``payloads`` that column is left
+    out.
     """
-    return parse_archives(files, _records, RECORDS)
+    return parse_archives(files, _records, RECORDS, payloads)
 
 
 def _records(path: str, cursor: Cursor) -> Iterator[dict]:

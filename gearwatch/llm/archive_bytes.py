@@ -1,4 +1,4 @@
-"""Forward reading of a web archive that may be gzipped, whole or record by record."""
+"""Reading and writing the files of web archives, which are gzipped whole or record by record."""
 
 from __future__ import annotations
 
@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gearwatch.llm.texts import PIECE_BYTES
+from gearwatch.sources.files import SharedPath
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _READ_BYTES = 2**16
 _RECORDS_PER_BATCH = 2048
 _HTTP_HEAD = re.compile(rb"HTTP/\d.*?(?:\n\r?\n|\Z)", re.DOTALL)
@@ -27,10 +29,45 @@ def archive_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("path", "content")
 
 
+def write_archives(
+    rows: DataFrame,
+    serialize: Callable[[pa.RecordBatch], Iterable[bytes]],
+    folder: str,
+    suffix: str,
+    members_per_file: int = 4096,
+    compression_level: int = 2,
+) -> None:
+    """Write what ``serialize`` makes of the rows into the new ``folder``, as one gzip member each.
+
+    The files go through Spark's text writer, so they can lie on any file system, and a task that is
+    repeated leaves nothing behind. That writer ends each row with a separator; here it supplies the
+    zero byte in which a gzip member ends.
+    """
+
+    def zipped(content: bytes) -> bytes:
+        packer = zlib.compressobj(compression_level, wbits=_GZIP_FORMAT)
+        member = packer.compress(content) + packer.flush()
+        # The last byte is the top of the length. From 16 MiB on, an empty member provides the zero.
+        return member + zipped(b"") if member[-1] else member[:-1]
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"member": pa.array(map(zipped, serialize(batch)), pa.binary())})
+
+    writer = rows.mapInArrow(members, "member binary").selectExpr("string(member)").write
+    writer.option("maxRecordsPerFile", members_per_file).text(folder, "none", lineSep="\0")
+    for written in SharedPath(rows.sparkSession, folder).files("part-*.txt"):
+        written.rename(written.name.removesuffix(".txt") + suffix)
+
+
 def parse_archives(
-    files: DataFrame, parse: Callable[[str, Cursor], Iterable[dict]], schema: pa.Schema
+    files: DataFrame,
+    parse: Callable[[str, Cursor], Iterable[dict]],
+    schema: pa.Schema,
+    payloads: bool,
 ) -> DataFrame:
-    """The records that ``parse`` finds in each file, and a row with a ``problem`` for broken gzip."""
+    """The records that ``parse`` finds in each file, and a ``problem`` where gzip is broken."""
+    schema = pa.schema(field for field in schema if payloads or field.name != "payload")
 
     def batches_of(path: str, content: pa.Buffer | bytes) -> Iterator[pa.RecordBatch]:
         cursor, rows, flushed = Cursor(content), [], 0

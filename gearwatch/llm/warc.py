@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from datetime import datetime
 
@@ -10,10 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gearwatch.llm.archive_bytes import Cursor, parse_archives, sha1_base32, split_http
+from gearwatch.llm.archive_bytes import (
+    Cursor,
+    parse_archives,
+    sha1_base32,
+    split_http,
+    write_archives,
+)
 from gearwatch.llm.texts import pieces
 from gearwatch.operators.relational import attach_stored
-from gearwatch.sources.files import SharedPath
 from gearwatch.staging import stage
 
 HTTP_RESPONSE = "application/http; msgtype=response"
@@ -58,22 +62,21 @@ _FIELDS = {
 }
 _DATES = ("date", "refers_to_date")
 _RECORD_END = b"\r\n\r\n"
-_GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 
 def with_revisits(
-    records: DataFrame, preference: Column | None = None, min_bytes: int = 0
+    records: DataFrame, index: DataFrame, preference: Column | None = None, min_bytes: int = 0
 ) -> DataFrame:
     """Of responses with the same payload of ``min_bytes`` or more, all but one become revisits.
 
     The one that keeps its payload has the highest ``preference``, by default the earliest date; on
-    a tie it has the largest record id. Only digests are aggregated, and a payload that very many
-    records share is spread over salts. ``records`` is read twice.
+    a tie it has the largest record id. It is chosen from ``index``, the same records without their
+    payloads. A payload that very many records share is spread over salts.
     """
     earliest = -F.date_format("date", "yyyyMMddHHmmss").cast("long")
     eligible = (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_bytes)
     rank = F.struct(earliest if preference is None else preference, "record_id", "url", "date")
-    by_payload = records.where(eligible).groupBy(F.col("payload_digest").alias("shared"))
+    by_payload = index.where(eligible).groupBy(F.col("payload_digest").alias("shared"))
     originals = by_payload.agg(F.count("*").alias("n"), F.max(rank).alias("original"))
 
     own_place = F.concat_ws("#", "path", "offset")
@@ -94,33 +97,18 @@ def with_revisits(
     return joined.withColumns(changed).select(RECORDS.names)
 
 
-def write_warc(
-    records: DataFrame, folder: str, records_per_file: int = 4096, compression_level: int = 2
-) -> None:
+def write_warc(records: DataFrame, folder: str, records_per_file: int = 4096) -> None:
     """Write the rows without a ``problem`` as ``.warc.gz`` files into the new ``folder``.
 
-    Every record is a gzip member of its own. The files go through Spark's text writer, so they can
-    lie on any file system, and a task that is repeated leaves nothing behind. That writer ends each
-    row with a separator; here it supplies the zero byte in which a gzip member ends.
+    Every record is a gzip member of its own. A null payload is empty; other nulls leave no field.
     """
 
-    def zipped(content: bytes) -> bytes:
-        packer = zlib.compressobj(compression_level, wbits=_GZIP_FORMAT)
-        member = packer.compress(content) + packer.flush()
-        # The last byte is the top of the length. From 16 MiB on, an empty member provides the zero.
-        return member + zipped(b"") if member[-1] else member[:-1]
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch["payload"]):
-                packed = [zipped(_serialized(record)) for record in batch[piece].to_pylist()]
-                yield pa.record_batch({"member": pa.array(packed, pa.binary())})
+    def serialize(batch: pa.RecordBatch) -> Iterator[bytes]:
+        for piece in pieces(batch["payload"]):
+            yield from map(_serialized, batch[piece].to_pylist())
 
     sound = records.where("problem IS NULL").select(*_FIELDS, "http_head", "payload")
-    writer = sound.mapInArrow(members, "member binary").selectExpr("string(member)").write
-    writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
-    for written in SharedPath(records.sparkSession, folder).files("part-*.txt"):
-        written.rename(f"{written.name.removesuffix('.txt')}.warc.gz")
+    write_archives(sound, serialize, folder, ".warc.gz", records_per_file)
 
 
 def warc_records(files: DataFrame, payloads: bool = True) -> DataFrame:
@@ -131,8 +119,7 @@ def warc_records(files: DataFrame, payloads: bool = True) -> DataFrame:
     payload, except in a revisit, which has none. Without ``payloads`` that column is left out. A
     null or empty file has no records, and an empty table gives an empty result.
     """
-    schema = RECORDS if payloads else RECORDS.remove(RECORDS.get_field_index("payload"))
-    return parse_archives(files, _records, schema)
+    return parse_archives(files, _records, RECORDS, payloads)
 
 
 def _serialized(record: dict) -> bytes:
