@@ -35,11 +35,6 @@ class SharedPath:
     def create_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
-    def mount_path(self) -> str | None:
-        """The operating system's name for the path, if it lies on a mounted file system."""
-        uri = self.file_system.makeQualified(self.hadoop_path).toUri()
-        return uri.getPath() if uri.getScheme() == "file" else None
-
     def read_bytes(self) -> bytes:
         """The file's content; empty if there is no such file."""
         if not self.exists():

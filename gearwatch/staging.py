@@ -6,7 +6,9 @@ they need, and has a real size on which join strategies can be decided.
 
 from __future__ import annotations
 
+import atexit
 import functools
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -23,25 +25,30 @@ _staged_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("staged", def
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder under ``spark.checkpoint.dir``."""
+    """The path of a new folder under ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder, which lasts until Python ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gearwatch-"))
+        own_folder = tempfile.mkdtemp(prefix="gearwatch-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/gearwatch/{label}-{uuid.uuid4().hex}"
 
 
-def stage(df: DataFrame, compression: str = "snappy") -> DataFrame:
+def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it as a stored table."""
     spark = df.sparkSession
     folder = scratch_folder(spark, "stage")
     staged = _staged_in_scope.get()
     if staged is not None:
         staged.append(SharedPath(spark, folder))
-    df.write.option("parquet.enable.dictionary", "false").parquet(folder, compression=compression)
+    df.write.option("parquet.enable.dictionary", "false").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
@@ -59,14 +66,20 @@ def temporary_stages() -> Iterator[list[SharedPath]]:
 
 
 def tidy(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function leave behind only those staged tables that its result reads."""
+    """Make a function leave behind only those staged tables that its result reads.
+
+    Inside ``temporary_stages`` or another tidy function, these pass into that one's care.
+    """
 
     @functools.wraps(build)
     def tidied(*args, **kwargs) -> DataFrame:
         with temporary_stages() as staged:
             result = build(*args, **kwargs)
             needed = {file.rsplit("/", 2)[-2] for file in result.inputFiles()}
+            kept = [folder for folder in staged if folder.name in needed]
             staged[:] = [folder for folder in staged if folder.name not in needed]
+        if (enclosing := _staged_in_scope.get()) is not None:
+            enclosing += kept
         return result
 
     return tidied

@@ -14,7 +14,7 @@ from gearwatch.sources.exports import placed, read_exports, unpack_exports
 from gearwatch.sources.model_store import ModelStore, NotTrainedError
 from gearwatch.sources.sensor_csv import read_sensor_csv
 from gearwatch.sources.tables import read_parquet
-from gearwatch.staging import concurrently, stage, tidy
+from gearwatch.staging import concurrently, stage, temporary_stages, tidy
 
 
 def local(uri: str) -> Path:
@@ -108,6 +108,10 @@ def test_only_the_stages_that_a_result_reads_are_left(spark):
 
     assert build().count() == 2
     assert files and not any(local(file).exists() for file in files)
+    with temporary_stages():
+        kept = build().inputFiles()
+        assert all(local(file).exists() for file in kept)
+    assert kept and not any(local(file).exists() for file in kept)
 
 
 def test_exports_come_back_from_their_folder(spark, tmp_path):
