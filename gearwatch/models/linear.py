@@ -2,6 +2,7 @@
 
 The best subspace and all its losses follow from the windows' first and second moments. Their size
 depends on the window shape only, so one distributed pass over any amount of data is enough.
+For windows so wide that this matrix would be too large, ``subspace`` iterates to the same model.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gearwatch.kernels.arrays import extended
 from gearwatch.limits import BLOCK_ROWS
-from gearwatch.models.epochs import EarlyStopping
 from gearwatch.models.sharding import (
     Blocks,
     TrainingWindows,
@@ -24,12 +25,17 @@ from gearwatch.models.sharding import (
     sum_of_parts,
 )
 from gearwatch.models.tensors import TENSOR_COLUMNS, Tensors, as_arrow
+from gearwatch.operators.chunks import schema_with
 from gearwatch.operators.relational import aggregate, assign, attach
 from gearwatch.operators.windows import WindowShape
 from gearwatch.staging import stage
 
-_SPLITS = ("train", "val")
-_MAX_WINDOW_VALUES = 2000
+SPLITS = ("train", "val")
+MAX_DIRECT_VALUES = 2000
+FIT_COLUMNS = (
+    "train_windows bigint, val_windows bigint, zero_loss double, train_loss double, "
+    f"val_loss double, tensors array<struct<{TENSOR_COLUMNS}>>"
+)
 _BLOCKS_PER_SHARD = 32
 
 
@@ -55,6 +61,31 @@ class LinearAutoencoder:
         return {"mean": self.mean, "axes": self.axes}
 
 
+@dataclass(frozen=True)
+class LinearFit:
+    """A model with its mean squared errors under its first 0, 1, 2, ... axes."""
+
+    model: LinearAutoencoder
+    train_windows: int
+    val_windows: int
+    zero_loss: float
+    train_losses: list[float]
+    val_losses: list[float | None]
+
+    def as_row(self, key: pa.Table) -> pa.Table:
+        """The one row of ``key``, followed by ``FIT_COLUMNS``."""
+        tensors = as_arrow(self.model.tensors).to_struct_array().combine_chunks()
+        return extended(
+            key,
+            train_windows=[self.train_windows],
+            val_windows=[self.val_windows],
+            zero_loss=[self.zero_loss],
+            train_loss=self.train_losses[-1:],
+            val_loss=pa.array(self.val_losses[-1:], pa.float64()),
+            tensors=pa.ListArray.from_arrays([0, len(tensors)], tensors),
+        )
+
+
 @dataclass(frozen=True)
 class Moments:
     """The sum of ``outer(v, v)`` over flattened windows that each have a 1 put in front."""
@@ -91,92 +122,36 @@ class Moments:
 
 def _measure(blocks: Blocks, values: int) -> np.ndarray:
     """The moment matrices of the training and of the validation windows."""
-    sums = np.zeros((len(_SPLITS), values + 1, values + 1))
+    sums = np.zeros((len(SPLITS), values + 1, values + 1))
     for split, windows in blocks:
         rows = np.column_stack([np.ones(len(windows)), windows.reshape(len(windows), -1)])
-        sums[_SPLITS.index(split)] += rows.T @ rows
+        sums[SPLITS.index(split)] += rows.T @ rows
     return sums
 
 
-def _as_moments(sums: np.ndarray, values: int) -> list[Moments]:
-    return [Moments(matrix) for matrix in sums.reshape(len(_SPLITS), values + 1, values + 1)]
-
-
-def _window_values(shape: WindowShape, features: int) -> int:
-    values = shape.size * features
-    if values > _MAX_WINDOW_VALUES:
-        raise ValueError(
-            f"windows of {values} values are too wide to be solved directly; train by epochs"
-        )
-    return values
+def _solved(sums: np.ndarray, values: int, latent_size: int) -> LinearFit:
+    train, val = (Moments(matrix) for matrix in sums.reshape(len(SPLITS), values + 1, values + 1))
+    model = train.best_model(latent_size)
+    losses = train.losses(model), val.losses(model)
+    return LinearFit(model, train.count, val.count, train.mean_square, *losses)
 
 
-def _fleet_moments(windows: TrainingWindows) -> list[Moments]:
-    values = _window_values(windows.shape, windows.features)
-    return _as_moments(windows.total(lambda _, blocks: _measure(blocks, values)), values)
+def solve_fleet(windows: TrainingWindows, latent_size: int) -> LinearFit:
+    values = windows.shape.size * windows.features
+    return _solved(windows.total(lambda _, blocks: _measure(blocks, values)), values, latent_size)
 
 
-def fit_linear(windows: TrainingWindows, latent_size: int) -> tuple[Tensors, EarlyStopping]:
-    """The best model for the training windows, and a record of its losses."""
-    train, val = _fleet_moments(windows)
-    model, record = train.best_model(latent_size), EarlyStopping()
-    record.record(train.losses(model)[-1], val.losses(model)[-1])
-    return model.tensors, record
+def in_shards(blocks: DataFrame, shape: WindowShape) -> DataFrame:
+    """Add ``shard``, which cuts each key's blocks into parts of bounded size."""
+    shard_windows = max(_BLOCKS_PER_SHARD * BLOCK_ROWS.of(blocks) // shape.stride, 1)
+    return assign(blocks, shard=f"first_window DIV {shard_windows}")
 
 
-def choose_latent_size(
-    windows: TrainingWindows, max_size: int, patience: int, min_delta: float
-) -> tuple[Tensors, EarlyStopping]:
-    """Try the sizes 1, 2, ... with early stopping; the best subspaces are nested in each other."""
-    train, val = _fleet_moments(windows)
-    largest = train.best_model(max_size)
-    losses = list(zip(train.losses(largest), val.losses(largest)))
-    stopping = EarlyStopping(patience, min_delta)
-    while len(stopping.steps) < max_size and not stopping.exhausted:
-        stopping.record(*losses[min(len(stopping.steps) + 1, len(largest.axes))])
-    return LinearAutoencoder(largest.mean, largest.axes[: stopping.best]).tensors, stopping
+def ordered_blocks(shard: pa.Table, shape: WindowShape) -> Blocks:
+    return cut_blocks(shard.sort_by([("split", "ascending"), ("first_window", "ascending")]), shape)
 
 
-@dataclass(frozen=True)
-class SubspaceIteration:
-    """Learns the linear autoencoder by epochs, in memory that is linear in the window's values."""
-
-    latent_size: int
-    seed: int
-
-    def start(self, windows: TrainingWindows) -> Tensors:
-        values = windows.shape.size * windows.features
-        guess = np.random.default_rng(self.seed).standard_normal((self.latent_size, values))
-        return self.epoch(windows, {"centre": np.zeros(values), "pull": guess}, 0)[0]
-
-    def epoch(
-        self, windows: TrainingWindows, state: Tensors, number: int
-    ) -> tuple[Tensors, float, float]:
-        """One pass measures the losses of the new axes and where the windows pull them next."""
-        _, strengths, directions = np.linalg.svd(state["pull"], full_matrices=False)
-        mean, axes = state["centre"], directions[strengths > 1e-12 * strengths.max(initial=1)]
-
-        def measure(_: int, blocks: Blocks) -> np.ndarray:
-            errors, pull = np.zeros(len(_SPLITS)), np.zeros((len(axes) + 1, len(mean)))
-            for split, block in blocks:
-                centred = block.reshape(len(block), -1) - mean
-                latent = centred @ axes.T
-                errors[_SPLITS.index(split)] += np.vdot(centred, centred) - np.vdot(latent, latent)
-                if split == "train":
-                    pull += np.vstack([np.ones(len(block)), latent.T]) @ centred
-            return np.concatenate([np.maximum(errors, 0), pull.ravel()])
-
-        errors, pull = np.split(windows.total(measure), [len(_SPLITS)])
-        pull = pull.reshape(-1, len(mean))
-        centre = mean + pull[0] / windows.train_count
-        state = {"mean": mean, "axes": axes, "centre": centre, "pull": pull[1:]}
-        return state, *(error / windows.values(split) for error, split in zip(errors, _SPLITS))
-
-    def tensors(self, windows: TrainingWindows, state: Tensors) -> Tensors:
-        return LinearAutoencoder(state["mean"], state["axes"]).tensors
-
-
-def fit_linear_per_key(
+def solve_per_key(
     blocks: DataFrame, keys: Sequence[str], shape: WindowShape, features: int, latent_size: int
 ) -> DataFrame:
     """A model for each key, from staged blocks in which every key has training windows.
@@ -184,45 +159,26 @@ def fit_linear_per_key(
     Returns window counts, losses and ``tensors``. A key that fits one shard is solved where its
     blocks meet. A longer one is measured shard by shard, and only the moments are brought together.
     """
-    keys, values = list(keys), _window_values(shape, features)
+    keys, values = list(keys), shape.size * features
 
     def measure(shard: pa.Table) -> pa.Table:
-        ordered = shard.sort_by([("split", "ascending"), ("first_window", "ascending")])
-        part = as_part(_measure(cut_blocks(ordered, shape), values))
+        part = as_part(_measure(ordered_blocks(shard, shape), values))
         return shard.select([*keys, "shard"]).slice(0, 1).append_column("part", part)
 
     def solve(parts: pa.Table) -> pa.Table:
-        train, val = _as_moments(sum_of_parts(parts), values)
-        model = train.best_model(latent_size)
-        tensors = as_arrow(model.tensors).to_struct_array().combine_chunks()
-        return pa.table(
-            {
-                **{key: parts[key][:1] for key in keys},
-                "train_windows": [train.count],
-                "val_windows": [val.count],
-                "zero_loss": [train.mean_square],
-                "train_loss": train.losses(model)[-1:],
-                "val_loss": pa.array(val.losses(model)[-1:], pa.float64()),
-                "tensors": pa.ListArray.from_arrays([0, len(tensors)], tensors),
-            }
-        )
+        return _solved(sum_of_parts(parts), values, latent_size).as_row(parts.select(keys)[:1])
 
-    shard_windows = max(_BLOCKS_PER_SHARD * BLOCK_ROWS.of(blocks) // shape.stride, 1)
-    blocks = assign(blocks, shard=f"first_window DIV {shard_windows}")
+    blocks = in_shards(blocks, shape)
     long_keys = stage(aggregate(blocks, keys, "max(shard) + 1 AS shards").where("shards > 1"))
     most_shards = long_keys.selectExpr("max(shards)").first()[0]
 
-    key_columns = ", ".join(f"{name} {kind}" for name, kind in blocks.select(*keys).dtypes)
-    fitted = (
-        f"{key_columns}, train_windows bigint, val_windows bigint, zero_loss double, "
-        f"train_loss double, val_loss double, tensors array<struct<{TENSOR_COLUMNS}>>"
-    )
+    fitted = schema_with(blocks, keys, FIT_COLUMNS)
     tasks = max(blocks.sparkSession.sparkContext.defaultParallelism, len(blocks.inputFiles()))
     short = attach(blocks, long_keys, keys, "left_anti").repartition(tasks, *keys)
     models = short.groupBy(*keys).applyInArrow(lambda rows: solve(measure(rows)), fitted)
     if most_shards is None:
         return models
     shards = attach(blocks, long_keys, keys, "left_semi").groupBy(*keys, "shard")
-    parts = shards.applyInArrow(measure, f"{key_columns}, shard bigint, part binary")
+    parts = shards.applyInArrow(measure, schema_with(blocks, keys, "shard bigint, part binary"))
     merged = reduce_parts(parts, keys, most_shards).groupBy(*keys).applyInArrow(solve, fitted)
     return models.unionByName(merged)

@@ -92,16 +92,23 @@ def window_blocks(
 
 
 def with_errors(blocks: DataFrame, shape: WindowShape, model: Reconstructor) -> DataFrame:
-    """Replace the blocks' ``vector`` by ``errors``: each window's mean squared error by feature."""
+    """Replace the blocks' ``vector`` by ``errors``: each window's mean squared error by feature.
+
+    ``zero_error`` is each window's mean square, the error of rebuilding nothing.
+    """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            errors = [feature_errors(model, shape.cut(block)) for block in batch["vector"]]
-            nested = lists(row_lists(np.concatenate(errors)), [len(part) for part in errors])
-            yield batch.drop_columns("vector").append_column("errors", nested)
+            cut = [shape.cut(block) for block in batch["vector"]]
+            errors = np.concatenate([feature_errors(model, windows) for windows in cut])
+            squares = np.concatenate([np.einsum("wrf,wrf->w", w, w) / w[0].size for w in cut])
+            sizes, rest = list(map(len, cut)), batch.drop_columns("vector")
+            scored = rest.append_column("errors", lists(row_lists(errors), sizes))
+            yield scored.append_column("zero_error", lists(squares, sizes))
 
     kept = [name for name in blocks.columns if name != "vector"]
-    return blocks.mapInArrow(score, schema_with(blocks, kept, "errors array<array<double>>"))
+    added = "errors array<array<double>>, zero_error array<double>"
+    return blocks.mapInArrow(score, schema_with(blocks, kept, added))
 
 
 def feature_errors(model: Reconstructor, windows: np.ndarray) -> np.ndarray:
@@ -137,6 +144,7 @@ def unpack_windows(
         "is_anomaly": [f"{shape.size} - size(array_remove({labels}, 1)) AS anomalous_rows"],
         "vector": [f"slice(vector, {start} + 1, {shape.size}) AS steps"],
         "errors": ["errors[int(_window)] AS errors"],
+        "zero_error": ["zero_error[int(_window)] AS zero_error"],
     } | {name: [f"{name}[{start} + {shape.size - 1}] AS {name}"] for name in at_end}
     return blocks.selectExpr("*", "explode(sequence(0, window_count - 1)) AS _window").selectExpr(
         *keys,

@@ -10,27 +10,28 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from gearwatch.functions.gearbox import MODEL_FEATURES
+from gearwatch.functions.numeric import all_known
 from gearwatch.models.epochs import HISTORY_COLUMNS, EarlyStopping, train_by_epochs
-from gearwatch.models.linear import (
-    LinearAutoencoder,
+from gearwatch.models.linear import LinearAutoencoder
+from gearwatch.models.recurrent import AveragedAdam, RecurrentAutoencoder
+from gearwatch.models.sharding import TrainingWindows, sharded
+from gearwatch.models.subspace import (
     SubspaceIteration,
     choose_latent_size,
     fit_linear,
     fit_linear_per_key,
 )
-from gearwatch.models.recurrent import AveragedAdam, RecurrentAutoencoder
-from gearwatch.models.sharding import TrainingWindows, sharded
 from gearwatch.models.tensors import Tensors, as_table, from_table
 from gearwatch.operators.curves import exact_curve
 from gearwatch.operators.metrics import COUNTS, confusion
-from gearwatch.operators.relational import aggregate, attach
+from gearwatch.operators.relational import aggregate, assign, attach
 from gearwatch.operators.windows import Reconstructor, unpack_windows, with_errors
 from gearwatch.plans import quality
 from gearwatch.plans.detection import Detection, mean_error
-from gearwatch.plans.feeds import report_skipped, turbines_without
+from gearwatch.plans.feeds import TooLittleDataError, report_skipped, turbines_without
 from gearwatch.plans.labels import fault_intervals
 from gearwatch.plans.sequences import PreparedFeed, Sequences
-from gearwatch.schema import TURBINE
+from gearwatch.schema import CHANNELS, SAMPLE, TURBINE
 from gearwatch.settings import ReconstructionConfig, ScoringSettings, SequenceSettings
 from gearwatch.sources.datasets import OutputFolder
 from gearwatch.sources.model_store import ModelStore, NotTrainedError
@@ -44,6 +45,7 @@ TIMELINE_COLUMNS = (
     "mid_ts",
     "label",
     "is_training",
+    f"{mean_error()} AS error_all",
     "error",
     "threshold",
     "flagged",
@@ -145,8 +147,9 @@ class Trainer:
         learn: Callable[[TrainingWindows], tuple[Tensors, EarlyStopping]],
         validated: bool = True,
     ) -> DataFrame:
-        spark = self.output.spark
-        windows = sharded(self.blocks, TURBINE, self.config.data.shape, len(MODEL_FEATURES))
+        spark, config = self.output.spark, self.config
+        schedule = config.training if config.model.kind == "recurrent" else None
+        windows = sharded(self.blocks, TURBINE, config.data.shape, len(MODEL_FEATURES), schedule)
         if not windows.train_count or (validated and not windows.val_count):
             return EarlyStopping().history(spark, windows)
         tensors, record = learn(windows)
@@ -171,27 +174,22 @@ class Trainer:
     def losses(self, model: Reconstructor) -> DataFrame:
         """Per turbine and split, the mean squared error of ``model`` and of rebuilding nothing."""
         keys, shape = [*TURBINE, "split"], self.config.data.shape
-
-        def loss_of(reconstructor: Reconstructor, name: str) -> DataFrame:
-            windows = unpack_windows(with_errors(self.blocks, shape, reconstructor), keys, shape)
-            loss = f"avg({mean_error()}) AS {name}"
-            return aggregate(windows, keys, "count(*) AS window_count", loss)
-
-        untrained = loss_of(lambda windows: 0 * windows, "zero_loss")
-        return untrained.join(loss_of(model, "loss"), [*keys, "window_count"])
+        windows = unpack_windows(with_errors(self.blocks, shape, model), keys, shape)
+        losses = "avg(zero_error) AS zero_loss", f"avg({mean_error()}) AS loss"
+        return aggregate(windows, keys, "count(*) AS window_count", *losses)
 
 
 def train(
     feed: DataFrame, output: OutputFolder, config: ReconstructionConfig = ReconstructionConfig()
 ) -> DataFrame:
-    """Train one autoencoder on the fleet's history before its first faults; return its losses."""
+    """Train one autoencoder on the fleet's normal history, and return its losses."""
     trainer = Trainer.prepare(feed, output, config)
     report_skipped(feed, trainer.sequences.scaler, output, "too few usable normal rows")
     history, _ = concurrently(
         output.spark, trainer.fit, lambda: _write_features(trainer.sequences.prepared, output)
     )
     if history.isEmpty():
-        raise ValueError("no turbine has enough normal rows for a validation window")
+        raise TooLittleDataError("no turbine has enough normal rows for a validation window")
     return output.store("losses.csv", trainer.losses(SavedAutoencoder.load(output).model))
 
 
@@ -212,7 +210,7 @@ def report(
     """Fill the subfolder ``report`` with the dashboard's datasets; return the error timeline."""
     saved = SavedAutoencoder.load(output)
     detection = saved.detect(saved.prepare(feed), scoring)
-    timeline = detection.windows.select(*TIMELINE_COLUMNS)
+    timeline = detection.windows.selectExpr(*TIMELINE_COLUMNS)
     counts = confusion(timeline, TURBINE, "label", "flagged").select(*TURBINE, *COUNTS)
     folder = output / "report"
 
@@ -245,6 +243,50 @@ def report(
     return folder.read("error_timeline.parquet", timeline.schema)
 
 
+def deploy(detection: Detection, tensors: Tensors, output: OutputFolder) -> None:
+    """Save a recurrent network with the scalers and thresholds that it has on a labelled feed."""
+    sequences = detection.sequences
+    manifest = {"data": asdict(sequences.prepared.settings), "scoring": asdict(detection.settings)}
+    with ModelStore(output / "deployed").publish(manifest) as folder:
+        folder.write_all(
+            {
+                "weights.parquet": as_table(output.spark, tensors).coalesce(1),
+                "scalers.parquet": sequences.scaler,
+                "thresholds.parquet": detection.thresholds,
+            }
+        )
+
+
+def score_unlabeled(feed: DataFrame, output: OutputFolder) -> DataFrame:
+    """Flag every reading with what ``deploy`` saved; nothing is fitted again.
+
+    ``unscored_turbines.csv`` tells why a turbine of the feed is missing from the result.
+    """
+    _, folder, manifest = ModelStore(output / "deployed").require()
+    network = RecurrentAutoencoder(from_table(folder.read("weights.parquet")), len(MODEL_FEATURES))
+    scaler, thresholds = folder.read("scalers.parquet"), folder.read("thresholds.parquet")
+    prepared = PreparedFeed(assign(feed, is_anomaly="0"), SequenceSettings(**manifest["data"]))
+    scoring = ScoringSettings(**manifest["scoring"])
+    detection = Detection(prepared.standardized_as_new(scaler), network, scoring)
+
+    lengths = aggregate(
+        prepared.filled, TURBINE, "count(*) AS n", f"every({all_known(CHANNELS)}) AS complete"
+    )
+    known = scaler.selectExpr(*TURBINE, "true AS known")
+    turbines = feed.select(*TURBINE).distinct().join(lengths, *TURBINE, "left")
+    reasons = turbines.join(known, *TURBINE, "left").selectExpr(
+        *TURBINE,
+        f"""CASE WHEN known IS NULL THEN 'no saved scaler'
+                 WHEN NOT complete THEN 'a channel is wholly missing'
+                 WHEN nvl(n, 0) < {prepared.settings.window_size} THEN 'too few rows for a window'
+            END AS reason""",
+    )
+    output.write("unscored_turbines.csv", reasons.where("reason IS NOT NULL"))
+    return detection.flag(detection.row_scores, thresholds, "max_score").selectExpr(
+        *SAMPLE, "pos", "max_score AS anomaly_score", "threshold", "flagged"
+    )
+
+
 def train_per_turbine(
     feed: DataFrame, output: OutputFolder, config: ReconstructionConfig = ReconstructionConfig()
 ) -> DataFrame:

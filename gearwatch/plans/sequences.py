@@ -28,6 +28,7 @@ from gearwatch.staging import stage
 
 COUNTER_DELTA = f"{COUNTER}_delta"
 FEATURE_COLUMNS = (*SAMPLE, "pos", *CHANNELS, "is_anomaly", *DERIVED_FEATURES)
+_NORMAL_TRAINING_ROW = "pos < train_rows AND is_anomaly IS DISTINCT FROM 1"
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,11 @@ class PreparedFeed:
     feed: DataFrame
     settings: SequenceSettings = SequenceSettings()
 
+    @property
+    def skips_faults(self) -> bool:
+        """Whether the training history goes on after a fault."""
+        return self.settings.history == "all_normal"
+
     @cached_property
     def filled(self) -> DataFrame:
         """The series with their gaps filled, and the raw steps of pressure and counter."""
@@ -52,7 +58,8 @@ class PreparedFeed:
         """The features, with each turbine's ``normal_rows`` and ``train_rows``."""
         quantiles = self.settings.reset_quantile, self.settings.clip_quantile
         limits = step_limits(self.filled, TURBINE, COUNTER_DELTA, *quantiles, self.longest_series)
-        prefixes = normal_prefix(self.filled, TURBINE, self.settings.val_split)
+        usable_history = assign(self.filled, is_anomaly="0") if self.skips_faults else self.filled
+        prefixes = normal_prefix(usable_history, TURBINE, self.settings.val_split)
         lengths = prefixes.select(*TURBINE, "normal_rows", "train_rows").hint("shuffle_hash")
         per_turbine = stage(limits.join(lengths, list(TURBINE)))
         usable = self.filled.where(all_known(CHANNELS))
@@ -67,13 +74,27 @@ class PreparedFeed:
     def standardized(self, scaler: DataFrame | None = None) -> Sequences:
         """Standardize by a saved ``scaler``, or else by each turbine's own training rows.
 
-        Turbines whose normal prefix is too short for a training window are left out.
+        Turbines without a training window are left out.
         """
         rows = self._engineered.where(f"train_rows >= {self.settings.window_size}")
         if scaler is None:
-            scaler = stage(fit_scaler(rows, TURBINE, MODEL_FEATURES, "pos < train_rows"))
+            scaler = fit_scaler(rows, TURBINE, MODEL_FEATURES, _NORMAL_TRAINING_ROW)
+            if self.skips_faults:
+                scaler = scaler.join(self._trainable(rows), list(TURBINE), "left_semi")
+            scaler = stage(scaler)
         return Sequences(self, scaler, standardize(rows, scaler, TURBINE, MODEL_FEATURES))
 
+    def standardized_as_new(self, scaler: DataFrame) -> Sequences:
+        """Standardize all turbines that have a saved ``scaler``, whatever their own history."""
+        points = standardize(self._engineered, scaler, TURBINE, MODEL_FEATURES)
+        return Sequences(self, scaler, assign(points, train_rows="0L"))
+
+    def _trainable(self, rows: DataFrame) -> DataFrame:
+        shape = self.settings.shape
+        blocks = window_blocks(rows.where("pos < train_rows"), TURBINE, shape, ["is_anomaly"])
+        normal = unpack_windows(blocks, TURBINE, shape).where("anomalous_rows = 0")
+        return normal.select(*TURBINE).distinct()
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -96,11 +117,16 @@ class Sequences:
         return assign(
             unpack_windows(blocks, keys, shape),
             label=shape.label(label_rule),
-            is_training=f"window_no < {shape.count('train_rows')}",
+            is_training=f"window_no < {shape.count('train_rows')} AND anomalous_rows = 0",
         ).drop("train_rows", "anomalous_rows")
 
     def training_blocks(self, windows_per_block: int | None = None) -> DataFrame:
-        """Staged blocks of the normal prefixes; each ``split`` is cut from its own first row."""
+        """Staged blocks of the windows to learn from and to validate on, told apart by ``split``.
+
+        In a normal prefix, each split is cut from its own first row.
+        """
+        if self.prepared.skips_faults:
+            return stage(self._normal_runs(windows_per_block))
         normal = assign(
             self.points.where("pos < normal_rows"),
             split="IF(pos < train_rows, 'train', 'val')",
@@ -108,3 +134,27 @@ class Sequences:
         )
         keys, shape = [*TURBINE, "split"], self.shape
         return stage(window_blocks(normal, keys, shape, ["vector"], windows_per_block))
+
+    def _normal_runs(self, windows_per_block: int | None) -> DataFrame:
+        """Cut the blocks of the whole series at every fault and at the end of the training rows."""
+        shape, columns = self.shape, ["is_anomaly", "vector"]
+        keys, start = [*TURBINE, "train_rows"], f"w * {shape.stride} + 1"
+        blocks = window_blocks(self.points, keys, shape, columns, windows_per_block)
+        numbers = "sequence(0, int(window_count) - 1)"
+        splits = f"""transform({numbers}, w -> CASE
+            WHEN array_contains(slice(is_anomaly, {start}, {shape.size}), 1) THEN NULL
+            WHEN first_window + w < {shape.count("train_rows")} THEN 'train'
+            WHEN (first_window + w) * {shape.stride} >= train_rows THEN 'val' END)"""
+
+        def run_edges(beyond: str) -> str:
+            return f"filter({numbers}, w -> splits[w] != nvl(get(splits, {beyond}), ''))"
+
+        edges = f"inline(arrays_zip({run_edges('w - 1')}, {run_edges('w + 1')})) AS (head, tail)"
+        rows = f"(tail - head) * {shape.stride} + {shape.size}"
+        return assign(blocks, splits=splits).selectExpr("*", edges).selectExpr(
+            *TURBINE,
+            "splits[head] AS split",
+            "first_window + head AS first_window",
+            "tail - head + 1L AS window_count",
+            f"slice(vector, head * {shape.stride} + 1, {rows}) AS vector",
+        )

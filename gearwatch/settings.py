@@ -12,6 +12,7 @@ from gearwatch.operators.splits import SplitFractions, check_val_share
 from gearwatch.operators.windows import WindowShape
 
 MODEL_KINDS = ("linear", "linear_by_epochs", "recurrent")
+HISTORIES = ("prefix", "all_normal")
 
 
 def _check_positive(settings: object, *names: str) -> None:
@@ -66,18 +67,26 @@ class DensitySettings:
 
 @dataclass(frozen=True)
 class SequenceSettings:
-    """How a labelled series becomes windows; ``val_split`` is a share of its normal prefix."""
+    """How a labelled series becomes windows.
+
+    With the ``history`` 'prefix', a model learns from the rows before the first fault. With
+    'all_normal' it learns from all fault-free windows, also between and after faults. The last
+    share ``val_split`` of those rows, or of the whole series, is kept for validation.
+    """
 
     window_size: int = 50
     stride: int = 5
     val_split: float = 0.1
     reset_quantile: float = 0.01
     clip_quantile: float = 0.99
+    history: str = "prefix"
 
     def __post_init__(self) -> None:
         WindowShape(self.window_size, self.stride)
         check_val_share(self.val_split)
         check_counter_quantiles(self.reset_quantile, self.clip_quantile)
+        if self.history not in HISTORIES:
+            raise ValueError(f"the history must be one of {HISTORIES}, got {self.history!r}")
 
     @property
     def shape(self) -> WindowShape:
@@ -105,7 +114,12 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Training by epochs. A patience or gradient clip of 0 turns that feature off."""
+    """Training by epochs. A patience or gradient clip of 0 turns that feature off.
+
+    Up to ``shards`` copies of the recurrent network train side by side and are averaged after every
+    ``local_steps`` batches, carrying on at most ``block_momentum`` of their last move. These
+    shape the model, the number of cores does not; for a large fleet, raise the first two.
+    """
 
     epochs: int = 50
     early_stopping_patience: int = 10
@@ -115,9 +129,14 @@ class TrainingSettings:
     weight_decay: float = 0.001
     grad_clip: float = 1.0
     random_seed: int = 1
+    shards: int = 256
+    local_steps: int = 12
+    block_momentum: float = 0.8
 
     def __post_init__(self) -> None:
-        _check_positive(self, "epochs", "batch_size", "learning_rate")
+        _check_positive(self, "epochs", "batch_size", "learning_rate", "shards", "local_steps")
+        if not 0 <= self.block_momentum < 1:
+            raise ValueError(f"block_momentum must lie in [0, 1), got {self.block_momentum}")
 
 
 @dataclass(frozen=True)
@@ -155,17 +174,18 @@ class ReconstructionConfig:
     def from_mapping(cls, document: Mapping) -> ReconstructionConfig:
         """Read a parsed configuration file, which must state the data and model settings.
 
-        Without a ``kind``, a model that has a ``hidden_size`` is recurrent. Entries that mean
-        nothing here, such as paths and devices, are ignored.
+        Without a ``kind``, a model that has a ``hidden_size`` is recurrent, and needs training
+        settings too. Entries that mean nothing here, such as paths and devices, are ignored.
         """
         data, model, training = (document.get(name) or {} for name in ("data", "model", "training"))
         model = {"kind": "recurrent" if "hidden_size" in model else "linear", **model}
         recurrent = ["hidden_size", "num_layers", "dropout", "recurrent_dropout"]
         model_needs = ["latent_size", *(recurrent if model["kind"] == "recurrent" else [])]
+        schedule = ["epochs", "batch_size", "learning_rate"] if model["kind"] == "recurrent" else []
         return cls(
             _section(SequenceSettings, data, ["window_size", "stride", "val_split"]),
             _section(ModelSettings, model, model_needs),
-            _section(TrainingSettings, training, []),
+            _section(TrainingSettings, training, schedule),
         )
 
 

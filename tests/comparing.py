@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from gearwatch.queries.statements import statement
@@ -46,3 +49,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, rtol: float = 1e-7) -
     for name in expected.column_names:
         columns = (table[name].combine_chunks() for table in (actual, expected))
         _assert_same_values(name, *columns, rtol)
+
+
+def roc_area(truth: pd.Series, score: pd.Series) -> float:
+    positives, negatives = truth.sum(), len(truth) - truth.sum()
+    wins = score.rank()[truth == 1].sum() - positives * (positives + 1) / 2
+    return wins / positives / negatives if positives and negatives else math.nan

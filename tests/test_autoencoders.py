@@ -6,16 +6,20 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
+from pyspark import SparkContext
 
 from gearwatch.kernels.lstm import Pass
+from gearwatch.models import linear
 from gearwatch.models.epochs import train_by_epochs
-from gearwatch.models.linear import SubspaceIteration
 from gearwatch.models.recurrent import RecurrentAutoencoder, tensor_shapes
 from gearwatch.models.sharding import as_part, reduce_parts, sharded, sum_of_parts
+from gearwatch.models.subspace import SubspaceIteration
 from gearwatch.models.tensors import as_table, from_table
 from gearwatch.operators.relational import assign
 from gearwatch.plans import reconstruction
+from gearwatch.plans.detection import Detection
 from gearwatch.plans.reconstruction import SavedAutoencoder, Trainer
+from gearwatch.plans.sequences import PreparedFeed
 from gearwatch.settings import (
     ModelSettings,
     ReconstructionConfig,
@@ -152,3 +156,68 @@ def test_few_windows_give_a_model_of_their_span(spark, output):
 def test_training_fails_without_enough_normal_rows(spark, output):
     with pytest.raises(ValueError, match="every turbine was skipped"):
         reconstruction.train(feed_of(spark, 55), output)
+
+
+def test_the_network_is_the_same_on_a_larger_cluster(spark, output, monkeypatch):
+    config = replace(
+        SHORT_WINDOWS,
+        model=replace(SHORT_WINDOWS.model, kind="recurrent"),
+        training=TrainingSettings(epochs=2, shards=3, local_steps=2),
+    )
+
+    def history(cores: int):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        folder = OutputFolder(session, output.path) / str(cores)
+        trainer = Trainer.prepare(feed_of(session, 500, 400).repartition(cores), folder, config)
+        with monkeypatch.context() as patch:
+            patch.setattr(SparkContext, "defaultParallelism", cores)
+            shape = config.data.shape
+            windows = sharded(trainer.blocks, ["turbine_id"], shape, 15, config.training)
+            assert (windows.shards, windows.turns) == (3, 2)
+            return trainer.fit().toArrow()
+
+    assert_same_rows(history(1), history(7), rtol=1e-12)
+
+
+def test_a_turbine_with_an_early_fault_is_covered_by_all_normal_history(spark, output):
+    rows = [row | {"is_anomaly": int(i in (2, 101))} for i, row in enumerate(fleet.series(1, 200))]
+    always_faulty = [row | {"is_anomaly": i % 2} for i, row in enumerate(fleet.series(2, 200))]
+    feed = fleet.as_feed(spark, rows + always_faulty)
+    config = replace(SHORT_WINDOWS, data=replace(SHORT_WINDOWS.data, history="all_normal"))
+    losses = reconstruction.train(feed, output, config)
+    # 72 windows fit the first 150 rows; two cover row 2 and four cover row 101.
+    assert dict(losses.select("split", "window_count").collect()) == {"train": 66, "val": 22}
+    assert [row.turbine_id for row in output.read("skipped_turbines.csv").collect()] == ["2"]
+
+
+def test_wide_windows_are_iterated_to_the_directly_solved_models(spark, output, monkeypatch):
+    config = ReconstructionConfig(SequenceSettings(144, 5, 0.25), ModelSettings(latent_size=6))
+    feed = feed_of(spark, 800, 600)
+    trainer = Trainer.prepare(feed, output, config)
+
+    def results():
+        sweep = trainer.fit_best_latent_size(max_size=8, patience=3, min_delta=0.01).toArrow()
+        return sweep, reconstruction.train_per_turbine(feed, output, config).toArrow()
+
+    iterated = results()
+    assert reconstruction.load_turbine_autoencoder(output, 0).model.axes.shape == (6, 144 * 15)
+    monkeypatch.setattr(linear, "MAX_DIRECT_VALUES", 144 * 15)
+    for found, solved in zip(iterated, results()):
+        assert_same_rows(found, solved, rtol=1e-3)
+
+
+def test_unlabelled_scoring_needs_a_saved_network_and_names_what_it_skips(spark, output):
+    with pytest.raises(NotTrainedError):
+        reconstruction.score_unlabeled(feed_of(spark, 60), output)
+    tensors = {name: np.zeros(shape) for name, shape in tensor_shapes(15, 2, 2, 1).items()}
+    sequences = PreparedFeed(feed_of(spark, 70, 70, 70)).standardized()
+    reconstruction.deploy(Detection(sequences, RecurrentAutoencoder(tensors, 15)), tensors, output)
+    blinded = "IF(turbine_id = 2, NULL, oil_pressure)"
+    new = assign(feed_of(spark, 50, 49, 60, 60), oil_pressure=blinded).drop("is_anomaly")
+    assert reconstruction.score_unlabeled(new, output).count() == 50
+    assert dict(output.read("unscored_turbines.csv").collect()) == {
+        "1": "too few rows for a window",
+        "2": "a channel is wholly missing",
+        "3": "no saved scaler",
+    }

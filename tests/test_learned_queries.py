@@ -4,12 +4,17 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from gearwatch.functions.gearbox import MODEL_FEATURES
 from gearwatch.queries import autoencoders, density, detection
-from tests.comparing import assert_same_rows, stated_result
+from gearwatch.schema import TABLES
+from gearwatch.staging import concurrently
+from tests.comparing import assert_same_rows, roc_area, stated_result
+from tests.fleet import READINGS, numbered, series
 
 WINDOW, SAMPLE = ["turbine_id", "window_no"], ["turbine_id", "ts"]
 COUNTED = [name != "particle_count_delta" for name in MODEL_FEATURES]
@@ -67,12 +72,6 @@ def best_projection(training: np.ndarray):
     return squared_errors
 
 
-def roc_area(truth: pd.Series, score: pd.Series) -> float:
-    positives, negatives = truth.sum(), len(truth) - truth.sum()
-    wins = score.rank()[truth == 1].sum() - positives * (positives + 1) / 2
-    return wins / positives / negatives if positives and negatives else math.nan
-
-
 def assert_thresholds(scores: pd.DataFrame, score: str, training: pd.Series, level: float) -> None:
     expected = scores[score].where(training).groupby(scores.turbine_id).transform("quantile", level)
     assert_allclose(scores.threshold, expected, rtol=1e-9, atol=1e-12)
@@ -145,8 +144,7 @@ def test_recurrent_training_learns_what_holds_on_unseen_windows(frame, windows):
     history = frame(autoencoders.recurrent_autoencoder_train, "epoch")
     assert history.val_loss.min() < 0.9 * np.mean(pooled(windows["val"]) ** 2)
     assert history.train_loss.iloc[-1] < 0.9 * history.train_loss.iloc[0]
-    training = autoencoders.RECURRENT_CONFIG.training
-    assert_early_stopping(history, 0.0001, training.early_stopping_patience, training.epochs)
+    assert_early_stopping(history, 0.0001, 10, 50)
 
 
 @runs(autoencoders.recurrent_autoencoder_evaluate, autoencoders.reconstruction_evaluate)
@@ -159,6 +157,39 @@ def test_the_trained_network_finds_faults_that_it_never_saw(frame):
     assert recurrent.auc.mean() > max(linear.auc.mean() - 0.1, 0.7)
 
 
+@runs(autoencoders.recurrent_autoencoder_report, autoencoders.recurrent_autoencoder_train)
+def test_the_recurrent_report_shows_the_best_epoch_of_the_same_training(frame, windows):
+    timeline = frame(autoencoders.recurrent_autoencoder_report, WINDOW)
+    history = frame(autoencoders.recurrent_autoencoder_train, "epoch")
+    assert len(timeline) == len(pooled(windows["all"]))
+    assert set(timeline.best_epoch) == set(history.epoch[history.is_best])
+    assert set(timeline.stopped_epoch) == {len(history)}
+    untrained_loss = np.mean(pooled(windows["train"]) ** 2)
+    assert timeline.error_all[timeline.is_training].mean() <= 0.9 * untrained_loss
+    assert_thresholds(timeline, "error", timeline.is_training, 0.999)
+    assert_array_equal(timeline.flagged, timeline.error > timeline.threshold)
+
+
+@runs(autoencoders.normal_history_train)
+def test_all_normal_history_gives_the_best_subspace_of_its_windows(frame, stated):
+    cut, labels, trains = [], [], []
+    for _, rows in stated("reconstruction_preprocess", SAMPLE).groupby("turbine_id"):
+        values, faulty = rows[list(MODEL_FEATURES)].to_numpy(), rows.is_anomaly.to_numpy()
+        end, starts = int(len(rows) * 0.9), range(0, len(rows) - 49, 5)
+        if any(chosen := [i + 50 <= end and not faulty[i : i + 50].any() for i in starts]):
+            normal = values[:end][faulty[:end] == 0]
+            deviation = np.where(normal.std(axis=0) < 1e-9, 1, normal.std(axis=0))
+            cut += [(values[i : i + 50] - normal.mean(axis=0)) / deviation for i in starts]
+            labels += [faulty[i : i + 50].max() for i in starts]
+            trains += chosen
+    scores, cut = frame(autoencoders.normal_history_train, WINDOW), np.array(cut)
+    errors = best_projection(cut[trains])(cut)
+    assert (scores.label.tolist(), scores.is_training.tolist()) == (labels, trains)
+    assert_allclose(scores.zero_error, (cut**2).mean(axis=(1, 2)))
+    assert_allclose(scores.error_all, errors.mean(axis=(1, 2)), atol=1e-9)
+    assert_thresholds(scores, "error", scores.is_training, 0.999)
+
+
 def plain_network(tensors: dict, window: np.ndarray) -> np.ndarray:
     """The recurrent autoencoder for one window, step by step as in a textbook."""
 
@@ -201,6 +232,39 @@ def test_supplied_network_is_applied_as_a_standard_lstm(frame, windows, fleet):
     assert_thresholds(scores, "error", scores.window_no < trained, 0.999)
 
 
+@runs(autoencoders.reconstruction_score_new_data, autoencoders.saved_network_scores)
+def test_new_readings_are_scored_with_what_the_labelled_feed_fixed(frame, stated, fleet, tmp_path):
+    for name in TABLES:
+        table = pq.read_table(f"{fleet}/{name.removeprefix('labeled_')}.parquet")
+        if name == "labeled_readings":
+            table = table.append_column("is_anomaly", pa.array([0] * len(table)))
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    new = in_order(stated_result("reconstruction_preprocess", str(tmp_path)), SAMPLE)
+    known = stated("reconstruction_preprocess", SAMPLE).groupby("turbine_id")
+    saved = frame(autoencoders.saved_network_scores, WINDOW).groupby("turbine_id").threshold.first()
+    stored = pd.read_parquet(f"{fleet}/network_weights.parquet").itertuples()
+    tensors = {row.tensor_name: row.weights.astype(float).reshape(row.shape) for row in stored}
+
+    scores = frame(autoencoders.reconstruction_score_new_data, SAMPLE)
+    long_enough = new.groupby("turbine_id").pos.transform("size") >= 50
+    scorable = new.turbine_id.isin(saved.index) & long_enough
+    assert_array_equal(scores[[*SAMPLE, "pos"]], new[scorable][[*SAMPLE, "pos"]])
+    assert_allclose(scores.threshold, scores.turbine_id.map(saved))
+    assert_array_equal(scores.flagged, scores.anomaly_score > scores.threshold + 1e-9)
+    for turbine, rows in new[scorable].groupby("turbine_id"):
+        history = known.get_group(turbine)
+        training = history[: int((history.is_anomaly.cummax() == 0).sum() * 0.9)]
+        training, values = (part[list(MODEL_FEATURES)].to_numpy() for part in (training, rows))
+        z = (values - training.mean(0)) / np.where(training.std(0) < 1e-9, 1, training.std(0))
+        expected = np.full(len(z), np.nan)
+        for start in range(0, len(z) - 49, 5):
+            window, covered = z[start : start + 50], slice(start, start + 50)
+            error = ((plain_network(tensors, window) - window)[:, COUNTED] ** 2).mean()
+            expected[covered] = np.fmax(expected[covered], error)
+        found = scores.anomaly_score[scores.turbine_id == turbine]
+        assert_allclose(found, pd.Series(expected).ffill(), rtol=1e-6)
+
+
 @runs(
     autoencoders.reconstruction_report,
     autoencoders.reconstruction_evaluate,
@@ -263,18 +327,16 @@ def test_learned_probabilities_are_calibrated_and_informative(frame):
     assert roc_area(fit.is_anomaly, fit.probability) > min(singles) - 0.02
 
 
-@runs(density.approx_neighbors)
-def test_approximate_neighbours_are_nearly_all_true_ones(frame, stated):
-    found, exact = frame(density.approx_neighbors, SAMPLE), stated("query_neighbors", SAMPLE)
+def assert_nearly_all_neighbours(found: pd.DataFrame, exact: pd.DataFrame) -> pd.Series:
     assert_array_equal(found.neighbor_pos.map(set).map(len), exact.neighbor_pos.map(len))
     pairs = zip(found.distances, exact.distances)
     hits = [np.mean(mine <= true[-1] + 1e-9) for mine, true in pairs]
-    assert pd.Series(hits).groupby(found.turbine_id).mean().min() >= 0.9
+    recall = pd.Series(hits).groupby(found.turbine_id).mean()
+    assert recall.min() >= 0.9
+    return recall
 
 
-@runs(density.approx_density_scores)
-def test_approximate_scores_are_close_to_the_exact_ones(frame, stated):
-    found, exact = frame(density.approx_density_scores, SAMPLE), stated("density_train", SAMPLE)
+def assert_close_scores(found: pd.DataFrame, exact: pd.DataFrame) -> None:
     close = (found.anomaly_score / exact.anomaly_score - 1).abs() <= 0.05
     assert close.groupby(found.turbine_id).mean().min() >= 0.95
     assert_allclose(found.threshold, exact.threshold, rtol=0.1)
@@ -282,6 +344,43 @@ def test_approximate_scores_are_close_to_the_exact_ones(frame, stated):
     assert found.is_anomaly[exact.is_anomaly == 1].mean() >= 0.9
 
 
+@runs(density.approx_neighbors)
+def test_approximate_neighbours_are_nearly_all_true_ones(frame, stated):
+    found, exact = frame(density.approx_neighbors, SAMPLE), stated("query_neighbors", SAMPLE)
+    assert_nearly_all_neighbours(found, exact)
+
+
+@runs(density.approx_density_scores)
+def test_approximate_scores_are_close_to_the_exact_ones(frame, stated):
+    found, exact = frame(density.approx_density_scores, SAMPLE), stated("density_train", SAMPLE)
+    assert_close_scores(found, exact)
+
+
+@pytest.mark.parametrize("cell_rows", [200_000, 8000])
+def test_the_bounds_hold_where_neighbours_really_are_missed(spark, output, monkeypatch, cell_rows):
+    feed = pa.Table.from_pylist(numbered(series(1, 40_000)), READINGS)
+    pq.write_table(feed, f"{output.path}/readings.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.gearwatch.cellRows", cell_rows)
+    usual = density.new_output
+    monkeypatch.setattr(density, "new_output", lambda s: output if s is session else usual(s))
+
+    def rows(query, owner):
+        return lambda: in_order(query(owner, output.path).toArrow(), SAMPLE)
+
+    lists, exact_lists, scores, exact_scores = concurrently(
+        spark,
+        rows(density.approx_neighbors, session),
+        rows(density.query_neighbors, spark),
+        rows(density.approx_density_scores, session),
+        rows(density.density_train, spark),
+    )
+    (recall,) = assert_nearly_all_neighbours(lists, exact_lists)
+    assert recall < 0.999
+    assert float(output.read("recall.csv").first().recall) == pytest.approx(recall, abs=0.03)
+    assert_close_scores(scores, exact_scores)
+
+
 @runs(detection.approx_error_thresholds)
 def test_estimated_thresholds_keep_their_rank_error(frame, stated):
     errors = stated("window_scores", "error").query("label == 0").error.to_numpy()
