@@ -15,10 +15,20 @@ from collections.abc import Iterator
 from datetime import datetime
 from urllib.parse import quote_from_bytes
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from gearwatch.llm.archive_bytes import Cursor, parse_archives, sha1_base32, split_http
-from gearwatch.llm.warc import HTTP_RESPONSE, RECORDS, with_revisits, write_warc
+from gearwatch.llm.archive_bytes import (
+    Cursor,
+    parse_archives,
+    sha1_base32,
+    split_http,
+    without_nulls,
+    write_archives,
+)
+from gearwatch.llm.warc import HTTP_RESPONSE, RECORDS, as_revisit, find_revisits, serialized
+from gearwatch.operators.relational import aggregate, assign
+from gearwatch.staging import stage, tidy
 
 # Old crawlers left blanks in URLs and content types, and wrote dates of several lengths.
 _START = rb"(?P<url>[A-Za-z][\w+.-]*:.*?) (?P<ip>\S+) (?P<date>\d{8,17}) (?P<type>.*?)"
@@ -33,16 +43,33 @@ _NOT_IN_URLS = re.compile(rb"[^!-~]+")
 _MEDIA_TYPE = re.compile(rb"[\w.+-]+/[ -~]+")
 
 
+@tidy
 def convert_to_warc(
     files: DataFrame, folder: str, preference: Column | None = None, min_revisit_bytes: int = 0
 ) -> DataFrame:
     """Write ARC ``files`` as WARC into the new ``folder``, storing every payload once.
 
+    A first pass lists the records and their digests. A second rewrites each file in the order of
+    its records, so that no payload is moved uncompressed.
+
     Returns ``path``, ``offset`` and ``problem`` of the stretches that could not be converted. See
-    ``arc_records`` for odd input and ``warc.with_revisits`` for the other arguments.
+    ``arc_records`` for odd input and ``warc.find_revisits`` for the other arguments.
     """
-    index = arc_records(files, payloads=False)
-    write_warc(with_revisits(arc_records(files), index, preference, min_revisit_bytes), folder)
+
+    def rewritten(batch: pa.RecordBatch) -> Iterator[bytes]:
+        for path, content, revisits in zip(batch["path"], batch["content"], batch["revisits"]):
+            originals = {row["record_id"]: row["original"] for row in revisits.as_py()}
+            for record in _records(path.as_py(), Cursor(content.as_buffer())):
+                if "problem" not in record:
+                    original = originals.get(record["record_id"])
+                    yield serialized(as_revisit(record, original) if original else record)
+
+    index = stage(arc_records(files, payloads=False))
+    revisits = find_revisits(index, preference, min_revisit_bytes)
+    by_file = aggregate(revisits, ["path"], "collect_list(struct(record_id, original)) AS revisits")
+    planned = without_nulls(files).join(stage(by_file), "path", "left")
+    planned = assign(planned, revisits="nvl(revisits, array())")
+    write_archives(planned, rewritten, folder, ".warc.gz")
     return index.where("problem IS NOT NULL").select("path", "offset", "problem")
 
 

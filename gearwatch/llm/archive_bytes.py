@@ -19,7 +19,7 @@ from gearwatch.sources.files import SharedPath
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _READ_BYTES = 2**16
-_RECORDS_PER_BATCH = 2048
+_HEADER_BYTES = 512
 _HTTP_HEAD = re.compile(rb"HTTP/\d.*?(?:\n\r?\n|\Z)", re.DOTALL)
 
 
@@ -51,8 +51,9 @@ def write_archives(
         return member + zipped(b"") if member[-1] else member[:-1]
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"member": pa.array(map(zipped, serialize(batch)), pa.binary())})
+        packed = (zipped(content) for batch in batches for content in serialize(batch))
+        for lot in _in_lots(packed, len):
+            yield pa.record_batch({"member": pa.array(lot, pa.binary())})
 
     writer = rows.mapInArrow(members, "member binary").selectExpr("string(member)").write
     writer.option("maxRecordsPerFile", members_per_file).text(folder, "none", lineSep="\0")
@@ -69,30 +70,42 @@ def parse_archives(
     """The records that ``parse`` finds in each file, and a ``problem`` where gzip is broken."""
     schema = pa.schema(field for field in schema if payloads or field.name != "payload")
 
-    def batches_of(path: str, content: pa.Buffer | bytes) -> Iterator[pa.RecordBatch]:
-        cursor, rows, flushed = Cursor(content), [], 0
-        for record in parse(path, cursor):
-            rows.append(record | {"path": path})
-            if len(rows) == _RECORDS_PER_BATCH or cursor.offset - flushed > 4 * PIECE_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, flushed = [], cursor.offset
-        if cursor.damage:
-            rows.append({"path": path, "offset": cursor.offset, "problem": cursor.damage})
-        yield pa.RecordBatch.from_pylist(rows, schema)
+    def records(batch: pa.RecordBatch) -> Iterator[dict]:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            cursor = Cursor(content.as_buffer())
+            yield from (record | {"path": path} for record in parse(path, cursor))
+            if cursor.damage:
+                yield {"path": path, "offset": cursor.offset, "problem": cursor.damage}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                yield from batches_of(path or "", content.as_buffer() or b"")
+        found = (record for batch in batches for record in records(batch))
+        for lot in _in_lots(found, lambda record: record.get("payload_bytes", 0) + _HEADER_BYTES):
+            yield pa.RecordBatch.from_pylist(lot, schema)
 
     columns = from_arrow_schema(schema, prefer_timestamp_ntz=True)
-    return files.select("path", "content").mapInArrow(read, columns)
+    return without_nulls(files).mapInArrow(read, columns)
+
+
+def without_nulls(files: DataFrame) -> DataFrame:
+    return files.selectExpr("nvl(path, '') AS path", "nvl(content, X'') AS content")
+
+
+def _in_lots(items: Iterable, size_of: Callable[..., int]) -> Iterator[list]:
+    lot, size = [], 0
+    for item in items:
+        lot.append(item)
+        size += size_of(item)
+        if size >= PIECE_BYTES:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
 
 
 class Cursor:
     """A position in the uncompressed bytes. Only what is looked at is held in memory."""
 
-    def __init__(self, content: pa.Buffer | bytes):
+    def __init__(self, content: pa.Buffer):
         stored = pa.BufferReader(content)
         zipped = bytes(content[:2]) == _GZIP_MAGIC
         self._read = gzip.GzipFile(fileobj=stored).read1 if zipped else stored.read

@@ -1,4 +1,4 @@
-"""WARC 1.1 archives: replacing repeated payloads by revisits, writing and reading."""
+"""WARC 1.1 archives: finding repeated payloads, writing and reading."""
 
 from __future__ import annotations
 
@@ -16,9 +16,8 @@ from gearwatch.llm.archive_bytes import (
     split_http,
     write_archives,
 )
+from gearwatch.llm.groups import with_totals
 from gearwatch.llm.texts import pieces
-from gearwatch.operators.relational import attach_stored
-from gearwatch.staging import stage
 
 HTTP_RESPONSE = "application/http; msgtype=response"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,37 +63,33 @@ _DATES = ("date", "refers_to_date")
 _RECORD_END = b"\r\n\r\n"
 
 
-def with_revisits(
-    records: DataFrame, index: DataFrame, preference: Column | None = None, min_bytes: int = 0
+def find_revisits(
+    records: DataFrame, preference: Column | None = None, min_bytes: int = 0
 ) -> DataFrame:
-    """Of responses with the same payload of ``min_bytes`` or more, all but one become revisits.
+    """``path``, ``record_id`` and ``original`` of the responses whose payload another one keeps.
 
-    The one that keeps its payload has the highest ``preference``, by default the earliest date; on
-    a tie it has the largest record id. It is chosen from ``index``, the same records without their
-    payloads. A payload that very many records share is spread over salts.
+    Of responses with the same payload of ``min_bytes`` or more, the original has the highest
+    ``preference``, by default the earliest date; on a tie it has the largest record id. Only
+    digests are compared, and a payload that very many records share is spread over salts.
     """
     earliest = -F.date_format("date", "yyyyMMddHHmmss").cast("long")
-    eligible = (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_bytes)
     rank = F.struct(earliest if preference is None else preference, "record_id", "url", "date")
-    by_payload = index.where(eligible).groupBy(F.col("payload_digest").alias("shared"))
-    originals = by_payload.agg(F.count("*").alias("n"), F.max(rank).alias("original"))
-
-    own_place = F.concat_ws("#", "path", "offset")
-    shared = F.when(eligible, F.col("payload_digest")).otherwise(own_place).alias("shared")
-    keyed = records.select(*RECORDS.names, shared)
-    repeated = stage(originals.where("n > 1"))
-    joined = attach_stored(keyed, repeated, ["shared"], "left", "n", ["record_id"])
-    as_revisit = {
-        "record_type": F.lit("revisit"),
-        "refers_to": F.col("original.record_id"),
-        "refers_to_url": F.col("original.url"),
-        "refers_to_date": F.col("original.date"),
-        "payload_bytes": F.lit(0),
-        "payload": F.lit(b""),
+    responses = records.where(f"record_type = 'response' AND payload_bytes >= {min_bytes:d}")
+    ranked = responses.select("path", "payload_digest", rank.alias("rank")).selectExpr(
+        "*", "rank.record_id AS id"
+    )
+    repeated = with_totals(ranked, ["payload_digest"], "max(rank) AS original", having="n_rows > 1")
+    return repeated.where("id != original.record_id").selectExpr("path", "id record_id", "original")
+
+
+def as_revisit(record: dict, original: dict) -> dict:
+    return record | {
+        "record_type": "revisit",
+        "refers_to": original["record_id"],
+        "refers_to_url": original["url"],
+        "refers_to_date": original["date"],
+        "payload": b"",
     }
-    revisits = F.col("original.record_id") != F.col("record_id")
-    changed = {c: F.when(revisits, value).otherwise(F.col(c)) for c, value in as_revisit.items()}
-    return joined.withColumns(changed).select(RECORDS.names)
 
 
 def write_warc(records: DataFrame, folder: str, records_per_file: int = 4096) -> None:
@@ -105,7 +100,7 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = 4096) ->
 
     def serialize(batch: pa.RecordBatch) -> Iterator[bytes]:
         for piece in pieces(batch["payload"]):
-            yield from map(_serialized, batch[piece].to_pylist())
+            yield from map(serialized, batch[piece].to_pylist())
 
     sound = records.where("problem IS NULL").select(*_FIELDS, "http_head", "payload")
     write_archives(sound, serialize, folder, ".warc.gz", records_per_file)
@@ -122,11 +117,11 @@ def warc_records(files: DataFrame, payloads: bool = True) -> DataFrame:
     return parse_archives(files, _records, RECORDS, payloads)
 
 
-def _serialized(record: dict) -> bytes:
+def serialized(record: dict) -> bytes:
     block = (record["http_head"] or b"") + (record["payload"] or b"")
     lines = ["WARC/1.1"]
     for column, (field, before, after) in _FIELDS.items():
-        if (value := record[column]) is not None:
+        if (value := record.get(column)) is not None:
             text = value.isoformat() if column in _DATES else " ".join(value.splitlines())
             lines.append(f"{field}: {before}{text}{after}")
     if record["record_type"] == "revisit":

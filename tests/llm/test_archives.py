@@ -10,7 +10,7 @@ import pytest
 
 from gearwatch.llm.arc import arc_records, convert_to_warc
 from gearwatch.llm.archive_bytes import archive_files
-from gearwatch.llm.warc import warc_records
+from gearwatch.llm.warc import warc_records, write_warc
 from tests.llm.corpus import with_clashing_columns
 
 FILES = "path string, content binary"
@@ -68,7 +68,7 @@ def test_both_versions_plain_and_gzipped_survive_the_round_trip(spark, tmp_path)
 
 def test_a_record_is_one_gzip_member_with_the_standard_fields(spark, tmp_path):
     files = spark.createDataFrame([("a.arc", record(1, "ftp://a.example/", b"abc"))], FILES)
-    convert_to_warc(files, str(tmp_path / "warc"))
+    write_warc(arc_records(files), str(tmp_path / "warc"))
     (written,) = (path for path in tmp_path.glob("warc/*.warc.gz") if path.stat().st_size)
     member = zlib.decompressobj(31)
     assert member.decompress(written.read_bytes()).decode().split("\r\n") == [
