@@ -6,11 +6,8 @@
 
 from __future__ import annotations
 
-import hashlib
-from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,24 +122,13 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def encoded_documents(docs: DataFrame) -> DataFrame:
-    """Each row's ``token_ids`` with their number, their digest and that of their decoded text."""
-
-    @F.arrow_udf("string")
-    def sha256(rows: pa.Array) -> pa.Array:
-        ids, spans = rows.values.to_numpy().astype("<u4"), pairwise(rows.offsets.to_pylist())
-        return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in spans], pa.string())
-
+def encoded_documents(docs: DataFrame, keep_ids: bool = True) -> DataFrame:
+    """Each row's number of tokens, digests of its ids and of their decoded text, and the ids."""
     vocabulary = Vocabulary.load()
-    return docs.select("doc_id", tokens.encode("text", vocabulary).alias("token_ids")).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        sha256("token_ids").alias("ids_sha256"),
-        F.sha2(tokens.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    encoded = tokens.with_digests(tokens.encode("text", vocabulary), vocabulary, keep_ids)
+    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    return encoded_documents(documents(spark, data_dir)).drop("token_ids")
+    return encoded_documents(documents(spark, data_dir), keep_ids=False)

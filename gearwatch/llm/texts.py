@@ -41,8 +41,8 @@ def per_text(
     """
 
     @F.arrow_udf(from_arrow_type(returns))
-    def in_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[piece]) for piece in pieces(texts, piece_bytes)])
+    def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (kernel(texts[piece]) for texts in batches for piece in pieces(texts, piece_bytes))
 
     return (in_pieces.asNondeterministic() if once else in_pieces)(whole_text(text))
 

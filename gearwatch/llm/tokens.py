@@ -8,11 +8,15 @@ repeated rows, empty tables and other columns are no special cases.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from gearwatch.llm.pre_tokens import pre_token_cuts
 from gearwatch.llm.ragged import offsets_of, portions
@@ -20,7 +24,7 @@ from gearwatch.llm.texts import cut, flat_bytes, per_text
 from gearwatch.llm.vocabulary import Vocabulary
 
 # Each distinct word of a piece is merged once, so larger pieces save work.
-_PIECE_BYTES = 3 * 2**20
+_PIECE_BYTES = 2 * 2**20
 _PIECE_TOKENS = 2**19
 
 
@@ -74,18 +78,50 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     Null and unknown ids are skipped, a null array is an empty text, and bytes that are not UTF-8
     become U+FFFD.
     """
-    tokens = vocabulary.tokens
-
-    def spell(rows: pa.Array, sizes: np.ndarray) -> pa.Array:
-        flat = rows.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-        data, offsets = flat_bytes(tokens.take(pc.if_else(known, flat, None)).fill_null(b""))
-        contents = cut(data, offsets[offsets_of(sizes)]).to_pylist()
-        return pa.array([content.decode(errors="replace") for content in contents], pa.string())
 
     @F.arrow_udf("string")
-    def decoded(rows: pa.Array) -> pa.Array:
-        sizes = rows.value_lengths().fill_null(0).to_numpy()
-        return pa.concat_arrays([spell(rows[p], sizes[p]) for p in portions(sizes, _PIECE_TOKENS)])
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_spelled(rows, vocabulary) for rows in _in_pieces(batches))
 
     return decoded(ids)
+
+
+def with_digests(ids: Column | str, vocabulary: Vocabulary, keep_ids: bool = True) -> Column:
+    """A struct to check an encoding by: ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and, if
+    they are to be kept, the ``token_ids`` themselves.
+
+    The digests are of the ids as little-endian 32-bit integers and of their ``decode`` in UTF-8.
+    Applied straight to ``encode``, this runs in the same Python process.
+    """
+    fields = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+    result = pa.struct(fields | ({"token_ids": pa.list_(pa.int32())} if keep_ids else {}))
+
+    def describe(rows: pa.Array) -> pa.Array:
+        sizes = rows.value_lengths().fill_null(0).cast(pa.int64())
+        packed = cut(rows.flatten().to_numpy().astype("<u4"), 4 * offsets_of(sizes.to_numpy()))
+        columns = [sizes, _sha256(packed), _sha256(_spelled(rows, vocabulary)), rows]
+        return pa.StructArray.from_arrays(columns[: len(result)], result.names)
+
+    @F.arrow_udf(from_arrow_type(result))
+    def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(describe, _in_pieces(batches))
+
+    return described(ids)
+
+
+def _in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for rows in batches:
+        sizes = rows.value_lengths().fill_null(0).to_numpy()
+        yield from (rows[piece] for piece in portions(sizes, _PIECE_TOKENS))
+
+
+def _spelled(rows: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids, tokens = rows.flatten(), vocabulary.tokens
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    data, offsets = flat_bytes(tokens.take(pc.if_else(known, ids, None)).fill_null(b""))
+    contents = cut(data, offsets[offsets_of(rows.value_lengths().fill_null(0).to_numpy())])
+    return pa.array([text.decode(errors="replace") for text in contents.to_pylist()], pa.string())
+
+
+def _sha256(values: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(value.as_buffer()).hexdigest() for value in values])
