@@ -35,7 +35,7 @@ def window_feature_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 @tidy
 def window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window's error, flagged against a threshold from its turbine's training windows."""
-    return _baseline(spark, data_dir).windows.drop("start_ts", "errors")
+    return _baseline(spark, data_dir).windows.drop("start_ts", "errors", "zero_error")
 
 
 @tidy
