@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from gearwatch.llm.ragged import portions, run_offsets
-from gearwatch.operators.relational import aggregate, attach_stored
+from gearwatch.operators.relational import aggregate, assign, attach_stored
 from gearwatch.staging import stage
 
 _FULL_LOAD = 2**20
@@ -35,28 +35,24 @@ def partition_count(df: DataFrame) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def tiled(rows: DataFrame, keys: Sequence[str], active: str) -> DataFrame:
+def tiled(rows: DataFrame, active: str) -> DataFrame:
     """Copy rows into tiles, so that each ``active`` row meets every other of its group just once.
 
-    A group is dealt by ``id`` into blocks, of which each row fills the share ``load``. A tile is
-    the pair of blocks ``low`` and ``high``, or one block with itself; ``block`` tells the row's
-    side. Blocks of rows that are not active never meet one another.
+    A group is dealt by ``id`` into blocks, of which each row fills the share ``load``. Rows bring
+    their group's sums of it, ``active_load`` and ``passive_load``. A tile is the pair of blocks
+    ``low`` and ``high``, or one block with itself; ``block`` tells the row's side. Blocks of rows
+    that are not active never meet one another.
     """
-    sized = with_totals(
-        rows,
-        keys,
-        f"int(ceil(sum(IF({active}, load, 0)))) AS n_active",
-        f"int(ceil(sum(IF({active}, 0, load)))) AS n_passive",
-        having="n_active > 0 AND n_rows > 1",
-    )
+    sized = assign(rows, n_active="int(ceil(active_load))", n_passive="int(ceil(passive_load))")
+    kept = [name for name in rows.columns if name not in ("active_load", "passive_load")]
     drawn = "xxhash64('block', id)"
     copies = sized.selectExpr(
-        *rows.columns,
+        *kept,
         f"int(IF({active}, pmod({drawn}, n_active), n_active + pmod({drawn}, n_passive))) AS block",
         f"explode(sequence(0, n_active - 1 + IF({active}, n_passive, 0))) AS partner",
     )
     ends = ["least(block, partner) AS low", "greatest(block, partner) AS high"]
-    return copies.selectExpr(*rows.columns, "block", *ends)
+    return copies.selectExpr(*kept, "block", *ends)
 
 
 def map_tiles(

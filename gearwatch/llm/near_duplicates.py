@@ -2,8 +2,8 @@
 
 1. Every text is sketched, and texts with the same weighted shingles are reduced to one.
 2. Texts whose sketches agree in a band share a bucket.
-3. Each is verified against the most central text that it shares a bucket with. That settles a
-   group of copies of any size with one comparison per member.
+3. Each is verified against the most central text of its largest buckets. That settles a group
+   of copies of any size with one comparison per member.
 4. Buckets that still hold several classes are cut into bounded tiles. Their sketches are screened,
    and only texts with a plausible partner are fetched and verified. No pairs leave a tile, only
    the links that join two classes.
@@ -29,6 +29,7 @@ from gearwatch.operators.relational import aggregate, attach_stored
 from gearwatch.staging import stage, tidy
 
 _BAND_MASK = 255
+_LEADING_BUCKETS = 3
 _PAIRS_PER_STEP = 2**13
 _SHINGLES_PER_STEP = 2**18
 _SCREEN_DEVIATIONS = 5
@@ -86,7 +87,7 @@ def duplicate_classes(
     distinct = stage(aggregate(sketched, ["fingerprint"], *measures))
 
     members = stage(_bucket_members(distinct, settings))
-    wanted = members.select("id").distinct()
+    wanted = members.where("place = 1").select("id")
     texts = stage(rows.join(wanted.hint("shuffle_hash"), "id", "left_semi").distinct())
     led = stage(_links_to_leaders(members, texts, settings))
     others = _remaining_links(members, led, distinct, texts, settings)
@@ -135,13 +136,18 @@ def _sketched(rows: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 
 def _bucket_members(distinct: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The texts of shared buckets. A text's ``centrality`` is the total size of its buckets."""
+    """The texts of shared buckets.
+
+    A text's ``centrality`` is the total size of its buckets, and ``place`` ranks those by size.
+    """
     width = 2 * settings.band_size
     tags = f"substring(sketch, band * {width} + 1, {width})"
     banded = distinct.selectExpr("*", f"explode(sequence(0, {settings.bands - 1})) AS band")
     banded = banded.selectExpr("id", f"xxhash64({tags}) & ~{_BAND_MASK} | band AS bucket")
     shared = with_totals(banded, ["bucket"], having="n_rows > 1")
-    return shared.selectExpr("bucket", "id", "sum(n_rows) OVER (PARTITION BY id) AS centrality")
+    centrality = "sum(n_rows) OVER (PARTITION BY id) AS centrality"
+    place = "row_number() OVER (PARTITION BY id ORDER BY n_rows DESC, bucket) AS place"
+    return shared.selectExpr("bucket", "id", centrality, place)
 
 
 def _links_to_leaders(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -156,7 +162,10 @@ def _links_to_leaders(members: DataFrame, texts: DataFrame, settings: MinHashSet
                 similar = shingles.are_similar(own, own + len(pairs), settings.threshold)
                 yield pairs.select(["id", "leader"]).filter(similar)
 
-    offered = with_totals(members, ["bucket"], "max(struct(centrality, id)) AS best")
+    asks = f"place <= {_LEADING_BUCKETS}"
+    measures = "max(struct(centrality, id)) AS best", f"count_if({asks}) AS askers"
+    leaders = stage(aggregate(members, ["bucket"], *measures).where("askers > 0"))
+    offered = attach_stored(members.where(asks), leaders, ["bucket"], counted="askers")
     followers = stage(aggregate(offered, ["id"], "max(best).id AS leader").where("id != leader"))
     pairs = attach_stored(followers, texts.toDF("leader", "leader_text"), ["leader"])
     return pairs.join(texts, "id").mapInArrow(verified, followers.schema)
@@ -192,21 +201,31 @@ def _remaining_links(
         links = pa.record_batch({"id": labels.dictionary, "leader": labels.dictionary.take(roots)})
         yield links.filter(roots != np.arange(len(roots)))
 
-    labelled = members.join(led, "id", "left").withColumn("label", F.coalesce("leader", "id"))
-    unsettled = with_totals(
-        stage(labelled.drop("leader")),
-        ["bucket"],
-        "max_by(label, centrality) AS core",
-        "min(label) != max(label) AS mixed",
-        having="mixed",
-    )
-    unsettled = unsettled.selectExpr("bucket", "id", "label", "label != core AS outsider")
-    sketched = stage(unsettled.join(distinct.select("id", "load", "sketch"), "id"))
-    tiles = tiled(sketched, ["bucket"], active="outsider")
+    tiles = tiled(_unsettled(members, led, distinct), active="label != core").drop("core")
     suspects = map_tiles(tiles, ["bucket"], screened, tiles.drop("sketch").schema)
     return map_tiles(suspects.join(texts, "id"), ["bucket"], verified, led.schema)
 
 
+def _unsettled(members: DataFrame, led: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The members of buckets with several labels. Those of the heaviest, the ``core``, are many if
+    the bucket is a group of copies, and need not be compared with one another.
+    """
+    loads = aggregate(distinct, ["id"], "sum(load) AS load")
+    known = members.join(loads, "id").join(led, "id", "left")
+    labelled = stage(known.selectExpr("bucket", "id", "load", "nvl(leader, id) AS label"))
+    classes = aggregate(labelled, ["bucket", "label"], "sum(load) AS load", "count(*) AS n")
+    buckets = aggregate(
+        classes,
+        ["bucket"],
+        "max_by(label, load) AS core",
+        "max(load) AS passive_load",
+        "sum(load) - max(load) AS active_load",
+        "sum(n) AS n",
+    ).where("active_load > 0")
+    mixed = attach_stored(labelled, stage(buckets), ["bucket"], counted="n")
+    return mixed.drop("n").join(distinct.select("id", "sketch"), "id")
+
+
 def _plausible_pairs(
     rows: pa.RecordBatch, offsets: np.ndarray, sketches: np.ndarray, settings: MinHashSettings
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

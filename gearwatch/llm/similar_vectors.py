@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from gearwatch.kernels.arrays import lists
 from gearwatch.llm.components import connected_components, unite
-from gearwatch.llm.groups import map_tiles, tiled
+from gearwatch.llm.groups import map_tiles, tiled, with_totals
 from gearwatch.llm.ragged import portions, run_offsets
 from gearwatch.llm.texts import named
 from gearwatch.operators.relational import aggregate, attach_stored
@@ -174,6 +174,13 @@ def _joined_cells(visits: DataFrame, settings: JoinSettings) -> DataFrame:
     def each_tile(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         return (joined(rows[start:end]) for start, end in pairwise(offsets))
 
-    tiles = tiled(visits.withColumn("load", F.lit(1 / settings.block_rows)), _CELL, active="home")
+    sized = with_totals(
+        visits.withColumn("load", F.lit(1 / settings.block_rows)),
+        _CELL,
+        "sum(IF(home, load, 0)) AS active_load",
+        "sum(IF(home, 0, load)) AS passive_load",
+        having="active_load > 0 AND n_rows > 1",
+    )
+    tiles = tiled(sized.drop("n_rows"), active="home")
     schema = visits.selectExpr("id", "id AS root", "copies AS links").schema
     return map_tiles(tiles, _CELL, each_tile, schema)
