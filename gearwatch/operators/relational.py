@@ -124,7 +124,10 @@ def attach_stored(
     # A key that is not among the largest holds less than 1/_SALTED_KEYS of the rows.
     salts = f"ceil({counted or 'count(*)'} / {SALT_ROWS.of(rows)}) AS _salts"
     sizes = stored.selectExpr(*keys, salts) if counted else aggregate(rows, keys, salts)
-    largest = stage(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
+    hot = sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS).toArrow()
+    if not len(hot):
+        return rows.join(stored.hint("shuffle_hash"), keys, how)
+    largest = rows.sparkSession.createDataFrame(hot, sizes.schema)
 
     def salted(df: DataFrame, salt: str) -> DataFrame:
         with_count = df.join(F.broadcast(largest), keys, "left")
