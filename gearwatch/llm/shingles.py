@@ -20,7 +20,7 @@ from gearwatch.llm.texts import WHITE_SPACE, split_words, word_hashes
 _HASH_BITS = np.uint64(44)
 _HASH_MASK = np.uint64(2**44 - 1)
 
-# A register holds an arrival time whose last bits are replaced by a tag of the shingle.
+# A register holds an arrival time whose last bits are replaced by a tag of that arrival.
 _TAG_MASK = np.uint64(2**16 - 1)
 _NEVER = np.float64(np.inf).view(np.uint64)
 _ARRIVALS_PER_STEP = 2**13
@@ -70,11 +70,12 @@ class Shingles:
         while len(seeds):
             draws = max(1, _ARRIVALS_PER_STEP // len(seeds))
             noise = scrambled(seeds + np.arange(drawn, drawn + draws, dtype=np.uint64)[:, None])
-            waits = -np.log(((noise >> np.uint64(24)) + 0.5) / 2**40)
+            uniform = noise >> np.uint64(24)
+            waits = -np.log((uniform + 0.5) / 2**40)
             waits[0] += waited
             if draws > 1:
                 np.cumsum(waits, axis=0, out=waits)
-            arrivals = (waits / rates).view(np.uint64) & ~_TAG_MASK | seeds & _TAG_MASK
+            arrivals = (waits / rates).view(np.uint64) & ~_TAG_MASK | uniform & _TAG_MASK
             places = (noise.view(np.int64) & 2**24 - 1) * registers >> 24
             np.minimum.at(earliest.ravel(), (text * registers + places).ravel(), arrivals.ravel())
             going = np.flatnonzero(arrivals[-1] < earliest.max(axis=1)[text])
