@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from gearwatch.llm.ragged import in_lots
 from gearwatch.llm.texts import PIECE_BYTES
 from gearwatch.sources.files import SharedPath
 
@@ -52,7 +53,7 @@ def write_archives(
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = (zipped(content) for batch in batches for content in serialize(batch))
-        for lot in _in_lots(packed, len):
+        for lot in in_lots(packed, len, PIECE_BYTES):
             yield pa.record_batch({"member": pa.array(lot, pa.binary())})
 
     writer = rows.mapInArrow(members, "member binary").selectExpr("string(member)").write
@@ -79,7 +80,7 @@ def parse_archives(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (record for batch in batches for record in records(batch))
-        for lot in _in_lots(found, lambda record: record.get("payload_bytes", 0) + _HEADER_BYTES):
+        for lot in in_lots(found, lambda r: r.get("payload_bytes", 0) + _HEADER_BYTES, PIECE_BYTES):
             yield pa.RecordBatch.from_pylist(lot, schema)
 
     columns = from_arrow_schema(schema, prefer_timestamp_ntz=True)
@@ -90,18 +91,6 @@ def without_nulls(files: DataFrame) -> DataFrame:
     return files.selectExpr("nvl(path, '') AS path", "nvl(content, X'') AS content")
 
 
-def _in_lots(items: Iterable, size_of: Callable[..., int]) -> Iterator[list]:
-    lot, size = [], 0
-    for item in items:
-        lot.append(item)
-        size += size_of(item)
-        if size >= PIECE_BYTES:
-            yield lot
-            lot, size = [], 0
-    if lot:
-        yield lot
-
-
 class Cursor:
     """A position in the uncompressed bytes. Only what is looked at is held in memory."""
 

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gearwatch.limits import SALT_ROWS
+from gearwatch.llm.ragged import in_lots
 from gearwatch.operators.relational import aggregate, attach_stored
 from gearwatch.staging import stage
 
@@ -12,11 +18,12 @@ from gearwatch.staging import stage
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``root``, the smallest id that it reaches, for every linked id but the roots.
 
-    ``links`` has two columns of ids. In each pass an id moves on to the smallest neighbour of its
-    smallest neighbour, and hands its other links down. Links never grow in number, chains halve,
-    and the links of a much-linked id are not gathered in one place.
+    ``links`` has two columns of ids. Tasks first contract bounded lots of them. In each pass after
+    that, an id moves on to the smallest neighbour of its smallest neighbour and hands its other
+    links down. Links never grow in number, chains halve, and the links of a much-linked id are not
+    gathered in one place.
     """
-    links = _pointing_down(links.toDF("a", "b"))
+    links = _contracted(_pointing_down(links.toDF("a", "b")))
     while True:
         both_ends = links.selectExpr("explode(array(id, root)) AS node", "root")
         nodes = stage(
@@ -42,6 +49,20 @@ def _pointing_down(links: DataFrame) -> DataFrame:
     return stage(links.where("a != b").selectExpr(*ends).distinct())
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    lot_size = SALT_ROWS.of(links)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in map(pa.concat_batches, in_lots(batches, len, lot_size)):
+            ids, ends = np.unique(pa.concat_arrays(lot.columns), return_inverse=True)
+            roots = np.arange(len(ids))
+            unite(roots, *ends.reshape(2, -1))
+            yield pa.record_batch([ids, ids[roots]], lot.schema).filter(ids != ids[roots])
+
+    lots = links.repartition(max(math.ceil(links.count() / lot_size), 1))
+    return stage(lots.mapInArrow(contract, links.schema))
+
+
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Add links within one task. ``roots[i]`` is, and stays, the smallest index that i reaches."""
     while (apart := roots[left] != roots[right]).any():

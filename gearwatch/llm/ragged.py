@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 
@@ -43,6 +43,19 @@ def portions(costs: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def in_lots(items: Iterable, cost_of: Callable[..., int], budget: int) -> Iterator[list]:
+    """Lists of a stream's items, each closed as soon as it costs ``budget``."""
+    lot, spent = [], 0
+    for item in items:
+        lot.append(item)
+        spent += cost_of(item)
+        if spent >= budget:
+            yield lot
+            lot, spent = [], 0
+    if lot:
+        yield lot
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit integers: one step of SplitMix64."""
     values = values + np.uint64(0x9E3779B97F4A7C15)

@@ -77,6 +77,11 @@ def test_a_sketch_does_not_depend_on_the_texts_beside_it():
         assert (Shingles(pa.array([text]), 5).sketches(160) == sketch).all()
 
 
+def test_different_texts_of_one_shingle_share_no_band():
+    sketches = Shingles(pa.array(f"word{i}" for i in range(3000)), 5).sketches(20)
+    assert len(np.unique(sketches[:, :5], axis=0)) == 3000
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     chance = random.Random(4)
     long = prose(chance, 200_000)
@@ -100,7 +105,10 @@ def test_impossible_settings_are_refused():
             MinHashSettings(**wrong)
 
 
-def test_components_of_chains_stars_and_tangles(spark):
+@pytest.mark.parametrize("links_per_task", [60, 500_000])
+def test_components_of_chains_stars_and_tangles(spark, links_per_task):
+    spark = spark.newSession()
+    spark.conf.set("spark.gearwatch.saltRows", links_per_task)
     chance = random.Random(5)
     shuffled = chance.sample(range(1000, 1100), 100)
     links = [(i, i + 1) for i in range(200)] + list(zip(shuffled, shuffled[1:]))
