@@ -107,7 +107,7 @@ def identify(text: Column | str, model: LanguageModel, switch_penalty: float = 1
         if not model.languages or not len(words.starts):
             return pa.array([(UNDETERMINED, 0.0, [])] * len(texts), _RESULT)
         scores = _word_scores(words, model)
-        return _verdicts(words, scores, best_paths(scores, words.offsets, switch_penalty), model)
+        return _results(words, scores, best_paths(scores, words.offsets, switch_penalty), model)
 
     return per_text(label, _RESULT, text, _SCORES_PER_PIECE // max(len(model.languages), 6))
 
@@ -208,7 +208,7 @@ def _word_scores(words: Words, model: LanguageModel) -> np.ndarray:
     return relative.take(spelling, axis=1)
 
 
-def _verdicts(words: Words, scores: np.ndarray, path: np.ndarray, model: LanguageModel) -> pa.Array:
+def _results(words: Words, scores: np.ndarray, path: np.ndarray, model: LanguageModel) -> pa.Array:
     sizes, n_languages = np.diff(words.offsets), len(model.languages)
     text, n = owners(sizes), len(sizes)
     readable = words.lengths * model.writes.any(axis=0)[words.scripts]

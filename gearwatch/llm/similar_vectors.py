@@ -115,8 +115,9 @@ def _pivots(points: DataFrame, settings: JoinSettings) -> dict[int, np.ndarray]:
     """A bounded draw of the vectors, by ``space``. Large groups get many, small ones none."""
     n, widest = points.agg(F.count("*"), F.max("width")).first()
     wanted = max(settings.min_pivots, math.ceil(n / settings.cell_rows))
-    allowed = _PIVOT_VALUES // (widest or 1)
-    drawn = points.orderBy(F.xxhash64("id"), "id").limit(min(wanted, allowed))
+    wanted = min(wanted, _PIVOT_VALUES // (widest or 1))
+    draw = F.pmod(F.xxhash64("id"), F.lit(n + 1))
+    drawn = points.where(draw < 2 * wanted).orderBy(draw, "id").limit(wanted)
     table = drawn.select("space", "vector").toArrow()
     by_space = defaultdict(list)
     for row, space in enumerate(table["space"].to_pylist()):
