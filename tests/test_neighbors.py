@@ -111,7 +111,7 @@ def test_probing_gives_full_lists_of_true_distances(kind, power):
 
 
 def test_four_times_the_points_cost_a_probing_query_no_more(monkeypatch):
-    measure, compared = kernel._rough_distances, []
+    measure, compared = kernel._rough_distances, [0]
 
     def counting(queries, columns, power):
         compared[-1] += len(queries) * columns.shape[1]
@@ -122,7 +122,7 @@ def test_four_times_the_points_cost_a_probing_query_no_more(monkeypatch):
     for count in (10_000, 40_000, 160_000):
         compared.append(0)
         search(vectors[:2000], vectors[:count], 20, 2, probes=10)
-    assert max(compared) < 1.15 * compared[0] < 2000 * 2000
+    assert max(compared) < 1.15 * compared[1] < 2000 * 2000
 
 
 @pytest.mark.parametrize("cell_rows", [200_000, 3000, 70])

@@ -10,7 +10,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gearwatch.plans import density, ensemble, reconstruction
-from gearwatch.queries import series as series_queries
+from gearwatch.queries import series
 from gearwatch.sources.datasets import OutputFolder
 from gearwatch.sources.tables import read_table
 from gearwatch.staging import concurrently
@@ -123,8 +123,9 @@ def test_report_curves_enclose_their_areas_and_agree_with_the_metrics_table(writ
 
 
 def test_rows_without_a_time_are_set_aside(spark, tables, output, monkeypatch):
-    monkeypatch.setattr(series_queries, "new_output", lambda _: output)
-    series_queries.backfill_upsert(spark, tables)
+    session, usual = spark.newSession(), series.new_output
+    monkeypatch.setattr(series, "new_output", lambda s: output if s is session else usual(s))
+    series.backfill_upsert(session, tables)
     for name, table in (("readings", "readings"), ("backfill", "backfill_readings")):
         untimed = pd.read_parquet(f"{tables}/{table}.parquet").query("ts.isna()").reading_id
         kept = numbers(output, f"untimed_{name}.parquet", "reading_id")
