@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from gearwatch.kernels.arrays import lists
-from gearwatch.llm.ragged import offsets_of
+from gearwatch.llm.ragged import offsets_of, owners, ranges
 from gearwatch.llm.texts import flat_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
@@ -21,6 +22,10 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 # Ranks that no merge has: of a pair that does not merge, and of a sequence's last symbol.
 _NO_MERGE, _LAST = 2**31 - 2, 2**31 - 1
 
+_LONG_BYTES = 2048
+_STRETCH_BYTES = 64
+_SEAM_TRIALS = 4
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -71,6 +76,42 @@ class Vocabulary:
         without a pair to merge leaves the arrays.
         """
         data, offsets = flat_bytes(sequences)
+        survivor_at = self._survivors_of_stretches(data, offsets)
+        for content, token in self.specials.items():
+            for row in pc.indices_nonzero(pc.equal(sequences, content)).to_pylist():
+                survivor_at[offsets[row] : offsets[row + 1]] = [token] + [-1] * (len(content) - 1)
+        survives = survivor_at >= 0
+        return lists(survivor_at[survives], np.add.reduceat(survives, offsets[:-1], dtype=np.int32))
+
+    def _survivors_of_stretches(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """``_survivors``, without a step over all of a long sequence for each of its many ranks.
+
+        Stretches merged apart give the tokens of the whole if the two tokens at every seam, merged
+        anew from their bytes, stay two. Other seams are closed. Where that only moves the fault on,
+        as in a long run of one letter, the sequence is merged whole.
+        """
+        sizes = np.diff(offsets)
+        n_seams = np.where(sizes > _LONG_BYTES, (sizes - 1) // _STRETCH_BYTES, 0)
+        owner = owners(n_seams)
+        seams = offsets[owner] + _STRETCH_BYTES * ranges(1, n_seams)
+        for trial in count(1):
+            survivor_at = self._survivors(data, np.insert(offsets, owner + 1, seams))
+            if not len(seams) or (holds := self._holding(data, survivor_at, seams)).all():
+                return survivor_at
+            if trial >= _SEAM_TRIALS:
+                holds = ~np.isin(owner, owner[~holds])
+            owner, seams = owner[holds], seams[holds]
+
+    def _holding(self, data: np.ndarray, survivor_at: np.ndarray, seams: np.ndarray) -> np.ndarray:
+        starts = np.append(np.flatnonzero(survivor_at >= 0), len(data))
+        after = np.searchsorted(starts, seams)
+        first, sizes = starts[after - 1], starts[after + 1] - starts[after - 1]
+        offsets = offsets_of(sizes)
+        together = self._survivors(data[ranges(first, sizes)], offsets)
+        return together[offsets[:-1] + seams - first] >= 0
+
+    def _survivors(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte, the token that starts there once nothing merges any more, or -1."""
         survivor_at = np.full(len(data), -1, np.int32)
         symbols, places, sizes = self.byte_ids[data], np.arange(len(data)), np.diff(offsets)
         ranks = self._ranks(symbols, np.roll(symbols, -1))
@@ -95,12 +136,7 @@ class Vocabulary:
             sizes = np.add.reduceat(stays, bounds[:-1], dtype=np.int32)[lowest < _NO_MERGE]
             at = np.flatnonzero(outdated[kept] & (ranks != _LAST))
             ranks[at] = self._ranks(symbols[at], symbols[at + 1])
-
-        for content, token in self.specials.items():
-            for row in pc.indices_nonzero(pc.equal(sequences, content)).to_pylist():
-                survivor_at[offsets[row] : offsets[row + 1]] = [token] + [-1] * (len(content) - 1)
-        survives = survivor_at >= 0
-        return lists(survivor_at[survives], np.add.reduceat(survives, offsets[:-1], dtype=np.int32))
+        return survivor_at
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         found = self.pair_by_rank.get_indexer(_pair_keys(left, right))

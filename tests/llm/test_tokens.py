@@ -84,6 +84,30 @@ def test_any_batch_is_split_and_merged_like_its_single_texts(vocabulary, library
     assert merged_ids(texts, vocabulary) == expected
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.randoms(use_true_random=True), st.sampled_from(["ab", "aaaab", "ACGT", "01", "=-", "日本é"]))
+def test_long_words_are_merged_exactly_across_their_seams(vocabulary, library, chance, letters):
+    mixed = "".join(chance.choices(letters, k=chance.randint(2000, 4000)))
+    periodic = " " + mixed[: chance.randint(1, 9)] * 2100
+    texts = [mixed, "short", periodic, mixed + periodic[1:] + mixed]
+    assert merged_ids(texts, vocabulary) == [i for text in texts for i in library.encode(text).ids]
+
+
+def test_a_very_long_word_takes_no_step_for_each_of_its_ranks(vocabulary, library):
+    steps = []
+
+    class Counting(Vocabulary):
+        def _ranks(self, left, right):
+            steps.append(len(left))
+            return super()._ranks(left, right)
+
+    words = [t.strip().decode() for t in vocabulary.tokens.to_pylist() if t.strip().isalpha()]
+    word = "".join(random.Random(5).choices(words, k=30_000))
+    expected = library.encode(word).ids
+    assert merged_ids([word], Counting(**vars(vocabulary))) == expected
+    assert len(steps) < len(set(expected)) / 3
+
+
 def test_characters_from_all_over_unicode(vocabulary, library):
     points = [p for p in range(0, sys.maxunicode, 97) if not 0xD800 <= p < 0xE000]
     text = "".join(f"{chr(point)}'s {chr(point)}1" for point in points)
