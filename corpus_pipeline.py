@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Copies keep their ``doc_id``. A source without any words is left out.
     """
-    return mixing.mix(docs, queries.cycled_rates(docs))
+    return mixing.mix(docs, queries.cycled_rates(queries.word_sizes(docs)))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

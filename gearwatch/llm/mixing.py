@@ -1,8 +1,9 @@
 """Mixing sources to target weights by repeating and thinning their documents.
 
 ``source_sizes`` and one of the weightings give a table of sources, ``mixing_rates`` turns that into
-a repetition rate for each, and ``mix`` applies the rates. There may be any number of sources: they
-stay in a table, and only sums over them are collected. A null source is a source like any other.
+a repetition rate for each, ``with_closest_draws`` picks draws that come near the targets, and
+``mix`` applies them. There may be any number of sources: they stay in a table, and only sums over
+them are collected. A null source is a source like any other.
 """
 
 from __future__ import annotations
@@ -14,10 +15,16 @@ from pyspark.sql import functions as F
 
 from gearwatch.llm.texts import named
 from gearwatch.operators.ordering import with_position
-from gearwatch.operators.relational import attach_stored
+from gearwatch.operators.relational import aggregate, attach_stored
 from gearwatch.staging import stage
 
+MAX_DRAWS = 1024
+
+_SOURCE_KEY = ["unnamed", "name"]
 _DRAWN_DIGITS = 13
+# Two hashes of a row give any number of uniform draws, each independent of other rows' draws.
+_UNIFORM = f"(origin + draw * stride) % {16**_DRAWN_DIGITS} / {16**_DRAWN_DIGITS}"
+_COPIES = f"floor(rate) + int({_UNIFORM} < rate - floor(rate))"
 
 
 def word_count(text: Column) -> Column:
@@ -56,7 +63,7 @@ def mixing_rates(weighted: DataFrame, share: float = 1.0, max_rate: float = 3.0)
 
     The sources divide ``share`` of their total size by weight. A target stops at ``max_rate`` times
     the source's size, and the excess is divided again until none is above. A source without size
-    or without weight has the rate 0.
+    or without weight has the rate 0. Every source starts with the ``draw`` numbered 0.
     """
     weighted = stage(weighted)
     total, lightest = weighted.agg(F.sum("source_size"), F.min("weight")).first()
@@ -76,7 +83,34 @@ def mixing_rates(weighted: DataFrame, share: float = 1.0, max_rate: float = 3.0)
     target = F.least(ceiling, weight * per_weight)
     rate = F.when(ceiling == 0, 0.0).when(full, float(max_rate))
     rate = rate.otherwise(target / F.col("source_size"))
-    return stage(weighted.withColumns({"target": target, "rate": rate}))
+    return stage(weighted.withColumns({"target": target, "rate": rate, "draw": F.lit(0)}))
+
+
+def with_closest_draws(
+    docs: DataFrame,
+    rates: DataFrame,
+    size: Column,
+    draws: int = 64,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+) -> DataFrame:
+    """``rates`` with the ``draw``, out of so many, that takes each source nearest to its target.
+
+    A single draw of the extra copies misses by far where a few long documents hold much of a
+    source; the best of n misses about n times less. The price is that a document too long for any
+    close draw no longer has its even chance. Ties go to the lower draw, and a null size counts as
+    0. ``mix`` must be given the same ``seed``.
+    """
+    if not 1 <= draws <= MAX_DRAWS:
+        raise ValueError(f"draws must lie between 1 and {MAX_DRAWS}, got {draws}")
+    rows = _with_rates(docs, size.alias("size"), rates, seed, id_col, source_col).drop("draw")
+    tried = rows.selectExpr("*", f"explode(sequence(0, {draws - 1})) AS draw")
+    miss = f"round(abs(coalesce(sum(size * ({_COPIES})), 0) - max(target)), 3) AS miss"
+    misses = aggregate(tried, [*_SOURCE_KEY, "draw"], miss)
+    closest = aggregate(misses, _SOURCE_KEY, "min(struct(miss, draw)).draw AS draw")
+    keyed = rates.drop("draw").select("*", *_source_key(F.col("source")))
+    return stage(keyed.join(closest, _SOURCE_KEY, "left").drop(*_SOURCE_KEY).fillna({"draw": 0}))
 
 
 def with_copies(
@@ -89,23 +123,14 @@ def with_copies(
     """For each row of ``docs``: the row as the struct ``doc``, its source's ``source_size``,
     ``target`` and ``rate``, and its number of ``copies`` in the mix.
 
-    That is ``floor(rate)``, and one more if a hash of seed and id falls below the rate's fraction.
-    Reruns therefore agree, and rows with the same id, null too, draw alike. A source that ``rates``
-    lacks gets no copies. Texts are not looked at, and an empty table gives an empty result.
+    That is ``floor(rate)``, and one more if a hash of the seed, the id and the source's ``draw``
+    falls below the rate's fraction. Reruns therefore agree, and a source's rows with the same id,
+    null too, draw alike. A source that ``rates`` lacks gets no copies. Texts are not looked at, and
+    an empty table gives an empty result.
     """
-
-    def key(source: Column) -> list[Column]:
-        return [source.isNull().alias("unnamed"), F.coalesce(source, F.lit("")).alias("name")]
-
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), named(id_col).cast("string")))
-    draw = F.conv(digest.substr(1, _DRAWN_DIGITS), 16, 10).cast("long") / 16**_DRAWN_DIGITS
-    rows = docs.select(
-        *key(named(source_col).cast("string")), draw.alias("draw"), F.struct("*").alias("doc")
-    )
-    known = rates.select(*key(F.col("source")), "source_size", "source_rows", "target", "rate")
-    joined = attach_stored(rows, known, ["unnamed", "name"], "left", "source_rows", ["draw"])
-    copies = "coalesce(floor(rate) + int(draw < rate - floor(rate)), 0) AS copies"
-    return joined.selectExpr("doc", "source_size", "target", "rate", copies)
+    rows = _with_rates(docs, F.struct("*").alias("doc"), rates, seed, id_col, source_col)
+    copies = f"coalesce({_COPIES}, 0) AS copies"
+    return rows.selectExpr("doc", "source_size", "target", "rate", copies)
 
 
 def mix(
@@ -118,3 +143,23 @@ def mix(
     """Each row of ``docs``, with all its columns, as often as ``with_copies`` decides."""
     decided = with_copies(docs, rates, seed, id_col, source_col)
     return decided.selectExpr("doc", "explode(array_repeat(0, int(copies)))").select("doc.*")
+
+
+def _source_key(source: Column) -> list[Column]:
+    return [source.isNull().alias("unnamed"), F.coalesce(source, F.lit("")).alias("name")]
+
+
+def _with_rates(
+    docs: DataFrame, carried: Column, rates: DataFrame, seed: int, id_col: str, source_col: str
+) -> DataFrame:
+    """Per row: ``carried``, the hashes ``origin`` and ``stride``, and its source's rate."""
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), named(id_col).cast("string")))
+    hashes = [
+        F.conv(digest.substr(start, _DRAWN_DIGITS), 16, 10).cast("long").alias(name)
+        for name, start in (("origin", 1), ("stride", 1 + _DRAWN_DIGITS))
+    ]
+    rows = docs.select(*_source_key(named(source_col).cast("string")), *hashes, carried)
+    known = rates.select(
+        *_source_key(F.col("source")), "source_size", "source_rows", "target", "rate", "draw"
+    )
+    return attach_stored(rows, known, _SOURCE_KEY, "left", "source_rows", ["origin"])

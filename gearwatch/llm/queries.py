@@ -18,7 +18,7 @@ from gearwatch.llm.similar_vectors import similar_vector_classes
 from gearwatch.llm.texts import whole_text
 from gearwatch.llm.vocabulary import Vocabulary
 from gearwatch.sources.tables import table_path
-from gearwatch.staging import tidy
+from gearwatch.staging import stage, tidy
 
 CONTEXT_TOKENS = 1024
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -61,18 +61,23 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def word_sizes(docs: DataFrame) -> DataFrame:
+    """A stored table of each row's ``doc_id``, ``source`` and ``size`` in words."""
+    return stage(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
+
+
 @tidy
-def cycled_rates(docs: DataFrame) -> DataFrame:
-    """Rates that give the sources, in order, the weights 5, 2, 1, 5, ... of all words."""
-    sources = mixing.source_sizes(docs, mixing.word_count(F.col("text")))
-    return mixing.mixing_rates(mixing.with_cycled_weights(sources, SOURCE_WEIGHTS))
+def cycled_rates(sized: DataFrame) -> DataFrame:
+    """Rates that give the sources of ``word_sizes``, in order, the weights 5, 2, 1, 5, ..."""
+    sources = mixing.source_sizes(sized, F.col("size"))
+    rates = mixing.mixing_rates(mixing.with_cycled_weights(sources, SOURCE_WEIGHTS))
+    return mixing.with_closest_draws(sized, rates, F.col("size"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a weighted mix of the sources takes from each document, thrice at most."""
-    docs = documents(spark, data_dir)
-    sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    return mixing.with_copies(sized, cycled_rates(docs)).selectExpr(
+    sized = word_sizes(documents(spark, data_dir))
+    return mixing.with_copies(sized, cycled_rates(sized)).selectExpr(
         "doc.doc_id", "doc.size", "source_size", "target", "doc.size * copies AS taken", "copies"
     )
 

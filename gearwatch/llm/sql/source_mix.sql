@@ -1,7 +1,8 @@
 WITH sized AS (
     SELECT doc_id, source,
            len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size,
-           ('0x' || left(md5(concat_ws(':', '0', doc_id)), 13))::BIGINT / pow(16, 13) AS draw
+           md5(concat_ws(':', '0', doc_id)) AS digest,
+           ('0x' || digest[1:13])::BIGINT AS origin, ('0x' || digest[14:26])::BIGINT AS stride
     FROM documents
 ), sources AS (
     SELECT source, sum(size)::BIGINT AS source_size,
@@ -17,8 +18,15 @@ WITH sized AS (
     SELECT *, least(3 * source_size, weight * level)::DOUBLE AS target,
            coalesce(target / nullif(source_size, 0), 0) AS rate
     FROM sources, (SELECT max(level) AS level FROM levels)
-), decided AS (
-    SELECT *, (floor(rate) + (draw < rate - floor(rate))::INT)::BIGINT AS copies
-    FROM sized JOIN targets ON sized.source IS NOT DISTINCT FROM targets.source
+), tried AS (
+    SELECT doc_id, size, targets.*, draw,
+           (origin + draw * stride) % (1::BIGINT << 52) / pow(2, 52) AS uniform,
+           (floor(rate) + (uniform < rate - floor(rate))::INT)::BIGINT AS copies
+    FROM sized JOIN targets ON sized.source IS NOT DISTINCT FROM targets.source,
+         range(64) AS draws(draw)
+), missed AS (
+    SELECT *, round(abs(sum(size * copies) OVER (PARTITION BY source, draw) - target), 3) AS miss
+    FROM tried
 )
-SELECT doc_id, size, source_size, target, size * copies AS taken, copies FROM decided
+SELECT doc_id, size, source_size, target, size * copies AS taken, copies FROM missed
+QUALIFY rank() OVER (PARTITION BY source ORDER BY miss, draw) = 1
