@@ -38,6 +38,7 @@ ODD_TEXTS = [
     " ".join(prose(CHANCE, 400_000, "fr")),
 ]
 FRAGMENTS = [*"ast1!' \n\t　é²", "re", "ll", "'ve", "  ", "<|endoftext|>", "<|", "🙂"]
+ALPHABETS = ["ab", "aaaab", "ACGT", "01", "=-", "日本é"]
 
 
 def vocabulary_file(name=DEFAULT_FILE):
@@ -85,7 +86,7 @@ def test_any_batch_is_split_and_merged_like_its_single_texts(vocabulary, library
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.randoms(use_true_random=True), st.sampled_from(["ab", "aaaab", "ACGT", "01", "=-", "日本é"]))
+@given(st.randoms(use_true_random=True), st.sampled_from(ALPHABETS))
 def test_long_words_are_merged_exactly_across_their_seams(vocabulary, library, chance, letters):
     mixed = "".join(chance.choices(letters, k=chance.randint(2000, 4000)))
     periodic = " " + mixed[: chance.randint(1, 9)] * 2100
