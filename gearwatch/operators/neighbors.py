@@ -8,6 +8,9 @@ box lies within the radius. Inside a task, the same is repeated with smaller box
 The approximate search divides every cell into small clusters. A query is sent to a set number of
 them, those with the nearest centres, which are found by the same search among the centres.
 
+The cosine distance is half the squared Euclidean distance of two directions, so it is searched for
+among directions and converted afterwards.
+
 Rows have ``pos``, unique within their key, and ``vector``.
 """
 
@@ -21,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gearwatch.functions.literals import array
+from gearwatch.functions.literals import array, double
 from gearwatch.kernels import boxes, probing
 from gearwatch.kernels.arrays import extended, lists, matrix, packed, row_lists
 from gearwatch.kernels.nearest import nearest
@@ -38,7 +41,11 @@ _POWERS = {
     "cityblock": 1,
     "l1": 1,
     "chebyshev": math.inf,
+    "sqeuclidean": 2,
+    "cosine": 2,
 }
+# Distances that are a multiple of the square of the one searched by.
+_SQUARED = {"sqeuclidean": 1.0, "cosine": 0.5}
 _SAMPLE_ROWS = 16_384
 _CHILDREN = 64
 _CLUSTERS_PER_CELL = 2**20
@@ -54,6 +61,33 @@ def minkowski_power(metric: str) -> float:
     return _POWERS[metric]
 
 
+def searchable(points: DataFrame, metric: str) -> DataFrame:
+    """``points`` with the vectors to search among; packed vectors are taken to be those already.
+
+    For the cosine these are directions. Zero vectors get an axis of their own, which puts them at
+    the distance 1 from all others and at 0 from one another.
+    """
+    if metric != "cosine" or dict(points.dtypes)["vector"] == "binary":
+        return points
+    sized = assign(points, _length="sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))")
+    scaled = "transform(vector, x -> nvl(try_divide(x, _length), 0D))"
+    return assign(sized, vector=f"array_append({scaled}, double(_length = 0))").drop("_length")
+
+
+def search_in_task(
+    queries: np.ndarray, points: np.ndarray, k: int, metric: str, probes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and distances of the nearest ``points``; both sides come from ``searchable``."""
+    rows, distances = probing.search(queries, points, k, minkowski_power(metric), probes)
+    return rows, _SQUARED[metric] * distances**2 if metric in _SQUARED else distances
+
+
+def _converted(found: DataFrame, metric: str) -> DataFrame:
+    if metric not in _SQUARED:
+        return found
+    return assign(found, distances=f"transform(distances, d -> {double(_SQUARED[metric])} * d * d)")
+
+
 def nearest_neighbors(
     queries: DataFrame,
     candidates: DataFrame,
@@ -73,15 +107,15 @@ def nearest_neighbors(
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
     join = _NeighborJoin(keys, keep, k, minkowski_power(metric), probes)
-    queries = queries.selectExpr(*join.query, "vector", "'' AS _cell")
-    candidates = candidates.selectExpr(*keys, "pos", "vector", "'' AS _cell")
+    queries = searchable(queries, metric).selectExpr(*join.query, "vector", "'' AS _cell")
+    candidates = searchable(candidates, metric).selectExpr(*keys, "pos", "vector", "'' AS _cell")
     chunks, cell_rows = Chunks(queries, candidates, join.cell), CELL_ROWS.of(queries)
     found = chunks.apply(*join.answering(queries), where=f"side_rows <= {cell_rows}")
     if chunks.largest_side > cell_rows:
         large = chunks.sizes.where(f"side_rows > {cell_rows}")
         queries, candidates = (attach(df, large, keys, "left_semi") for df in (queries, candidates))
         found = found.unionByName(join.search_many_cells(queries, candidates, cell_rows))
-    return stage(found)
+    return stage(_converted(found, metric))
 
 
 def grow_cells(
@@ -92,7 +126,7 @@ def grow_cells(
     A key that needs only one cell has no boxes, and its ``_cell`` is empty.
     """
     join = _NeighborJoin(keys, (), k, minkowski_power(metric), 0)
-    return join.grow(assign(candidates, _cell="''"), cell_rows)
+    return join.grow(assign(searchable(candidates, metric), _cell="''"), cell_rows)
 
 
 def nearest_in_cells(
@@ -106,8 +140,8 @@ def nearest_in_cells(
 ) -> DataFrame:
     """The exact ``nearest_neighbors`` in grown cells; ``fetch`` reads the cells of some rows."""
     join = _NeighborJoin(keys, keep, k, minkowski_power(metric), 0)
-    packed_queries = pack_vectors(queries.selectExpr(*join.query, "vector", "'' AS _cell"))
-    return stage(join.search_tree(stage(packed_queries), levels, fetch))
+    queries = searchable(queries, metric).selectExpr(*join.query, "vector", "'' AS _cell")
+    return stage(_converted(join.search_tree(stage(pack_vectors(queries)), levels, fetch), metric))
 
 
 def recall(found: DataFrame, exact: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame
 from gearwatch.functions.literals import array
 from gearwatch.kernels.arrays import extended, matrix
 from gearwatch.kernels.outliers import REACH_FLOOR, Lists
-from gearwatch.kernels.probing import search
 from gearwatch.limits import BLOCK_ROWS, CELL_ROWS
 from gearwatch.operators.chunks import Chunks, schema_with
 from gearwatch.operators.neighbors import (
-    minkowski_power,
     nearest_in_cells,
     nearest_neighbors,
     pack_vectors,
+    search_in_task,
+    searchable,
 )
 from gearwatch.operators.relational import aggregate, assign, attach
 from gearwatch.staging import concurrently, stage
@@ -90,18 +90,19 @@ class OutlierFactor:
 
     def score(self, points: DataFrame, fitted: DataFrame, n_neighbors: int) -> DataFrame:
         """Staged ``anomaly_score`` of new rows, given training rows with their fitted values."""
-        kept, power, probes = self._kept, minkowski_power(self.metric), self.probes
+        kept, metric, probes = self._kept, self.metric, self.probes
 
         def score_chunk(rows: pa.Table, model: pa.Table) -> pa.Table:
             rows, model = rows.sort_by("pos"), model.sort_by("pos")
             k = min(n_neighbors, len(model) - 1)
             vectors = matrix(rows["vector"]), matrix(model["vector"])
-            lists = Lists(*search(*vectors, k, power, probes))
+            lists = Lists(*search_in_task(*vectors, k, metric, probes))
             factors = lists.factors(model["k_distance"].to_numpy(), model["density"].to_numpy())
             return extended(rows.select(kept), anomaly_score=factors)
 
         limit = CELL_ROWS.of(points)
-        chunks = Chunks(points.select(*kept, "vector"), fitted, self.keys)
+        asking = searchable(points.select(*kept, "vector"), metric)
+        chunks = Chunks(asking, searchable(fitted, metric), self.keys)
         schema = schema_with(points, kept, "anomaly_score double")
         scores = chunks.apply(score_chunk, schema, where=f"side_rows <= {limit}")
         if chunks.largest_side > limit:
@@ -126,7 +127,8 @@ class OutlierFactor:
             return fetched[-1]
 
         def in_only_cell() -> DataFrame:
-            return self.score(pack_vectors(points), fetch(assign(points, _cell="''")), n_neighbors)
+            packed = pack_vectors(searchable(points, self.metric))
+            return self.score(packed, fetch(assign(points, _cell="''")), n_neighbors)
 
         def across_cells() -> DataFrame:
             boxed_keys = levels[0].select(*self.keys).distinct()
@@ -150,16 +152,16 @@ class OutlierFactor:
     def _fit_in_tasks(
         self, points: DataFrame, training: str, counts: Sequence[int], leave_self_out: bool
     ) -> DataFrame:
-        kept, power, probes = self._kept, minkowski_power(self.metric), self.probes
+        kept, metric, probes = self._kept, self.metric, self.probes
 
         def fit_model(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("pos")
             vectors, trains = matrix(rows["vector"]), rows["_trains"].to_numpy()
             own = np.where(trains, trains.cumsum() - 1, -1)
-            widest = Lists(*search(vectors, vectors[trains], max(counts) + 1, power, probes))
+            found = search_in_task(vectors, vectors[trains], max(counts) + 1, metric, probes)
             results = []
             for count in counts:
-                spare = widest.first(count + 1)
+                spare = Lists(*found).first(count + 1)
                 others = spare.without(own)
                 k_distances = others.distances[:, -1]
                 densities = others.densities(k_distances[trains])
@@ -176,7 +178,8 @@ class OutlierFactor:
             return pa.concat_tables(results)
 
         added = "n_neighbors int, anomaly_score double, k_distance double, density double"
-        models = points.selectExpr(*kept, "vector", f"{training} AS _trains").groupBy(*self.keys)
+        marked = searchable(points, metric).selectExpr(*kept, "vector", f"{training} AS _trains")
+        models = marked.groupBy(*self.keys)
         return stage(models.applyInArrow(fit_model, schema_with(points, kept, added)))
 
     def _fit_by_joins(

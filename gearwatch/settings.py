@@ -31,7 +31,8 @@ class DensitySettings:
         rolling_window: Rows in the frame of the rolling means and deviations.
         n_neighbors: Neighbours per reading; fewer where a model has too few training rows.
         contamination: Share of the training rows that the threshold flags.
-        metric: Distance between standardized feature vectors.
+        metric: Distance between standardized feature vectors: euclidean, sqeuclidean, manhattan,
+            chebyshev or cosine.
         leave_self_out: Score a training row without itself among its neighbours.
         probes: Clusters of training rows in which a reading looks for neighbours; 0 is exact.
     """

@@ -1,6 +1,7 @@
 """The neighbour join and the outlier factor equal brute force on every path that they can take."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,15 @@ from gearwatch.kernels import nearest as kernel
 from gearwatch.kernels.arrays import row_lists
 from gearwatch.kernels.nearest import nearest
 from gearwatch.kernels.probing import search
-from gearwatch.operators.neighbors import minkowski_power, nearest_neighbors, recall
+from gearwatch.operators.neighbors import (
+    grow_cells,
+    minkowski_power,
+    nearest_neighbors,
+    recall,
+    search_in_task,
+)
 from gearwatch.operators.outlier_factor import OutlierFactor
+from gearwatch.staging import stage
 
 
 def brute_force(queries, points, k, power=2):
@@ -141,10 +149,18 @@ def test_probing_misses_few_neighbours_and_recall_is_measured(spark, cell_rows):
     assert recall(rough, exact, ["key"]).first().recall == pytest.approx(share)
 
 
-def plain_outlier_factors(vectors, n_neighbors, leave_self_out):
+def plain_distances(queries, points, metric):
+    if metric == "euclidean":
+        return np.linalg.norm(queries[:, None] - points, axis=2)
+    own, other = np.linalg.norm(queries, axis=1)[:, None], np.linalg.norm(points, axis=1)
+    cosines = queries @ points.T / np.where(own * other == 0, 1, own * other)
+    return np.where(own + other == 0, 0, np.maximum(1 - cosines, 0))
+
+
+def plain_outlier_factors(vectors, n_neighbors, leave_self_out, metric="euclidean"):
     training_rows = int(0.7 * len(vectors))
     training, k = vectors[:training_rows], min(n_neighbors, training_rows - 1)
-    apart = np.linalg.norm(vectors[:, None] - training, axis=2)
+    apart = plain_distances(vectors, training, metric)
     without_self = apart + np.where(np.eye(*apart.shape), np.inf, 0)
     k_distance = np.sort(without_self[:training_rows])[:, k - 1]
 
@@ -174,3 +190,29 @@ def test_outlier_factors_in_tasks_and_by_joins(request, session, leave_self_out)
         for key, vectors in enumerate(clouds):
             expected = plain_outlier_factors(vectors, count, leave_self_out)
             assert_allclose(found.get_group(key).anomaly_score, expected, rtol=1e-9)
+
+
+def test_squared_distances_by_join_and_within_a_task(spark):
+    vectors = cloud("plain", 50)
+    points = as_table(spark, [vectors], training_share=1)
+    lists = by_key(nearest_neighbors(points, points, ["key"], 4, "sqeuclidean")).get_group(0)
+    expected = brute_force(vectors, vectors, 4)[1] ** 2
+    assert_allclose(np.stack(lists.distances), expected)
+    assert_allclose(search_in_task(vectors, vectors, 4, "sqeuclidean", 0)[1], expected)
+
+
+def test_cosine_distances_in_fitting_scoring_and_grown_cells(cramped):
+    clouds = [cloud("outliers", 400), cloud("plain", 50)]
+    for vectors in clouds:
+        vectors[[3, 9, -1]] = 0
+    points, factor = as_table(cramped, clouds), OutlierFactor(["key"], "cosine", keep=["trains"])
+    scores = factor.fit(points, "trains", [5], 400)
+    fitted = scores.where("trains").select("key", "pos", "k_distance", "density")
+    model = fitted.join(points.select("key", "pos", "vector"), ["key", "pos"])
+    cells, levels = grow_cells(model, ["key"], 6, "cosine", 100)
+    fetch = partial(cells.join, on=["key", "_cell"], how="left_semi")
+    in_cells = factor.score_in_cells(points, levels, lambda rows: stage(fetch(rows)), 5)
+    for found in map(by_key, (scores, factor.score(points, model, 5), in_cells)):
+        for key, vectors in enumerate(clouds):
+            expected = plain_outlier_factors(vectors, 5, False, "cosine")
+            assert_allclose(found.get_group(key).anomaly_score, expected, rtol=1e-9)
