@@ -22,8 +22,9 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     # A zone with daylight saving shows any dependence on the session's time zone.
+    # A failed task gets a second attempt, as it would on a cluster.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.default.parallelism", "2")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
