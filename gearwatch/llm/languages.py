@@ -33,6 +33,9 @@ _SMOOTHING = 0.01
 _MOST_EVIDENCE = 8.0
 _RULED_OUT = -1000.0
 _SCORES_PER_PIECE = 2**24
+_STRETCH_WORDS = 128
+# A word is corrected at most once for each stretch of its text.
+_MOST_STRETCHES = 128
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()})
 _RESULT = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})
@@ -125,28 +128,34 @@ def keep_identified(
 def best_paths(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
     """Each word's language on its text's best path, by Viterbi's algorithm.
 
-    ``scores`` has a row per language. All texts advance together, a word per step: with the longest
-    text first, the words of one step lie side by side.
+    ``scores`` has a row per language. Texts are cut into stretches that all advance together, a
+    word per step, each from a guess. A pass runs on into the adjoining stretch and corrects it
+    until nothing changes, so the result is that of one pass over the whole text.
     """
     sizes = np.diff(offsets)
-    longest_first = np.argsort(-sizes)
-    going = np.searchsorted(-sizes[longest_first], -np.arange(sizes.max()))
-    by_step = offsets[longest_first][ranges(0, going)] + owners(going)
-    starts = offsets_of(going).tolist()
-    steps = [(slice(a, a + c - b), slice(b, c)) for a, b, c in zip(starts, starts[1:], starts[2:])]
-
-    totals = scores.take(by_step, axis=1)
-    for before, now in steps:
-        reached = totals[:, before]
-        totals[:, now] += np.maximum(reached - reached.max(axis=0), -penalty)
-
-    path = totals.argmax(axis=0)
-    stays, column = totals >= totals.max(axis=0) - penalty, np.arange(len(path))
-    for before, now in reversed(steps):
-        np.copyto(path[before], path[now], where=stays[path[now], column[before]])
-    in_text_order = np.empty_like(path)
-    in_text_order[by_step] = path
-    return in_text_order
+    n_stretches = np.minimum(-(-sizes // _STRETCH_WORDS), _MOST_STRETCHES)
+    text = owners(n_stretches)
+    starts = offsets[text] + ranges(0, n_stretches) * sizes[text] // n_stretches[text]
+    border = np.zeros(offsets[-1] + 1, bool)
+    border[offsets] = True
+
+    totals, at = np.full_like(scores, np.nan), starts
+    totals[:, at] = scores[:, at]
+    while len(at := at[~border[at + 1]] + 1):
+        reached = totals.take(at - 1, axis=1)
+        found = scores.take(at, axis=1) + np.maximum(reached - reached.max(axis=0), -penalty)
+        changed = (found != totals.take(at, axis=1)).any(axis=0)
+        totals[:, at], at = found, at[changed]
+
+    best, stays = totals.argmax(axis=0), totals >= totals.max(axis=0) - penalty
+    path, at = np.full_like(best, -1), np.append(starts, len(best))[1:] - 1
+    path[at] = best[at]
+    while len(at := at[~border[at]] - 1):
+        following = path[at + 1]
+        found = np.where(stays[following, at], following, best[at])
+        changed = found != path[at]
+        path[at], at = found, at[changed]
+    return path
 
 
 def _features(spellings: pa.Array) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:

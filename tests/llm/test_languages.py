@@ -83,3 +83,26 @@ def test_no_path_is_better_than_the_one_found():
     for start, end in pairwise(offsets):
         best = max(worth(path, start) for path in product(range(3), repeat=end - start))
         assert worth(found[start:end], start) == pytest.approx(best)
+
+
+@pytest.mark.parametrize("evidence", [3.0, 0.02, 0.0], ids=["clear", "faint", "none"])
+def test_stretches_of_long_texts_give_the_path_of_a_single_pass(evidence):
+    chance, penalty = np.random.default_rng(6), 5.0
+    offsets = np.cumsum([0, 0, 1, 128, 129, 20_000, 0, 700])
+    scores = chance.normal(0, evidence, (3, offsets[-1]))
+    # Under faint evidence, these few words decide the path over many stretches.
+    scores[:, ::3000] = chance.normal(0, 6, scores[:, ::3000].shape)
+
+    def single_pass(words):
+        totals, carried = [], np.zeros(3)
+        for word in words:
+            totals.append(carried + word)
+            carried = np.maximum(totals[-1] - totals[-1].max(), -penalty)
+        path = []
+        for total in reversed(totals):
+            stays = path and total[path[-1]] >= total.max() - penalty
+            path.append(path[-1] if stays else total.argmax())
+        return path[::-1]
+
+    expected = [step for a, b in pairwise(offsets) for step in single_pass(scores.T[a:b])]
+    assert best_paths(scores, offsets, penalty).tolist() == expected
