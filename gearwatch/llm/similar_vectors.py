@@ -34,6 +34,7 @@ from gearwatch.staging import stage, tidy
 _CELL = ["label", "width", "cell"]
 _VALUES_PER_STEP = 2**22
 _PIVOT_VALUES = 2**22
+_BLOCK_VALUES = 2**22
 _ROUNDING = 1e-6
 
 
@@ -42,13 +43,15 @@ class JoinSettings:
     """Only ``threshold`` bears on the result.
 
     There is a pivot for every ``cell_rows`` vectors, but at least ``min_pivots``, and never more
-    than hold four million values together. ``block_rows`` bounds one side of a tile.
+    than hold four million values together. One side of a tile has about ``block_rows`` vectors at
+    most, and fewer if they would hold more values than that. Where pivots prune little, the copies
+    of a vector that are shuffled fall in proportion as cells and tiles grow.
     """
 
     threshold: float = 0.93
-    cell_rows: int = 2048
+    cell_rows: int = 16_384
     min_pivots: int = 32
-    block_rows: int = 2048
+    block_rows: int = 16_384
 
     def __post_init__(self) -> None:
         if min(self.cell_rows, self.block_rows) < 1 or not -1 <= self.threshold <= 1:
@@ -87,7 +90,7 @@ def similar_vector_classes(
     content = ["label", "vector"]
     linkable = rows.where("vector IS NOT NULL")
     distinct = stage(aggregate(linkable, content, "min(id) AS id", "count(*) AS copies"))
-    found = stage(_joined_cells(_in_cells(distinct, settings), settings))
+    found = stage(_joined_tiles(_in_tiles(_in_cells(distinct, settings), settings), settings))
 
     counted = distinct.join(aggregate(found, ["id"], "sum(links) AS links"), "id", "left")
     linked = counted.selectExpr(
@@ -154,7 +157,20 @@ def _in_cells(distinct: DataFrame, settings: JoinSettings) -> DataFrame:
     return visits.selectExpr(*_CELL, "id", "copies", "vector", "cell = home_cell AS home")
 
 
-def _joined_cells(visits: DataFrame, settings: JoinSettings) -> DataFrame:
+def _in_tiles(visits: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The cells cut into tiles, in which those at home meet one another and the visitors."""
+    load = F.greatest(F.col("width") / _BLOCK_VALUES, F.lit(1 / settings.block_rows))
+    sized = with_totals(
+        visits.withColumn("load", load),
+        _CELL,
+        "sum(IF(home, load, 0)) AS active_load",
+        "sum(IF(home, 0, load)) AS passive_load",
+        having="active_load > 0 AND n_rows > 1",
+    )
+    return tiled(sized.drop("n_rows"), active="home")
+
+
+def _joined_tiles(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
     """Per tile and linked vector: its number of ``links`` there, and a ``root`` that it reaches."""
 
     def joined(tile: pa.RecordBatch) -> pa.RecordBatch:
@@ -162,7 +178,7 @@ def _joined_cells(visits: DataFrame, settings: JoinSettings) -> DataFrame:
         n_low = int((tile["block"].to_numpy() == tile["low"].to_numpy()).sum())
         first_high = 0 if tile["low"][0] == tile["high"][0] else n_low
         links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        for step in portions(np.full(n_low, len(tile)), _VALUES_PER_STEP // 4):
+        for step in portions(np.full(n_low, len(tile) - first_high), _VALUES_PER_STEP // 4):
             left, right = np.nonzero(units[step] @ units[first_high:].T >= settings.threshold)
             left, right = left + step.start, right + first_high
             left, right = left[left < right], right[left < right]
@@ -175,13 +191,5 @@ def _joined_cells(visits: DataFrame, settings: JoinSettings) -> DataFrame:
     def each_tile(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         return (joined(rows[start:end]) for start, end in pairwise(offsets))
 
-    sized = with_totals(
-        visits.withColumn("load", F.lit(1 / settings.block_rows)),
-        _CELL,
-        "sum(IF(home, load, 0)) AS active_load",
-        "sum(IF(home, 0, load)) AS passive_load",
-        having="active_load > 0 AND n_rows > 1",
-    )
-    tiles = tiled(sized.drop("n_rows"), active="home")
-    schema = visits.selectExpr("id", "id AS root", "copies AS links").schema
+    schema = tiles.selectExpr("id", "id AS root", "copies AS links").schema
     return map_tiles(tiles, _CELL, each_tile, schema)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gearwatch.llm.hamming_search import MultiIndex, nearest_codes, sign_code
-from gearwatch.llm.similar_vectors import JoinSettings, _in_cells, similar_vector_classes
+from gearwatch.llm.similar_vectors import JoinSettings, _in_cells, _in_tiles, similar_vector_classes
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -53,6 +53,14 @@ def test_clustered_vectors_visit_few_cells(spark):
     assert _in_cells(table, JoinSettings(min_pivots=100)).count() < 6 * len(rows)
 
 
+def test_a_tile_holds_fewer_vectors_the_wider_they_are(spark):
+    cells = ["'' AS label", "IF(id < 12000, 64, 4096) AS width", "0 AS cell", "true AS home"]
+    tiles = _in_tiles(spark.range(24_000).selectExpr("id", *cells), JoinSettings())
+    sides = tiles.groupBy("width", "low", "high", "block").count()
+    largest = dict(sides.groupBy("width").max("count").collect())
+    assert largest[64] == 12_000 and largest[4096] < 1200
+
+
 def test_empty_tables_have_no_classes_and_no_neighbours(spark):
     table = spark.createDataFrame([], VECTORS)
     assert similar_vector_classes(table).collect() == []
