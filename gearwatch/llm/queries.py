@@ -1,17 +1,21 @@
 """Ready-made corpus queries: ``query(spark, data_dir)`` returns a DataFrame.
 
-``data_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang, source, n_chars) and
-``embeddings`` (vec_id, embedding, label). Every query reads its whole table.
+``data_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
+(doc_id, quality) and ``embeddings`` (vec_id, embedding, label). Every query reads its whole table.
 """
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearwatch.llm import languages, licenses, mixing, repeated_lines, tokens
+from gearwatch.llm import languages, licenses, mixing, quality, repeated_lines, tokens
+from gearwatch.llm.alignment import AlignedCorpus
+from gearwatch.llm.centroids import ClusterSettings, cluster_report
+from gearwatch.llm.encoders import load_encoder
 from gearwatch.llm.hamming_search import nearest_codes, sign_code
 from gearwatch.llm.near_duplicates import duplicate_classes
 from gearwatch.llm.similar_vectors import similar_vector_classes
@@ -23,6 +27,7 @@ from gearwatch.staging import stage, tidy
 CONTEXT_TOKENS = 1024
 SOURCE_WEIGHTS = (5, 2, 1)
 BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc")
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def statement(name: str) -> str:
@@ -137,3 +142,32 @@ def encoded_documents(docs: DataFrame, keep_ids: bool = True) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     return encoded_documents(documents(spark, data_dir), keep_ids=False)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's place among 16 clusters after three rounds, with a digest of its centroid."""
+    report = cluster_report(embeddings(spark, data_dir), ClusterSettings(dimensions=64))
+    digest = F.sha2(F.array_join("centroid", ","), 256)
+    return report.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+@tidy
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual that is."""
+    paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS)
+    return AlignedCorpus(documents(spark, data_dir), *map(load_encoder, paths)).documents
+
+
+@tidy
+def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a ranking that never saw the labels of the held-out third."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", "quality")
+    labels = labels.where(~held_out).join(docs.select("doc_id"), "doc_id", "left_semi")
+    weights = quality.fit_weights(docs, quality.preferences_from_labels(labels))
+
+    strengths = stage(docs.select("doc_id", quality.strength("text", weights).alias("strength")))
+    score = quality.score(F.col("strength"), quality.labelled_cutoff(strengths, labels))
+    predicted = (score >= 0.5).cast("int").alias("predicted")
+    return strengths.select("doc_id", held_out.alias("held_out"), score.alias("score"), predicted)
