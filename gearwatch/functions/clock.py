@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 
 def seconds_between(start: str, end: str) -> str:
     """``end - start`` in seconds, fractions included."""
@@ -25,3 +27,12 @@ def day_angle(ts: str) -> str:
 def year_angle(ts: str) -> str:
     """The month as an angle, January being 0."""
     return f"(2 * pi() * (month({ts}) - 1) / 12)"
+
+
+def to_micros(ts: str) -> str:
+    """Microseconds since 1970."""
+    return f"bigint(CAST({ts} - {_EPOCH} AS DECIMAL(18, 6)) * 1000000)"
+
+
+def from_micros(micros: str) -> str:
+    return f"({_EPOCH} + INTERVAL '0.000001' SECOND * {micros})"
