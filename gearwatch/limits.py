@@ -30,3 +30,6 @@ QUANTILE_ROWS = Limit("spark.gearwatch.quantileRows", 250_000)
 
 # Rows of one key that go to the same task in a salted join.
 SALT_ROWS = Limit("spark.gearwatch.saltRows", 500_000)
+
+# Bytes of a logger export that is read as one value; a longer one is read in ranges.
+EXPORT_BYTES = Limit("spark.gearwatch.exportBytes", 16 * 2**20)

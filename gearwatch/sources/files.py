@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,9 +16,21 @@ class SharedPath:
         self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, as Arrow and other readers than Hadoop's know it."""
+        uri = self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", uri)
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of a file, which must exist."""
+        if not self.file_system.isFile(self.hadoop_path):
+            raise FileNotFoundError(f"there is no file {self.uri}")
+        return self.file_system.getFileStatus(self.hadoop_path).getLen()
+
     def matches(self) -> bool:
         """Whether anything exists that the path, read as a glob pattern, stands for."""
         return bool(self.file_system.globStatus(self.hadoop_path))
@@ -26,12 +40,6 @@ class SharedPath:
         found = self.file_system.globStatus(self.hadoop_path.suffix(f"/{pattern}")) or []
         return [SharedPath(self._spark, status.getPath().toString()) for status in found]
 
-    def rename(self, name: str) -> None:
-        """Give the file another name in its folder."""
-        target = self.hadoop_path.getParent().suffix(f"/{name}")
-        if not self.file_system.rename(self.hadoop_path, target):
-            raise OSError(f"could not rename {self.hadoop_path.toString()} to {name}")
-
     def create_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 

@@ -45,13 +45,17 @@ def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it as a stored table."""
     spark = df.sparkSession
     folder = scratch_folder(spark, "stage")
-    staged = _staged_in_scope.get()
-    if staged is not None:
-        staged.append(SharedPath(spark, folder))
+    remove_with_stages(SharedPath(spark, folder))
     df.write.option("parquet.enable.dictionary", "false").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def remove_with_stages(*made: SharedPath) -> None:
+    """Let ``temporary_stages`` also remove files or folders that the caller has just made."""
+    if (staged := _staged_in_scope.get()) is not None:
+        staged += made
+
+
 @contextmanager
 def temporary_stages() -> Iterator[list[SharedPath]]:
     """Remove the tables that ``stage`` creates inside the block when the block ends."""
@@ -78,8 +82,7 @@ def tidy(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             needed = {file.rsplit("/", 2)[-2] for file in result.inputFiles()}
             kept = [folder for folder in staged if folder.name in needed]
             staged[:] = [folder for folder in staged if folder.name not in needed]
-        if (enclosing := _staged_in_scope.get()) is not None:
-            enclosing += kept
+        remove_with_stages(*kept)
         return result
 
     return tidied

@@ -120,7 +120,7 @@ def test_exports_come_back_from_their_folder(spark, tmp_path):
     unpack_exports(spark.createDataFrame(uploads, columns), str(folder))
     (folder / "turbine_id=8/file_id=0.csv").write_text("y")
     (folder / "notes.txt").write_text("no export")
-    found = placed(read_exports(spark, str(folder))).drop("path")
+    found = placed(read_exports(spark, str(folder))).drop("path", "is_long")
     assert sorted(found.collect()) == [(0, 8, "y"), *uploads]
 
 
