@@ -21,9 +21,7 @@ _TRIAL_RECALL = 0.93
 def search(
     queries: np.ndarray, points: np.ndarray, k: int, power: float, probes: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``nearest`` within each query's ``probes`` clusters, or among all points if that is 0."""
-    if not probes:
-        return nearest(queries, points, k, power)
+    """``nearest`` within each query's ``probes`` clusters."""
     clusters = Clusters(points, k, power)
     return clusters.nearest(queries, np.full(len(queries), max(probes, clusters.needed_probes())))
 

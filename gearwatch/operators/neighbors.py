@@ -3,89 +3,60 @@
 The candidates of each key are divided into cells of bounded size; most keys need only one. A key
 with more is cut by a tree of boxes that is grown level by level from samples. A query is answered
 in its own cell first. That gives a radius, and the query then visits just those other cells whose
-box lies within the radius. Inside a task, the same is repeated with smaller boxes.
+box lies within the radius. Inside a task, the same is repeated with smaller boxes. The boxes lie in
+the coordinates that ``kernels.spaces`` has for the distance.
 
 The approximate search divides every cell into small clusters. A query is sent to a set number of
 them, those with the nearest centres, which are found by the same search among the centres.
 
-The cosine distance is half the squared Euclidean distance of two directions, so it is searched for
-among directions and converted afterwards.
-
 Rows have ``pos``, unique within their key, and ``vector``.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gearwatch.functions.literals import array, double
+from gearwatch.functions.literals import array
 from gearwatch.kernels import boxes, probing
 from gearwatch.kernels.arrays import extended, lists, matrix, packed, row_lists
-from gearwatch.kernels.nearest import nearest
+from gearwatch.kernels.spaces import Space
 from gearwatch.limits import CELL_ROWS
 from gearwatch.operators.chunks import Chunks, schema_with
+from gearwatch.operators.distances import distance_named, searchable
 from gearwatch.operators.relational import aggregate, assign, attach, over, top_rows
 from gearwatch.staging import stage
 
-_POWERS = {
-    "euclidean": 2,
-    "minkowski": 2,
-    "l2": 2,
-    "manhattan": 1,
-    "cityblock": 1,
-    "l1": 1,
-    "chebyshev": math.inf,
-    "sqeuclidean": 2,
-    "cosine": 2,
-}
-# Distances that are a multiple of the square of the one searched by.
-_SQUARED = {"sqeuclidean": 1.0, "cosine": 0.5}
 _SAMPLE_ROWS = 16_384
 _CHILDREN = 64
 _CLUSTERS_PER_CELL = 2**20
+_PROBE_GROWTH = 1.5
 _ENTRIES = (
     "zip_with(neighbor_pos, distances, (p, d) -> "
     f"struct(rint(d * 1e{boxes.TIE_DECIMALS}) AS _tie, p AS _pos, d AS _distance))"
 )
 
 
-def minkowski_power(metric: str) -> float:
-    if metric not in _POWERS:
-        raise ValueError(f"the distance must be one of {sorted(_POWERS)}, got {metric!r}")
-    return _POWERS[metric]
-
-
-def searchable(points: DataFrame, metric: str) -> DataFrame:
-    """``points`` with the vectors to search among; packed vectors are taken to be those already.
-
-    For the cosine these are directions. Zero vectors get an axis of their own, which puts them at
-    the distance 1 from all others and at 0 from one another.
-    """
-    if metric != "cosine" or dict(points.dtypes)["vector"] == "binary":
-        return points
-    sized = assign(points, _length="sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))")
-    scaled = "transform(vector, x -> nvl(try_divide(x, _length), 0D))"
-    return assign(sized, vector=f"array_append({scaled}, double(_length = 0))").drop("_length")
-
-
 def search_in_task(
     queries: np.ndarray, points: np.ndarray, k: int, metric: str, probes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and distances of the nearest ``points``; both sides come from ``searchable``."""
-    rows, distances = probing.search(queries, points, k, minkowski_power(metric), probes)
-    return rows, _SQUARED[metric] * distances**2 if metric in _SQUARED else distances
+    space, _, squared = distance_named(metric, probes)
+    rows, distances = _search_space(space, queries, points, k, probes)
+    return rows, squared * distances**2 if squared else distances
 
 
-def _converted(found: DataFrame, metric: str) -> DataFrame:
-    if metric not in _SQUARED:
-        return found
-    return assign(found, distances=f"transform(distances, d -> {double(_SQUARED[metric])} * d * d)")
+def _search_space(
+    space: Space, queries: np.ndarray, points: np.ndarray, k: int, probes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    if probes:
+        return probing.search(queries, points, k, space.power, probes)
+    return space.nearest(queries, points, k)
 
 
 def nearest_neighbors(
@@ -106,16 +77,30 @@ def nearest_neighbors(
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
-    join = _NeighborJoin(keys, keep, k, minkowski_power(metric), probes)
-    queries = searchable(queries, metric).selectExpr(*join.query, "vector", "'' AS _cell")
-    candidates = searchable(candidates, metric).selectExpr(*keys, "pos", "vector", "'' AS _cell")
-    chunks, cell_rows = Chunks(queries, candidates, join.cell), CELL_ROWS.of(queries)
-    found = chunks.apply(*join.answering(queries), where=f"side_rows <= {cell_rows}")
-    if chunks.largest_side > cell_rows:
-        large = chunks.sizes.where(f"side_rows > {cell_rows}")
-        queries, candidates = (attach(df, large, keys, "left_semi") for df in (queries, candidates))
-        found = found.unionByName(join.search_many_cells(queries, candidates, cell_rows))
-    return stage(_converted(found, metric))
+    distance = distance_named(metric, probes)
+    join = _NeighborJoin(keys, keep, k, distance.space, probes)
+    queries = searchable(queries, metric).select(*join.query, "vector")
+    found = join.search_all(queries, searchable(candidates, metric))
+    if distance.squared:
+        found = assign(found, distances=f"transform(distances, d -> {distance.from_searched('d')})")
+    return stage(found)
+
+
+def reverse_neighbors(
+    points: DataFrame, others: DataFrame, keys: Sequence[str], reach: str, metric: str = "euclidean"
+) -> DataFrame:
+    """Staged ``keys`` and ``pos`` of the points that have one of ``others`` within their ``reach``.
+
+    With the k-distance as the reach, these are all that have one of them as a neighbour; distances
+    that tie with it count. Only ``others`` are indexed, so the fewer they are, the less it costs.
+    """
+    distance = distance_named(metric)
+    asking = searchable(points, metric).selectExpr(
+        *keys, "pos", "vector", f"{distance.to_searched(reach)} AS _radius"
+    )
+    join = _NeighborJoin(keys, (), 1, distance.space)
+    found = join.search_all(asking, searchable(others, metric))
+    return stage(found.where("size(distances) > 0").select(*keys, "pos").distinct())
 
 
 def grow_cells(
@@ -125,23 +110,18 @@ def grow_cells(
 
     A key that needs only one cell has no boxes, and its ``_cell`` is empty.
     """
-    join = _NeighborJoin(keys, (), k, minkowski_power(metric), 0)
+    join = _NeighborJoin(keys, (), k, distance_named(metric).space)
     return join.grow(assign(searchable(candidates, metric), _cell="''"), cell_rows)
 
 
-def nearest_in_cells(
-    queries: DataFrame,
-    levels: list[DataFrame],
-    fetch: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    k: int,
-    metric: str,
-    keep: Sequence[str] = (),
+def address(
+    rows: DataFrame, levels: list[DataFrame], keys: Sequence[str], metric: str
 ) -> DataFrame:
-    """The exact ``nearest_neighbors`` in grown cells; ``fetch`` reads the cells of some rows."""
-    join = _NeighborJoin(keys, keep, k, minkowski_power(metric), 0)
-    queries = searchable(queries, metric).selectExpr(*join.query, "vector", "'' AS _cell")
-    return stage(_converted(join.search_tree(stage(pack_vectors(queries)), levels, fetch), metric))
+    """Send ``searchable`` rows with an empty ``_cell`` down the ``levels`` to their own cell.
+
+    Rows with a ``_radius`` and a ``_home`` go to all other cells within that radius instead.
+    """
+    return _NeighborJoin(keys, (), 1, distance_named(metric).space).descend(rows, levels)
 
 
 def recall(found: DataFrame, exact: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -174,8 +154,8 @@ class _NeighborJoin:
     keys: Sequence[str]
     keep: Sequence[str]
     k: int
-    power: float
-    probes: int
+    space: Space
+    probes: int = 0
 
     @property
     def cell(self) -> list[str]:
@@ -187,18 +167,18 @@ class _NeighborJoin:
 
     def answering(self, queries: DataFrame, also_keep: Sequence[str] = ()) -> tuple[Callable, str]:
         """The work and schema that answer queries from one cell, within any limit of theirs."""
-        kept, k, power, probes = [*self.query, *also_keep], self.k, self.power, self.probes
+        kept, k, space, probes = [*self.query, *also_keep], self.k, self.space, self.probes
 
         def answer(asked: pa.Table, points: pa.Table) -> pa.Table:
             asked, points = asked.sort_by("pos"), points.sort_by("pos")
             wanted, offered = matrix(asked["vector"]), matrix(points["vector"])
             if "_radius" in asked.column_names:
-                rows, distances = nearest(wanted, offered, k, power, asked["_radius"].to_numpy())
+                rows, distances = space.nearest(wanted, offered, k, asked["_radius"].to_numpy())
             elif "_probes" in asked.column_names:
-                clusters = probing.Clusters(offered, k, power)
+                clusters = probing.Clusters(offered, k, space.power)
                 rows, distances = clusters.nearest(wanted, asked["_probes"].to_numpy())
             else:
-                rows, distances = probing.search(wanted, offered, k, power, probes)
+                rows, distances = _search_space(space, wanted, offered, k, probes)
             used = rows >= 0
             return extended(
                 asked.select(kept),
@@ -214,13 +194,27 @@ class _NeighborJoin:
     ) -> DataFrame:
         return Chunks(queries, cells, self.cell).apply(*self.answering(queries, also_keep))
 
+    def search_all(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """A list per query; one with a ``_radius`` gets one from each cell within it."""
+        queries = assign(queries, _cell="''")
+        candidates = candidates.selectExpr(*self.keys, "pos", "vector", "'' AS _cell")
+        chunks, cell_rows = Chunks(queries, candidates, self.cell), CELL_ROWS.of(queries)
+        found = chunks.apply(*self.answering(queries), where=f"side_rows <= {cell_rows}")
+        if chunks.largest_side <= cell_rows:
+            return found
+        large = chunks.sizes.where(f"side_rows > {cell_rows}")
+        sides = (attach(df, large, self.keys, "left_semi") for df in (queries, candidates))
+        return found.unionByName(self.search_many_cells(*sides, cell_rows))
+
     def search_many_cells(
         self, queries: DataFrame, candidates: DataFrame, cell_rows: int
     ) -> DataFrame:
         queries, (cells, levels) = stage(pack_vectors(queries)), self.grow(candidates, cell_rows)
         if self.probes:
             return self.probe_cells(queries, cells)
-        return self.search_tree(queries, levels, lambda _: cells)
+        if "_radius" in queries.columns:
+            return self.search(self.descend(queries, levels), cells)
+        return self.search_tree(queries, cells, levels)
 
     def grow(self, candidates: DataFrame, cell_rows: int) -> tuple[DataFrame, list[DataFrame]]:
         # Of equal vectors only the first k can be anyone's neighbours, and no box separates them.
@@ -229,7 +223,7 @@ class _NeighborJoin:
 
     def probe_cells(self, queries: DataFrame, cells: DataFrame) -> DataFrame:
         """Send each query to the cells that hold the clusters nearest to it."""
-        keys, k, power = list(self.keys), self.k, self.power
+        keys, k, power = list(self.keys), self.k, self.space.power
 
         def summarize(points: pa.Table) -> pa.Table:
             clusters = probing.Clusters(matrix(points.sort_by("pos")["vector"]), k, power)
@@ -245,14 +239,7 @@ class _NeighborJoin:
         cells = stage(assign(cells, _cell=f"min(pos) {over(self.cell)}"))
         described = schema_with(cells, [*keys, "pos"], "vector array<double>, needed bigint")
         centres = stage(cells.groupBy(*self.cell).applyInArrow(summarize, described))
-        # A trial within one cell does not see the neighbours beyond its borders.
-        needed = centres.selectExpr("2 * approx_percentile(needed, 0.9)").first()[0]
-        probes = max(self.probes, needed)
-
-        asking, kept = assign(queries, _asked="vector"), [*self.keep, "_asked"]
-        chosen = nearest_neighbors(
-            asking, pack_vectors(centres), keys, probes, probes=probes, keep=sorted(set(kept))
-        )
+        chosen = self._nearest_centres(assign(queries, _asked="vector"), centres)
         homes = f"transform(neighbor_pos, centre -> centre DIV {_CLUSTERS_PER_CELL})"
         each_home = "explode(array_distinct(_homes)) AS _cell"
         visits = assign(chosen, _homes=homes).selectExpr("*", each_home)
@@ -263,12 +250,28 @@ class _NeighborJoin:
             *self.query, "_best._pos AS neighbor_pos", "_best._distance AS distances"
         )
 
+    def _nearest_centres(self, queries: DataFrame, centres: DataFrame) -> DataFrame:
+        """As many centres as the trials in the cells of the query's own key call for.
+
+        That number is rounded up to one of a few steps, and the keys of a step share a search.
+        """
+        # A trial within one cell does not see the neighbours beyond its borders.
+        shortfall = f"greatest(2 * percentile(needed, 0.9) / {self.probes}, 1)"
+        step = f"pow({_PROBE_GROWTH}, ceil(log({_PROBE_GROWTH}, {shortfall})))"
+        needs = stage(aggregate(centres, self.keys, f"ceil({self.probes} * {step}) AS _probes"))
+        kept, offered = sorted({*self.keep, "_asked"}), pack_vectors(centres)
+
+        def with_probes(probes: int) -> DataFrame:
+            asking = attach(queries, needs.where(f"_probes = {probes}"), self.keys, "left_semi")
+            return nearest_neighbors(asking, offered, self.keys, probes, probes=probes, keep=kept)
+
+        steps = needs.selectExpr("collect_set(_probes)").first()[0]
+        return reduce(DataFrame.union, map(with_probes, steps))
+
     def search_tree(
-        self, queries: DataFrame, levels: list[DataFrame], fetch: Callable[[DataFrame], DataFrame]
+        self, queries: DataFrame, cells: DataFrame, levels: list[DataFrame]
     ) -> DataFrame:
-        """``fetch`` gives the points of at least those cells that some queries are addressed to."""
-        at_home = self._descend(queries, levels)
-        first = stage(self.search(at_home, fetch(at_home), also_keep=["_cell", "vector"]))
+        first = stage(self.search(self.descend(queries, levels), cells, ["_cell", "vector"]))
         light = replace(self, keep=())
         travelling = first.selectExpr(
             *light.query,
@@ -277,8 +280,8 @@ class _NeighborJoin:
             "_cell AS _home",
             f"coalesce(get(distances, {self.k - 1}), double('inf')) AS _radius",
         )
-        away = self._descend(travelling, levels).where("_cell != _home")
-        return self._merge(first, light.search(away, fetch(away)))
+        away = self.descend(travelling, levels).where("_cell != _home")
+        return self._merge(first, light.search(away, cells))
 
     def _grow_tree(self, points: DataFrame, cell_rows: int) -> tuple[DataFrame, list[DataFrame]]:
         """Split cells until all are small. Returns the points and, per level, the child boxes."""
@@ -295,17 +298,17 @@ class _NeighborJoin:
 
     def _plan_regions(self, oversized: DataFrame, cell_rows: int) -> DataFrame:
         """Divide the space of each oversized cell into regions of about equal population."""
-        cell, power = self.cell, self.power
+        cell, space = self.cell, self.space
 
         def plan(sample: pa.Table) -> pa.Table:
             points = matrix(sample.sort_by("pos")["vector"])
             share = max(0.9 * cell_rows / sample["_size"][0].as_py(), 1 / _CHILDREN)
-            origin, axes = boxes.principal_frame(points, power)
-            _, low, high = zip(*boxes.divide((points - origin) @ axes, int(share * len(points))))
+            frame = space.frame(points)
+            _, low, high = zip(*boxes.divide(space.place(points, frame), int(share * len(points))))
             children = extended(
                 sample.select(cell).take([0] * len(low)),
                 _child=np.arange(len(low)),
-                _frame=row_lists(np.tile(np.vstack([origin, axes]).ravel(), (len(low), 1))),
+                _frame=row_lists(np.tile(frame.ravel(), (len(low), 1))),
                 _low=row_lists(np.array(low)),
                 _high=row_lists(np.array(high)),
             )
@@ -334,16 +337,16 @@ class _NeighborJoin:
 
         ``with_extent`` adds the coordinates ``_turned`` to enough rows to span each child's points.
         """
-        columns, power = rows.columns, self.power
+        columns, space = rows.columns, self.space
 
         def choose(chunk: pa.Table, children: pa.Table) -> pa.Table:
             children, vectors = children.sort_by("_child"), matrix(chunk["vector"])
             frame = matrix(children["_frame"])[0].reshape(-1, vectors.shape[1])
-            turned = (vectors - frame[0]) @ frame[1:]
+            turned = space.place(vectors, frame)
             low, high = matrix(children["_low"]), matrix(children["_high"])
-            gaps = boxes.gaps(turned, low, high, power)
+            gaps = boxes.gaps(turned, low, high, space.power)
             if "_radius" in columns:
-                radius = chunk["_radius"].to_numpy()
+                radius = space.gap_of(chunk["_radius"].to_numpy())
                 box, row = np.nonzero(gaps <= boxes.reach(radius, gaps.min(axis=0), 0.0))
             else:
                 box, row = gaps.argmin(axis=0), np.arange(len(chunk))
@@ -361,7 +364,7 @@ class _NeighborJoin:
         moved = assign(chosen, _cell="concat(_cell, '/', _child)").select(*rows.columns)
         return staying.unionByName(moved)
 
-    def _descend(self, queries: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    def descend(self, queries: DataFrame, levels: list[DataFrame]) -> DataFrame:
         """Address queries to leaf cells, other than any ``_home`` that they have been to."""
         for level in levels:
             queries = self._enter_children(queries, level, self._choose_children(queries, level))

@@ -10,8 +10,8 @@ neighbours' values are looked up with joins, so that a model may be of any size.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -23,16 +23,14 @@ from gearwatch.kernels.arrays import extended, matrix
 from gearwatch.kernels.outliers import REACH_FLOOR, Lists
 from gearwatch.limits import BLOCK_ROWS, CELL_ROWS
 from gearwatch.operators.chunks import Chunks, schema_with
-from gearwatch.operators.neighbors import (
-    nearest_in_cells,
-    nearest_neighbors,
-    pack_vectors,
-    search_in_task,
-    searchable,
-)
+from gearwatch.operators.distances import searchable
+from gearwatch.operators.neighbors import nearest_neighbors, search_in_task
 from gearwatch.operators.relational import aggregate, assign, attach
 from gearwatch.staging import concurrently, stage
 
+# What fitting gives each training row.
+FITTED = ("k_distance", "density", "anomaly_score")
+
 _LISTS = ("neighbor_pos", "distances")
 _DENSITY = f"(1 / ({REACH_FLOOR} + avg(greatest(distance, neighbor_k_distance))))"
 _BLOCKS_PER_SMALL_MODEL = 2
@@ -101,6 +99,7 @@ class OutlierFactor:
             return extended(rows.select(kept), anomaly_score=factors)
 
         limit = CELL_ROWS.of(points)
+        fitted = fitted.select(*self.keys, "pos", "vector", "k_distance", "density")
         asking = searchable(points.select(*kept, "vector"), metric)
         chunks = Chunks(asking, searchable(fitted, metric), self.keys)
         schema = schema_with(points, kept, "anomaly_score double")
@@ -112,37 +111,8 @@ class OutlierFactor:
             scores = scores.unionByName(self._scores(lists, fitted, n_neighbors))
         return stage(scores)
 
-    def score_in_cells(
-        self,
-        points: DataFrame,
-        levels: list[DataFrame],
-        fetch: Callable[[DataFrame], DataFrame],
-        n_neighbors: int,
-    ) -> DataFrame:
-        """``score`` against stored cells, of which ``fetch`` reads those that rows are sent to."""
-        fetched = []
-
-        def fetch_and_keep(addressed: DataFrame) -> DataFrame:
-            fetched.append(fetch(addressed))
-            return fetched[-1]
-
-        def in_only_cell() -> DataFrame:
-            packed = pack_vectors(searchable(points, self.metric))
-            return self.score(packed, fetch(assign(points, _cell="''")), n_neighbors)
-
-        def across_cells() -> DataFrame:
-            boxed_keys = levels[0].select(*self.keys).distinct()
-            divided = attach(points, boxed_keys, self.keys, "left_semi")
-            arguments = self.keys, n_neighbors + 1, self.metric, self.keep
-            lists = nearest_in_cells(divided, levels, fetch_and_keep, *arguments)
-            visited = reduce(DataFrame.union, fetched).drop("vector", "_cell").distinct()
-            return stage(self._scores(lists, visited, n_neighbors))
-
-        parts = [in_only_cell, across_cells] if levels else [in_only_cell]
-        return reduce(DataFrame.unionByName, concurrently(points.sparkSession, *parts))
-
     def _scores(self, lists: DataFrame, fitted: DataFrame, n_neighbors: int) -> DataFrame:
-        factors = _factors(_with_k(lists, str(n_neighbors)), fitted, self.keys)
+        factors = NeighborLists(lists, self.keys, str(n_neighbors)).factors(fitted)
         return lists.select(*self._kept).join(factors, [*self.keys, "pos"])
 
     @property
@@ -188,46 +158,56 @@ class OutlierFactor:
         keys = [*self.keys, "n_neighbors"]
         widest = self.search(points, points.where(training), max(counts))
         each = widest.selectExpr("*", f"explode({array(counts)}) AS n_neighbors")
-        spare = _with_k(each, "n_neighbors")
-        own_entry = "nullif(array_position(neighbor_pos, pos), 0) - 1"
-        others = assign(spare, _skip=f"int(least({own_entry}, _k))")
-        k_distance = "get(distances, IF(_skip = _k, _k - 1, _k)) AS k_distance"
-        fitting = others.where(training)
-        fitted = stage(
-            aggregate(
-                _edges(fitting, fitting.selectExpr(*keys, "pos", k_distance), keys, ["k_distance"]),
-                [*keys, "pos"],
-                "max(distance) AS k_distance",
-                f"{_DENSITY} AS density",
-            )
-        )
-        factors = _factors(others if leave_self_out else spare, fitted, keys)
-        scores = each.drop(*_LISTS).join(factors, [*keys, "pos"])
+        lists = NeighborLists(each, keys, "n_neighbors")
+        fitting = replace(lists, rows=each.where(training))
+        fitted = stage(fitting.densities(fitting.k_distances()))
+        scores = each.drop(*_LISTS).join(lists.factors(fitted, leave_self_out), [*keys, "pos"])
         return stage(scores.join(fitted, [*keys, "pos"], "left"))
 
 
-def _with_k(lists: DataFrame, n_neighbors: str) -> DataFrame:
-    """Entries 0 to ``_k`` of a list count, except for entry ``_skip``: here the farthest."""
-    k = f"least({n_neighbors}, size(distances) - 1)"
-    return assign(lists, _k=k, _skip=k)
+@dataclass(frozen=True)
+class NeighborLists:
+    """``rows`` from ``OutlierFactor.search``, and what joins with their neighbours' values give.
+
+    ``n_neighbors`` is SQL. Each result has the keys, ``pos`` and the value that it is named for.
+    """
 
+    rows: DataFrame
+    keys: Sequence[str]
+    n_neighbors: str
 
-def _factors(lists: DataFrame, fitted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    edges = _edges(lists, fitted, keys, ["k_distance", "density"])
-    return aggregate(edges, [*keys, "pos"], f"avg(neighbor_density) / {_DENSITY} AS anomaly_score")
+    def k_distances(self) -> DataFrame:
+        k_distance = "get(distances, IF(_skip = _k, _k - 1, _k)) AS k_distance"
+        return self._counted(leave_self_out=True).selectExpr(*self.keys, "pos", k_distance)
 
+    def densities(self, fitted: DataFrame) -> DataFrame:
+        edges = self._edges(fitted, ["k_distance"], leave_self_out=True)
+        measures = "max(distance) AS k_distance", f"{_DENSITY} AS density"
+        return aggregate(edges, [*self.keys, "pos"], *measures)
 
-def _edges(
-    lists: DataFrame, fitted: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """A row per list entry, with the neighbour's fitted values.
+    def factors(self, fitted: DataFrame, leave_self_out: bool = False) -> DataFrame:
+        edges = self._edges(fitted, ["k_distance", "density"], leave_self_out)
+        factor = f"avg(neighbor_density) / {_DENSITY} AS anomaly_score"
+        return aggregate(edges, [*self.keys, "pos"], factor)
 
-    A point may be everyone's neighbour, as with a frozen logger, so the join is a salted one.
-    """
-    edges = (
-        lists.selectExpr("*", "posexplode(neighbor_pos) AS (_entry, neighbor)")
-        .where("_entry <= _k AND _entry != _skip")
-        .selectExpr(*keys, "pos", "neighbor", "get(distances, _entry) AS distance")
-    )
-    values = fitted.selectExpr(*keys, "pos AS neighbor", *(f"{c} AS neighbor_{c}" for c in columns))
-    return attach(edges, values, [*keys, "neighbor"])
+    def _counted(self, leave_self_out: bool) -> DataFrame:
+        """Entries 0 to ``_k`` count, except for entry ``_skip``: the row itself or the farthest."""
+        k = f"least({self.n_neighbors}, size(distances) - 1)"
+        own_entry = "nullif(array_position(neighbor_pos, pos), 0) - 1"
+        skipped = f"int(least({own_entry}, {k}))" if leave_self_out else k
+        return assign(self.rows, _k=k, _skip=skipped)
+
+    def _edges(self, fitted: DataFrame, columns: Sequence[str], leave_self_out: bool) -> DataFrame:
+        """A row per list entry, with the neighbour's fitted values.
+
+        A point may be everyone's neighbour, as with a frozen logger, so the join is a salted one.
+        """
+        keys, renamed = self.keys, (f"{name} AS neighbor_{name}" for name in columns)
+        edges = (
+            self._counted(leave_self_out)
+            .selectExpr("*", "posexplode(neighbor_pos) AS (_entry, neighbor)")
+            .where("_entry <= _k AND _entry != _skip")
+            .selectExpr(*keys, "pos", "neighbor", "get(distances, _entry) AS distance")
+        )
+        values = fitted.selectExpr(*keys, "pos AS neighbor", *renamed)
+        return attach(edges, values, [*keys, "neighbor"])

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 
 from gearwatch.operators.counters import check_counter_quantiles
-from gearwatch.operators.neighbors import minkowski_power
+from gearwatch.operators.distances import distance_named
 from gearwatch.operators.quantiles import check_levels
 from gearwatch.operators.splits import SplitFractions, check_val_share
 from gearwatch.operators.windows import WindowShape
@@ -32,7 +32,7 @@ class DensitySettings:
         n_neighbors: Neighbours per reading; fewer where a model has too few training rows.
         contamination: Share of the training rows that the threshold flags.
         metric: Distance between standardized feature vectors: euclidean, sqeuclidean, manhattan,
-            chebyshev or cosine.
+            chebyshev, cosine, canberra or correlation. The last two take no ``probes``.
         leave_self_out: Score a training row without itself among its neighbours.
         probes: Clusters of training rows in which a reading looks for neighbours; 0 is exact.
     """
@@ -50,7 +50,7 @@ class DensitySettings:
 
     def __post_init__(self) -> None:
         _check_positive(self, "n_neighbors")
-        minkowski_power(self.metric)
+        distance_named(self.metric, self.probes)
         SplitFractions(self.train_frac, self.val_frac)
         if self.include is not None and not self.include:
             raise ValueError("the list of channels is empty")

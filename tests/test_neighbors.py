@@ -1,7 +1,6 @@
 """The neighbour join and the outlier factor equal brute force on every path that they can take."""
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +11,15 @@ from gearwatch.kernels import nearest as kernel
 from gearwatch.kernels.arrays import row_lists
 from gearwatch.kernels.nearest import nearest
 from gearwatch.kernels.probing import search
+from gearwatch.kernels.spaces import Canberra
+from gearwatch.operators.distances import distance_named
 from gearwatch.operators.neighbors import (
-    grow_cells,
-    minkowski_power,
     nearest_neighbors,
     recall,
+    reverse_neighbors,
     search_in_task,
 )
 from gearwatch.operators.outlier_factor import OutlierFactor
-from gearwatch.staging import stage
 
 
 def brute_force(queries, points, k, power=2):
@@ -86,7 +85,8 @@ def test_search_across_cells(cramped, metric):
     assert len(found) == len(clouds) - 1
     for key, lists in found:
         training = clouds[key][: int(0.7 * len(clouds[key]))]
-        neighbors, distances = brute_force(clouds[key], training, 8, minkowski_power(metric))
+        power = distance_named(metric).space.power
+        neighbors, distances = brute_force(clouds[key], training, 8, power)
         assert_array_equal(np.stack(lists.neighbor_pos), neighbors)
         assert_allclose(np.stack(lists.distances), distances, rtol=1e-12)
 
@@ -152,6 +152,14 @@ def test_probing_misses_few_neighbours_and_recall_is_measured(spark, cell_rows):
 def plain_distances(queries, points, metric):
     if metric == "euclidean":
         return np.linalg.norm(queries[:, None] - points, axis=2)
+    if metric == "canberra":
+        sizes = abs(queries[:, None]) + abs(points)
+        apart = (abs(queries[:, None] - points) / np.where(sizes, sizes, 1)).sum(axis=2)
+        return apart * (apart >= 1e-9)
+    if metric == "correlation":
+        centred = (vectors - vectors.mean(axis=1, keepdims=True) for vectors in (queries, points))
+        apart = plain_distances(*(c * (c.std(axis=1) >= 1e-9)[:, None] for c in centred), "cosine")
+        return apart * (apart >= 1e-9)
     own, other = np.linalg.norm(queries, axis=1)[:, None], np.linalg.norm(points, axis=1)
     cosines = queries @ points.T / np.where(own * other == 0, 1, own * other)
     return np.where(own + other == 0, 0, np.maximum(1 - cosines, 0))
@@ -201,18 +209,64 @@ def test_squared_distances_by_join_and_within_a_task(spark):
     assert_allclose(search_in_task(vectors, vectors, 4, "sqeuclidean", 0)[1], expected)
 
 
-def test_cosine_distances_in_fitting_scoring_and_grown_cells(cramped):
+@pytest.mark.parametrize("metric", ["cosine", "canberra", "correlation"])
+def test_further_distances_in_fitting_and_scoring_across_cells(cramped, metric):
     clouds = [cloud("outliers", 400), cloud("plain", 50)]
     for vectors in clouds:
-        vectors[[3, 9, -1]] = 0
-    points, factor = as_table(cramped, clouds), OutlierFactor(["key"], "cosine", keep=["trains"])
+        vectors[[3, 9, -1]], vectors[[5, -2]] = 0, 0.1
+    points, factor = as_table(cramped, clouds), OutlierFactor(["key"], metric, keep=["trains"])
     scores = factor.fit(points, "trains", [5], 400)
     fitted = scores.where("trains").select("key", "pos", "k_distance", "density")
     model = fitted.join(points.select("key", "pos", "vector"), ["key", "pos"])
-    cells, levels = grow_cells(model, ["key"], 6, "cosine", 100)
-    fetch = partial(cells.join, on=["key", "_cell"], how="left_semi")
-    in_cells = factor.score_in_cells(points, levels, lambda rows: stage(fetch(rows)), 5)
-    for found in map(by_key, (scores, factor.score(points, model, 5), in_cells)):
+    for found in map(by_key, (scores, factor.score(points, model, 5))):
         for key, vectors in enumerate(clouds):
-            expected = plain_outlier_factors(vectors, 5, False, "cosine")
+            expected = plain_outlier_factors(vectors, 5, False, metric)
             assert_allclose(found.get_group(key).anomaly_score, expected, rtol=1e-9)
+
+
+@pytest.mark.parametrize("kind", KINDS)
+def test_the_vantage_point_tree_equals_brute_force(kind):
+    vectors = cloud(kind, 2300, dimensions=8)
+    apart = plain_distances(vectors[1800:], vectors[:2000], "canberra")
+    expected = apart.round(9).argsort(kind="stable")[:, :21]
+    rows, distances = Canberra().nearest(vectors[1800:], vectors[:2000], 21)
+    assert_array_equal(rows, expected)
+    assert_allclose(distances, np.take_along_axis(apart, expected, axis=1), rtol=1e-12)
+
+
+def test_the_vantage_point_tree_passes_over_most_points():
+    compared = []
+
+    class Counting(Canberra):
+        def all_pairs(self, queries, points):
+            compared.append(len(queries) * len(points))
+            return super().all_pairs(queries, points)
+
+    vectors = cloud("plain", 20_000)
+    Counting().nearest(vectors[:2000], vectors, 20)
+    assert sum(compared) < 0.15 * 2000 * len(vectors)
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "cosine", "canberra"])
+def test_reverse_neighbours_equal_brute_force(cramped, metric):
+    clouds = [cloud("lattice", 900), cloud("plain", 60)]
+    points = as_table(cramped, clouds, training_share=0.2)
+    asking = points.selectExpr("*", f"pos % 3 / {30 if metric == 'cosine' else 1} AS reach")
+    found = reverse_neighbors(asking, points.where("trains"), ["key"], "reach", metric).collect()
+    least = [plain_distances(c, c[: len(c) // 5], metric).min(axis=1) for c in clouds]
+    expected = [(r.key, r.pos) for r in asking.collect() if least[r.key][r.pos] <= r.reach + 1e-12]
+    assert sorted(found) == expected and 200 < len(expected) < 900
+
+
+def test_a_noisy_key_among_smooth_ones_gets_the_probes_and_lists_that_it_gets_alone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.gearwatch.cellRows", 3000)
+    noisy = np.random.default_rng(1).normal(size=(9000, 16))
+    smooth = np.pad(cloud("plain", 3100, dimensions=2), [(0, 0), (0, 14)])
+    lists = []
+    for clouds in ([noisy], [noisy, *[smooth] * 20]):
+        points = as_table(session, clouds, training_share=1)
+        found = nearest_neighbors(points.where("pos < 200"), points, ["key"], 20, probes=4)
+        lists.append(np.stack(by_key(found).get_group(0).distances))
+    assert_array_equal(*lists)
+    assert np.mean(lists[1] <= brute_force(noisy[:200], noisy, 20)[1][:, -1:] + 1e-9) >= 0.9
