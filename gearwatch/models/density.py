@@ -9,8 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from gearwatch.functions.numeric import reaches
-from gearwatch.models.cells import SavedCells
-from gearwatch.operators.outlier_factor import OutlierFactor
+from gearwatch.operators.outlier_factor import FITTED, OutlierFactor
 from gearwatch.operators.quantiles import exact_quantile
 from gearwatch.operators.relational import assign, attach
 from gearwatch.operators.scaling import fit_scaler, standardize
@@ -27,10 +26,7 @@ def _flagged(scores: DataFrame, thresholds: DataFrame, keys: Sequence[str]) -> D
 
 @dataclass(frozen=True)
 class DensityModel:
-    """All that is needed to score new rows; ``points`` are the training rows, fitted.
-
-    With ``cells``, scoring reads only the points near the rows, which suits small batches.
-    """
+    """All that is needed to score new rows; ``points`` are the training rows, fitted."""
 
     keys: Sequence[str]
     features: Sequence[str]
@@ -38,17 +34,17 @@ class DensityModel:
     scaler: DataFrame
     points: DataFrame
     thresholds: DataFrame
-    cells: SavedCells | None = None
 
     def score(self, rows: DataFrame, keep: Sequence[str] = ("ts",)) -> DataFrame:
         """``anomaly_score``, ``threshold`` and ``is_anomaly`` of the rows whose key has a model."""
         factor = OutlierFactor(self.keys, self.settings.metric, self.settings.probes, keep)
-        points = standardize(rows, self.scaler, self.keys, self.features)
-        k, cells = self.settings.n_neighbors, self.cells
-        if cells is None:
-            scores = factor.score(points, self.points, k)
-        else:
-            scores = factor.score_in_cells(points, cells.levels, cells.fetch, k)
+        scores = factor.score(self.standardized(rows), self.points, self.settings.n_neighbors)
+        return self.flagged(scores)
+
+    def standardized(self, rows: DataFrame) -> DataFrame:
+        return standardize(rows, self.scaler, self.keys, self.features)
+
+    def flagged(self, scores: DataFrame) -> DataFrame:
         return _flagged(scores, self.thresholds, self.keys)
 
 
@@ -57,7 +53,8 @@ class DensityFit:
     """Models fitted to the ``rows`` whose ``split`` is 'train'; each step runs when first needed.
 
     ``pos`` must be unique within a key and breaks ties in distance. Keys with under two training
-    rows get no model. The columns ``keep`` are carried into the results.
+    rows get no model. The columns ``keep`` are carried into the results, which cover the rows that
+    meet the condition ``scored``.
     """
 
     rows: DataFrame
@@ -65,6 +62,11 @@ class DensityFit:
     features: Sequence[str]
     settings: DensitySettings
     keep: Sequence[str] = ("ts",)
+    scored: str = "true"
+
+    def for_saving(self) -> DensityFit:
+        """The same models, without the work of scoring the rows that they are not fitted to."""
+        return replace(self, scored=TRAINING)
 
     def only(self, condition: str) -> DensityFit:
         """The same fit over fewer rows; the models are the same if all training rows remain."""
@@ -91,7 +93,8 @@ class DensityFit:
 
     @cached_property
     def points(self) -> DataFrame:
-        return standardize(self.rows, self.scaler, self.keys, self.features, ["model_rows"])
+        rows = self.rows.where(self.scored)
+        return standardize(rows, self.scaler, self.keys, self.features, ["model_rows"])
 
     @cached_property
     def neighbors(self) -> DataFrame:
@@ -124,9 +127,9 @@ class DensityFit:
 
     @cached_property
     def model(self) -> DensityModel:
-        """Needs the features among the columns to ``keep``."""
+        """Needs ``ts`` and the features among the columns to ``keep``."""
         training = standardize(self.scores.where(TRAINING), self.scaler, self.keys, self.features)
-        points = training.select(*self.keys, "pos", "vector", "k_distance", "density")
+        points = training.select(*self.keys, "pos", "ts", "vector", *FITTED)
         return DensityModel(
             self.keys, self.features, self.settings, self.scaler, points, self.thresholds
         )

@@ -10,12 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearwatch.models.cells import SavedCells
+from gearwatch.functions.clock import to_micros
 from gearwatch.models.density import DensityFit, DensityModel
 from gearwatch.operators.cleaning import choose_channels
 from gearwatch.operators.metrics import anomaly_summary
 from gearwatch.operators.profiling import missing_by_channel, overview
-from gearwatch.operators.relational import assign, attach
+from gearwatch.operators.relational import aggregate, assign, attach
 from gearwatch.operators.rolling import rolling_names, rolling_stats
 from gearwatch.operators.splits import with_split
 from gearwatch.plans import density_reports as reports
@@ -32,7 +32,8 @@ RESULT_COLUMNS = (*SAMPLE, "pos", "split", "anomaly_score", "threshold", "is_ano
 METADATA_COLUMNS = (
     "turbine_id bigint, base_features array<string>, feature_columns array<string>, "
     "rolling_window int, contamination double, neighbor_count int, scored_rows bigint, "
-    "train_end bigint, val_end bigint, threshold double, input_path string, timestamp_col string"
+    "train_end bigint, val_end bigint, threshold double, train_until timestamp_ntz, "
+    "input_path string, timestamp_col string"
 )
 _NEVER_CHANNELS = (*SAMPLE, "reading_id", "is_anomaly")
 
@@ -78,6 +79,16 @@ def fit(
     return DensityFit(rows, TURBINE, feature_names(channels), resolved, ["ts", *keep])
 
 
+def with_revisions(points: DataFrame, revised: DataFrame, keep_gone: bool = False) -> DataFrame:
+    """Fitted points with the ``revised`` ones in their place; one without a vector is gone.
+
+    ``pos`` becomes the time in microseconds, which orders old and new points alike.
+    """
+    unchanged = points.join(revised.select(*SAMPLE), list(SAMPLE), "left_anti")
+    merged = unchanged.unionByName(revised if keep_gone else revised.where("density IS NOT NULL"))
+    return assign(merged, pos=to_micros("ts"))
+
+
 @dataclass(frozen=True)
 class SavedModels:
     """The fleet's models as a training run saved them, with a row of ``metadata`` for each."""
@@ -87,16 +98,16 @@ class SavedModels:
     metadata: DataFrame
 
     @classmethod
-    def load(cls, output: OutputFolder, in_cells: bool = False) -> SavedModels:
-        """``in_cells`` adds the points' cells, which are saved with the models on first use."""
-        version, folder, manifest = ModelStore(output / "model").require()
-        metadata = folder.read("metadata.json", METADATA_COLUMNS)
-        tables = (folder.read(f"{name}.parquet") for name in ("scalers", "points"))
-        settings = DensitySettings(**manifest["settings"])
-        model = DensityModel(TURBINE, manifest["feature_columns"], settings, *tables, metadata)
-        if in_cells:
-            cells = SavedCells.of(model.points, TURBINE, settings, folder / "cells", version)
-            model = replace(model, cells=cells)
+    def load(cls, output: OutputFolder) -> SavedModels:
+        """The latest models in ``output``, with the updates that they have had since."""
+        store = ModelStore(output / "model")
+        (_, folder, manifest), update = store.require(), store.amendment()
+        scaler, points = (folder.read(f"{name}.parquet") for name in ("scalers", "points"))
+        if update:
+            points = with_revisions(points, update.folder.read("points.parquet"))
+        metadata = (update.folder if update else folder).read("metadata.json", METADATA_COLUMNS)
+        settings, features = DensitySettings(**manifest["settings"]), manifest["feature_columns"]
+        model = DensityModel(TURBINE, features, settings, scaler, points, metadata)
         return cls(manifest["base_features"], model, metadata)
 
     def features(self, feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -118,7 +129,9 @@ def save_models(
     }
     sizes = model.scaler.selectExpr(*TURBINE, "model_rows AS scored_rows")
     train_end = settings.fractions.train_end("scored_rows")
-    metadata = sizes.join(model.thresholds, list(TURBINE)).select(
+    periods = aggregate(model.points, TURBINE, "max(ts) AS train_until")
+    described = sizes.join(periods, list(TURBINE)).join(model.thresholds, list(TURBINE))
+    metadata = described.select(
         *TURBINE,
         F.lit(channels).alias("base_features"),
         F.lit(manifest["feature_columns"]).alias("feature_columns"),
@@ -129,6 +142,7 @@ def save_models(
         F.expr(f"{train_end} AS train_end"),
         F.expr(f"{settings.fractions.val_end('scored_rows')} AS val_end"),
         "threshold",
+        "train_until",
         *(F.lit(value).alias(name) for name, value in source._asdict().items()),
     )
     tables = {
@@ -140,10 +154,9 @@ def save_models(
     if keep_others and (earlier := store.latest()):
         if any(earlier.manifest[name] != value for name, value in manifest.items()):
             raise ValueError("to retrain only some turbines, use the settings of the saved models")
-        retrained = model.thresholds.select(*TURBINE)
-        for name, new in tables.items():
-            others = attach(earlier.folder.read(name, new.schema), retrained, TURBINE, "left_anti")
-            tables[name] = new.unionByName(others)
+        retrained, old = model.thresholds.select(*TURBINE), SavedModels.load(output).model
+        for name, table in zip(tables, (old.scaler, old.points, old.thresholds)):
+            tables[name] = tables[name].unionByName(attach(table, retrained, TURBINE, "left_anti"))
     with store.publish(manifest) as folder:
         folder.write_all(tables)
 

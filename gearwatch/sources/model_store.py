@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from gearwatch.sources.datasets import OutputFolder
 
 _SLOTS = ("even", "odd")
 _MANIFEST = "manifest.json"
+_AMENDMENTS = "amendments"
 
 
 class NotTrainedError(FileNotFoundError):
@@ -62,6 +63,17 @@ class ModelStore:
             for name, content in (files or {}).items():
                 folder.file(name).write_bytes(content)
 
+    def amendment(self) -> SavedVersion | None:
+        """The last changes to the latest version, if it has any."""
+        version = self.require()
+        changes = ModelStore(version.folder / _AMENDMENTS).latest()
+        return changes if changes and changes.manifest["amends"] == version.number else None
+
+    def amend(self) -> AbstractContextManager[OutputFolder]:
+        """``publish`` for changes to the latest version, in place of its earlier ones."""
+        version = self.require()
+        return ModelStore(version.folder / _AMENDMENTS).publish({"amends": version.number})
+
     def _finished(self, slot: str) -> SavedVersion | None:
         folder = self.folder / slot
         try:

@@ -7,11 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gearwatch.models import cells
-from gearwatch.plans import density
 from gearwatch.plans.sequences import PreparedFeed
-from gearwatch.settings import DensitySettings
-from gearwatch.sources.datasets import OutputFolder
 from gearwatch.sources.model_store import NotTrainedError
 from gearwatch.sources.tables import read_table
 from gearwatch.streaming.density import DensityScores, RollingFeatures
@@ -139,27 +135,3 @@ def test_a_batch_with_a_late_row_writes_in_proportion_to_its_own_size(spark, out
     job.process(batch([[history[0][400], late], history[1][400:], history[2][400:]], upload=9), 1)
     written = sum(n for file, n in stored_rows(output.path).items() if file not in before)
     assert written == (4 if kind in (ReadingIngest, LabeledUpsert) else 8)
-
-
-def test_live_scoring_reads_a_few_saved_cells_and_grows_none(spark, tmp_path, monkeypatch):
-    session = spark.newSession()
-    session.conf.set("spark.gearwatch.blockRows", 64)
-    output, settings = OutputFolder(session, str(tmp_path)), DensitySettings(("vibration_x",))
-    feed = as_feed(session, series(1, 4000) + series(2, 100))
-    density.save_models(density.fit(feed, settings), output)
-    density.SavedModels.load(output, in_cells=True)
-
-    fetch, fetched, files = cells.SavedCells.fetch, [], stored_rows(output.path)
-    saved = density.SavedModels.load(output, in_cells=True)
-
-    def counting(own, addressed):
-        points = fetch(own, addressed)
-        fetched.append(points.count() if own is saved.model.cells else 0)
-        return points
-
-    monkeypatch.setattr(cells.SavedCells, "fetch", counting)
-    newest = saved.features(feed).where("pos = series_rows - 1")
-    whole = density.SavedModels.load(output).model.score(newest)
-    assert_same_rows(saved.model.score(newest).toArrow(), whole.toArrow(), rtol=1e-12)
-    assert 0 < sum(fetched) < saved.model.points.count() / 4
-    assert stored_rows(output.path) == files
