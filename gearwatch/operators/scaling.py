@@ -65,6 +65,11 @@ def standardize(
     return joined.selectExpr(*rows.columns, *also_add, f"{scaled} AS vector")
 
 
+def unscaled(value: str, index: str) -> str:
+    """A standardized value of the feature at ``index`` in its own unit, beside a scaler's row."""
+    return f"(means[{index}] + {value} * {_divisor(f'deviations[{index}]')})"
+
+
 def scaler_by_feature(scaler: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A scaler as one row per key and feature."""
     entries = "inline(arrays_zip(features, means, deviations)) AS (feature, mean, deviation)"

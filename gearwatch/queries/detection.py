@@ -9,6 +9,7 @@ from gearwatch.operators.metrics import COUNTS
 from gearwatch.operators.quantiles import tail_quantiles
 from gearwatch.plans import alarms, ensemble, quality
 from gearwatch.plans.detection import Detection, baseline_detection
+from gearwatch.plans.error_summaries import ErrorSummaries
 from gearwatch.queries import new_output
 from gearwatch.queries.sequences import labeled_feed
 from gearwatch.schema import SAMPLE, TURBINE
@@ -149,6 +150,14 @@ def approx_error_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.selectExpr("quantile", "value_count AS window_count", "threshold")
 
 
+@tidy
+def period_error_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thresholds per week, month and year, from stored daily sketches of normal windows' errors."""
+    summaries = ErrorSummaries(new_output(spark))
+    summaries.record(_baseline(spark, data_dir).windows.where("label = 0"))
+    return summaries.by_calendar(("week", "month", "year"), (0.99, 0.999))
+
+
 @tidy
 def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The density and the reconstruction signal of every labelled reading, and their union."""
