@@ -1,15 +1,19 @@
 """Local Outlier Factor scores of the unlabelled feed, their ingredients and their reports."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gearwatch.models.density import TRAINING, DensityFit
+from gearwatch.operators.neighbor_graph import refined_neighbors
 from gearwatch.operators.outlier_factor import without_farthest, without_self
 from gearwatch.operators.profiling import drift
 from gearwatch.operators.relational import attach
 from gearwatch.operators.scaling import scaler_by_feature
-from gearwatch.plans import density
+from gearwatch.plans import density, density_update, explanations
 from gearwatch.plans import density_reports as reports
 from gearwatch.plans import density_variants as variants
+from gearwatch.plans.density_registry import ModelRegistry
 from gearwatch.queries import new_output
 from gearwatch.schema import CHANNELS, TURBINE
 from gearwatch.settings import DensitySettings
@@ -35,6 +39,10 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
 
+def _source(data_dir: str) -> density.Source:
+    return density.Source(table_path(data_dir, "readings"))
+
+
 def _fit(spark: SparkSession, data_dir: str) -> DensityFit:
     return density.fit(_feed(spark, data_dir))
 
@@ -46,8 +54,7 @@ def _results(spark: SparkSession, data_dir: str, settings: DensitySettings) -> D
 def trained_models(spark: SparkSession, data_dir: str) -> OutputFolder:
     """A new output folder with the default models of the feed saved in it."""
     output = new_output(spark)
-    source = density.Source(table_path(data_dir, "readings"))
-    density.save_models(_fit(spark, data_dir), output, source)
+    density.save_models(_fit(spark, data_dir).for_saving(), output, _source(data_dir))
     return output
 
 
@@ -60,8 +67,7 @@ def density_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 @tidy
 def density_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a model on each turbine's early history, save it, and score and flag all its rows."""
-    source = density.Source(table_path(data_dir, "readings"))
-    return density.train(_feed(spark, data_dir), new_output(spark), source=source)
+    return density.train(_feed(spark, data_dir), new_output(spark), source=_source(data_dir))
 
 
 @tidy
@@ -80,7 +86,7 @@ def density_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def density_model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of the saved models, read back from its JSON files."""
     saved = density.SavedModels.load(trained_models(spark, data_dir))
-    return saved.metadata.drop(*density.Source._fields)
+    return saved.metadata.drop("train_until", *density.Source._fields)
 
 
 @tidy
@@ -155,6 +161,41 @@ def density_site_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.score_by_site(_feed(spark, data_dir), read_table(spark, data_dir, "turbines"))
 
 
+@tidy
+def density_distance_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores under three distances, to show which anomalies hold whatever the distance."""
+    feed, metrics = _feed(spark, data_dir), ("euclidean", "canberra", "correlation")
+    return variants.compare_distances(feed, new_output(spark), metrics, source=_source(data_dir))
+
+
+@tidy
+def density_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the saved models after the backfill, and show each reading's flag before and after."""
+    feed, output = _feed(spark, data_dir), new_output(spark)
+    density.train(feed, output, source=_source(data_dir))
+    backfill = read_table(spark, data_dir, "backfill_readings")
+    return density_update.update_and_score(feed, backfill, output)
+
+
+@tidy
+def density_model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the default models and wider ones; the better on the labelled feed become active."""
+    registry, fitted = ModelRegistry(new_output(spark)), _fit(spark, data_dir)
+    labeled = read_table(spark, data_dir, "labeled_readings")
+    wider = replace(fitted.settings, n_neighbors=25, contamination=0.02)
+    for candidate in (fitted, replace(fitted, settings=wider)):
+        registry.promote(registry.register(candidate, labeled, _source(data_dir)), labeled)
+    return registry.records()
+
+
+@tidy
+def density_flag_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every flagged reading, the three features that most set it apart from its neighbours."""
+    output = new_output(spark)
+    explanations.save_run(_fit(spark, data_dir), output, _source(data_dir))
+    return explanations.explain_flags(output)
+
+
 @tidy
 def approx_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly all nearest training rows, from ten clusters each; the recall is written too."""
@@ -163,6 +204,15 @@ def approx_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_farthest(fitted.neighbors).select(*_POINT, *_LISTS)
 
 
+@tidy
+def graph_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly all nearest training rows at a flat cost per row, found as neighbours' neighbours."""
+    fitted = _fit(spark, data_dir)
+    training, k = fitted.points.where(TRAINING), fitted.settings.n_neighbors
+    lists = without_farthest(refined_neighbors(fitted.points, training, TURBINE, k + 1))
+    return fitted.rows.select(*_POINT).join(lists, [*TURBINE, "pos"])
+
+
 @tidy
 def approx_density_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from approximate neighbours, for series that are too long for the exact search."""
