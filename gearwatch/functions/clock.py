@@ -14,6 +14,11 @@ def hour_start(ts: str) -> str:
     return f"(CAST(date({ts}) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({ts})))"
 
 
+def hour_number(ts: str) -> str:
+    """Whole hours since 1970."""
+    return f"(24 * unix_date(date({ts})) + hour(CAST({ts} AS TIMESTAMP_NTZ)))"
+
+
 def week_start(ts: str) -> str:
     """The Monday on or before ``ts``."""
     return f"date_sub(date({ts}), weekday(date({ts})))"

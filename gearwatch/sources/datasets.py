@@ -36,13 +36,13 @@ class OutputFolder:
     def file(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{name}")
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Write a dataset in place of its earlier version."""
+    def write(self, name: str, df: DataFrame, **options: object) -> None:
+        """Write a dataset in place of its earlier version, with further options of its format."""
         form = _format(name)
-        writer = df.write.mode("overwrite").format(form).options(**_OPTIONS[form])
+        writer = df.write.mode("overwrite").format(form).options(**_OPTIONS[form], **options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.option("partitionOverwriteMode", "static")
-        writer.save(f"{self.path}/{name}", partitionBy=partition_by)
+        writer.save(f"{self.path}/{name}")
 
     def write_all(self, datasets: dict[str, DataFrame]) -> None:
         """Write several datasets side by side."""

@@ -6,8 +6,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gearwatch.plans.sequences import PreparedFeed
+from gearwatch.schema import CHANNELS
 from gearwatch.sources.model_store import NotTrainedError
 from gearwatch.sources.tables import read_table
 from gearwatch.streaming.density import DensityScores, RollingFeatures
@@ -135,3 +137,33 @@ def test_a_batch_with_a_late_row_writes_in_proportion_to_its_own_size(spark, out
     job.process(batch([[history[0][400], late], history[1][400:], history[2][400:]], upload=9), 1)
     written = sum(n for file, n in stored_rows(output.path).items() if file not in before)
     assert written == (4 if kind in (ReadingIngest, LabeledUpsert) else 8)
+
+
+def rows_scanned(df) -> int:
+    df.collect()
+    scans = df._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (scans.apply(i).metrics() for i in range(scans.size()))
+    return sum(metric.apply("numOutputRows").value() for metric in metrics)
+
+
+@pytest.mark.parametrize("compact_every", [1, 144])
+def test_one_late_row_does_not_read_the_day_of_the_fleet(spark, output, compact_every):
+    def deliveries(first: int, count: int):
+        at = "TIMESTAMP_NTZ '2019-03-31' + INTERVAL 10 MINUTES * (id DIV 500)"
+        channels = (f"1D AS {name}" for name in CHANNELS)
+        columns = "id AS reading_id", "id % 500 AS turbine_id", f"{at} AS ts", f"{at} received_at"
+        return spark.range(first, first + count).selectExpr(*columns, *channels)
+
+    job, day, scanned = FeedHealth(output, compact_every=compact_every), 500 * 144, []
+    job.process(deliveries(0, day - 500), 0)
+    narrow = job.hours.versions_near
+
+    def measured(touched):
+        scanned.append(rows_scanned(narrow(touched)))
+        return narrow(touched)
+
+    job.hours.versions_near = measured
+    late = deliveries(7777, 1).withColumn("reading_id", F.lit(-1).cast("long"))
+    job.process(late, 1)
+    assert 0 < scanned[0] < day / 20
+    assert job.result().selectExpr("sum(deliveries)", "max(deliveries)").first() == (day - 499, 7)
