@@ -62,5 +62,6 @@ def test_a_batch_of_one_row_per_turbine_neither_reads_nor_moves_the_model(spark,
     assert restarted.result().count() == 2 * len(history)
     assert len(history) <= sum(batch["numInputRows"] for batch in progress) <= len(history) + 1
     assert not any(state["numRowsUpdated"] for b in progress for state in b["stateOperators"])
-    assert max(written, *(sum(rows.values()) for rows in tables)) < 65 * len(history)
+    assert max(sum(rows.values()) for rows in tables) <= 2 * len(history)
+    assert written <= 62 * len(history)
     assert all("tree" in file.parts for file in stored_rows(f"{output.path}/live/resident"))
