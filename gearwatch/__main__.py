@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from gearwatch.plans.commands import COMMANDS, INPUT_FORMATS, TRACKS, Job, run
+from gearwatch.plans.commands import COMMANDS, INPUT_FORMATS, TRACKS, UPDATE, Job, run
 from gearwatch.settings import DensitySettings, ModelSettings, ReconstructionConfig, ScoringSettings
 
 # A track can also be chosen by its method; "lstm" makes the recurrent model the default.
@@ -28,7 +28,7 @@ def _parser() -> argparse.ArgumentParser:
         description="Find gearbox faults in turbine sensor series.",
         argument_default=argparse.SUPPRESS,
     )
-    parser.add_argument("command", choices=[*COMMANDS, "all"])
+    parser.add_argument("command", choices=[*COMMANDS, "all", UPDATE])
     parser.add_argument("--track", choices=[*TRACKS, *_TRACK_OF_METHOD], required=True)
     parser.add_argument("--input", "--data-path", dest="input_path", required=True)
     parser.add_argument("--output", "--output-dir", dest="output_dir", required=True)
@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     density.add_argument("--leave-self-out", action="store_true")
     density.add_argument("--probes", type=int, help="above 0, search neighbours approximately")
     density.add_argument("--top-n", type=int)
+    density.add_argument("--backfill", dest="backfill_path", help="late samples, for update")
 
     reconstruction = parser.add_argument_group("reconstruction track")
     reconstruction.add_argument("--config", type=Path, help="a JSON or YAML file")

@@ -56,6 +56,11 @@ def test_command_line_finds_a_spike_and_resumes(spark, output, tmp_path):
     assert (top.ts, top.is_anomaly, top.total_rows) == (rows[-1]["ts"], 1, 116)
     assert ModelStore(output / "density" / "model").require().number == 0
 
+    (tmp_path / "late.csv").write_text(export_text(series(1, 10, seed=1)))
+    main(["update", *options.split(), "--backfill", str(tmp_path / "late.csv")])
+    again = commands.run(spark, "evaluate", job, resume=True).where("score_rank = 1").first()
+    assert again.ts == top.ts and ModelStore(output / "density" / "model").amendment()
+
 
 def test_command_line_trains_and_reports_from_a_configuration(spark, output, tmp_path):
     rows = series(1, 300)
