@@ -55,8 +55,8 @@ class ErrorSummaries:
         """The thresholds of one range of days, both ends included. Other days are not read."""
         if first_day > last_day:
             raise ValueError(f"the range from {first_day} to {last_day} is empty")
-        numbers = range(first_day.toordinal(), last_day.toordinal() + 1)
-        sketches = self.table.read([datetime.date.fromordinal(n).isoformat() for n in numbers])
+        days = [day for day in self.table.days() if str(first_day) <= day <= str(last_day)]
+        sketches = self.table.read(days)
         ends = {"first_day": f"DATE '{first_day}'", "last_day": f"DATE '{last_day}'"}
         return self._thresholds(assign(sketches, **ends), list(ends), levels)
 

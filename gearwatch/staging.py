@@ -56,6 +56,18 @@ def remove_with_stages(*made: SharedPath) -> None:
         staged += made
 
 
+def discard(table: DataFrame) -> None:
+    """Remove a table that was staged within the present ``temporary_stages`` ahead of its end."""
+    folders = _folders_of(table)
+    for folder in _staged_in_scope.get() or ():
+        if folder.name in folders:
+            folder.file_system.delete(folder.hadoop_path, True)
+
+
+def _folders_of(table: DataFrame) -> set[str]:
+    return {file.rsplit("/", 2)[-2] for file in table.inputFiles()}
+
+
 @contextmanager
 def temporary_stages() -> Iterator[list[SharedPath]]:
     """Remove the tables that ``stage`` creates inside the block when the block ends."""
@@ -79,7 +91,7 @@ def tidy(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def tidied(*args, **kwargs) -> DataFrame:
         with temporary_stages() as staged:
             result = build(*args, **kwargs)
-            needed = {file.rsplit("/", 2)[-2] for file in result.inputFiles()}
+            needed = _folders_of(result)
             kept = [folder for folder in staged if folder.name in needed]
             staged[:] = [folder for folder in staged if folder.name not in needed]
         remove_with_stages(*kept)

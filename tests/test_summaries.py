@@ -12,7 +12,7 @@ from gearwatch.plans.error_summaries import ErrorSummaries
 from gearwatch.queries.detection import period_error_thresholds
 from gearwatch.settings import DensitySettings
 from gearwatch.sources.datasets import IncompleteDatasetError, OutputFolder
-from gearwatch.sources.model_store import NotTrainedError
+from gearwatch.sources.model_store import ModelStore, NotTrainedError
 from tests.comparing import stated_result
 from tests.fleet import as_feed, series
 from tests.test_scale import plan_of
@@ -94,5 +94,6 @@ def test_another_session_matches_features_and_scores_without_a_shuffle(spark, ou
 def test_explanations_need_a_saved_run(output):
     with pytest.raises(NotTrainedError):
         explanations.explain_flags(output)
+    ModelStore(output / "model").save({})
     with pytest.raises(IncompleteDatasetError):
         explanations.flagged_readings(output)
