@@ -1,27 +1,29 @@
 """Lines that many documents repeat, found by a range-partitioned sort of their hashes.
 
 A line's key is the line without ASCII white space at its ends and with A-Z lower-cased. Only the
-128-bit hash of a key, the document and the line's position are shuffled.
+128-bit hash of a key, the document and the line's position are shuffled. The resulting bitmaps
+are brought to the documents as ``notes``, so that texts in Parquet files are never moved.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import string
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gearwatch.llm.groups import with_totals
+from gearwatch.llm.notes import place_of, with_notes, with_places
 from gearwatch.llm.ragged import owners, run_offsets
-from gearwatch.llm.texts import named, pieces, whole_text
+from gearwatch.llm.texts import WHITE_SPACE, named, whole_text
 from gearwatch.operators.relational import aggregate
 from gearwatch.staging import stage, tidy
 
+_DOCUMENT = ["id", "text_hash"]
+
 
 @dataclass(frozen=True)
 class LineRule:
@@ -47,8 +49,11 @@ def keep_bitmaps(
     on in turn; all later lines stay. Texts are read whole, and a null or empty one is an empty
     line. Rows that share an id count as one document but get a bitmap for each distinct text. Rows
     without an id neither count nor lose lines. An empty table gives an empty result.
+
+    Documents that lie in Parquet files get a bitmap per row, which names the row's place.
     """
-    occurrences = stage(_occurrences(_keyed(docs, id_col, text_col), rule))
+    placed = stage(_occurrences(docs, rule, id_col, text_col))
+    occurrences = placed.drop(*place_of(placed))
     by_document = F.desc("id") if rule.keep_largest_id else F.asc("id")
     order = ["high", "low", by_document, "position"]
     ordered = occurrences.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -56,32 +61,42 @@ def keep_bitmaps(
     streamed = stage(ordered.mapInArrow(lambda rows: (_losers(r, rule) for r in rows), schema))
 
     dropped = streamed.where("decided").unionByName(_border_losers(streamed, rule))
-    positions = aggregate(dropped, ["id", "text_hash"], "sort_array(collect_set(position)) AS p")
+    positions = aggregate(dropped, _DOCUMENT, "sort_array(collect_set(position)) AS p")
     # Where the bitmap flips: before and after each run of dropped lines.
     flips = """array_compact(flatten(transform(p, (line, i) -> array(
         IF(get(p, i - 1) <=> line - 1, NULL, line), IF(get(p, i + 1) <=> line + 1, NULL, line + 1)
     ))))"""
     runs = "transform(flips, (line, i) -> line - coalesce(get(flips, i - 1), 0))"
-    flipped = positions.withColumn("flips", F.expr(flips))
-    return stage(flipped.selectExpr("id AS doc_id", "text_hash", f"{runs} AS keep_runs"))
+    flipped, place = positions.withColumn("flips", F.expr(flips)), place_of(placed)
+    if place:
+        flipped = flipped.join(placed.select(*_DOCUMENT, *place).distinct(), _DOCUMENT)
+    return stage(flipped.selectExpr("id AS doc_id", "text_hash", f"{runs} AS keep_runs", *place))
 
 
 def apply_bitmaps(
     docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """For each row of ``docs``: the row as the struct ``doc``, ``n_lines``, ``n_dropped`` and
-    ``kept_text``, which is the remaining lines joined by LF. A null text stays null.
+    ``kept_text``, which is the remaining lines joined by LF. A null text stays null. ``bitmaps``
+    must be those of these very ``docs``.
     """
-    rows = docs.select(
+    rows = with_places(
+        docs,
         named(id_col).alias("doc_id"),
         F.xxhash64(named(text_col)).alias("text_hash"),
-        F.struct("*").alias("doc"),
+        F.struct(*map(named, docs.columns)).alias("doc"),
     )
-    joined = rows.join(bitmaps.hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
+    noted = with_notes(rows, bitmaps.withColumnRenamed("keep_runs", "note"), rows.columns[:2])
     text = F.col("doc")[text_col]
-    trimmed = joined.select("doc", _trimmed(whole_text(text), F.col("keep_runs")).alias("lines"))
-    kept_text = F.when(text.isNotNull(), F.col("lines.kept_text")).alias("kept_text")
-    return trimmed.select("doc", "lines.n_lines", "lines.n_dropped", kept_text)
+    goes = F.flatten(F.transform("note", lambda lines, run: F.array_repeat(run % 2 == 1, lines)))
+    split = noted.select("doc", F.split(whole_text(text), "\n").alias("lines"), goes.alias("goes"))
+    kept = F.expr(r"array_join(zip_with(lines, goes, (line, go) -> IF(go, NULL, line)), '\n')")
+    return split.select(
+        "doc",
+        F.expr("bigint(size(lines)) AS n_lines"),
+        F.expr("bigint(nvl(array_size(array_remove(goes, false)), 0)) AS n_dropped"),
+        F.coalesce(kept, text).alias("kept_text"),
+    )
 
 
 def drop_repeated_lines(
@@ -93,34 +108,24 @@ def drop_repeated_lines(
     return trimmed.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.where(named(id_col).isNotNull()).select(
+def _occurrences(docs: DataFrame, rule: LineRule, id_col: str, text_col: str) -> DataFrame:
+    """A row for each line that is long enough, with the halves ``high`` and ``low`` of its hash."""
+    rows = with_places(
+        docs.where(named(id_col).isNotNull()),
         named(id_col).alias("id"),
         F.xxhash64(named(text_col)).alias("text_hash"),
-        whole_text(text_col).cast("binary").alias("text"),
+        whole_text(text_col).alias("text"),
     )
-
-
-def _occurrences(rows: DataFrame, rule: LineRule) -> DataFrame:
-    """A row for each line that is long enough, with the halves ``high`` and ``low`` of its hash."""
-
-    def hashed(piece: pa.RecordBatch) -> pa.RecordBatch:
-        places, digests = [], bytearray()
-        for row, text in enumerate(piece["text"].to_pylist()):
-            for position, key in enumerate(map(bytes.strip, text.lower().split(b"\n"))):
-                if len(key) >= 4 * rule.min_chars or len(key.decode()) >= rule.min_chars:
-                    places.append((row, position))
-                    digests += xxhash.xxh3_128_digest(key)
-        owner, position = np.array(places, np.int32).reshape(-1, 2).T
-        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        document = {name: piece[name].take(owner) for name in ("id", "text_hash")}
-        return pa.record_batch(document | {"position": position, "high": high, "low": low})
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (hashed(batch[piece]) for batch in batches for piece in pieces(batch["text"]))
-
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(scan, f"id {id_type}, text_hash long, position int, high long, low long")
+    document = [*_DOCUMENT, *place_of(rows)]
+    lines = rows.select(*document, F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    trimmed = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE.decode())))
+    long = trimmed.where(F.length("line") >= rule.min_chars)
+    # Lower-casing is far quicker, but would also change letters beyond ASCII.
+    key = F.when(F.length("line") == F.octet_length("line"), F.lower("line")).otherwise(
+        F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
+    )
+    halves = (f"xxhash64('{half}', key) AS {half}" for half in ("high", "low"))
+    return long.withColumn("key", key).selectExpr(*document, "position", *halves)
 
 
 def _losers(batch: pa.RecordBatch, rule: LineRule) -> pa.RecordBatch:
@@ -156,19 +161,3 @@ def _border_losers(streamed: DataFrame, rule: LineRule) -> DataFrame:
     )
     repeats = "false" if rule.keep_repeats else "position != abs(keeper.at)"
     return counted.where(f"id != keeper.id OR {repeats}").select(streamed.columns)
-
-
-def _trimmed(text: Column, keep_runs: Column) -> Column:
-    fields = pa.struct({"n_lines": pa.int64(), "n_dropped": pa.int64(), "kept_text": pa.string()})
-
-    def trim(content: bytes, runs: list[int] | None) -> tuple[int, int, bytes]:
-        lines, flips = content.split(b"\n"), [0, *accumulate(runs or ()), None]
-        kept = [line for start, end in zip(flips[::2], flips[1::2]) for line in lines[start:end]]
-        return len(lines), len(lines) - len(kept), b"\n".join(kept)
-
-    @F.arrow_udf("n_lines long, n_dropped long, kept_text string")
-    def trimmed(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
-        parts = (map(trim, texts[p].to_pylist(), bitmaps[p].to_pylist()) for p in pieces(texts))
-        return pa.concat_arrays([pa.array(list(part), fields) for part in parts])
-
-    return trimmed(text.cast("binary"), keep_runs)

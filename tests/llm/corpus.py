@@ -20,7 +20,7 @@ SYLLABLES = {
 # Names that the operators use for their own columns, and names that are awkward in SQL.
 CLASHING_NAMES = (
     "id doc row label size rate copies target place load score n n_lines kept keep_runs "
-    "text_hash name draw col _salt a.b `quoted`"
+    "text_hash name draw col _salt note _file _row turn a.b `quoted`"
 ).split()
 
 
