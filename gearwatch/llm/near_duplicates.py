@@ -7,6 +7,8 @@
 4. Buckets that still hold several classes are cut into bounded tiles. Their sketches are screened,
    and only texts with a plausible partner are fetched and verified. No pairs leave a tile, only
    the links that join two classes.
+
+Of documents in Parquet files, only the texts that share a bucket are ever shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from gearwatch.llm.components import connected_components, unite
 from gearwatch.llm.groups import map_tiles, tiled, with_totals
+from gearwatch.llm.notes import place_of, with_notes, with_places
 from gearwatch.llm.ragged import owners, portions, ranges
 from gearwatch.llm.shingles import Shingles
 from gearwatch.llm.texts import PIECE_BYTES, cut, flat_bytes, named, per_text, whole_text
@@ -80,15 +83,15 @@ def duplicate_classes(
     document with the links of all its texts; rows without an id are left out. Other columns are
     not read, and an empty table gives an empty result.
     """
-    rows = docs.select(named(id_col).alias("id"), whole_text(text_col).alias("text"))
+    rows = with_places(docs, named(id_col).alias("id"), whole_text(text_col).alias("text"))
     rows = rows.where("id IS NOT NULL")
     sketched = stage(_sketched(rows, settings))
     measures = ["min(id) AS id", "first(sketch) AS sketch", "max(load) AS load", "count(*) AS n"]
     distinct = stage(aggregate(sketched, ["fingerprint"], *measures))
 
     members = stage(_bucket_members(distinct, settings))
-    wanted = members.where("place = 1").select("id")
-    texts = stage(rows.join(wanted.hint("shuffle_hash"), "id", "left_semi").distinct())
+    wanted = _noted(rows, members.where("place = 1").selectExpr("id", "true AS note"))
+    texts = stage(wanted.where("note").select("id", "text").distinct())
     led = stage(_links_to_leaders(members, texts, settings))
     others = _remaining_links(members, led, distinct, texts, settings)
 
@@ -113,13 +116,25 @@ def drop_near_duplicates(
 
     Rows without an id all stay. Columns are unchanged, whatever their names.
     """
-    dropped = duplicate_classes(docs, settings, id_col, text_col).where("NOT kept").select("doc_id")
-    rows = docs.select(named(id_col).alias("doc_id"), F.struct("*").alias("row"))
-    identified = rows.where("doc_id IS NOT NULL")
-    kept = identified.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row")[text_col]))
-    once = kept.withColumn("place", place).where("place = 1").select("row.*")
-    return once.union(docs.where(named(id_col).isNull()))
+    classes = duplicate_classes(docs, settings, id_col, text_col).selectExpr("doc_id id", "kept")
+    whole = F.struct(*map(named, docs.columns)).alias("row")
+    rows = with_places(docs, named(id_col).alias("id"), whole)
+    counted = classes.join(rows.groupBy("id").count(), "id").where("NOT kept OR count > 1")
+    notes = stage(counted.selectExpr("id", "IF(kept, 'repeated', 'dropped') AS note"))
+    noted = _noted(rows, notes)
+    single = noted.where("note IS NULL").select("row.*")
+    if notes.where("note = 'repeated'").isEmpty():
+        return single
+    turn = F.row_number().over(Window.partitionBy("id").orderBy(F.col("row")[text_col]))
+    repeated = noted.where("note = 'repeated'").withColumn("turn", turn)
+    return single.union(repeated.where("turn = 1").select("row.*"))
+
+
+def _noted(rows: DataFrame, notes: DataFrame) -> DataFrame:
+    """``rows`` with the ``note`` of their id. Only the ids are read to find the notes' places."""
+    if place := place_of(rows):
+        notes = attach_stored(rows.select("id", *place), notes, ["id"])
+    return with_notes(rows, notes, ["id"])
 
 
 def _sketched(rows: DataFrame, settings: MinHashSettings) -> DataFrame:
