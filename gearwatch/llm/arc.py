@@ -26,6 +26,7 @@ from gearwatch.llm.archive_bytes import (
     without_nulls,
     write_archives,
 )
+from gearwatch.llm.notes import with_notes
 from gearwatch.llm.warc import HTTP_RESPONSE, RECORDS, as_revisit, find_revisits, serialized
 from gearwatch.operators.relational import aggregate, assign
 from gearwatch.staging import stage, tidy
@@ -41,6 +42,7 @@ _DESCRIPTION = b"filedesc:"
 _NO_ADDRESS = (b"0.0.0.0", b"0", b"-")
 _NOT_IN_URLS = re.compile(rb"[^!-~]+")
 _MEDIA_TYPE = re.compile(rb"[\w.+-]+/[ -~]+")
+_PLACE = {"_file": "xxhash64(path)", "_row": "0L"}
 
 
 @tidy
@@ -50,26 +52,27 @@ def convert_to_warc(
     """Write ARC ``files`` as WARC into the new ``folder``, storing every payload once.
 
     A first pass lists the records and their digests. A second rewrites each file in the order of
-    its records, so that no payload is moved uncompressed.
+    its records, in the task that reads it, so that no payload is shuffled. A file that is listed
+    twice is written once.
 
     Returns ``path``, ``offset`` and ``problem`` of the stretches that could not be converted. See
     ``arc_records`` for odd input and ``warc.find_revisits`` for the other arguments.
     """
 
     def rewritten(batch: pa.RecordBatch) -> Iterator[bytes]:
-        for path, content, revisits in zip(batch["path"], batch["content"], batch["revisits"]):
+        for path, content, revisits in zip(batch["path"], batch["content"], batch["note"]):
             originals = {row["record_id"]: row["original"] for row in revisits.as_py()}
             for record in _records(path.as_py(), Cursor(content.as_buffer())):
                 if "problem" not in record:
                     original = originals.get(record["record_id"])
                     yield serialized(as_revisit(record, original) if original else record)
 
+    files = _without_repeats(without_nulls(files))
     index = stage(arc_records(files, payloads=False))
     revisits = find_revisits(index, preference, min_revisit_bytes)
-    by_file = aggregate(revisits, ["path"], "collect_list(struct(record_id, original)) AS revisits")
-    planned = without_nulls(files).join(stage(by_file), "path", "left")
-    planned = assign(planned, revisits="nvl(revisits, array())")
-    write_archives(planned, rewritten, folder, ".warc.gz")
+    by_file = aggregate(revisits, ["path"], "collect_list(struct(record_id, original)) AS note")
+    planned = with_notes(*(assign(df, **_PLACE) for df in (files, by_file)), ["path"])
+    write_archives(assign(planned, note="nvl(note, array())"), rewritten, folder)
     return index.where("problem IS NOT NULL").select("path", "offset", "problem")
 
 
@@ -88,6 +91,14 @@ def arc_records(files: DataFrame, payloads: bool = True) -> DataFrame:
     return parse_archives(files, _records, RECORDS, payloads)
 
 
+def _without_repeats(files: DataFrame) -> DataFrame:
+    repeated = stage(aggregate(files, ["path"], "count(*) > 1 AS note").where("note"))
+    if repeated.isEmpty():
+        return files
+    noted = with_notes(*(assign(df, **_PLACE) for df in (files, repeated)), ["path"])
+    return noted.where("note IS NULL").union(noted.where("note").distinct()).select(files.columns)
+
+
 def _records(path: str, cursor: Cursor) -> Iterator[dict]:
     header_line, info_id, in_step = _HEADER_LINES[b"1"], None, True
     while line := cursor.line():

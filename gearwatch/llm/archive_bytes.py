@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gearwatch.llm.ragged import in_lots
 from gearwatch.llm.texts import PIECE_BYTES
-from gearwatch.sources.files import SharedPath
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
@@ -34,7 +33,6 @@ def write_archives(
     rows: DataFrame,
     serialize: Callable[[pa.RecordBatch], Iterable[bytes]],
     folder: str,
-    suffix: str,
     members_per_file: int = 4096,
     compression_level: int = 2,
 ) -> None:
@@ -42,7 +40,8 @@ def write_archives(
 
     The files go through Spark's text writer, so they can lie on any file system, and a task that is
     repeated leaves nothing behind. That writer ends each row with a separator; here it supplies the
-    zero byte in which a gzip member ends.
+    zero byte in which a gzip member ends. The files keep its names, ``part-*.txt``, since renaming
+    them would copy each one on an object store.
     """
 
     def zipped(content: bytes) -> bytes:
@@ -58,8 +57,6 @@ def write_archives(
 
     writer = rows.mapInArrow(members, "member binary").selectExpr("string(member)").write
     writer.option("maxRecordsPerFile", members_per_file).text(folder, "none", lineSep="\0")
-    for written in SharedPath(rows.sparkSession, folder).files("part-*.txt"):
-        written.rename(written.name.removesuffix(".txt") + suffix)
 
 
 def parse_archives(

@@ -18,6 +18,7 @@ from gearwatch.llm.archive_bytes import (
 )
 from gearwatch.llm.groups import with_totals
 from gearwatch.llm.texts import pieces
+from gearwatch.operators.relational import attach
 
 HTTP_RESPONSE = "application/http; msgtype=response"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -93,7 +94,7 @@ def as_revisit(record: dict, original: dict) -> dict:
 
 
 def write_warc(records: DataFrame, folder: str, records_per_file: int = 4096) -> None:
-    """Write the rows without a ``problem`` as ``.warc.gz`` files into the new ``folder``.
+    """Write the rows without a ``problem`` as gzipped WARC files into the new ``folder``.
 
     Every record is a gzip member of its own. A null payload is empty; other nulls leave no field.
     """
@@ -103,7 +104,7 @@ def write_warc(records: DataFrame, folder: str, records_per_file: int = 4096) ->
             yield from map(serialized, batch[piece].to_pylist())
 
     sound = records.where("problem IS NULL").select(*_FIELDS, "http_head", "payload")
-    write_archives(sound, serialize, folder, ".warc.gz", records_per_file)
+    write_archives(sound, serialize, folder, records_per_file)
 
 
 def warc_records(files: DataFrame, payloads: bool = True) -> DataFrame:
@@ -117,6 +118,19 @@ def warc_records(files: DataFrame, payloads: bool = True) -> DataFrame:
     return parse_archives(files, _records, RECORDS, payloads)
 
 
+def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
+    """Stored ``records`` in which a revisit has the ``payload_bytes`` of the record it refers to,
+    and that record's ``columns`` as the struct ``original``. Both are null if it is missing.
+    """
+    others = records.where("refers_to IS NULL")
+    originals = others.select(
+        F.col("record_id").alias("refers_to"), "payload_bytes", F.struct(*columns).alias("original")
+    )
+    revisits = records.where("refers_to IS NOT NULL").drop("payload_bytes")
+    resolved = attach(revisits, originals, ["refers_to"], "left")
+    return resolved.unionByName(others, allowMissingColumns=True)
+
+
 def serialized(record: dict) -> bytes:
     block = (record["http_head"] or b"") + (record["payload"] or b"")
     lines = ["WARC/1.1"]

@@ -69,7 +69,7 @@ def test_both_versions_plain_and_gzipped_survive_the_round_trip(spark, tmp_path)
 def test_a_record_is_one_gzip_member_with_the_standard_fields(spark, tmp_path):
     files = spark.createDataFrame([("a.arc", record(1, "ftp://a.example/", b"abc"))], FILES)
     write_warc(arc_records(files), str(tmp_path / "warc"))
-    (written,) = (path for path in tmp_path.glob("warc/*.warc.gz") if path.stat().st_size)
+    (written,) = (path for path in tmp_path.glob("warc/part-*") if path.stat().st_size)
     member = zlib.decompressobj(31)
     assert member.decompress(written.read_bytes()).decode().split("\r\n") == [
         "WARC/1.1",
@@ -88,12 +88,12 @@ def test_a_record_is_one_gzip_member_with_the_standard_fields(spark, tmp_path):
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
-def test_later_captures_of_a_payload_revisit_the_earliest(request, tmp_path, session):
+def test_later_captures_revisit_the_earliest_and_files_count_once(request, tmp_path, session):
     spark = request.getfixturevalue(session)
     captures = [record(1, "http://late.example/", HEAD + b"abc", "20050101000000")] * 300
     captures += [record(1, "http://early.example/", HEAD + b"abc")]
     captures += [record(1, "http://short.example/", HEAD + b"ab")] * 2
-    files = [("a.arc", b"".join(captures)), (None, None), ("b.arc", b"")]
+    files = [("a.arc", b"".join(captures)), (None, None)] * 2 + [("b.arc", b"")]
     table = with_clashing_columns(spark.createDataFrame(files, FILES))
     convert_to_warc(table, str(tmp_path / "warc"), min_revisit_bytes=3)
     read = warc_records(archive_files(spark, str(tmp_path / "warc"))).collect()
