@@ -1,29 +1,32 @@
 """Exact nearest neighbours among binary codes, by incremental multi-index hashing.
 
 See Norouzi, Punjani and Fleet, "Fast Exact Search in Hamming Space with Multi-Index Hashing"
-(2014). Equal codes are reduced first. The corpus is dealt into shards and the queries into blocks,
-both of bounded size; a task indexes one shard for one block, and the shards' answers are merged.
+(2014). Equal codes are reduced first. The corpus is dealt into shards of bounded size. Each is
+shuffled and indexed once, and the queries are streamed past it in blocks. Shards take their turns
+in ever larger waves. A query carries its k-th distance over all earlier waves, and stops at that.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gearwatch.llm.groups import partition_count
-from gearwatch.llm.ragged import offsets_of, portions, ranges
+from gearwatch.llm.ragged import offsets_of, portions, ranges, run_offsets
 from gearwatch.llm.similar_vectors import is_usable
 from gearwatch.llm.texts import flat_bytes, named
-from gearwatch.operators.relational import attach, top_rows
+from gearwatch.operators.relational import aggregate, attach, top_rows
 from gearwatch.staging import stage, tidy
 
 _CANDIDATES_PER_STEP = 2**18
+_WAVE_GROWTH = 8
+_TURN = ["shard", "width", "asks"]
+_ORDER = ["distance", "neighbor_id"]
 
 
 def sign_code(vector: Column) -> Column:
@@ -63,41 +66,61 @@ def nearest_codes(
         raise ValueError("k, shard_rows and block_rows must be positive")
     wanted = k + exclude_self
     askers = stage(_coded(queries, id_col, code_col))
-    asked = stage(askers.select("code").distinct())
+    asked = stage(askers.selectExpr("code", "8 * length(code) AS bound").distinct())
     # Beyond the first few ids of a code, none can be among the nearest of any query.
     indexed = top_rows(_coded(corpus, id_col, code_col), ["code"], ["id"], wanted, "twin")
     indexed = stage(indexed.drop("twin"))
 
-    side = math.isqrt(corpus.sparkSession.sparkContext.defaultParallelism) + 1
-    n_shards = max(side, math.ceil(indexed.count() / shard_rows))
-    n_blocks = max(side, math.ceil(asked.count() / block_rows))
-    task = ["width", "shard", "block"]
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(cores, math.ceil(indexed.count() / shard_rows))
+    by_code = indexed.selectExpr("code", "id AS neighbor_id", "0 AS distance").limit(0)
+    wave = range(cores)
+    while wave:
+        full = aggregate(by_code, ["code"], f"IF(count(*) < {wanted}, NULL, max(distance)) AS kth")
+        bounded = asked.join(full, "code", "left").selectExpr("code", "nvl(kth, bound) AS bound")
+        found = _search_wave(bounded, indexed, wave, n_shards, wanted, block_rows)
+        by_code = stage(top_rows(by_code.union(found), ["code"], _ORDER, wanted, "n").drop("n"))
+        wave = range(wave.stop, min(_WAVE_GROWTH * wave.stop, n_shards))
 
-    def dealt(rows: DataFrame, shard: str, block: str) -> DataFrame:
-        placed = rows.selectExpr("*", "length(code) AS width", f"{shard} shard", f"{block} block")
-        return placed.repartition(partition_count(rows), *task)
+    answers = attach(askers.withColumnRenamed("id", "query_id"), by_code, ["code"]).drop("code")
+    others = answers.where("query_id != neighbor_id") if exclude_self else answers
+    return top_rows(others, ["query_id"], _ORDER, k, "rank")
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        shard, asker, row, distance = shard.sort_by("id"), *np.zeros((3, 0), np.int64)
-        if len(block) and len(shard):
-            asker, row, distance = MultiIndex(_matrix(shard)).nearest(_matrix(block), wanted)
-        columns = [block["code"].take(asker), shard["id"].take(row), distance.astype(np.int32)]
-        return pa.table(columns, ["code", "neighbor_id", "distance"])
 
-    blocks = dealt(
-        asked, f"explode(sequence(0L, {n_shards - 1}L))", f"pmod(xxhash64(code), {n_blocks})"
-    )
-    shards = dealt(
-        indexed, f"pmod(xxhash64(id), {n_shards})", f"explode(sequence(0L, {n_blocks - 1}L))"
+def _search_wave(
+    asked: DataFrame, indexed: DataFrame, wave: range, n_shards: int, k: int, block_rows: int
+) -> DataFrame:
+    """What each shard of a wave holds within the ``bound`` of each asked code."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        home = None
+        for (*place, asks), parts in groupby(_runs(batches, block_rows), key=_turn):
+            if not asks:
+                shard = pa.concat_batches(list(parts)).sort_by("id")
+                home, index = place, MultiIndex(_matrix(shard))
+            for block in parts if asks and place == home else ():
+                asker, row, distance = index.nearest(_matrix(block), k, block["bound"].to_numpy())
+                found = block["code"].take(asker), shard["id"].take(row), distance.astype(np.int32)
+                yield pa.record_batch(list(found), ["code", "neighbor_id", "distance"])
+
+    shards = indexed.selectExpr("*", f"int(pmod(xxhash64(id), {n_shards})) AS shard", "0 AS asks")
+    every_shard = f"explode(sequence({wave[0]}, {wave[-1]})) AS shard"
+    both = shards.where(F.col("shard").between(wave[0], wave[-1])).unionByName(
+        asked.selectExpr("*", every_shard, "1 AS asks"), allowMissingColumns=True
     )
+    dealt = both.repartitionById(len(wave), "shard").withColumn("width", F.length("code"))
     schema = indexed.selectExpr("code", "id AS neighbor_id", "0 AS distance").schema
-    found = blocks.groupBy(*task).cogroup(shards.groupBy(*task)).applyInArrow(search, schema)
+    return dealt.sortWithinPartitions(*_TURN).mapInArrow(search, schema)
 
-    order = ["distance", "neighbor_id"]
-    by_code = top_rows(found, ["code"], order, wanted, "rank").drop("rank")
-    answers = attach(askers.withColumnRenamed("id", "query_id"), by_code, ["code"]).drop("code")
-    others = answers.where("query_id != neighbor_id") if exclude_self else answers
-    return top_rows(others, ["query_id"], order, k, "rank")
+
+def _runs(batches: Iterator[pa.RecordBatch], most_rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in pairwise(run_offsets(*(batch[name].to_numpy() for name in _TURN))):
+            yield from (batch[at : min(at + most_rows, end)] for at in range(start, end, most_rows))
+
+
+def _turn(run: pa.RecordBatch) -> list[int]:
+    return [run[name][0].as_py() for name in _TURN]
 
 
 def _coded(table: DataFrame, id_col: str, code_col: str) -> DataFrame:
@@ -106,8 +129,8 @@ def _coded(table: DataFrame, id_col: str, code_col: str) -> DataFrame:
     return rows.groupBy("id").agg(smallest).dropna()
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    return flat_bytes(pa.concat_arrays(table["code"].chunks))[0].reshape(len(table), -1)
+def _matrix(rows: pa.RecordBatch) -> np.ndarray:
+    return flat_bytes(rows["code"])[0].reshape(len(rows), -1)
 
 
 class MultiIndex:
@@ -122,16 +145,20 @@ class MultiIndex:
             for values, width in zip(self._segments(codes), np.diff(self._cuts))
         ]
 
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def nearest(
+        self, queries: np.ndarray, k: int, bounds: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, row and distance of each query's ``k`` nearest rows; the lower row wins a tie.
 
         Each step widens the radius of one segment by a bit. After step ``t``, a code not yet seen
         differs in more than ``t`` bits, so a query is finished once its k-th distance is within it.
+        Rows beyond a query's bound are not looked for.
         """
         n, words, segments = len(self._words), _words(queries), self._segments(queries)
         k = min(k, n)
-        # A find is ranked by distance * n + row. The lists start with finds too far to be real.
-        best = np.tile((self._bits + 1) * n + np.arange(k), (len(queries), 1))
+        bounds = np.full(len(queries), self._bits) if bounds is None else bounds.astype(np.int64)
+        # A find is ranked by distance * n + row. The lists start with finds just beyond the bounds.
+        best = (bounds[:, None] + 1) * n + np.arange(k)
         span, searching, step = (self._bits + 2) * n, np.arange(len(queries)), 0
         while len(searching):
             radius, segment = divmod(step, len(segments))
@@ -144,9 +171,10 @@ class MultiIndex:
                 merged = np.union1d(earlier, asker[better] * span + finds[better])
                 firsts = np.searchsorted(merged, improved * span)
                 best[improved] = merged[firsts[:, None] + np.arange(k)] % span
-            searching = searching[best[searching, -1] // n > step]
+            searching = searching[np.minimum(best[searching, -1] // n, bounds[searching]) > step]
             step += 1
-        return np.repeat(np.arange(len(queries)), k), best.ravel() % n, best.ravel() // n
+        real = best // n <= bounds[:, None]
+        return np.nonzero(real)[0], best[real] % n, best[real] // n
 
     def _segments(self, codes: np.ndarray) -> list[np.ndarray]:
         bits = np.unpackbits(codes, axis=1)

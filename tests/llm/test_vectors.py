@@ -81,6 +81,16 @@ def test_the_index_finds_what_a_full_scan_finds(rows, width, k):
     assert distances.tolist() == np.take_along_axis(all_distances, nearest, 1).ravel().tolist()
 
 
+def test_a_bound_from_other_shards_ends_the_search_early(monkeypatch):
+    chance = np.random.default_rng(1)
+    codes = chance.integers(256, size=(3000, 8), dtype=np.uint8)
+    index, steps = MultiIndex(codes), []
+    probe = index._probe
+    monkeypatch.setattr(index, "_probe", lambda *step: steps.append(step) or probe(*step))
+    found = index.nearest(codes[:2] ^ np.eye(2, 8, dtype=np.uint8), 10, np.array([0, 3]))
+    assert [column.tolist() for column in found] == [[1], [1], [1]] and len(steps) == 4
+
+
 @pytest.mark.parametrize("session, rows_per_task", [("spark", 2**14), ("cramped", 25)])
 def test_the_search_is_exact_with_ties_and_a_very_common_code(request, session, rows_per_task):
     chance = np.random.default_rng(3)
