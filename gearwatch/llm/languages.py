@@ -21,13 +21,15 @@ from gearwatch.kernels.arrays import lists
 from gearwatch.llm.ragged import offsets_of, owners, ranges, run_offsets, scrambled
 from gearwatch.llm.scripts import SCRIPT_RANGES, Words, script_table, script_words
 from gearwatch.llm.texts import flat_bytes, named, per_text, pieces, whole_text, word_hashes
+from gearwatch.operators.relational import attach_stored
+from gearwatch.staging import stage
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _FEATURE_BITS = 17
 _FEATURES = 2**_FEATURE_BITS
 _LEAST_SCRIPT_SHARE = 0.01
+_LANGUAGES_PER_TALLY = 64
 _SMOOTHING = 0.01
 # No single word counts for more against a candidate, so that a name or a typo starts no span.
 _MOST_EVIDENCE = 8.0
@@ -43,14 +45,27 @@ _RESULT = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.lis
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Half a megabyte per language: ``weights[language, feature]`` is a log-probability, and
-    ``writes[language, script]`` tells whether the language is a candidate for the script.
+    """Eight bytes for each feature that a language was seen with, a megabyte at most.
+
+    The entries from ``offsets[feature]`` on tell the languages that have it, ``holders``, and the
+    ``gains`` in log-probability over those that do not. ``writes[language, script]`` tells whether
+    the language is a candidate for the script.
     """
 
     languages: list[str]
-    weights: np.ndarray
+    offsets: np.ndarray
+    holders: np.ndarray
+    gains: np.ndarray
     writes: np.ndarray
 
+    def weights(self, features: np.ndarray) -> np.ndarray:
+        """The gains of distinct ``features``, with a row per language."""
+        sizes = np.diff(self.offsets)[features]
+        entries = ranges(self.offsets[features], sizes)
+        weights = np.zeros((len(self.languages), len(features)), np.float32)
+        weights[self.holders[entries], owners(sizes)] = self.gains[entries]
+        return weights
+
 
 def fit_languages(
     docs: DataFrame,
@@ -58,36 +73,39 @@ def fit_languages(
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Learn from the rows that have a language, of which there may be ``MAX_LANGUAGES``.
+    """Learn from the rows that have a language, of which there may be any number.
 
     Of a language with more than ``documents_per_language`` rows, about so many whole texts are
     drawn by their hash; ``None`` takes all. A language whose texts have no letter is not learned.
+    A repeated row counts each time, and an empty table gives a model without languages.
     """
     labelled = docs.select(
         named(lang_col).cast("string").alias("lang"), whole_text(text_col).alias("text")
     ).where("lang IS NOT NULL AND text != ''")
     draw = F.xxhash64("text") / 2.0**64 + 0.5
-    census = labelled.groupBy("lang").agg(F.count("*"), F.min(draw))
-    known = sorted(census.limit(MAX_LANGUAGES + 1).collect())
-    if len(known) > MAX_LANGUAGES:
-        raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} languages")
-    names = [name for name, _, _ in known]
-    index = F.array_position(F.lit(names).cast("array<string>"), F.col("lang")).cast("int") - 1
-    if known and documents_per_language is not None:
-        shares = [max(documents_per_language / n, lowest) for _, n, lowest in known]
-        labelled = labelled.where(draw <= F.get(F.lit(shares), index))
-
-    totals = _feature_counts(labelled.select(index.alias("language"), "text")).toArrow()
-    language, feature, n = (column.to_numpy() for column in totals.columns)
-    counts = np.zeros((len(names), _FEATURES + len(SCRIPT_RANGES)), np.float32)
-    counts[language, feature] = n
-    learned = np.flatnonzero(counts.any(axis=1))
-    features, scripts = (
-        part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts[learned], [_FEATURES])
-    )
-    everywhere = (features.sum(axis=0) + 1 / _FEATURES) / (len(learned) + 1)
-    weights = np.log((1 - _SMOOTHING) * features + _SMOOTHING * everywhere)
-    return LanguageModel([names[i] for i in learned], weights, scripts >= _LEAST_SCRIPT_SHARE)
+    if documents_per_language is not None:
+        share = F.greatest(documents_per_language / F.count("*"), F.min(draw)).alias("share")
+        census = stage(labelled.groupBy("lang").agg(share, F.count("*").alias("n")))
+        labelled = attach_stored(labelled, census, ["lang"], counted="n")
+        labelled = labelled.where(draw <= F.col("share"))
+
+    totals = _feature_counts(labelled.select("lang", "text")).toArrow()
+    totals = totals.sort_by([("feature", "ascending"), ("lang", "ascending")])
+    names = totals["lang"].unique().sort()
+    language = pc.index_in(totals["lang"], names).to_numpy()
+    feature, n = (column.to_numpy() for column in totals.columns[1:])
+    # Words and n-grams make up one whole, and scripts another.
+    is_script = feature >= _FEATURES
+    shares = n / np.bincount(2 * language + is_script, n)[2 * language + is_script]
+    writes = np.zeros((len(names), len(SCRIPT_RANGES)), bool)
+    common = is_script & (shares >= _LEAST_SCRIPT_SHARE)
+    writes[language[common], feature[common] - _FEATURES] = True
+
+    language, feature, shares = (values[~is_script] for values in (language, feature, shares))
+    everywhere = (np.bincount(feature, shares, _FEATURES) + 1 / _FEATURES) / (len(names) + 1)
+    gains = np.log1p((1 - _SMOOTHING) * shares / (_SMOOTHING * everywhere[feature]))
+    offsets = offsets_of(np.bincount(feature, minlength=_FEATURES))
+    return LanguageModel(names.to_pylist(), offsets, language, gains.astype(np.float32), writes)
 
 
 def identify(text: Column | str, model: LanguageModel, switch_penalty: float = 12.0) -> Column:
@@ -187,26 +205,35 @@ def _feature_counts(labelled: DataFrame) -> DataFrame:
         counts[_FEATURES:] = np.bincount(words.scripts, minlength=len(SCRIPT_RANGES))
         return counts.astype(np.int64)
 
+    def emptied(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while totals:
+            lang, counts = totals.popitem()
+            seen = np.flatnonzero(counts)
+            columns = [pa.repeat(lang, len(seen)), seen, counts[seen]]
+            yield pa.record_batch(columns, ["lang", "feature", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(int)
         for batch in batches:
-            for language in batch["language"].unique().to_pylist():
-                texts = batch["text"].filter(pc.equal(batch["language"], language))
-                totals[language] += sum(counts_in(texts[piece]) for piece in pieces(texts))
-        for language, counts in totals.items():
-            seen = np.flatnonzero(counts)
-            columns = [np.full(len(seen), language), seen, counts[seen]]
-            yield pa.record_batch(columns, ["language", "feature", "n"])
+            for lang in batch["lang"].unique().to_pylist():
+                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+                totals[lang] += sum(counts_in(texts[piece]) for piece in pieces(texts))
+                if len(totals) >= _LANGUAGES_PER_TALLY:
+                    yield from emptied(totals)
+        yield from emptied(totals)
 
-    partial = labelled.mapInArrow(count, "language long, feature long, n long")
-    return partial.groupBy("language", "feature").sum("n")
+    partial = labelled.mapInArrow(count, "lang string, feature long, n long")
+    return partial.groupBy("lang", "feature").sum("n")
 
 
 def _word_scores(words: Words, model: LanguageModel) -> np.ndarray:
     """Per language and word, the log-likelihood relative to the word's best language."""
     whole, grams, offsets = _features(words.spellings.dictionary)
-    by_letter = sum(model.weights.take(gram, axis=1) for gram in grams) / len(grams)
-    scores = model.weights.take(whole, axis=1) + np.add.reduceat(by_letter, offsets[:-1], axis=1)
+    present = np.zeros(_FEATURES, bool)
+    present[np.concatenate([whole, *grams])] = True
+    weights, column = model.weights(np.flatnonzero(present)), present.cumsum() - 1
+    by_letter = sum(weights.take(column[gram], axis=1) for gram in grams) / len(grams)
+    scores = weights.take(column[whole], axis=1) + np.add.reduceat(by_letter, offsets[:-1], axis=1)
 
     spelling = words.spellings.indices.to_numpy()
     scripts = np.empty(len(whole), np.int8)

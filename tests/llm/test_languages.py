@@ -70,6 +70,39 @@ def test_a_model_without_languages_determines_nothing(spark):
     assert keep_identified(texts_table(spark, [(1, "word")]), model).count() == 1
 
 
+def test_a_thousand_mistyped_labels_take_little_room_and_do_no_harm(spark, training):
+    chance = random.Random(7)
+    typos = [(" ".join(prose(chance, 3)), f"typo {n}") for n in range(1000)]
+    labelled = training.select("text", "lang").union(spark.createDataFrame(typos, LABELLED))
+    model, truth = fit_languages(labelled), [*SYLLABLES] * 5
+    assert len(model.languages) == 1004 and model.gains.nbytes < 2**19
+    texts = [" ".join(prose(chance, 50, lang)) for lang in truth]
+    assert [found.lang for found in values_of(spark, texts, identify("text", model))] == truth
+
+
+def test_the_score_of_a_word_is_its_naive_bayes_probability(spark):
+    def grams(word):
+        padded = f" {word} "
+        return [padded[i - (n > 1) :][:n] for i in range(1, len(word) + 1) for n in (1, 2, 3)]
+
+    texts = {"x": "ab abc cab ba", "y": "ab bca ac ac"}
+    features = {lang: [f for w in texts[lang].split() for f in [(w,), *grams(w)]] for lang in texts}
+
+    def likelihood(lang, word):
+        def chance(feature):
+            shares = {name: own.count(feature) / len(own) for name, own in features.items()}
+            return 0.99 * shares[lang] + 0.01 * (sum(shares.values()) + 2**-17) / 3
+
+        return chance((word,)) * np.prod([chance(gram) for gram in grams(word)]) ** (1 / 3)
+
+    model = fit_languages(spark.createDataFrame([(t, lang) for lang, t in texts.items()], LABELLED))
+    words = ["ab", "bc", "aca", "cb"]
+    for word, found in zip(words, values_of(spark, words, identify("text", model))):
+        odds = {lang: likelihood(lang, word) for lang in texts}
+        assert odds[found.lang] == max(odds.values())
+        assert found.score == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-5)
+
+
 def test_no_path_is_better_than_the_one_found():
     chance = np.random.default_rng(5)
     offsets = np.cumsum([0, *chance.integers(0, 7, 60)])
