@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gearwatch.functions.literals import double
 from gearwatch.llm.texts import named
 from gearwatch.operators.ordering import with_position
 from gearwatch.operators.relational import aggregate, attach_stored
@@ -92,21 +93,24 @@ def with_closest_draws(
     size: Column,
     draws: int = 64,
     seed: int = 0,
+    tolerance: float = 0.01,
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
-    """``rates`` with the ``draw``, out of so many, that takes each source nearest to its target.
+    """``rates`` with each source's first ``draw`` that misses its target by no more than the share
+    ``tolerance``, or else with the nearest of so many draws.
 
-    A single draw of the extra copies misses by far where a few long documents hold much of a
-    source; the best of n misses about n times less. The price is that a document too long for any
-    close draw no longer has its even chance. Ties go to the lower draw, and a null size counts as
-    0. ``mix`` must be given the same ``seed``.
+    A large source keeps draw 0, the plain one. That misses by far where a few long documents hold
+    much of a source; the best of n misses about n times less. The price is that a document too long
+    for any close draw is never given its extra copy, or always. Ties go to the lower draw, and a
+    null size counts as 0. ``mix`` must be given the same ``seed``.
     """
     if not 1 <= draws <= MAX_DRAWS:
         raise ValueError(f"draws must lie between 1 and {MAX_DRAWS}, got {draws}")
     rows = _with_rates(docs, size.alias("size"), rates, seed, id_col, source_col).drop("draw")
     tried = rows.selectExpr("*", f"explode(sequence(0, {draws - 1})) AS draw")
-    miss = f"round(abs(coalesce(sum(size * ({_COPIES})), 0) - max(target)), 3) AS miss"
+    apart = f"abs(coalesce(sum(size * ({_COPIES})), 0) - max(target))"
+    miss = f"round(greatest({apart}, {double(tolerance)} * max(target)), 3) AS miss"
     misses = aggregate(tried, [*_SOURCE_KEY, "draw"], miss)
     closest = aggregate(misses, _SOURCE_KEY, "min(struct(miss, draw)).draw AS draw")
     keyed = rates.drop("draw").select("*", *_source_key(F.col("source")))

@@ -25,7 +25,8 @@ WITH sized AS (
     FROM sized JOIN targets ON sized.source IS NOT DISTINCT FROM targets.source,
          range(64) AS draws(draw)
 ), missed AS (
-    SELECT *, round(abs(sum(size * copies) OVER (PARTITION BY source, draw) - target), 3) AS miss
+    SELECT *, abs(sum(size * copies) OVER (PARTITION BY source, draw) - target) AS apart,
+           round(greatest(apart, 0.01 * target), 3) AS miss
     FROM tried
 )
 SELECT doc_id, size, source_size, target, size * copies AS taken, copies FROM missed
