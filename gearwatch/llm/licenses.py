@@ -8,6 +8,7 @@ spans. Words are runs of ASCII letters, digits and non-ASCII characters, with A-
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from pathlib import Path
@@ -41,6 +42,33 @@ NOTICES = {
     "mozilla public license version 2": "mpl-2",
 }
 
+# SPDX identifiers, without endings such as "-only", with their labels.
+SPDX_TAGS = {
+    "AGPL": "agpl",
+    "Apache-2.0": "apache-2",
+    "BSD-2-Clause": "bsd-2",
+    "BSD-3-Clause": "bsd-3",
+    "CC0-1.0": "cc0",
+    "GFDL": "gfdl",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "ISC": "isc",
+    "LGPL": "lgpl",
+    "MIT": "mit",
+    "MPL-1.1": "mpl-1",
+    "MPL-2.0": "mpl-2",
+}
+
+# The phrases that tell a standard header from others with the same boilerplate.
+_MARKS = {
+    "agpl.txt": ("affero general public license",),
+    "apache-2.txt": ("apache license version 2",),
+    "gpl-2.txt": ("the gnu general public license", "version 2 of"),
+    "gpl-3.txt": ("the gnu general public license", "version 3 of"),
+    "lgpl.txt": ("lesser general public license",),
+    "mpl-2.txt": ("mozilla public license v 2",),
+}
+
 _SPAN = {
     "template": pa.string(),
     "label": pa.string(),
@@ -49,17 +77,24 @@ _SPAN = {
     "template_start": pa.int64(),
     "template_end": pa.int64(),
     "coverage": pa.float64(),
+    "confidence": pa.float64(),
 }
 _RESULT = pa.struct({"n_words": pa.int64(), "spans": pa.list_(pa.struct(_SPAN))})
 
 
 class Template(NamedTuple):
-    """A licence's wording. An ``exact`` one counts only where all its words stand in a row."""
+    """A licence's wording. An ``exact`` one counts only where all its words stand in a row.
+
+    Any other counts only where its ``marks``, phrases of its text, are matched. ``weight`` is how
+    sure the whole wording makes it that the licence applies.
+    """
 
     name: str
     label: str
     text: str
     exact: bool = False
+    marks: Sequence[str] = ()
+    weight: float = 1.0
 
 
 class _Chain(NamedTuple):
@@ -72,10 +107,18 @@ class _Chain(NamedTuple):
 
 
 def standard_templates() -> list[Template]:
-    """``NOTICES``, and the texts or standard headers of common licences."""
-    notices = [Template(phrase, label, phrase, exact=True) for phrase, label in NOTICES.items()]
-    files = sorted(_TEXTS.glob("*.txt"))
-    return notices + [Template(f.name, f.stem, f.read_text(encoding="utf-8")) for f in files]
+    """``NOTICES``, ``SPDX_TAGS``, and the texts and standard headers of common licences."""
+    tags = {f"SPDX-License-Identifier: {name}": label for name, label in SPDX_TAGS.items()}
+    return [
+        *(Template(text, label, text, exact=True, weight=0.5) for text, label in NOTICES.items()),
+        *(Template(text, label, text, exact=True, weight=0.9) for text, label in tags.items()),
+        *map(_from_file, sorted(_TEXTS.glob("*.txt"))),
+    ]
+
+
+def _from_file(file: Path) -> Template:
+    label, text = file.name.partition(".")[0], file.read_text(encoding="utf-8")
+    return Template(file.name, label, text, marks=_MARKS.get(file.name, ()))
 
 
 def license_spans(
@@ -87,11 +130,14 @@ def license_spans(
 ) -> Column:
     """A struct of ``n_words`` and ``spans``, the places where the text holds a template.
 
-    Matches of ``min_match`` words with gaps of at most ``max_gap`` form a span if they cover
-    ``min_coverage`` of the template. Where spans of related licences lie on the same words, the
-    best fit stays, and on a tie the earlier template. Exact templates are reported at all their
-    places, overlapping or not. Spans come in the order of the text, with word positions from 0 and
-    exclusive ends.
+    Matches of ``min_match`` words form a span if they cover ``min_coverage`` of the template, with
+    gaps of at most ``max_gap`` words or a tenth of the template. Where spans of related licences
+    lie on the same words, the best fit stays, and on a tie the earlier template. Exact templates
+    are reported at all their places, overlapping or not. Spans come in the order of the text, with
+    word positions from 0 and exclusive ends.
+
+    A span's ``confidence`` is its coverage times its template's weight. It is 0 for a notice inside
+    a licence's text, since licences name one another.
 
     A null or empty text has no words and no spans, and texts of any length are read whole. Rows are
     worked on alone, so repeated rows, empty tables and other columns are no special cases.
@@ -105,6 +151,15 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pc.ascii_lower(texts), _SEPARATORS)
 
 
+def _place(phrase: str, text: str) -> range:
+    """The words of ``text`` that ``phrase`` first stands on."""
+    own, words = (_words(pa.array([each]))[0].to_pylist() for each in (phrase, text))
+    for start in range(len(words)):
+        if words[start : start + len(own)] == own:
+            return range(start, start + len(own))
+    raise ValueError(f"the mark {phrase!r} is not in its template")
+
+
 class _Scanner:
     def __init__(self, templates: list[Template], min_match: int, max_gap: int, coverage: float):
         words, offsets = _words(pa.array([template.text for template in templates], pa.string()))
@@ -115,6 +170,7 @@ class _Scanner:
         coded = words.dictionary_encode()
         tokens = [part.tolist() for part in np.split(coded.indices.to_numpy(), offsets[1:-1])]
         self._vocabulary = coded.dictionary
+        self._marks = [[_place(mark, t.text) for mark in t.marks] for t in templates]
         self._automaton = SuffixAutomaton(tokens, self._shortest)
         self._templates, self._min_match = templates, min_match
         self._max_gap, self._min_coverage = max_gap, coverage
@@ -147,15 +203,23 @@ class _Scanner:
                 notices += [_alone(match) for match in own if match.length == size]
             else:
                 long = [match for match in own if match.length >= min(self._min_match, size)]
-                enough = self._min_coverage * size
-                chains += [c for c in _chains(long, self._max_gap) if c.covered >= enough]
+                linked = _chains(long, max(self._max_gap, size // 10))
+                ample = [c for c in linked if c.covered >= self._min_coverage * size]
+                for mark in self._marks[template]:
+                    ample = _holding(ample, mark, long)
+                chains += ample
 
         chains.sort(key=lambda c: (self._sizes[c.template] - 2 * c.covered, c.template, c.start))
-        found = sorted([*notices, *_unshadowed(chains)], key=lambda c: (c.start, c.template))
-        return [
-            (*self._templates[c.template][:2], *c[1:-1], c.covered / self._sizes[c.template])
-            for c in found
-        ]
+        in_text = bytearray(max((span.end for span in notices + chains), default=0))
+        found = [(chain, False) for chain in _unshadowed(chains, in_text)]
+        found += [(notice, in_text[notice.start]) for notice in notices]
+        found.sort(key=lambda entry: (entry[0].start, entry[0].template))
+        return [self._span(*entry) for entry in found]
+
+    def _span(self, chain: _Chain, is_quoted: bool) -> tuple:
+        template = self._templates[chain.template]
+        coverage = chain.covered / self._sizes[chain.template]
+        return *template[:2], *chain[1:-1], coverage, 0 if is_quoted else coverage * template.weight
 
 
 def _alone(match: Match) -> _Chain:
@@ -180,9 +244,15 @@ def _chains(matches: list[Match], max_gap: int) -> list[_Chain]:
     return chains
 
 
-def _unshadowed(best_first: list[_Chain]) -> Iterator[_Chain]:
-    """The chains that do not lie mostly on the words of better ones."""
-    taken = bytearray(max((chain.end for chain in best_first), default=0))
+def _holding(chains: list[_Chain], mark: range, matches: list[Match]) -> list[_Chain]:
+    """The chains within which a match runs over the words ``mark`` of the template."""
+    spans = map(_alone, matches)
+    ends = [s.end for s in spans if s.template_start <= mark.start and mark.stop <= s.template_end]
+    return [chain for chain in chains if bisect(ends, chain.start) < bisect(ends, chain.end)]
+
+
+def _unshadowed(best_first: list[_Chain], taken: bytearray) -> Iterator[_Chain]:
+    """The chains that do not lie mostly on the words of better ones, which are marked ``taken``."""
     for chain in best_first:
         length = chain.end - chain.start
         if 2 * taken.count(1, chain.start, chain.end) < length:

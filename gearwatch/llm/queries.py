@@ -1,7 +1,8 @@
 """Ready-made corpus queries: ``query(spark, data_dir)`` returns a DataFrame.
 
-``data_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality) and ``embeddings`` (vec_id, embedding, label). Every query reads its whole table.
+``data_dir`` holds the Parquet tables ``documents`` (doc_id, text, lang, source, n_chars),
+``labels`` (doc_id, quality) and ``embeddings`` (vec_id, embedding, label). Every query reads its
+whole tables.
 """
 
 from __future__ import annotations
@@ -95,7 +96,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences, and the places of three plain notices, the base phrases.
 
-    ``score`` is the largest share of a licence's template that the document covers.
+    Other licences that a licence's own text names give no label. ``score`` is 0.5 for a mere
+    mention, 0.9 for an SPDX tag, and for a header or a whole text the share of it that is there.
     """
 
     def label_list(spans: Column) -> Column:
@@ -111,8 +113,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(base.first_word).alias("first_word"),
         F.array_max(base.first_word).alias("last_word"),
         label_list(base).alias("base_labels"),
-        label_list(spans).alias("labels"),
-        F.coalesce(F.array_max(spans.coverage), F.lit(0.0)).alias("score"),
+        label_list(F.concat(base, F.filter(spans, lambda s: s.confidence > 0))).alias("labels"),
+        F.coalesce(F.array_max(spans.confidence), F.lit(0.0)).alias("score"),
     )
 
 

@@ -1,14 +1,16 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gearwatch.llm.licenses import Template, license_spans, standard_templates
+from gearwatch.llm.licenses import NOTICES, Template, license_spans, standard_templates
+from gearwatch.llm.queries import BASE_PHRASES, license_scan
 from gearwatch.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.corpus import edited, prose, values_of
+from tests.llm.corpus import edited, prose, texts_table, values_of
 
-TEXTS = {template.label: template.text for template in standard_templates() if not template.exact}
+TEXTS = {template.name: template.text for template in standard_templates() if not template.exact}
 TOKENS = st.lists(st.integers(0, 2), max_size=14)
 
 
@@ -56,14 +58,14 @@ def test_notices_are_found_at_all_their_places(spark):
 def test_each_licence_text_is_told_from_its_relatives(spark):
     filler = " ".join(prose(random.Random(2), 50))
     texts = [f"{filler}\n" + text.replace("\n", "\n * ") + filler for text in TEXTS.values()]
-    for (label, text), found in zip(TEXTS.items(), values_of(spark, texts, license_spans("text"))):
+    for (name, text), found in zip(TEXTS.items(), values_of(spark, texts, license_spans("text"))):
         size = len(words_of(text))
         whole = [span[1:] for span in found.spans if span.template.endswith(".txt")]
-        assert whole == [(label, 50, 50 + size, 0, size, 1.0)]
+        assert whole == [(name.split(".")[0], 50, 50 + size, 0, size, 1.0, 1.0)]
 
 
 def test_matches_are_chained_over_edits_but_not_out_of_order(spark):
-    chance, words = random.Random(3), [word.decode() for word in words_of(TEXTS["mit"])]
+    chance, words = random.Random(3), [word.decode() for word in words_of(TEXTS["mit.txt"])]
     reworded = edited(chance, words[:80], 4) + prose(chance, 15) + words[90:]
     backwards = [word for start in range(160, -1, -20) for word in words[start : start + 20]]
     texts = [" ".join(each) for each in (reworded, words * 2, words[:60], backwards)]
@@ -79,3 +81,34 @@ def test_own_templates_overlapping_places_and_empty_tables(spark):
     assert [span.first_word for span in values_of(spark, ["La la la"], own)[0].spans] == [0, 1]
     assert values_of(spark, [None, ""], own) == [(0, [])] * 2
     assert values_of(spark, [], own) == []
+
+
+def test_labels_are_not_misled_by_boilerplate_or_by_licences_that_name_others(spark, tmp_path):
+    # Headers of made-up licences that borrow the wording of real ones.
+    borrowed = [
+        TEXTS["apache-2.txt"].replace("Apache License, Version 2.0", "Example License, Version 7"),
+        TEXTS["gpl-3.txt"].replace("version 3", "version 1"),
+    ]
+    cases = {text: (name.split(".")[0], 1.0) for name, text in TEXTS.items()}
+    cases |= dict.fromkeys(borrowed, ("", 0.0)) | {
+        "// SPDX-License-Identifier: GPL-3.0-only": ("gpl-3", 0.9),
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ("lgpl", 0.9),
+        "a talk about the GNU Affero General Public License": ("agpl", 0.5),
+        TEXTS["mpl-2.full.txt"] + "Pictures: CC BY-SA": ("cc-by-sa,mpl-2", 1.0),
+    }
+    texts_table(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(license_scan(spark, str(tmp_path)).collect())
+    assert [(row.labels, row.score) for row in found] == list(cases.values())
+
+
+def test_the_base_columns_of_the_query_equal_a_plain_search(spark, smallest_tables):
+    expected = []
+    for doc in pq.read_table(f"{smallest_tables}/documents.parquet").to_pylist():
+        words, places = words_of(doc["text"]), []
+        for phrase, own in zip(BASE_PHRASES, map(words_of, BASE_PHRASES)):
+            places += [(at, phrase) for at in range(len(words)) if words[at : at + len(own)] == own]
+        starts = [end([at for at, _ in places], default=None) for end in (min, max)]
+        labels = ",".join(sorted({NOTICES[phrase] for _, phrase in places}))
+        expected.append((doc["doc_id"], len(words), len(places), *starts, labels))
+    found = sorted(row[:6] for row in license_scan(spark, smallest_tables).collect())
+    assert found == sorted(expected) and any(row[2] for row in found)
