@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from gearwatch.kernels.arrays import row_lists
 from gearwatch.llm.ragged import portions, run_offsets
 from gearwatch.llm.texts import cut, flat_bytes, named
-from gearwatch.staging import stage, tidy
+from gearwatch.staging import discard, stage, tidy
 
 _VALUES_PER_STEP = 2**21
 
@@ -82,7 +82,9 @@ def cluster_vectors(
         moved = _means(matrix, storage, centroids)
         if (moved == centroids).all():
             break
-        matrix, centroids = stage(_measured(matrix, storage, centroids, moved)), moved
+        updated = stage(_measured(matrix, storage, centroids, moved))
+        discard(matrix)
+        matrix, centroids = updated, moved
     return Clustering(matrix.selectExpr("id AS vec_id", "cluster", "distance"), centroids)
 
 

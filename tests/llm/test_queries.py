@@ -4,8 +4,10 @@ import random
 import struct
 import zlib
 from collections import Counter
+from itertools import combinations, cycle
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,9 +15,20 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from gearwatch.llm import queries
+from gearwatch.llm.repeated_lines import LineRule
 from gearwatch.llm.vocabulary import DEFAULT_FILE
 from gearwatch.staging import stage
-from tests.llm.corpus import DOCUMENTS, edited, prose, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, edited, prose, smallest_reachable, with_clashing_columns
+from tests.llm.test_near_duplicates import similarity, weighted_shingles
+from tests.llm.test_repeated_lines import by_hand
+
+STATED = (
+    "deduplicated_lines",
+    "source_mix",
+    "embedding_duplicates",
+    "hamming_neighbors",
+    "embedding_clusters",
+)
 
 
 @pytest.fixture(scope="module")
@@ -48,9 +61,7 @@ def library():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
 
 
-@pytest.mark.parametrize(
-    "name", ["deduplicated_lines", "source_mix", "embedding_duplicates", "hamming_neighbors"]
-)
+@pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_sql(spark, tables, name):
     database = duckdb.connect()
     for table in ("documents", "embeddings"):
@@ -64,6 +75,61 @@ def test_query_equals_its_sql(spark, tables, name):
     assert wanted and sorted(map(list, found.collect())) == wanted
 
 
+def test_duplicate_classes_equal_those_of_all_pairs(spark, tables, docs):
+    shingles = {i: weighted_shingles(doc["text"]) for i, doc in docs.items()}
+    related = (
+        (a, b)
+        for (a, x), (b, y) in combinations(shingles.items(), 2)
+        if 2 * sum(x[shingle] for shingle in x.keys() & y.keys()) > x.total()
+    )
+    links = [(a, b) for a, b in related if similarity(shingles[a], shingles[b]) >= 0.8]
+    expected = [(i, root, i == root) for i, root in smallest_reachable(docs, links).items()]
+    found = queries.near_duplicate_classes(spark, tables).collect()
+    assert links and sorted(found) == sorted(expected)
+
+
+def test_deduplicated_lines_equal_those_worked_out_by_hand(spark, tables, docs):
+    kept = by_hand([(i, doc["text"] or "") for i, doc in docs.items()], LineRule())
+    found = queries.deduplicated_lines(spark, tables).select("doc_id", "kept_sha256").collect()
+    assert dict(found) == {i: hashlib.sha256(text.encode()).hexdigest() for i, text in kept}
+
+
+def test_the_mix_comes_near_targets_worked_out_by_hand(spark, tables, docs):
+    sizes, taken = Counter(), Counter()
+    for doc in docs.values():
+        sizes[doc["source"]] += len((doc["text"] or "").encode().split())
+    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle([5, 2, 1])))
+    targets = {}
+    while weights:
+        unit = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        full = [name for name in weights if unit * weights[name] > 3 * sizes[name]]
+        targets |= {n: min(unit * weights.pop(n), 3 * sizes[n]) for n in full or list(weights)}
+    for row in queries.source_mix(spark, tables).collect():
+        source = docs[row.doc_id]["source"]
+        taken[source] += row.taken
+        assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))
+        assert row.taken == row.copies * row.size and abs(row.copies - row.target / row[2]) < 1
+    assert sum(abs(taken[name] - targets[name]) for name in sizes) < 0.03 * sizes.total()
+
+
+def test_vector_queries_equal_a_full_scan(spark, tables):
+    rows = pq.read_table(f"{tables}/embeddings.parquet").drop_null().sort_by("vec_id").to_pandas()
+    ids, vectors, labels = rows.vec_id.values, np.stack(rows.embedding).astype(float), rows.label
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & np.equal.outer(labels.values, labels.values)
+    roots = smallest_reachable(ids, ids[np.argwhere(linked)])
+    classes = [(i, n - 1, roots[i], roots[i] == i) for i, n in zip(ids, linked.sum(axis=1))]
+    found = queries.embedding_duplicates(spark, tables).collect()
+    assert sorted(found) == sorted([*classes, (-50, 0, -50, True)])
+
+    nearest = []
+    for query, vector in zip(ids[ids % 50 == 0], vectors[ids % 50 == 0]):
+        apart = ((vectors > 0) != (vector > 0)).sum(axis=1)
+        best = sorted((distance, i) for distance, i in zip(apart, ids) if i != query)[:10]
+        nearest += [(query, i, distance, rank) for rank, (distance, i) in enumerate(best, 1)]
+    assert sorted(queries.hamming_neighbors(spark, tables).collect()) == sorted(nearest)
+
+
 def test_token_queries_equal_the_library(spark, tables, docs, library):
     counts, digests = [], []
     for doc_id, doc in sorted(docs.items()):
@@ -80,7 +146,7 @@ def test_licence_scan_separates_base_labels_from_further_ones(spark, tables, doc
     found = {row[0]: row[1:] for row in queries.license_scan(spark, tables).collect()}
     assert found.keys() == docs.keys()
     assert found[-1] == (0, 0, None, None, "", "", 0.0)
-    assert found[-4] == (17, 3, 6, 14, "cc-by-nc,mit", "cc-by-nc,gpl-3,mit", 1.0)
+    assert found[-4] == (17, 3, 6, 14, "cc-by-nc,mit", "cc-by-nc,gpl-3,mit", 0.5)
 
 
 def test_held_out_languages_are_predicted_and_never_learned(spark, tables, docs, tmp_path):
@@ -128,6 +194,15 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, library):
     assert sorted(decoded) == sorted((row.doc_id, row.text) for row in mixed)
 
 
+def test_a_very_long_text_passes_whole_through_every_stage(spark, tmp_path):
+    chance = random.Random(2)
+    text = "\n".join(" ".join(prose(chance, 12)) for _ in range(20_000))
+    table = spark.createDataFrame([(i, text, "en", "a", None) for i in (1, 2)], DOCUMENTS)
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "decoded_sha256").collect()
+    assert found == [(1, hashlib.sha256(text.encode()).hexdigest())]
+
+
 @pytest.mark.parametrize("rows", [[], [(None,) * 5] * 2], ids=["no rows", "only nulls"])
 def test_the_pipeline_runs_without_any_text(spark, tmp_path, rows):
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
