@@ -48,6 +48,8 @@ _STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.pollingDelay": "50ms",
+    # Every row that is handed to Python may bring a whole cell with it.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 256,
 }
 
 
@@ -67,7 +69,7 @@ class ResidentModel:
         if self.query and self.query.isActive:
             return
         store = ModelStore(self._folder / "tree")
-        if store.latest():
+        if store.latest() and self._folder.file("checkpoint").exists():
             self.query = self._start(store.require().manifest["partitions"])
         else:
             self._seed(store)

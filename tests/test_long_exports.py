@@ -17,7 +17,7 @@ from gearwatch.sources.tables import read_table
 from tests.comparing import assert_same_rows, stated_result
 
 CONTENTS = [
-    "﻿head\r\n\n点検\r\r\n﻿a\rb\n".encode() + b"x" * 90 + b"\n\xff\xc3\nno end\r",
+    "\ufeffhead\r\n\n点検\r\r\n\ufeffa\rb\n".encode() + b"x" * 90 + b"\n\xff\xc3\nno end\r",
     b"",
     b"\n",
     b"one\ntwo\n",
@@ -44,7 +44,7 @@ def plain_lines(file_no: int, content: bytes) -> list[tuple]:
     texts = [re.sub(rb"\r?\n\Z", b"", line).decode(errors="replace") for line in raw]
     offsets = accumulate(map(len, raw), initial=0)
     return [
-        (file_no, n, offset, text if n > 1 else text.removeprefix("﻿"))
+        (file_no, n, offset, text if n > 1 else text.removeprefix("\ufeff"))
         for n, (offset, text) in enumerate(zip(offsets, texts), 1)
     ]
 
