@@ -27,7 +27,7 @@ ODD_TEXTS = [
     "ends with a blank ",
     "  two   and\tmore \n\n blanks  ",
     "it's <|endoftext|> <s></s> <unk> <0x41>",
-    "点検 \U0001f32c️ ﬁ é \0 ﻿",
+    "点検 \U0001f32c\ufe0f ﬁ e\u0301 \0 \ufeff",
     "holds the ▁ mark",
     " " * 100 + "x" * 5000,
 ]
