@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
 import numpy as np
 
@@ -19,10 +22,10 @@ from gearwatch.kernels.nearest import nearest
 
 _TIE_STEP = 10.0**-TIE_DECIMALS
 _VANTAGE_POINTS = 24
-_LEAF_POINTS = 96
+_BINS = 16
+_LEAF_POINTS = 144
 _QUERY_BATCH = 4096
-# Rows worked on at a time, so that intermediate arrays stay in the processor's cache.
-_MEASURE_ROWS = 256
+_PAIRS_PER_STEP = 512
 
 
 @dataclass(frozen=True)
@@ -49,116 +52,142 @@ class Space:
         return nearest(queries, points, k, self.power, radius)
 
 
-class _MeasuredSpace(Space, ABC):
-    """A distance that cannot be told from the coordinates, so that each leaf in reach is measured.
+class _ScreenedSpace(Space, ABC):
+    """A distance that cannot be told from the coordinates. The leaves in reach are screened by a
+    matrix product, and the pairs that pass are measured.
 
     Distances under the step at which they are compared count as 0.
     """
 
     @abstractmethod
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Distances of vectors whose components lie along the first axis; the others broadcast."""
+        """Distances of vectors that lie along the last axis; the other axes broadcast."""
 
-    def all_pairs(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-        return self.between(queries.T[:, :, None], np.ascontiguousarray(points.T)[:, None, :])
+    @abstractmethod
+    def screen(self, points: np.ndarray) -> tuple[Callable[[np.ndarray], np.ndarray], np.ndarray]:
+        """What makes rows of queries, and rows of ``points``, whose products exceed no distance."""
 
     def nearest(
         self, queries: np.ndarray, points: np.ndarray, k: int, radius: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
         frame, k = self.frame(points), min(k, len(points))
         radius = np.full(len(queries), np.inf) if radius is None else radius
-        placed = self.place(points, frame)
+        placed, (operands_of, columns) = self.place(points, frame), self.screen(points)
         leaves = [
-            region.members[start : start + _LEAF_POINTS]
+            region.members[lot]
             for region in divide(placed, _LEAF_POINTS)
-            for start in range(0, len(region.members), _LEAF_POINTS)
+            for lot in _lots(len(region.members), _LEAF_POINTS)
         ]
         low = np.array([placed[members].min(axis=0) for members in leaves])
         high = np.array([placed[members].max(axis=0) for members in leaves])
 
         neighbors, distances = np.empty((len(queries), k), int), np.empty((len(queries), k))
-        for start in range(0, len(queries), _QUERY_BATCH):
-            batch = slice(start, start + _QUERY_BATCH)
-            apart = gaps(self.place(queries[batch], frame), low, high, self.power)
-            found = neighbors[batch] = self._search(
-                queries[batch], points, leaves, apart, k, radius[batch]
-            )
-            distances[batch] = self.between(queries[batch].T[:, :, None], points.T[:, found])
+        for batch in _lots(len(queries), _QUERY_BATCH):
+            asked = queries[batch]
+            best, operands = _Best(self, asked, points, k, radius[batch]), operands_of(asked)
+            for rows, leaf in best.visits(gaps(self.place(asked, frame), low, high, self.power)):
+                screened = operands[rows] @ columns[leaves[leaf]].astype(operands.dtype).T
+                best.offer(rows, leaves[leaf], screened)
+            neighbors[batch] = best.neighbors()
+            distances[batch] = self.between(asked[:, None], points[neighbors[batch]])
         return neighbors, distances * (distances >= _TIE_STEP)
 
-    def _search(
-        self,
-        queries: np.ndarray,
-        points: np.ndarray,
-        leaves: list[np.ndarray],
-        apart: np.ndarray,
-        k: int,
-        radius: np.ndarray,
-    ) -> np.ndarray:
-        """Visit each query's nearest leaf, then the next few, then all that are still in reach.
-
-        A find is one integer that ranks by its rounded distance, then by its row number.
-        """
-        n, nothing = len(points), np.iinfo(np.int64).max
-        best = np.full((len(queries), k), nothing)
+
+class _Best:
+    """Each query's ``k`` best finds: integers that rank by rounded distance, then by row number."""
+
+    _NOTHING = np.iinfo(np.int64).max
+
+    def __init__(
+        self, space: _ScreenedSpace, queries: np.ndarray, points: np.ndarray, k: int, radius
+    ):
+        self._space, self._queries, self._points = space, queries, points
+        self._finds, self._limit = np.full((len(queries), k), self._NOTHING), radius + TIE_MARGIN
+
+    def visits(self, apart: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+        """Queries with a leaf: their nearest, then the next few, then all still in reach."""
         turns = np.searchsorted([1, 4, 16], apart.argsort(axis=0).argsort(axis=0), "right")
-        for turn in np.unique(turns):
-            for members, gap, due in zip(leaves, apart, turns == turn):
-                rows = np.flatnonzero(due)
-                limit = np.minimum(radius[rows], best[rows, -1] // n * _TIE_STEP) + TIE_MARGIN
-                near = gap[rows] <= reach(self.gap_of(limit), 0.0, 0.0)
-                rows, limit = rows[near], limit[near]
-                for start in range(0, len(rows), _MEASURE_ROWS):
-                    lot = slice(start, start + _MEASURE_ROWS)
-                    measured = self.all_pairs(queries[rows[lot]], points[members])
-                    within = measured <= limit[lot, None]
-                    hit = np.flatnonzero(within.any(axis=1))
-                    measured, asking = measured[hit], rows[lot][hit]
-                    steps = np.rint(measured * (measured >= _TIE_STEP) * 10.0**TIE_DECIMALS)
-                    finds = np.where(within[hit], steps.astype(np.int64) * n + members, nothing)
-                    best[asking] = np.partition(np.hstack([best[asking], finds]), k - 1)[:, :k]
-        best.sort()
-        return np.where(best < nothing, best % n, -1)
+        for turn, leaf in product(np.unique(turns), range(len(apart))):
+            rows = np.flatnonzero(turns[leaf] == turn)
+            near = apart[leaf, rows] <= reach(self._space.gap_of(self._limit[rows]), 0.0, 0.0)
+            if near.any():
+                yield rows[near], leaf
+
+    def offer(self, rows: np.ndarray, members: np.ndarray, at_least: np.ndarray) -> None:
+        (_, k), n = self._finds.shape, len(self._points)
+        hits, columns = np.divmod(np.flatnonzero(at_least <= self._limit[rows, None]), len(members))
+        if not len(hits):
+            return
+        asking, offered, measured = rows[hits], members[columns], np.empty(len(hits))
+        for lot in _lots(len(hits), _PAIRS_PER_STEP):
+            pairs = self._queries.take(asking[lot], 0), self._points.take(offered[lot], 0)
+            measured[lot] = self._space.between(*pairs)
+        steps = np.rint(measured * (measured >= _TIE_STEP) * 10.0**TIE_DECIMALS).astype(np.int64)
+        finds = np.where(measured <= self._limit[asking], steps * n + offered, self._NOTHING)
+
+        rows, counts = np.unique(asking, return_counts=True)
+        new = np.full((len(rows), counts.max()), self._NOTHING)
+        new[np.arange(counts.max()) < counts[:, None]] = finds
+        self._finds[rows] = kept = np.sort(np.hstack([self._finds[rows], new]))[:, :k]
+        self._limit[rows] = np.minimum(self._limit[rows], kept[:, -1] // n * _TIE_STEP + TIE_MARGIN)
+
+    def neighbors(self) -> np.ndarray:
+        return np.where(self._finds < self._NOTHING, self._finds % len(self._points), -1)
 
 
 @dataclass(frozen=True)
-class Canberra(_MeasuredSpace):
+class Canberra(_ScreenedSpace):
     """The sum of ``|a - b| / (|a| + |b|)`` over the components, with 0/0 as 0."""
 
     power: float = math.inf
 
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        total = np.zeros(np.broadcast_shapes(left.shape, right.shape)[1:])
-        term, size = np.empty_like(total), np.empty_like(total)
-        sizes = np.abs(left) + np.finfo(float).tiny, np.abs(right)
-        for a, b, size_a, size_b in zip(left, right, *sizes):
-            np.abs(np.subtract(a, b, out=term), out=term)
-            total += np.divide(term, np.add(size_a, size_b, out=size), out=term)
-        return total
+        return np.einsum("...i->...", _relative_differences(left, right))
 
     def frame(self, points: np.ndarray) -> np.ndarray:
         """Vantage points, each the farthest from those before it."""
         chosen, least = [0], np.full(len(points), np.inf)
         while len(chosen) < _VANTAGE_POINTS:
-            least = np.minimum(least, self.all_pairs(points[chosen[-1:]], points)[0])
+            least = np.minimum(least, self.between(points[chosen[-1]], points))
             chosen.append(int(least.argmax()))
         return points[chosen]
 
     def place(self, vectors: np.ndarray, frame: np.ndarray) -> np.ndarray:
-        return np.ascontiguousarray(self.all_pairs(frame, vectors).T)
+        return np.column_stack([self.between(vantage, vectors) for vantage in frame])
+
+    def screen(self, points: np.ndarray) -> tuple[Callable[[np.ndarray], np.ndarray], np.ndarray]:
+        """A point marks the bin of each component, and a query has its least term per bin."""
+        edges = np.quantile(points, np.linspace(0, 1, _BINS + 1), axis=0, method="nearest").T
+        bins = (points[:, :, None] > edges[:, 1:-1]).sum(axis=2)
+
+        def least_terms(queries: np.ndarray) -> np.ndarray:
+            own = queries[:, :, None]
+            terms = _relative_differences(own, np.clip(own, edges[:, :-1], edges[:, 1:]))
+            # The factor makes up for the rounding of single precision.
+            return (0.999 * terms).astype(np.float32).reshape(len(queries), -1)
+
+        return least_terms, (bins[:, :, None] == np.arange(_BINS)).reshape(len(points), -1)
 
 
 @dataclass(frozen=True)
-class Correlation(_MeasuredSpace):
+class Correlation(_ScreenedSpace):
     """One less the dot product of vectors that have been centred and brought to length 1."""
 
     power: float = 2
 
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return ((left - right) ** 2).sum(axis=0) / 2
-
-    def all_pairs(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-        return 1 - queries @ points.T
+        return np.einsum("...i,...i->...", *[left - right] * 2) / 2
 
     def gap_of(self, distance: np.ndarray) -> np.ndarray:
         return np.sqrt(2 * (distance + TIE_MARGIN))
+
+    def screen(self, points: np.ndarray) -> tuple[Callable[[np.ndarray], np.ndarray], np.ndarray]:
+        return partial(np.insert, obj=0, values=1 - 1e-12, axis=1), np.insert(-points, 0, 1, axis=1)
+
+
+def _relative_differences(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.abs(left - right) / (np.abs(left) + np.finfo(float).tiny + np.abs(right))
+
+
+def _lots(count: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]

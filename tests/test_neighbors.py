@@ -8,10 +8,10 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from gearwatch.kernels import nearest as kernel
+from gearwatch.kernels import spaces
 from gearwatch.kernels.arrays import row_lists
 from gearwatch.kernels.nearest import nearest
 from gearwatch.kernels.probing import search
-from gearwatch.kernels.spaces import Canberra
 from gearwatch.operators.distances import distance_named
 from gearwatch.operators.neighbors import (
     nearest_neighbors,
@@ -229,21 +229,20 @@ def test_the_vantage_point_tree_equals_brute_force(kind):
     vectors = cloud(kind, 2300, dimensions=8)
     apart = plain_distances(vectors[1800:], vectors[:2000], "canberra")
     expected = apart.round(9).argsort(kind="stable")[:, :21]
-    rows, distances = Canberra().nearest(vectors[1800:], vectors[:2000], 21)
+    rows, distances = spaces.Canberra().nearest(vectors[1800:], vectors[:2000], 21)
     assert_array_equal(rows, expected)
     assert_allclose(distances, np.take_along_axis(apart, expected, axis=1), rtol=1e-12)
 
 
-def test_the_vantage_point_tree_passes_over_most_points():
-    compared = []
+def test_the_vantage_point_tree_passes_over_most_points(monkeypatch):
+    vectors, offer, compared = cloud("plain", 20_000), spaces._Best.offer, []
 
-    class Counting(Canberra):
-        def all_pairs(self, queries, points):
-            compared.append(len(queries) * len(points))
-            return super().all_pairs(queries, points)
+    def counting(best, rows, members, at_least):
+        compared.append(at_least.size)
+        offer(best, rows, members, at_least)
 
-    vectors = cloud("plain", 20_000)
-    Counting().nearest(vectors[:2000], vectors, 20)
+    monkeypatch.setattr(spaces._Best, "offer", counting)
+    spaces.Canberra().nearest(vectors[:2000], vectors, 20)
     assert sum(compared) < 0.15 * 2000 * len(vectors)
 
 
