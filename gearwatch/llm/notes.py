@@ -55,6 +55,7 @@ def with_notes(rows: DataFrame, notes: DataFrame, keys: Sequence[str]) -> DataFr
 
     If both have a ``PLACE``, a note belongs to the row that lies there. Otherwise it belongs to the
     rows with its ``keys``, and is joined to them; so it is if Arrow cannot open the shared folder.
+    The notes end with the enclosing ``temporary_stages`` or ``tidy``, so use the result there.
     """
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "notes")
     stored = SharedPath(spark, folder)

@@ -95,7 +95,7 @@ def apply_bitmaps(
         "doc",
         F.expr("bigint(size(lines)) AS n_lines"),
         F.expr("bigint(nvl(array_size(array_remove(goes, false)), 0)) AS n_dropped"),
-        F.coalesce(kept, text).alias("kept_text"),
+        F.when(text.isNotNull(), F.coalesce(kept, text)).alias("kept_text"),
     )
 
 
