@@ -206,7 +206,7 @@ def approx_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @tidy
 def graph_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all nearest training rows at a flat cost per row, found as neighbours' neighbours."""
+    """Nearly all nearest training rows, refined through their neighbours to a measured recall."""
     fitted = _fit(spark, data_dir)
     training, k = fitted.points.where(TRAINING), fitted.settings.n_neighbors
     lists = without_farthest(refined_neighbors(fitted.points, training, TURBINE, k + 1))
