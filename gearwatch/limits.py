@@ -25,6 +25,9 @@ BLOCK_ROWS = Limit("spark.gearwatch.blockRows", 4096)
 # Training points in one cell of the neighbour join.
 CELL_ROWS = Limit("spark.gearwatch.cellRows", 200_000)
 
+# Live rows that one task compares with one cell of a model in the state store.
+QUESTION_ROWS = Limit("spark.gearwatch.questionRows", 50_000)
+
 # Distinct values that an exact quantile buffers for one group.
 QUANTILE_ROWS = Limit("spark.gearwatch.quantileRows", 250_000)
 

@@ -5,6 +5,10 @@ streaming query. From then on that query answers questions: rows that are addres
 their nearest points in it, with the points' fitted values. A row asks its own cell first, and then
 those others that lie within the distance found there, so the result is exact.
 
+A state key is worked on by one task, and a backlog or a drifting turbine may send any number of
+rows to one cell. Such a crowded cell is borrowed instead: the query hands out its points, and its
+rows are spread over as many tasks as they need, each with a copy far smaller than its rows.
+
 Questions leave the state as it is. Each lot has a name of its own, so one that is asked again after
 a stop cannot be mixed up with what is left of the first attempt.
 """
@@ -14,7 +18,7 @@ from __future__ import annotations
 import hashlib
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -28,16 +32,17 @@ from gearwatch.kernels.arrays import extended, matrix
 from gearwatch.kernels.boxes import TIE_DECIMALS
 from gearwatch.kernels.outliers import REACH_FLOOR
 from gearwatch.kernels.spaces import Space
-from gearwatch.limits import BLOCK_ROWS
+from gearwatch.limits import BLOCK_ROWS, QUESTION_ROWS
 from gearwatch.models.density import DensityModel
 from gearwatch.operators.chunks import schema_with
 from gearwatch.operators.distances import distance_named, searchable
 from gearwatch.operators.neighbors import address, grow_cells, pack_vectors
-from gearwatch.operators.relational import aggregate, assign
+from gearwatch.operators.relational import aggregate, assign, attach_stored
 from gearwatch.sources.datasets import OutputFolder
 from gearwatch.sources.model_store import ModelStore
 from gearwatch.staging import remove_with_stages, stage, temporary_stages
 
+_POINTS = ("positions", "fitted")
 _STATE = "positions binary, fitted binary"
 _OFFERS = ("neighbor_pos", "distances", "k_distances", "densities")
 _POINTS_PER_PARTITION = 4_000_000
@@ -61,6 +66,8 @@ class ResidentModel:
         self._model, self._folder = model, folder / saved_as[:16]
         self._keys, self._metric = list(model.keys), model.settings.metric
         self._wanted = model.settings.n_neighbors + 1
+        space = distance_named(self._metric).space
+        self._offer = partial(_offers, space, self._wanted, self._keys)
         self._levels: list[DataFrame] = []
         self.query: StreamingQuery | None = None
 
@@ -86,11 +93,13 @@ class ResidentModel:
         point = [*self._keys, "pos"]
         points = searchable(self._model.standardized(rows), self._metric)
         asking = stage(pack_vectors(points.selectExpr(*point, *keep, "vector", "'' AS _cell")))
-        answers = self._ask(asking.drop(*keep))
+        ask = self._ask_or_borrow if asking.count() > QUESTION_ROWS.of(rows) else self._ask
+        answers = ask(self._addressed(asking.drop(*keep)))
         if self._levels:
             radius = f"nvl(get(distances, {self._wanted - 1}), double('inf')) AS _radius"
             reaches = answers.where("_cell != ''").selectExpr(*point, "_cell AS _home", radius)
-            answers = answers.union(self._ask(stage(asking.drop(*keep).join(reaches, point))))
+            further = self._addressed(stage(asking.drop(*keep).join(reaches, point)))
+            answers = answers.union(ask(further))
         scores = asking.select(*point, *keep).join(self._factors(answers), point)
         return self._model.flagged(stage(scores))
 
@@ -127,8 +136,8 @@ class ResidentModel:
         reader = session.readStream.schema(messages).option("ignoreMissingFiles", True)
         cells = reader.parquet(f"{folder.path}/inbox").groupBy(*self._keys, "_cell")
         answers = cells.applyInPandasWithState(
-            partial(_answer, distance_named(self._metric).space, self._wanted),
-            f"{self._answer_columns}, lot string",
+            partial(_answer, self._offer),
+            f"{self._answer_columns}, {_STATE}, lot string",
             _STATE,
             "append",
             GroupStateTimeout.NoTimeout,
@@ -156,14 +165,36 @@ class ResidentModel:
             raise RuntimeError("the query that holds the model has been stopped")
         remove_with_stages(*(file for file in inbox.files("part-*") if file.name not in earlier))
 
-    def _ask(self, rows: DataFrame) -> DataFrame:
-        """What its own cell offers each row, or if it has a ``_radius``, the others within that."""
+    def _addressed(self, rows: DataFrame) -> DataFrame:
+        """Each row with its own cell, or if it has a ``_radius``, with the others within that."""
+        questions = address(rows, self._levels, self._keys, self._metric)
+        return questions if "_radius" in rows.columns else assign(questions, _radius="double(NULL)")
+
+    def _ask(self, questions: DataFrame) -> DataFrame:
+        """The query's answer to each question. One without a vector gets the cell's points."""
         lot = uuid.uuid4().hex
-        self._send(assign(address(rows, self._levels, self._keys, self._metric), lot=f"'{lot}'"))
+        self._send(assign(questions, lot=f"'{lot}'"))
         answers = self._folder / "answers" / f"lot={lot}"
         answers.file("").create_folder()
         remove_with_stages(answers.file(""))
-        return self._folder.spark.read.schema(self._answer_columns).parquet(answers.path)
+        reader = self._folder.spark.read.schema(f"{self._answer_columns}, {_STATE}")
+        return reader.parquet(answers.path)
+
+    def _ask_or_borrow(self, questions: DataFrame) -> DataFrame:
+        """``_ask``, but the questions to crowded cells are answered outside the query."""
+        cell, questions = [*self._keys, "_cell"], stage(questions)
+        salts = f"ceil(count(*) / {QUESTION_ROWS.of(questions)}) AS _salts"
+        crowded = stage(aggregate(questions, cell, salts).where("_salts > 1"))
+        marked = attach_stored(questions, crowded, cell, "left", spread_by=["pos"])
+        few = marked.where("_salts IS NULL").drop("_salts")
+        replies = self._ask(few.unionByName(crowded.select(*cell), allowMissingColumns=True))
+
+        lent = replies.where("pos IS NULL").select(*cell, *_POINTS).join(crowded, cell)
+        copies = assign(stage(lent), _salt="explode(sequence(0, _salts - 1))")
+        many = assign(marked.where("_salts > 1"), _salt="pmod(xxhash64(pos), _salts)")
+        shares = many.groupBy(*cell, "_salt").cogroup(copies.groupBy(*cell, "_salt"))
+        spread = shares.applyInPandas(partial(_answer_share, self._offer), self._answer_columns)
+        return replies.where("pos IS NOT NULL").drop(*_POINTS).union(stage(spread))
 
     def _factors(self, answers: DataFrame) -> DataFrame:
         """Merge the cells' offers. The farthest is left out, as in a model of very few points."""
@@ -183,25 +214,41 @@ class ResidentModel:
 
 
 def _answer(
-    space: Space, k: int, _: tuple, messages: Iterator[pd.DataFrame], state: GroupState
+    offer: Callable, _: tuple, messages: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """A message either brings the cell's points or asks for the nearest of them."""
+    """A message brings the cell's points, asks for the nearest of them, or borrows them all."""
     for chunk in messages:
         for seed in chunk[chunk["lot"].isna()].itertuples():
             state.update((seed.positions, seed.fitted))
-        asked = chunk[chunk["lot"].notna()]
-        if asked.empty or not state.exists:
+        if not state.exists:
             continue
-        positions = np.frombuffer(state.get[0], np.int64)
-        fitted = np.frombuffer(state.get[1]).reshape(len(positions), -1)
-        vectors = np.frombuffer(b"".join(asked["vector"])).reshape(len(asked), -1)
-        radius = asked["_radius"].to_numpy(float, na_value=np.inf)
-        rows, distances = space.nearest(vectors, np.ascontiguousarray(fitted[:, 2:]), k, radius)
-        sizes = (rows >= 0).sum(axis=1)
-        found = positions[rows], distances, fitted[rows, 0], fitted[rows, 1]
-        offers = {
-            name: pd.Series([row[:size] for row, size in zip(values, sizes)], asked.index, object)
-            for name, values in zip(_OFFERS, found)
-        }
-        addresses = asked.drop(columns=["vector", "_radius", "positions", "fitted"])
-        yield addresses.assign(**offers)[sizes > 0]
+        asked = chunk[chunk["vector"].notna()]
+        if not asked.empty:
+            yield offer(asked, *state.get).join(asked[[*_POINTS, "lot"]])
+        loans = chunk[chunk["lot"].notna() & chunk["vector"].isna()]
+        if not loans.empty:
+            lent = dict.fromkeys(_OFFERS) | dict(zip(_POINTS, state.get))
+            columns = {n: pd.Series([v] * len(loans), loans.index, object) for n, v in lent.items()}
+            yield loans.drop(columns=["vector", "_radius"]).assign(**columns)
+
+
+def _answer_share(offer: Callable, asked: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame() if asked.empty else offer(asked, *cell.iloc[0][list(_POINTS)])
+
+
+def _offers(
+    space: Space, k: int, keys: list[str], asked: pd.DataFrame, *points: bytes
+) -> pd.DataFrame:
+    """The ``k`` nearest of a cell's points for those questions that have any in their radius."""
+    positions = np.frombuffer(points[0], np.int64)
+    fitted = np.frombuffer(points[1]).reshape(len(positions), -1)
+    vectors = np.frombuffer(b"".join(asked["vector"])).reshape(len(asked), -1)
+    radius = asked["_radius"].to_numpy(float, na_value=np.inf)
+    rows, distances = space.nearest(vectors, np.ascontiguousarray(fitted[:, 2:]), k, radius)
+    sizes = (rows >= 0).sum(axis=1)
+    found = positions[rows], distances, fitted[rows, 0], fitted[rows, 1]
+    offers = {
+        name: pd.Series([row[:size] for row, size in zip(values, sizes)], asked.index, object)
+        for name, values in zip(_OFFERS, found)
+    }
+    return asked[[*keys, "_cell", "pos"]].assign(**offers)[sizes > 0]

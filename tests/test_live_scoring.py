@@ -33,6 +33,26 @@ def test_scores_across_many_cells_equal_those_of_the_saved_model(spark, tmp_path
     assert_same_rows(found, fitted.results.select(found.column_names).toArrow(), rtol=1e-12)
 
 
+@pytest.mark.parametrize("cell_points", [48, 4096])
+def test_a_crowded_cell_is_borrowed_and_not_asked_row_by_row(spark, tmp_path, cell_points):
+    session = spark.newSession()
+    output, drifting = OutputFolder(session, str(tmp_path)), series(2**62 + 1, 1500)
+    for row in drifting[300:]:
+        row["vibration_x"] += 40
+    feed = as_feed(session, drifting + series(2, 100))
+    fitted = density.fit(feed, DensitySettings(train_frac=0.15)).keeping_features()
+    density.save_models(fitted, output)
+    session.conf.set("spark.gearwatch.blockRows", cell_points)
+    session.conf.set("spark.gearwatch.questionRows", 100)
+    resident = ResidentModel(density.SavedModels.load(output).model, output / "resident")
+    with closing(resident), staging.temporary_stages():
+        found = resident.score(fitted.rows).toArrow()
+        messages = session.read.parquet(f"{output.path}/resident/*/inbox")
+        per_task = messages.groupBy("lot", "turbine_id", "_cell").count()
+        assert 1 < per_task.selectExpr("max(count)").first()[0] <= 100
+    assert_same_rows(found, fitted.results.select(found.column_names).toArrow(), rtol=1e-12)
+
+
 def test_scores_survive_a_crash_and_restarts(spark, output, fleet):
     feed = read_table(spark, fleet, "readings")
     density.save_models(density.fit(feed).for_saving(), output)
