@@ -2,11 +2,15 @@
 
 A silent turbine sends no row that a batch could react to. So each turbine's last arrival lies in
 Spark's state store, with a timeout in event time that the arrivals of the rest of the fleet set
-off. A batch writes only the alarms that it raises or clears.
+off. A batch writes only the alarms that it raises, clears or corrects.
+
+Batches from several collectors may overtake one another. The watermark trails the clock by the
+disorder that is allowed, and the state also holds those silences that it has not yet passed.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
 
@@ -37,7 +41,9 @@ class SilenceAlarms(LiveJob):
     """Raises an alarm once a turbine has been silent for more than ``limit_seconds``.
 
     The clock is the fleet's latest ``received_at``; wall time plays no part. Any delivery counts as
-    a sign of life, even a repeated or empty one. Batches must come in order of arrival.
+    a sign of life, even a repeated or empty one. A batch may hold arrivals that lie up to
+    ``disorder_seconds`` behind the clock: alarms do not wait for them, but are shortened, split or
+    withdrawn when they come. Older ones may be dropped, which the query's progress reports.
     """
 
     def __init__(
@@ -45,11 +51,14 @@ class SilenceAlarms(LiveJob):
         output: OutputFolder,
         limit_seconds: int = 1800,
         compact_every: int = BATCHES_PER_COMPACTION,
+        disorder_seconds: int = 3600,
     ):
         if limit_seconds < 1:
             raise ValueError(f"limit_seconds must be positive, got {limit_seconds}")
+        if disorder_seconds < 0:
+            raise ValueError(f"disorder_seconds must not be negative, got {disorder_seconds}")
         super().__init__(output)
-        self.limit_seconds = limit_seconds
+        self.limit_seconds, self.disorder_seconds = limit_seconds, disorder_seconds
         columns = "turbine_id bigint, last_seen_at timestamp_ntz, cleared_at timestamp_ntz"
         self.silences = RevisedTable(
             DailyTable(output / "silences", columns, _ALARM, "last_seen_at"),
@@ -59,7 +68,8 @@ class SilenceAlarms(LiveJob):
         self._progress = ModelStore(output / "clock")
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        return super().start(silence_events(stream, self.limit_seconds), **trigger)
+        events = silence_events(stream, self.limit_seconds, self.disorder_seconds)
+        return super().start(events, **trigger)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         events = stage(batch)
@@ -93,22 +103,23 @@ class SilenceAlarms(LiveJob):
         return f"bigint({saved.manifest['clock_micros'] if saved else 'NULL'})"
 
 
-def silence_events(stream: DataFrame, limit_seconds: int) -> DataFrame:
+def silence_events(stream: DataFrame, limit_seconds: int, disorder_seconds: int) -> DataFrame:
     """A stream of the times, in microseconds, when a turbine was ``last_seen`` and ``seen_again``.
 
     The second is null when a silence is noticed, and the event comes again with it when the silence
-    ends. Timeouts count whole milliseconds, so they are set to go off early rather than late. An
-    event with two equal times tells a turbine's last arrival in the batch.
+    ends or turns out shorter; the earliest end holds. Timeouts count whole milliseconds, so they
+    are set to go off early rather than late. An event with two equal times tells a turbine's last
+    arrival so far.
     """
-    limit = limit_seconds * 10**6
+    limit, trail_ms = limit_seconds * 10**6, disorder_seconds * 1000 + _TRAIL_MS
     slots = stream.select(*TURBINE, "received_at").dropna()
     slots = slots.mapInArrow(partial(_slots, limit), "turbine_id long, first long, last long")
     watched = assign(slots, clock="timestamp_micros(greatest(last, 1))")
-    turbines = watched.withWatermark("clock", f"{_TRAIL_MS} milliseconds").groupBy(*TURBINE)
+    turbines = watched.withWatermark("clock", f"{trail_ms} milliseconds").groupBy(*TURBINE)
     return turbines.applyInPandasWithState(
-        partial(_follow, limit),
+        partial(_follow, limit, trail_ms),
         _EVENTS,
-        "last_seen bigint, is_raised boolean",
+        "first array<bigint>, last array<bigint>, is_raised boolean",
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
@@ -128,30 +139,35 @@ def _slots(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _follow(
-    limit: int, key: tuple, slots: Iterator[pd.DataFrame], state: GroupState
+    limit: int, trail_ms: int, key: tuple, slots: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    def events(last_seen: list, seen_again: list) -> pd.DataFrame:
-        columns = {"turbine_id": key[0], "last_seen": last_seen, "seen_again": seen_again}
-        return pd.DataFrame(columns, dtype=object)
-
-    known, is_raised = ([state.get[0]], state.get[1]) if state.exists else ([], False)
-    if state.hasTimedOut:
-        state.update((*known, True))
-        yield events(known, [None])
-        return
-
-    # A raised alarm is cleared by the next arrival, even if it was raised a little early.
-    first = last = np.array([] if is_raised else known, np.int64)
-    for chunk in slots:
+    """The state is the turbine's recent spans without a silence, and whether one is open."""
+    first, last, is_raised = state.get if state.exists else ([], [], False)
+    stored = _silences(first, last, is_raised)
+    first, last = np.array(first, np.int64), np.array(last, np.int64)
+    for chunk in () if state.hasTimedOut else slots:
         spans = np.append(first, chunk["first"]), np.append(last, chunk["last"])
         first, last = _unbroken(*spans, limit)
-    if is_raised:
-        yield events(known, first[:1])
-    yield events(last, [*first[1:], last[-1]])
-
-    state.update((int(last[-1]), False))
-    due = int(last[-1] + limit) // 1000 - _TRAIL_MS - 1
-    state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs(), 1))
+    first, last = first.tolist(), last.tolist()
+
+    watermark_ms, due_ms = state.getCurrentWatermarkMs(), (last[-1] + limit) // 1000 - trail_ms - 1
+    is_raised = due_ms < watermark_ms
+    if not is_raised:
+        state.setTimeoutTimestamp(max(due_ms, 1))
+    passed = max(bisect_right(first, watermark_ms * 1000) - 1, 0)
+    state.update((first[passed:], last[passed:], is_raised))
+
+    silences = _silences(first, last, is_raised)
+    # An end within the limit withdraws an alarm.
+    silences |= {start: start + 1 for start in stored.keys() - silences.keys()}
+    events = [*(silences.items() - stored.items()), (last[-1], last[-1])]
+    times = pd.DataFrame(events, columns=["last_seen", "seen_again"], dtype=object)
+    yield times.assign(turbine_id=pd.Series(key[0], times.index, object))
+
+
+def _silences(first: list[int], last: list[int], is_raised: bool) -> dict[int, int | None]:
+    """The end of the silence that follows each span, by its start."""
+    return dict(zip(last, [*first[1:], None] if is_raised else first[1:]))
 
 
 def _unbroken(first: np.ndarray, last: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:

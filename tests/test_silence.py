@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from gearwatch.functions.clock import seconds_between
 from gearwatch.sources.tables import read_table
 from gearwatch.streaming.feeds import reading_stream, replay_readings
 from gearwatch.streaming.silence import SilenceAlarms
@@ -34,6 +35,24 @@ def test_an_alarm_is_stored_while_the_turbine_is_silent_and_cleared_in_place(out
     assert deliver(output, later) == [(4, 1999.5, False), (4, 2000.5, False), (QUIET, 4000, True)]
 
 
+def test_an_overtaken_batch_withdraws_shortens_and_moves_alarms(output):
+    sent = [*((turbine, 0) for turbine in (1, 2, 3)), (1, 3000), (2, 3000)]
+    assert deliver(output, sent) == [(1, 3000, False), (2, 3000, False), (3, 3000, True)]
+    overtaken = [(1, 1500), (2, 2500), (3, 100), (4, 50)]
+    assert deliver(output, overtaken) == [(2, 2500, False), (3, 2900, True), (4, 2950, True)]
+
+
+def test_batches_within_the_allowed_disorder_give_the_alarms_of_ordered_ones(spark, output, fleet):
+    feed, day = read_table(spark, fleet, "readings"), 86_400
+    job, landing = SilenceAlarms(output / "job", disorder_seconds=2 * day), f"{output.path}/landing"
+    arrival = seconds_between(f"TIMESTAMP_NTZ '{START}'", "received_at")
+    batch = f"least(floor(({arrival} + pmod(hash(reading_id), {2 * day})) / {2 * day}), 2)"
+    for number in range(3):
+        feed.where(f"{batch} = {number}").write.mode("append").parquet(landing)
+        job.drain(reading_stream(spark, landing, ARRIVALS))
+    assert_same_rows(job.result().toArrow(), stated_result("stream_silence_alarms", fleet))
+
+
 def test_alarms_equal_those_of_the_whole_table_across_a_crash(spark, output, fleet):
     job = crashing(SilenceAlarms(output), crash_at=2)
     alarms = replay_readings(job, read_table(spark, fleet, "readings"), batches=2)
@@ -53,3 +72,5 @@ def test_a_busy_turbine_has_one_row_of_state_and_writes_nothing(spark, output):
 def test_the_limit_must_be_positive(output):
     with pytest.raises(ValueError, match="positive"):
         SilenceAlarms(output, limit_seconds=0)
+    with pytest.raises(ValueError, match="negative"):
+        SilenceAlarms(output, disorder_seconds=-1)
