@@ -76,11 +76,14 @@ def test_missing_and_misshapen_tensors_are_named(spark):
         from_table(cut_short)
 
 
-def test_many_shards_are_added_in_a_tree(spark):
-    parts = [pa.table({"shard": [i], "part": as_part(np.array([1, i]))}) for i in range(300)]
-    reduced = reduce_parts(spark.createDataFrame(pa.concat_tables(parts)), [], 300).toArrow()
+@pytest.mark.parametrize("precision", [np.float64, np.float32])
+def test_many_shards_are_added_in_a_tree(spark, precision):
+    parts = [pa.table({"shard": [i], "part": as_part([1, i], precision)}) for i in range(300)]
+    shards = spark.createDataFrame(pa.concat_tables(parts))
+    reduced = reduce_parts(shards, [], 300, precision).toArrow()
+    assert {len(part) for part in reduced["part"].to_pylist()} == {2 * precision().itemsize}
     assert len(reduced) == 2
-    assert sum_of_parts(reduced).tolist() == [300, sum(range(300))]
+    assert sum_of_parts(reduced, precision).tolist() == [300, sum(range(300))]
 
 
 def test_stopped_training_goes_on_from_its_last_epoch(spark, output):
