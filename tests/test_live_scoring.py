@@ -78,10 +78,10 @@ def test_a_batch_of_one_row_per_turbine_neither_reads_nor_moves_the_model(spark,
         tables = [stored_rows(folder.uri.removeprefix("file:")) for folder in staged]
     written = sum(n for file, n in stored_rows(output.path).items() if file not in before)
 
-    # A row asks its own cell and at most one other. Beyond it, only its frame of 60 rows is moved.
+    # A row asks its own cell and at most one other. It is written as itself, features and score.
     assert restarted.result().count() == 2 * len(history)
     assert len(history) <= sum(batch["numInputRows"] for batch in progress) <= len(history) + 1
     assert not any(state["numRowsUpdated"] for b in progress for state in b["stateOperators"])
     assert max(sum(rows.values()) for rows in tables) <= 2 * len(history)
-    assert written <= 62 * len(history)
+    assert written <= 4 * len(history)
     assert all("tree" in file.parts for file in stored_rows(f"{output.path}/live/resident"))

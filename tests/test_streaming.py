@@ -1,5 +1,6 @@
 """Live jobs give the same tables whatever the batches are, and when a batch is worked twice."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
@@ -72,6 +73,23 @@ def test_rolling_features_resume_and_account_for_every_delivery(spark, output, f
     assert refused == feed.count() - stated_result("in_order_arrivals", fleet).num_rows
 
 
+def test_a_dormant_turbine_keeps_its_frame_and_is_rewritten_once_a_lap(spark, output):
+    job = RollingFeatures(output, ["oil_pressure"], window=3)
+    job.series.tail = replace(job.series.tail, turns=2)
+    busy, dormant, written = series(1, 7), series(2, 4), []
+    batches = [busy[:3] + dormant[:3], busy[3:4], busy[4:5], busy[5:6], busy[6:], dormant[3:]]
+    for batch_id in (0, 1, 2, 3, 4, 4, 5):
+        before = stored_rows(f"{output.path}/tail")
+        job.process(as_feed(spark, batches[batch_id]), batch_id)
+        after = stored_rows(f"{output.path}/tail")
+        written.append(sum(rows for file, rows in after.items() if file not in before))
+    assert written == [4, 1, 4, 1, 4, 4, 1]
+
+    at_once = RollingFeatures(output / "at_once", ["oil_pressure"], window=3)
+    at_once.process(as_feed(spark, busy + dormant), 0)
+    assert_same_rows(job.result().toArrow(), at_once.result().toArrow())
+
+
 def test_alarms_and_rates_are_not_doubled_by_a_repeated_batch(spark, output, fleet):
     feed = read_table(spark, fleet, "labeled_readings")
     save_baseline(PreparedFeed(feed).standardized(), output)
