@@ -58,25 +58,29 @@ def cluster_vectors(
     settings: ClusterSettings,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
+    start: np.ndarray | None = None,
 ) -> Clustering:
     """Lloyd's algorithm from the vectors with the smallest SHA-256 of ``<seed>:<id>``.
 
     A round gives each vector to the nearest centroid, on a tie to the one with the smaller number,
     and moves each centroid to the floor of its vectors' mean; one without vectors stays. After the
-    last round the vectors are assigned once more.
+    last round the vectors are assigned once more. Given the centroids of an earlier clustering as
+    ``start``, it goes on from those; with no rounds, that places new vectors in the old clusters.
 
     Vectors that are null, have another length or hold a null or non-finite component are left out.
     Every other row counts, a repeated one each time; rows without an id are the last to become a
     first centroid. With fewer vectors than clusters there are fewer centroids, and an empty table
     has none. Other columns are not read. Components too large for exact distances are refused.
     """
+    if start is not None:
+        start = _checked(start, settings)
     points = _quantized(vectors, settings, id_col, vector_col)
     largest = points.selectExpr("max(greatest(array_max(point), -array_min(point)))").first()[0]
     if (largest or 0) > settings.largest_component:
         raise ValueError(f"a component is too large for exact distances at scale {settings.scale}")
     storage = np.min_scalar_type(-(largest or 0) - 1)
 
-    centroids = _first_centroids(points, settings)
+    centroids = _first_centroids(points, settings) if start is None else start
     matrix = stage(_measured(points, storage, np.zeros_like(centroids), centroids))
     for _ in range(settings.rounds):
         moved = _means(matrix, storage, centroids)
@@ -89,11 +93,11 @@ def cluster_vectors(
 
 
 @tidy
-def cluster_report(vectors: DataFrame, settings: ClusterSettings, **columns: str) -> DataFrame:
+def cluster_report(vectors: DataFrame, settings: ClusterSettings, **options) -> DataFrame:
     """The members of ``cluster_vectors`` with their ``centroid`` and with the distances summed over
     their cluster, ``cluster_inertia``, and over all, ``inertia``. A sum beyond 64 bits is null.
     """
-    members, centroids = cluster_vectors(vectors, settings, **columns)
+    members, centroids = cluster_vectors(vectors, settings, **options)
     totals = members.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38, 0)")))
     inertias = {cluster: int(total) for cluster, total in totals.collect()}
 
@@ -116,6 +120,15 @@ def update_products(products: np.ndarray, points: np.ndarray, changes: np.ndarra
         products[:, centroid] += points[:, changed] @ changes[centroid, changed]
 
 
+def _checked(centroids: np.ndarray, settings: ClusterSettings) -> np.ndarray:
+    centroids, shape = np.asarray(centroids), (settings.clusters, settings.dimensions)
+    if centroids.shape != shape or centroids.dtype.kind != "i":
+        raise ValueError(f"the centroids must be integers of the shape {shape}")
+    if np.abs(centroids, dtype=float).max() > settings.largest_component:
+        raise ValueError("a centroid's component is too large for exact distances")
+    return centroids.astype(np.int64)
+
+
 def _quantized(
     vectors: DataFrame, settings: ClusterSettings, id_col: str, vector_col: str
 ) -> DataFrame:

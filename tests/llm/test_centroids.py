@@ -3,13 +3,19 @@
 import hashlib
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from gearwatch.llm import queries
-from gearwatch.llm.centroids import ClusterSettings, cluster_report, update_products
+from gearwatch.llm.centroids import (
+    ClusterSettings,
+    cluster_report,
+    cluster_vectors,
+    update_products,
+)
 from tests.llm.corpus import with_clashing_columns
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -85,6 +91,25 @@ def test_sums_beyond_64_bits_are_null_and_such_distances_are_refused(spark):
         cluster_report(spark.createDataFrame([(1, [-1e300])], VECTORS), settings)
 
 
+def test_a_clustering_goes_on_from_its_centroids_and_places_new_vectors(spark):
+    chance, settings = random.Random(5), ClusterSettings(2, clusters=4, rounds=1)
+    rows = [(i, [chance.gauss(0, 1), chance.gauss(0, 1)]) for i in range(80)]
+    table = spark.createDataFrame(rows, VECTORS)
+    resumed = cluster_report(table, settings, start=cluster_vectors(table, settings).centroids)
+    assert sorted(resumed.collect()) == plain_report(rows, replace(settings, rounds=2))
+
+    new = spark.createDataFrame([(1, [1.0, 0.0]), (2, [-1.0, -1.0]), (3, None)], VECTORS)
+    far_apart = np.array([[1000, 0], [0, 1000], [-1000, 0], [0, -1000]], np.int16)
+    placed = cluster_vectors(new, replace(settings, rounds=0), start=far_apart)
+    assert sorted(placed.members.collect()) == [(1, 0, 936**2), (2, 2, 936**2 + 64**2)]
+
+
+@pytest.mark.parametrize("start", [[[1, 2]], [[0.5]], [[-(2**63)]]])
+def test_unusable_centroids_are_refused(spark, start):
+    with pytest.raises(ValueError, match="centroid"):
+        cluster_vectors(spark.createDataFrame([], VECTORS), ClusterSettings(1, 1), start=start)
+
+
 def test_only_changed_components_are_multiplied_out():
     points = np.array([[1, np.nan, 3], [4, np.nan, 6]])
     products = np.array([[10.0, 20.0], [30.0, 40.0]])
