@@ -64,6 +64,21 @@ def align(text: Column | str, a: Encoder, b: Encoder) -> Column:
     return per_text(aligned, _ALIGNMENT, text, _PIECE_BYTES, once=True)
 
 
+def in_groups(values: Column, ends: Column) -> Column:
+    """An array with a value per token of one side, cut at that side's ``ends`` of groups.
+
+    Both sides then have an array per group, for the same bytes. That sets their ids side by side,
+    or lets a teacher's log-probabilities be summed for a student with the other tokenizer. Both
+    arguments must be columns that have been selected already. Without tokens there are no groups.
+    """
+
+    def group(end: Column, number: Column) -> Column:
+        start = F.coalesce(F.get(ends, number - 1), F.lit(0))
+        return F.slice(values, start + 1, end - start)
+
+    return F.transform(ends, group)
+
+
 @dataclass(frozen=True)
 class AlignedCorpus:
     """Statistics of the links in all rows of ``docs``; each step runs when it is first needed.

@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from gearwatch.llm import queries
-from gearwatch.llm.alignment import AlignedCorpus, align
+from gearwatch.llm.alignment import AlignedCorpus, align, in_groups
 from gearwatch.llm.encoders import load_encoder
 from tests.llm.corpus import prose, texts_table, values_of, with_clashing_columns
 
@@ -102,6 +102,18 @@ def test_links_and_groups_equal_a_search_by_bytes(spark, encoders, libraries):
     assert [list(row) for row in found] == [plain_alignment(text, *libraries) for text in texts]
 
 
+def test_both_sides_of_a_group_spell_the_same_bytes(spark, encoders):
+    aligned = texts_table(spark, enumerate(ODD_TEXTS)).withColumn("both", align("text", *encoders))
+    sides = (in_groups(aligned.both[f"{side}_ids"], aligned.both[f"{side}_ends"]) for side in "ab")
+    for text, *groups in aligned.select("text", *sides).collect():
+        a, b = (
+            [b"".join(encoder.tokens.take(ids).to_pylist()) for ids in side]
+            for encoder, side in zip(encoders, groups)
+        )
+        assert a == b
+        assert b"".join(a).decode() == (f" {text}" if text and "▁" not in text else "")
+
+
 @pytest.mark.parametrize("broadcast_pairs", [0, 40, 2**21])
 def test_counts_do_not_depend_on_what_is_broadcast(cramped, encoders, libraries, broadcast_pairs):
     chance = random.Random(2)
