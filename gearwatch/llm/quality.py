@@ -104,6 +104,22 @@ def strength(text: Column | str, weights: np.ndarray) -> Column:
     return per_text(weigh, pa.float64(), text)
 
 
+def agreement(strengths: DataFrame, preferences: DataFrame, id_col: str = "doc_id") -> float | None:
+    """The share of ``preferences`` that the column ``strength`` bears out, a tie counting half.
+
+    On pairs that the fit has not seen, this judges a ranking that has no labels to be held against.
+    A repeated pair counts each time, and a repeated id with its greatest strength. Pairs that name
+    an id without a strength are ignored; if none is left, the result is ``None``.
+    """
+    with temporary_stages():
+        rows = strengths.select(named(id_col).alias("id"), "strength")
+        known = stage(aggregate(rows, ["id"], "max(strength) AS strength"))
+        pairs = preferences.select("better", "worse")
+        for side in ("better", "worse"):
+            pairs = attach_stored(pairs, known.toDF(side, f"{side}_strength"), [side])
+        return pairs.selectExpr("avg((1 + sign(better_strength - worse_strength)) / 2)").first()[0]
+
+
 def cutoff(strengths: DataFrame, bad_share: float) -> float:
     """The exact quantile of the stored column ``strength`` with ``bad_share`` of all rows below.
 

@@ -76,6 +76,15 @@ def test_labels_give_a_few_pairs_per_example(cramped, good, bad, bound):
     assert [len(Counter(side)) for side in zip(*pairs)] == sizes
 
 
+def test_agreement_counts_every_known_pair_and_a_tie_half(cramped):
+    rows = [(1, 3.0), (2, 1.0), (2, -5.0), (3, 1.0), (4, None), (None, 9.0)]
+    strengths = with_clashing_columns(cramped.createDataFrame(rows, "doc_id long, strength double"))
+    pairs = [*[(1, 2)] * 150, (3, 1), (2, 3), (4, 1), (None, 1), (1, 77)]
+    preferences = with_clashing_columns(cramped.createDataFrame(pairs, PAIRS))
+    assert quality.agreement(strengths, preferences) == pytest.approx(150.5 / 152)
+    assert quality.agreement(strengths.limit(0), preferences) is None
+
+
 def test_the_cutoff_is_exact_when_quantiles_are_bracketed(cramped):
     strengths = cramped.range(1000).selectExpr("double(id) AS strength")
     cutoffs = [quality.cutoff(strengths, share) for share in (0, 0.25, 1)]
