@@ -8,6 +8,8 @@ from concurrent.futures import Executor, Future
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from gearwatch.sources.files import SharedPath
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 _LOW_LIMITS = {
@@ -42,3 +44,8 @@ class QueryResults:
 
     def of(self, query: Query) -> pa.Table:
         return self.start(query).result()
+
+
+def staged_bytes(folders: list[SharedPath]) -> int:
+    """The size of the tables that ``temporary_stages`` has listed so far."""
+    return sum(file.size() for folder in folders for file in folder.files("*.parquet"))
