@@ -85,3 +85,16 @@ def test_a_batch_of_one_row_per_turbine_neither_reads_nor_moves_the_model(spark,
     assert max(sum(rows.values()) for rows in tables) <= 2 * len(history)
     assert written <= 4 * len(history)
     assert all("tree" in file.parts for file in stored_rows(f"{output.path}/live/resident"))
+
+
+def test_a_backlog_is_scored_in_waves_that_leave_no_messages(spark, tmp_path):
+    session = spark.newSession()
+    output = OutputFolder(session, str(tmp_path))
+    fitted = density.fit(as_feed(session, series(1, 500))).keeping_features()
+    density.save_models(fitted, output)
+    session.conf.set("spark.gearwatch.questionRows", 10)
+    resident = ResidentModel(density.SavedModels.load(output).model, output / "resident")
+    with closing(resident), staging.temporary_stages():
+        found = resident.score(fitted.rows).toArrow()
+        assert not list(tmp_path.glob("resident/*/inbox/part-*"))
+    assert_same_rows(found, fitted.results.select(found.column_names).toArrow(), rtol=1e-12)
