@@ -17,7 +17,7 @@ from gearwatch.plans.density import SavedModels, Source, save_models
 from gearwatch.schema import SAMPLE, TURBINE
 from gearwatch.sources.datasets import OutputFolder
 from gearwatch.sources.model_store import ModelStore, NotTrainedError
-from gearwatch.staging import stage
+from gearwatch.staging import stage, temporary_stages
 
 _PROMOTIONS = (
     "entry int, turbine_id bigint, version int, replaced int, reason string, promoted_at timestamp"
@@ -64,8 +64,9 @@ class ModelRegistry:
         if identity in known:
             return known.index(identity) + 1
         version = len(known) + 1
-        save_models(fitted.for_saving(), self._home(version), source)
-        self._judge(version, labeled, _fingerprint(labeled))
+        with temporary_stages():
+            save_models(fitted.for_saving(), self._home(version), source)
+            self._judge(version, labeled, _fingerprint(labeled))
         self._receipt(version).save({"identity": identity})
         return version
 
