@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from gearwatch.functions.numeric import reaches
 from gearwatch.operators.outlier_factor import FITTED, OutlierFactor
-from gearwatch.operators.packs import Rows, unpacked, with_values
+from gearwatch.operators.packs import Rows, on_carrier, unpacked, with_values
 from gearwatch.operators.quantiles import exact_quantile
 from gearwatch.operators.relational import assign, attach
 from gearwatch.operators.scaling import fit_scaler, standardize
@@ -135,6 +135,14 @@ class DensityFit:
         """The scores of all rows, with ``threshold`` and ``is_anomaly``."""
         return _flagged(self.scores.drop("k_distance", "density"), self.thresholds, self.keys)
 
+    def results_with_features(self) -> DataFrame:
+        """``results`` beside the features of a packed ``series``, which are never stored for it."""
+        rows = on_carrier(self.series.where(self.scored), attach, self.thresholds, self.keys)
+        scores = self.scores.select(*self.keys, "pos", "anomaly_score")
+        columns = "pos", "ts", *self.features, "split", "anomaly_score", "threshold"
+        scored = with_values(rows, scores, self.keys).select(*self.keys, *columns)
+        return assign(unpacked(scored), is_anomaly=reaches("anomaly_score"))
+
     @cached_property
     def model(self) -> DensityModel:
         """Needs a packed ``series``; the model then holds samples instead of their vectors."""

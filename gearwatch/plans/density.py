@@ -32,7 +32,7 @@ from gearwatch.plans.feeds import (
 )
 from gearwatch.schema import SAMPLE, TURBINE
 from gearwatch.settings import DensitySettings
-from gearwatch.sources.datasets import OutputFolder
+from gearwatch.sources.datasets import GZIPPED, OutputFolder
 from gearwatch.sources.model_store import ModelStore
 from gearwatch.staging import concurrently, stage
 
@@ -217,15 +217,15 @@ def train(
 
     With ``keep_others``, the saved models of turbines that are not trained now stay in force.
     """
-    fitted = fit(feed, settings).keeping_features()
+    fitted = fit(feed, settings)
     results = fitted.results
     datasets = {
-        "results.csv": results,
         "summary.csv": anomaly_summary(results, TURBINE),
         "untrained_turbines.csv": turbines_without(feed, fitted.scaler, "too short to train"),
     }
     concurrently(
         output.spark,
+        lambda: output.write("results.csv", fitted.results_with_features(), **GZIPPED),
         lambda: output.write_all(datasets),
         lambda: save_models(fitted, output, source, keep_others),
     )

@@ -17,6 +17,13 @@ _OPTIONS = {
     "json": {"ignoreNullFields": "false", **_ISO_MICROSECONDS},
     "parquet": {},
 }
+# Options for long CSV tables of numbers. Digits hardly repeat, so searching for repeats would only
+# cost time. A gzipped file is read by one task, hence the bound on its rows.
+GZIPPED = {
+    "compression": "gzip",
+    "zlib.compress.strategy": "HUFFMAN_ONLY",
+    "maxRecordsPerFile": 500_000,
+}
 
 
 class IncompleteDatasetError(FileNotFoundError):
