@@ -17,6 +17,7 @@ from gearwatch.functions.literals import double
 from gearwatch.kernels.arrays import in_lots, runs
 from gearwatch.limits import BLOCK_ROWS, CELL_ROWS
 from gearwatch.operators import packs
+from gearwatch.operators.bundles import bundled, unbundle
 from gearwatch.operators.packs import Packs, Rows, carrier, opener, rows_carried
 from gearwatch.operators.relational import aggregate, assign, attach
 from gearwatch.staging import stage
@@ -66,7 +67,7 @@ class Chunks:
     ) -> DataFrame:
         """``work(lot, side table)`` for all rows of the keys whose ``sizes`` meet ``where``."""
         keys, size = self._keys, lot_rows(self._rows)
-        open_rows, open_side = opener(self._rows), opener(self._side)
+        open_rows, open_side = self._opener(self._rows), self._opener(self._side)
 
         def work_in_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for (*_, is_side), parts in runs(batches, [*keys, "_chunk", "_side"]):
@@ -78,6 +79,12 @@ class Chunks:
 
         return self._dealt(self.sizes.where(where)).mapInArrow(work_in_lots, schema)
 
+    def _opener(self, rows: Rows) -> Callable[[pa.Table], Iterator[pa.Table]]:
+        return opener(rows)
+
+    def _for_transport(self, dealt: DataFrame) -> DataFrame:
+        return dealt
+
     def _dealt(self, sizes: DataFrame) -> DataFrame:
         """Each chunk after its side table, in an order that a repeated task finds again."""
         keys, cores = self._keys, sizes.sparkSession.sparkContext.defaultParallelism
@@ -94,10 +101,30 @@ class Chunks:
         )
         # The chunks of one key go to different tasks in turn; hashing would let them collide.
         task = F.expr(f"int(pmod(hash({', '.join(keys)}) + _chunk, {tasks}))")
-        placed = dealt.repartitionById(tasks, task)
+        placed = self._for_transport(dealt).repartitionById(tasks, task)
         return placed.sortWithinPartitions(*keys, "_chunk", F.desc("_side"), F.expr(order))
 
 
+class BundledChunks(Chunks):
+    """``Chunks`` of ordinary rows with packed vectors, which travel in bundles.
+
+    A repeated task finds the same lots again only if it is ``repeatable``, which costs a sort.
+    """
+
+    def __init__(self, rows: DataFrame, side: DataFrame, keys: Sequence[str], repeatable: bool):
+        super().__init__(rows, side, keys)
+        self._repeatable = repeatable
+
+    def _opener(self, rows: Rows) -> Callable[[pa.Table], Iterator[pa.Table]]:
+        return unbundle
+
+    def _for_transport(self, dealt: DataFrame) -> DataFrame:
+        groups = [*self._keys, "_chunk", "_side"]
+        if self._repeatable:
+            dealt = dealt.sortWithinPartitions(*groups, "pos")
+        return bundled(dealt, groups)
+
+
 def _chunk_rows(fewest: int, work_per_core: float) -> str:
     """Small chunks spread the work, and large ones save copies of the side table.
 

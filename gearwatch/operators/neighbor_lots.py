@@ -17,15 +17,21 @@ from pyspark.sql import DataFrame, GroupedData
 
 from gearwatch.kernels.arrays import extended, lists, matrix
 from gearwatch.kernels.nearest import best_pairs
+from gearwatch.operators.bundles import bundled, unbundle
 from gearwatch.operators.chunks import schema_with, without_null_arrays
 
 # Positions may all be multiples of a round number; their remainders by a prime are not.
 _PRIME = 2**31 - 1
 
 
+def bundled_lists(found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lists of a search in the form that ``NeighborLots`` takes."""
+    return bundled(without_null_arrays(found), [*keys, "_lot"])
+
+
 @dataclass(frozen=True)
 class NeighborLots:
-    """``found`` has one or more lists per query, all in the same ``_lot``.
+    """``found`` holds bundles of one or more lists per query, all in the same ``_lot``.
 
     A list that is ``_own`` has the query's other columns too. Merged lists have the ``k`` nearest
     entries, with ``squared`` as in ``Distance``. A key's values are looked up in ``shards`` parts.
@@ -88,7 +94,7 @@ class NeighborLots:
         return partial(_merged, k=self.k, squared=self.squared)
 
     def _lots(self) -> GroupedData:
-        return without_null_arrays(self.found).groupBy(*self.keys, "_lot")
+        return self.found.select("*").groupBy(*self.keys, "_lot")
 
     @cached_property
     def _requests(self) -> DataFrame:
@@ -104,11 +110,12 @@ class NeighborLots:
         return self._lots().applyInArrow(request, schema)
 
 
-def _merged(lot: pa.Table, k: int, squared: float | None) -> pa.Table:
+def _merged(bundles: pa.Table, k: int, squared: float | None) -> pa.Table:
+    lot = pa.concat_tables(unbundle(bundles))
     queries, query = np.unique(lot["pos"].to_numpy(), return_inverse=True)
     rows = np.repeat(query, pc.list_value_length(lot["distances"]).to_numpy())
     pos, distances = (pc.list_flatten(lot[n]).to_numpy() for n in ("neighbor_pos", "distances"))
-    if len(queries) < len(lot):
+    if (np.diff(query) <= 0).any():
         best, _ = best_pairs(rows, distances, pos, k)
         rows, pos, distances = rows[best], pos[best], distances[best]
     own, leading = np.flatnonzero(lot["_own"].to_numpy()), np.empty(len(queries), int)

@@ -31,9 +31,9 @@ from gearwatch.kernels import boxes, probing
 from gearwatch.kernels.arrays import extended, lists, matrix, row_lists, runs
 from gearwatch.kernels.spaces import Space
 from gearwatch.limits import BLOCK_ROWS, CELL_ROWS
-from gearwatch.operators.chunks import Chunks, lot_rows, schema_with
+from gearwatch.operators.chunks import BundledChunks, Chunks, lot_rows, schema_with
 from gearwatch.operators.distances import distance_named, pack_vectors, searchable
-from gearwatch.operators.neighbor_lots import NeighborLots
+from gearwatch.operators.neighbor_lots import NeighborLots, bundled_lists
 from gearwatch.operators.packs import Packs, Rows, on_carrier, tasks_for, unpacked
 from gearwatch.operators.relational import aggregate, assign, attach, over, top_rows
 from gearwatch.staging import stage, tidy
@@ -109,7 +109,7 @@ def nearest_in_lots(
     with join.caches:
         found = join.search_all(*join.sides(queries, candidates, metric))
         tasks = max(tasks_for(queries), _TASKS_PER_CELL * found.cells)
-        dealt = join.cached(found.all().repartition(tasks, *keys, "_lot"))
+        dealt = join.cached(bundled_lists(found.all(), keys).repartition(tasks, *keys, "_lot"))
         yield NeighborLots(dealt, keys, k, distance.squared, found.cells)
 
 
@@ -297,7 +297,9 @@ class _NeighborJoin:
     def search(
         self, queries: DataFrame, cells: DataFrame, also_keep: Sequence[str] = ()
     ) -> DataFrame:
-        return Chunks(queries, cells, self.cell).apply(*self.answering(queries, also_keep))
+        """Lots that are formed here are referred to later, so they must survive a lost task."""
+        chunks = BundledChunks(queries, cells, self.cell, repeatable="_lot" not in queries.columns)
+        return chunks.apply(*self.answering(queries, also_keep))
 
     def search_all(self, queries: Rows, candidates: Rows) -> _Found:
         """For each query, a list from every cell that has anything to offer it."""
@@ -318,7 +320,8 @@ class _NeighborJoin:
         whole = found.whole.select(columns)
         if found.parts is None:
             return whole
-        lots, schema = NeighborLots(found.parts, self.keys, self.k), schema_with(whole, columns)
+        lots = NeighborLots(bundled_lists(found.parts, self.keys), self.keys, self.k)
+        schema = schema_with(whole, columns)
         return whole.union(lots.apply(lambda queries: queries.select(columns), schema))
 
     def search_many_cells(

@@ -179,9 +179,9 @@ class OutlierFactor:
             return pa.concat_tables(map(for_count, counts, *np.split(values.T, 2)))
 
         valued = schema_with(points, point, "values array<double>")
-        search = self._search_for(max(counts))
-        with nearest_in_lots(points, points.where(training), *search) as found:
-            lots = replace(found, found=assign(found.found, _trains=training))
+        search = replace(self, keep=[*self.keep, "_trains"])._search_for(max(counts))
+        asking = marked(points, "_trains", training)
+        with nearest_in_lots(asking, points.where(training), *search) as lots:
             fitted = lots.apply_with(lots.apply(k_distances, valued), densities, valued)
             scored = lots.apply_with(fitted, scores, schema_with(points, self._kept, _FIT))
             return stage(scored, compact=True)
