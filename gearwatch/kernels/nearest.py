@@ -77,6 +77,41 @@ def best_pairs(
     return order[rank < k], rank[rank < k]
 
 
+class NearestSoFar:
+    """Each query's ``k`` nearest among the points of several cells, ranked as in ``nearest``."""
+
+    def __init__(self, queries: int, k: int):
+        self._k, self._sizes = k, np.zeros(queries, int)
+        self._pos, self._distances = np.zeros((queries, k), np.int64), np.zeros((queries, k))
+
+    def radius(self, rows: np.ndarray) -> np.ndarray:
+        """How far off a point may be and still enter the lists of these queries."""
+        return np.where(self._sizes[rows] == self._k, self._distances[rows, -1], np.inf)
+
+    def offer(
+        self, rows: np.ndarray, pos: np.ndarray, neighbors: np.ndarray, distances: np.ndarray
+    ) -> None:
+        """Merge in what ``nearest`` found for some queries among points with this ``pos``."""
+        for lot in _in_lots(np.flatnonzero((neighbors >= 0).any(axis=1)), _QUERY_BATCH):
+            asked = rows[lot]
+            used = np.hstack([self._filled(asked), neighbors[lot] >= 0])
+            members = np.hstack([self._pos[asked], pos[neighbors[lot]]])[used]
+            apart = np.hstack([self._distances[asked], distances[lot]])[used]
+            row = np.nonzero(used)[0]
+            order, rank = best_pairs(row, apart, members, self._k)
+            self._pos[asked[row[order]], rank] = members[order]
+            self._distances[asked[row[order]], rank] = apart[order]
+            self._sizes[asked] = np.minimum(used.sum(axis=1), self._k)
+
+    def entries(self, rows: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The flattened positions and distances of some lists, and the lists' sizes."""
+        filled = self._filled(rows)
+        return self._pos[rows][filled], self._distances[rows][filled], self._sizes[rows]
+
+    def _filled(self, rows) -> np.ndarray:
+        return np.arange(self._k) < self._sizes[rows, None]
+
+
 class _Leaf(NamedTuple):
     """A few points, the box around their widest axes, and their side of the screening."""
 

@@ -1,4 +1,4 @@
-"""A k-nearest-neighbour join that moves a query only to the candidates that can be near it.
+"""A k-nearest-neighbour join that compares a query only with the candidates that can be near it.
 
 The candidates of each key are divided into cells of bounded size; most keys need only one. A key
 with more is cut by a tree of boxes that is grown level by level from samples. A query is answered
@@ -6,6 +6,9 @@ in its own cell first. That gives a radius, and the query then visits just those
 box lies within the radius. Inside a task, the same is repeated with smaller boxes. The boxes lie in
 the coordinates that ``kernels.spaces`` has for the distance.
 
+Queries are shuffled once, by their own cell, and their tasks read the cells from the checkpoint
+folder. Only if Arrow cannot open that folder is a copy of a query shuffled to each cell it visits.
+
 The approximate search divides every cell into small clusters. A query is sent to a set number of
 them, those with the nearest centres, which are found by the same search among the centres.
 
@@ -19,23 +22,28 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gearwatch.functions.literals import array
 from gearwatch.kernels import boxes, probing
 from gearwatch.kernels.arrays import extended, lists, matrix, row_lists, runs
+from gearwatch.kernels.nearest import NearestSoFar
 from gearwatch.kernels.spaces import Space
 from gearwatch.limits import BLOCK_ROWS, CELL_ROWS
+from gearwatch.operators.bundles import bundled, unbundle
 from gearwatch.operators.chunks import BundledChunks, Chunks, lot_rows, schema_with
 from gearwatch.operators.distances import distance_named, pack_vectors, searchable
 from gearwatch.operators.neighbor_lots import NeighborLots, bundled_lists
 from gearwatch.operators.packs import Packs, Rows, on_carrier, tasks_for, unpacked
 from gearwatch.operators.relational import aggregate, assign, attach, over, top_rows
+from gearwatch.operators.stored_cells import FOLDER, StoredCells, store_cells, with_folder
 from gearwatch.staging import stage, tidy
 
 _SAMPLE_ROWS = 16_384
@@ -43,8 +51,12 @@ _CHILDREN = 64
 _CLUSTERS_PER_CELL = 2**20
 _PROBE_GROWTH = 1.5
 _TASKS_PER_CELL = 4
+_FEWEST_ROWS_PER_TASK = 4096
+# Rows that follow one another share most neighbours, so they are dealt out in stretches.
+_STRETCHES_PER_CHUNK = 128
 # A tree goes to the rows' tasks if it has no more than one box for so many rows of a block.
 _BLOCK_ROWS_PER_BOX = 4
+_FOUND = "neighbor_pos array<bigint>, distances array<double>, _lot bigint, _own boolean"
 
 
 def search_in_task(
@@ -162,7 +174,7 @@ def recall(found: DataFrame, exact: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 class _Found(NamedTuple):
-    """The ``whole`` lists from keys with one cell, and the ``parts`` of lists from all others.
+    """The lists that are ``whole``, and the ``parts`` of those that several tasks have added to.
 
     The candidates of the largest key would fill so many ``cells``.
     """
@@ -217,8 +229,17 @@ class _Children(NamedTuple):
             _high=row_lists(np.array([points.max(axis=0) for points in inside])),
         )
 
+    def gaps_in_turn(self, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each child's number and its gaps to ``vectors``, beginning near the middle of these."""
+        placed, power = np.asfortranarray(self._place(vectors)), self.space.power
+        from_middle = boxes.gaps(placed.mean(axis=0)[None], self.low, self.high, power)[:, 0]
+        for box in from_middle.argsort(kind="stable"):
+            yield self.numbers[box], boxes.gaps(placed, self.low[[box]], self.high[[box]], power)[0]
+
     def _placed(self, rows: pa.Table) -> np.ndarray:
-        vectors = matrix(rows["vector"])
+        return self._place(matrix(rows["vector"]))
+
+    def _place(self, vectors: np.ndarray) -> np.ndarray:
         return self.space.place(vectors, self.frame.reshape(-1, vectors.shape[1]))
 
 
@@ -227,6 +248,38 @@ def _by_cell(rows: pa.Table, cell: Sequence[str]) -> Iterator[tuple[tuple, pa.Ta
     return ((key, next(parts)) for key, parts in runs([ordered], cell))
 
 
+def _search_from(
+    home: str, vectors: np.ndarray, stored: StoredCells, folder: str, space: Space, k: int
+) -> NearestSoFar:
+    """Search the queries' ``home`` cell, then each other one for those that still reach it."""
+    best, everyone = NearestSoFar(len(vectors), k), np.arange(len(vectors))
+    nodes = _by_cell(stored.boxes(folder), ["_cell"]) if home else ()
+    tree = {cell: _Children.of(space, children) for (cell,), children in nodes}
+
+    def search(cell: str, rows: np.ndarray) -> None:
+        points = stored.points(folder, cell)
+        pos, points = points["pos"].to_numpy(), matrix(points["vector"])
+        best.offer(rows, pos, *space.nearest(vectors[rows], points, k, best.radius(rows)))
+
+    def in_reach(cell: str, rows: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
+        for number, gaps in tree[cell].gaps_in_turn(vectors[rows]):
+            near = rows[gaps <= boxes.reach(space.gap_of(best.radius(rows)), 0.0, 0.0)]
+            if len(near):
+                yield f"{cell}/{number}", near
+
+    search(home, everyone)
+    under_way = [in_reach("", everyone)] if tree else []
+    while under_way:
+        cell, rows = next(under_way[-1], (None, None))
+        if cell is None:
+            under_way.pop()
+        elif cell in tree:
+            under_way.append(in_reach(cell, rows))
+        elif cell != home:
+            search(cell, rows)
+    return best
+
+
 def _stored(points: Rows) -> DataFrame:
     """``points`` with packed vectors, cheap to read many times and spread over many tasks."""
     if isinstance(points, Packs):
@@ -291,8 +344,7 @@ class _NeighborJoin:
                 _own=np.full(len(rows), "_radius" not in given),
             ).filter(used.any(axis=1))
 
-        added = "neighbor_pos array<bigint>, distances array<double>, _lot bigint, _own boolean"
-        return answer, schema_with(queries, kept, added)
+        return answer, schema_with(queries, kept, _FOUND)
 
     def search(
         self, queries: DataFrame, cells: DataFrame, also_keep: Sequence[str] = ()
@@ -311,8 +363,9 @@ class _NeighborJoin:
         large = chunks.sizes.where(f"side_rows > {cell_rows}").select(*self.keys)
         queries = _stored(on_carrier(queries, attach, large, self.keys, "left_semi"))
         candidates = _stored(on_carrier(candidates, attach, large, self.keys, "left_semi"))
-        parts = self.search_many_cells(queries, candidates, cell_rows)
-        return _Found(whole, parts, math.ceil(chunks.largest_side / cell_rows))
+        found, are_whole = self.search_many_cells(queries, candidates, cell_rows)
+        cells = math.ceil(chunks.largest_side / cell_rows)
+        return _Found(whole.union(found), None, cells) if are_whole else _Found(whole, found, cells)
 
     def merged(self, found: _Found) -> DataFrame:
         """One list per query."""
@@ -326,14 +379,18 @@ class _NeighborJoin:
 
     def search_many_cells(
         self, queries: DataFrame, candidates: DataFrame, cell_rows: int
-    ) -> DataFrame:
+    ) -> tuple[DataFrame, bool]:
+        """The lists, and whether each query has just one."""
         if self.probes:
             # Copies would leave cells with too few different points to fill a list.
-            return self.probe_cells(queries, self.grow(self._thinned(candidates), cell_rows)[0])
+            cells, _ = self.grow(self._thinned(candidates), cell_rows)
+            return self.probe_cells(queries, cells), False
         cells, levels = self.grow(candidates, cell_rows)
         if "_radius" in queries.columns:
-            return self.search(self.descend(queries, levels), cells)
-        return self.search_tree(queries, cells, levels)
+            return self.search(self.descend(queries, levels), cells), False
+        if stored := store_cells(cells, levels, self.keys):
+            return self.search_stored(self.descend(queries, levels), stored), True
+        return self.search_tree(queries, cells, levels), False
 
     def grow(self, points: DataFrame, cell_rows: int) -> tuple[DataFrame, list[DataFrame]]:
         """Split cells until all are small. Returns the points and, per level, the child boxes."""
@@ -406,6 +463,53 @@ class _NeighborJoin:
         steps = needs.selectExpr("collect_set(_probes)").first()[0]
         return reduce(DataFrame.union, map(with_probes, steps))
 
+    def search_stored(self, queries: DataFrame, stored: StoredCells) -> DataFrame:
+        """Whole lists for queries in their own cells, in lots that a repeated task finds again."""
+        kept, k, space, size = self.query, self.k, self.space, lot_rows(queries)
+        chunk = [FOLDER, "_cell", "_chunk"]
+
+        def answer(folder: str, home: str, bundles: Iterator[pa.Table]) -> Iterator[pa.Table]:
+            asked = pa.concat_tables(chain.from_iterable(map(unbundle, bundles))).sort_by("pos")
+            vectors, asked = matrix(asked["vector"]), asked.select(kept)
+            best = _search_from(home, vectors, stored, folder, space, k)
+            for start in range(0, len(asked), size):
+                pos, distances, sizes = best.entries(slice(start, start + size))
+                yield extended(
+                    asked.slice(start, size),
+                    neighbor_pos=lists(pos, sizes),
+                    distances=lists(distances, sizes),
+                    _lot=pa.repeat(asked["pos"][start].cast(pa.int64()), len(sizes)),
+                    _own=np.full(len(sizes), True),
+                ).filter(sizes > 0)
+
+        def answer_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (folder, home, _), bundles in runs(batches, chunk):
+                for lot in answer(folder, home, bundles):
+                    yield from lot.to_batches()
+
+        dealt = with_folder(self._dealt(queries), self.keys).sortWithinPartitions(*chunk)
+        return dealt.mapInArrow(answer_chunks, schema_with(queries, kept, _FOUND))
+
+    def _dealt(self, queries: DataFrame) -> DataFrame:
+        """Bundles of ``queries`` in chunks from one cell each, of about a cell's size at most.
+
+        Large chunks read the other cells least often; they are smaller if cores would lie idle.
+        """
+        keys, cores = self.keys, queries.sparkSession.sparkContext.defaultParallelism
+        sizes = stage(aggregate(queries, self.cell, "count(*) AS _size"))
+        total = sizes.selectExpr("nvl(sum(_size), 0)").first()[0]
+        size = min(CELL_ROWS.of(queries), max(lot_rows(queries), math.ceil(total / cores)))
+        # The chunks of one key go to different tasks in turn; hashing would let them collide.
+        first = f"hash({', '.join(keys)}) + sum(_chunks) {over(keys, ['_cell'])} - _chunks"
+        counted = assign(sizes, _chunks=f"ceil(_size / {size})")
+        shares = counted.selectExpr(*self.cell, "_chunks", f"{first} AS _first")
+        stretch = f"pos DIV {max(size // _STRETCHES_PER_CHUNK, 1)}"
+        turn = f"_first + pmod(xxhash64({stretch}), _chunks) AS _chunk"
+        dealt = attach(queries, shares, self.cell).selectExpr(*queries.columns, turn)
+        tasks = max(cores, math.ceil(2 * total / max(size, _FEWEST_ROWS_PER_TASK)))
+        bundles = bundled(dealt, [*self.cell, "_chunk"])
+        return bundles.repartitionById(tasks, F.expr(f"int(pmod(_chunk, {tasks}))"))
+
     def search_tree(
         self, queries: DataFrame, cells: DataFrame, levels: list[DataFrame]
     ) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import Executor, Future
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,3 +51,20 @@ class QueryResults:
 def staged_bytes(folders: list[SharedPath]) -> int:
     """The size of the tables that ``temporary_stages`` has listed so far."""
     return sum(file.size() for folder in folders for file in folder.files("*.parquet"))
+
+
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds what each of the block's stages wrote to a shuffle."""
+    context, group, written = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield written
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status, tracker = context._jsc.sc(), context.statusTracker()
+    status.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            written.append(status.statusStore().lastStageAttempt(number).shuffleWriteBytes())
