@@ -280,11 +280,15 @@ def _search_from(
     return best
 
 
-def _stored(points: Rows) -> DataFrame:
+def _with_asked(rows: pa.Table, _: dict) -> pa.Table:
+    return extended(rows, _asked=rows["vector"])
+
+
+def _stored(points: Rows) -> Rows:
     """``points`` with packed vectors, cheap to read many times and spread over many tasks."""
     if isinstance(points, Packs):
         points = on_carrier(points, DataFrame.repartition, points.tasks)
-    return unpacked(on_carrier(pack_vectors(points), stage))
+    return on_carrier(pack_vectors(points), stage)
 
 
 @dataclass(frozen=True)
@@ -363,7 +367,7 @@ class _NeighborJoin:
         large = chunks.sizes.where(f"side_rows > {cell_rows}").select(*self.keys)
         queries = _stored(on_carrier(queries, attach, large, self.keys, "left_semi"))
         candidates = _stored(on_carrier(candidates, attach, large, self.keys, "left_semi"))
-        found, are_whole = self.search_many_cells(queries, candidates, cell_rows)
+        found, are_whole = self.search_many_cells(queries, unpacked(candidates), cell_rows)
         cells = math.ceil(chunks.largest_side / cell_rows)
         return _Found(whole.union(found), None, cells) if are_whole else _Found(whole, found, cells)
 
@@ -378,14 +382,14 @@ class _NeighborJoin:
         return whole.union(lots.apply(lambda queries: queries.select(columns), schema))
 
     def search_many_cells(
-        self, queries: DataFrame, candidates: DataFrame, cell_rows: int
+        self, queries: Rows, candidates: DataFrame, cell_rows: int
     ) -> tuple[DataFrame, bool]:
         """The lists, and whether each query has just one."""
         if self.probes:
             # Copies would leave cells with too few different points to fill a list.
             cells, _ = self.grow(self._thinned(candidates), cell_rows)
             return self.probe_cells(queries, cells), False
-        cells, levels = self.grow(candidates, cell_rows)
+        queries, (cells, levels) = unpacked(queries), self.grow(candidates, cell_rows)
         if "_radius" in queries.columns:
             return self.search(self.descend(queries, levels), cells), False
         if stored := store_cells(cells, levels, self.keys):
@@ -411,14 +415,27 @@ class _NeighborJoin:
                 points, thinned = small.unionByName(self._thinned(oversized.drop("_size"))), True
 
     def _thinned(self, points: DataFrame) -> DataFrame:
-        """Of equal vectors only the first k can be anyone's neighbours, and no box parts them."""
-        return stage(top_rows(points, ["vector", *self.keys], ["pos"], self.k, "_n").drop("_n"))
+        """Of equal vectors only the first k can be anyone's neighbours, and no box parts them.
+
+        Hashes show which vectors may have more copies than that, and only those are moved.
+        """
+        hashed, alike = assign(points, _hash="xxhash64(vector)"), [*self.keys, "_hash"]
+        counts = aggregate(hashed, alike, "count(*) AS _n")
+        if (frequent := stage(counts.where(f"_n > {self.k}").select(alike))).isEmpty():
+            return points
+        rare, copies = (
+            attach(hashed, frequent, alike, how).select(points.columns)
+            for how in ("left_anti", "left_semi")
+        )
+        first = top_rows(copies, ["vector", *self.keys], ["pos"], self.k, "_n").drop("_n")
+        return rare.union(stage(first))
 
-    def probe_cells(self, queries: DataFrame, cells: DataFrame) -> DataFrame:
+    def probe_cells(self, queries: Rows, cells: DataFrame) -> DataFrame:
         """Send each query to the cells that hold the clusters nearest to it."""
         keys, k, power = list(self.keys), self.k, self.space.power
 
-        def summarize(points: pa.Table) -> pa.Table:
+        def summarize(bundles: pa.Table) -> pa.Table:
+            points = pa.concat_tables(unbundle(bundles))
             clusters = probing.Clusters(matrix(points.sort_by("pos")["vector"]), k, power)
             numbers = np.arange(len(clusters.centres))
             return extended(
@@ -434,8 +451,9 @@ class _NeighborJoin:
         numbered = assign(attach(cells, stage(numbers), self.cell), _cell="bigint(_number)")
         cells = numbered.drop("_number")
         described = schema_with(cells, [*keys, "pos"], "vector array<double>, needed bigint")
-        centres = stage(cells.groupBy(*self.cell).applyInArrow(summarize, described))
-        chosen = self._nearest_centres(assign(queries, _asked="vector"), centres)
+        by_cell = bundled(cells, self.cell).groupBy(*self.cell)
+        centres = stage(by_cell.applyInArrow(summarize, described))
+        chosen = self.cached(self._nearest_centres(queries, centres))
         homes = f"transform(neighbor_pos, centre -> centre DIV {_CLUSTERS_PER_CELL})"
         each_home = "explode(array_distinct(_homes)) AS _cell"
         visits = assign(chosen, _homes=homes).selectExpr("*", each_home)
@@ -445,20 +463,28 @@ class _NeighborJoin:
         asking = visits.selectExpr(*self.query, "_asked AS vector", "_cell", count, lot)
         return self.search(asking, cells)
 
-    def _nearest_centres(self, queries: DataFrame, centres: DataFrame) -> DataFrame:
+    def _nearest_centres(self, queries: Rows, centres: DataFrame) -> DataFrame:
         """As many centres as the trials in the cells of the query's own key call for.
 
         That number is rounded up to one of a few steps, and the keys of a step share a search.
+        Each query's vector comes back as ``_asked``.
         """
         # A trial within one cell does not see the neighbours beyond its borders.
         shortfall = f"greatest(2 * percentile(needed, 0.9) / {self.probes}, 1)"
         step = f"pow({_PROBE_GROWTH}, ceil(log({_PROBE_GROWTH}, {shortfall})))"
         needs = stage(aggregate(centres, self.keys, f"ceil({self.probes} * {step}) AS _probes"))
         kept, offered = sorted({*self.keep, "_asked"}), pack_vectors(centres)
+        if isinstance(queries, Packs):
+            queries = queries.deriving(_with_asked, _asked="binary")
+        else:
+            queries = assign(queries, _asked="vector")
 
         def with_probes(probes: int) -> DataFrame:
-            asking = attach(queries, needs.where(f"_probes = {probes}"), self.keys, "left_semi")
-            return nearest_neighbors(asking, offered, self.keys, probes, probes=probes, keep=kept)
+            step = needs.where(f"_probes = {probes}")
+            asking = on_carrier(queries, attach, step, self.keys, "left_semi")
+            join = _NeighborJoin(self.keys, kept, probes, Space(2), probes, self.caches)
+            found = join.search_all(*join.sides(asking, offered, "euclidean"))
+            return join.merged(found).drop("distances")
 
         steps = needs.selectExpr("collect_set(_probes)").first()[0]
         return reduce(DataFrame.union, map(with_probes, steps))
