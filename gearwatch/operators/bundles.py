@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from gearwatch.kernels.arrays import extended, in_lots, matrix, packed, runs
+from gearwatch.kernels.memory import releasing
 from gearwatch.limits import BLOCK_ROWS
 
 BUNDLE = "_bundle"
@@ -40,7 +41,7 @@ def bundled(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
                 yield from extended(head, **{BUNDLE: [_encoded(part)]}).to_batches()
 
     schema = ", ".join([*(f"{name} {types[name]}" for name in shown), f"{BUNDLE} binary"])
-    return rows.mapInArrow(tie_up, schema)
+    return rows.mapInArrow(releasing(tie_up), schema)
 
 
 def unbundle(bundles: pa.Table) -> Iterator[pa.Table]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gearwatch.functions.literals import double
 from gearwatch.kernels.arrays import in_lots, runs
+from gearwatch.kernels.memory import releasing
 from gearwatch.limits import BLOCK_ROWS, CELL_ROWS
 from gearwatch.operators import packs
 from gearwatch.operators.bundles import bundled, unbundle
@@ -77,7 +78,7 @@ class Chunks:
                 for lot in in_lots(chain.from_iterable(map(open_rows, parts)), size):
                     yield from work(lot, side).to_batches()
 
-        return self._dealt(self.sizes.where(where)).mapInArrow(work_in_lots, schema)
+        return self._dealt(self.sizes.where(where)).mapInArrow(releasing(work_in_lots), schema)
 
     def _opener(self, rows: Rows) -> Callable[[pa.Table], Iterator[pa.Table]]:
         return opener(rows)

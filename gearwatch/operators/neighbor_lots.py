@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 
 from gearwatch.kernels.arrays import extended, lists, matrix
+from gearwatch.kernels.memory import released
 from gearwatch.kernels.nearest import best_pairs
 from gearwatch.operators.bundles import bundled, unbundle
 from gearwatch.operators.chunks import schema_with, without_null_arrays
@@ -50,7 +51,7 @@ class NeighborLots:
         def work_on_lot(lot: pa.Table) -> pa.Table:
             return pa.concat_tables(map(work, _equally_long(merge(lot))))
 
-        return self._lots().applyInArrow(work_on_lot, schema)
+        return self._lots().applyInArrow(lambda lot: released(work_on_lot(lot)), schema)
 
     def apply_with(
         self,
@@ -87,7 +88,7 @@ class NeighborLots:
         requests = self._requests.select("*").groupBy(*keys, "_shard")
         replies = requests.cogroup(held).applyInArrow(reply, self._requests.schema)
         answered = self._lots().cogroup(replies.groupBy(*keys, "_lot"))
-        return answered.applyInArrow(work_on_lot, schema)
+        return answered.applyInArrow(lambda lot, given: released(work_on_lot(lot, given)), schema)
 
     @property
     def _merge(self) -> Callable[[pa.Table], pa.Table]:

@@ -18,7 +18,7 @@ Rows have ``pos``, unique within their key, and ``vector``. They may come in pac
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from gearwatch.functions.literals import array
 from gearwatch.kernels import boxes, probing
 from gearwatch.kernels.arrays import extended, lists, matrix, row_lists, runs
+from gearwatch.kernels.memory import release, releasing
 from gearwatch.kernels.nearest import NearestSoFar
 from gearwatch.kernels.spaces import Space
 from gearwatch.limits import BLOCK_ROWS, CELL_ROWS
@@ -41,7 +42,7 @@ from gearwatch.operators.bundles import bundled, unbundle
 from gearwatch.operators.chunks import BundledChunks, Chunks, lot_rows, schema_with
 from gearwatch.operators.distances import distance_named, pack_vectors, searchable
 from gearwatch.operators.neighbor_lots import NeighborLots, bundled_lists
-from gearwatch.operators.packs import Packs, Rows, on_carrier, tasks_for, unpacked
+from gearwatch.operators.packs import Packs, Rows, carrier, on_carrier, opener, tasks_for, unpacked
 from gearwatch.operators.relational import aggregate, assign, attach, over, top_rows
 from gearwatch.operators.stored_cells import FOLDER, StoredCells, store_cells, with_folder
 from gearwatch.staging import stage, tidy
@@ -52,6 +53,7 @@ _CLUSTERS_PER_CELL = 2**20
 _PROBE_GROWTH = 1.5
 _TASKS_PER_CELL = 4
 _FEWEST_ROWS_PER_TASK = 4096
+_ROWS_PLACED_AT_A_TIME = 4096
 # Rows that follow one another share most neighbours, so they are dealt out in stretches.
 _STRETCHES_PER_CHUNK = 128
 # A tree goes to the rows' tasks if it has no more than one box for so many rows of a block.
@@ -229,12 +231,16 @@ class _Children(NamedTuple):
             _high=row_lists(np.array([points.max(axis=0) for points in inside])),
         )
 
-    def gaps_in_turn(self, vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each child's number and its gaps to ``vectors``, beginning near the middle of these."""
-        placed, power = np.asfortranarray(self._place(vectors)), self.space.power
-        from_middle = boxes.gaps(placed.mean(axis=0)[None], self.low, self.high, power)[:, 0]
-        for box in from_middle.argsort(kind="stable"):
-            yield self.numbers[box], boxes.gaps(placed, self.low[[box]], self.high[[box]], power)[0]
+    def gaps_in_turn(
+        self, vectors: np.ndarray, rows: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each child's number and its gaps to some ``rows``, beginning near the middle of these."""
+        lots = np.array_split(rows, math.ceil(len(rows) / _ROWS_PLACED_AT_A_TIME))
+        placed = [np.asfortranarray(self._place(vectors[lot])) for lot in lots]
+        middle, power = sum(lot.sum(axis=0) for lot in placed) / len(rows), self.space.power
+        for box in boxes.gaps(middle[None], self.low, self.high, power)[:, 0].argsort():
+            gaps = (boxes.gaps(lot, self.low[[box]], self.high[[box]], power)[0] for lot in placed)
+            yield self.numbers[box], np.concatenate(list(gaps))
 
     def _placed(self, rows: pa.Table) -> np.ndarray:
         return self._place(matrix(rows["vector"]))
@@ -248,21 +254,37 @@ def _by_cell(rows: pa.Table, cell: Sequence[str]) -> Iterator[tuple[tuple, pa.Ta
     return ((key, next(parts)) for key, parts in runs([ordered], cell))
 
 
+def _in_order(parts: Iterable[pa.Table]) -> tuple[pa.Table, np.ndarray]:
+    """Rows by rising ``pos``, with their vectors apart and no further copy of these left over."""
+    rows, vectors = [], []
+    for part in parts:
+        rows.append(part.drop_columns("vector"))
+        vectors.append(matrix(part["vector"]).copy())
+    rows, vectors = pa.concat_tables(rows), np.concatenate(vectors)
+    release()
+    order = rows["pos"].to_numpy().argsort()
+    return rows.take(order), vectors[order]
+
+
 def _search_from(
-    home: str, vectors: np.ndarray, stored: StoredCells, folder: str, space: Space, k: int
+    home: str, vectors: np.ndarray, stored: StoredCells, folder: str, space: Space, k: int, lot: int
 ) -> NearestSoFar:
-    """Search the queries' ``home`` cell, then each other one for those that still reach it."""
+    """Search the queries' ``home`` cell, then each other one for those that still reach it.
+
+    One cell is held at a time, and searched for ``lot`` queries at most at once.
+    """
     best, everyone = NearestSoFar(len(vectors), k), np.arange(len(vectors))
     nodes = _by_cell(stored.boxes(folder), ["_cell"]) if home else ()
     tree = {cell: _Children.of(space, children) for (cell,), children in nodes}
 
     def search(cell: str, rows: np.ndarray) -> None:
-        points = stored.points(folder, cell)
-        pos, points = points["pos"].to_numpy(), matrix(points["vector"])
-        best.offer(rows, pos, *space.nearest(vectors[rows], points, k, best.radius(rows)))
+        held, points = _in_order(stored.points(folder, cell))
+        pos = held["pos"].to_numpy()
+        for some in np.array_split(rows, math.ceil(len(rows) / lot)):
+            best.offer(some, pos, *space.nearest(vectors[some], points, k, best.radius(some)))
 
     def in_reach(cell: str, rows: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
-        for number, gaps in tree[cell].gaps_in_turn(vectors[rows]):
+        for number, gaps in tree[cell].gaps_in_turn(vectors, rows):
             near = rows[gaps <= boxes.reach(space.gap_of(best.radius(rows)), 0.0, 0.0)]
             if len(near):
                 yield f"{cell}/{number}", near
@@ -367,7 +389,7 @@ class _NeighborJoin:
         large = chunks.sizes.where(f"side_rows > {cell_rows}").select(*self.keys)
         queries = _stored(on_carrier(queries, attach, large, self.keys, "left_semi"))
         candidates = _stored(on_carrier(candidates, attach, large, self.keys, "left_semi"))
-        found, are_whole = self.search_many_cells(queries, unpacked(candidates), cell_rows)
+        found, are_whole = self.search_many_cells(queries, candidates, cell_rows)
         cells = math.ceil(chunks.largest_side / cell_rows)
         return _Found(whole.union(found), None, cells) if are_whole else _Found(whole, found, cells)
 
@@ -382,23 +404,23 @@ class _NeighborJoin:
         return whole.union(lots.apply(lambda queries: queries.select(columns), schema))
 
     def search_many_cells(
-        self, queries: Rows, candidates: DataFrame, cell_rows: int
+        self, queries: Rows, candidates: Rows, cell_rows: int
     ) -> tuple[DataFrame, bool]:
         """The lists, and whether each query has just one."""
         if self.probes:
             # Copies would leave cells with too few different points to fill a list.
-            cells, _ = self.grow(self._thinned(candidates), cell_rows)
+            cells, _ = self.grow(self._thinned(unpacked(candidates)), cell_rows)
             return self.probe_cells(queries, cells), False
-        queries, (cells, levels) = unpacked(queries), self.grow(candidates, cell_rows)
+        cells, levels = self.grow(candidates, cell_rows)
         if "_radius" in queries.columns:
             return self.search(self.descend(queries, levels), cells), False
         if stored := store_cells(cells, levels, self.keys):
             return self.search_stored(self.descend(queries, levels), stored), True
         return self.search_tree(queries, cells, levels), False
 
-    def grow(self, points: DataFrame, cell_rows: int) -> tuple[DataFrame, list[DataFrame]]:
+    def grow(self, source: Rows, cell_rows: int) -> tuple[DataFrame, list[DataFrame]]:
         """Split cells until all are small. Returns the points and, per level, the child boxes."""
-        levels, thinned = [], False
+        points, levels, thinned = unpacked(source), [], False
         while True:
             sizes = aggregate(points, self.cell, "count(*) AS _size").where(f"_size > {cell_rows}")
             if (sizes := stage(sizes)).isEmpty():
@@ -407,7 +429,9 @@ class _NeighborJoin:
             regions = stage(self._plan_regions(oversized, cell_rows))
             if any_region := regions.selectExpr("size(_low) AS dimensions").first():
                 levels.append(stage(self._shrink(regions, points, any_region.dimensions)))
-                points = self.descend(points, levels[-1:])
+                # Starting anew spares each task a Python worker for every level.
+                anew = not thinned and self._small_tree(levels) is not None
+                points = self.descend(source, levels) if anew else self.descend(points, levels[-1:])
             elif thinned:
                 return points, levels
             else:
@@ -495,13 +519,12 @@ class _NeighborJoin:
         chunk = [FOLDER, "_cell", "_chunk"]
 
         def answer(folder: str, home: str, bundles: Iterator[pa.Table]) -> Iterator[pa.Table]:
-            asked = pa.concat_tables(chain.from_iterable(map(unbundle, bundles))).sort_by("pos")
-            vectors, asked = matrix(asked["vector"]), asked.select(kept)
-            best = _search_from(home, vectors, stored, folder, space, k)
+            asked, vectors = _in_order(chain.from_iterable(map(unbundle, bundles)))
+            best = _search_from(home, vectors, stored, folder, space, k, size)
             for start in range(0, len(asked), size):
                 pos, distances, sizes = best.entries(slice(start, start + size))
                 yield extended(
-                    asked.slice(start, size),
+                    asked.select(kept).slice(start, size),
                     neighbor_pos=lists(pos, sizes),
                     distances=lists(distances, sizes),
                     _lot=pa.repeat(asked["pos"][start].cast(pa.int64()), len(sizes)),
@@ -514,7 +537,7 @@ class _NeighborJoin:
                     yield from lot.to_batches()
 
         dealt = with_folder(self._dealt(queries), self.keys).sortWithinPartitions(*chunk)
-        return dealt.mapInArrow(answer_chunks, schema_with(queries, kept, _FOUND))
+        return dealt.mapInArrow(releasing(answer_chunks), schema_with(queries, kept, _FOUND))
 
     def _dealt(self, queries: DataFrame) -> DataFrame:
         """Bundles of ``queries`` in chunks from one cell each, of about a cell's size at most.
@@ -536,9 +559,7 @@ class _NeighborJoin:
         bundles = bundled(dealt, [*self.cell, "_chunk"])
         return bundles.repartitionById(tasks, F.expr(f"int(pmod(_chunk, {tasks}))"))
 
-    def search_tree(
-        self, queries: DataFrame, cells: DataFrame, levels: list[DataFrame]
-    ) -> DataFrame:
+    def search_tree(self, queries: Rows, cells: DataFrame, levels: list[DataFrame]) -> DataFrame:
         first = self.cached(self.search(self.descend(queries, levels), cells, ["_cell", "vector"]))
         light = replace(self, keep=())
         travelling = first.selectExpr(
@@ -608,19 +629,19 @@ class _NeighborJoin:
             return None
         return {key: _Children.of(self.space, own) for key, own in _by_cell(found, self.cell)}
 
-    def descend(self, rows: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    def descend(self, rows: Rows, levels: list[DataFrame]) -> DataFrame:
         """Address rows to leaf cells, other than any ``_home`` that they have been to.
 
         The rows stay where they are if the tree is small. Otherwise they go to it, level by level.
         """
         if not levels:
-            return rows
+            return unpacked(rows)
         cell, space, columns, tree = self.cell, self.space, rows.columns, self._small_tree(levels)
-        schema = schema_with(rows, columns)
+        schema, open_rows = schema_with(rows, columns), opener(rows)
 
         def to_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                under_way = [extended(pa.table(batch))]
+            for opened in chain.from_iterable(map(open_rows, map(pa.table, batches))):
+                under_way = [extended(opened)]
                 while under_way:
                     for key, part in _by_cell(under_way.pop(), cell):
                         if key in tree:
@@ -632,7 +653,8 @@ class _NeighborJoin:
             return _Children.of(space, children).enter(lot.select(columns))
 
         if tree is not None:
-            return rows.mapInArrow(to_leaves, schema)
+            return carrier(rows).mapInArrow(releasing(to_leaves), schema)
+        rows = unpacked(rows)
         for level in levels:
             staying = attach(rows, level.select(cell).distinct(), cell, "left_anti")
             rows = stage(staying.unionByName(Chunks(rows, level, cell).apply(enter, schema)))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from gearwatch.functions.literals import array
 from gearwatch.kernels.arrays import extended, matrix, row_lists
+from gearwatch.kernels.memory import released
 from gearwatch.kernels.outliers import REACH_FLOOR, Lists
 from gearwatch.limits import CELL_ROWS
 from gearwatch.operators.chunks import Chunks, schema_with
@@ -155,7 +156,8 @@ class OutlierFactor:
 
         tasks = _TASK_FACTOR * tasks_for(points)
         models = carrier(points).repartition(tasks, *self.keys).groupBy(*self.keys)
-        return self._staged(models.applyInArrow(fit_model, schema_with(points, kept, _FIT)))
+        schema = schema_with(points, kept, _FIT)
+        return self._staged(models.applyInArrow(lambda model: released(fit_model(model)), schema))
 
     def _fit_by_joins(
         self, points: Rows, training: str, counts: Sequence[int], leave_self_out: bool

@@ -18,6 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from gearwatch.kernels.arrays import extended, in_lots, runs
+from gearwatch.kernels.memory import releasing
 from gearwatch.limits import BLOCK_ROWS
 from gearwatch.operators.relational import assign, task_count
 from gearwatch.staging import stage
@@ -250,7 +251,7 @@ def unpacked(rows: Rows) -> DataFrame:
             for opened in open_packs(part):
                 yield from opened.to_batches()
 
-    return rows.table.mapInArrow(unpack, ", ".join(map(" ".join, rows.dtypes)))
+    return rows.table.mapInArrow(releasing(unpack), ", ".join(map(" ".join, rows.dtypes)))
 
 
 def marked(rows: Rows, name: str, condition: str) -> Rows:

@@ -6,7 +6,7 @@ of it being shuffled to each, its task reads the cells that are within reach, on
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,20 +37,18 @@ class StoredCells:
 
     def boxes(self, folder: str) -> pa.Table:
         """All levels of a key that has several cells."""
-        return self._read(f"boxes/{FOLDER}={folder}")
+        return pa.concat_tables(self._read(f"boxes/{FOLDER}={folder}"), promote_options="default")
 
-    def points(self, folder: str, cell: str) -> pa.Table:
-        """The points of one cell, by rising ``pos``."""
-        bundles = self._read(f"points/{FOLDER}={folder}/_part=cell{cell.replace('/', '-')}")
-        return pa.concat_tables(unbundle(bundles)).sort_by("pos")
+    def points(self, folder: str, cell: str) -> Iterator[pa.Table]:
+        """The points of one cell, a bundle at a time."""
+        for bundles in self._read(f"points/{FOLDER}={folder}/_part=cell{cell.replace('/', '-')}"):
+            yield from unbundle(bundles)
 
-    def _read(self, path: str) -> pa.Table:
-        parts = []
+    def _read(self, path: str) -> Iterator[pa.Table]:
         for file in self.store.get_file_info(FileSelector(f"{self.root}/{path}")):
             if file.extension == "parquet":
                 with self.store.open_input_file(file.path) as content:
-                    parts.append(pq.ParquetFile(content).read(use_threads=False))
-        return pa.concat_tables(parts, promote_options="default")
+                    yield pq.ParquetFile(content).read(use_threads=False)
 
 
 def store_cells(
