@@ -42,10 +42,17 @@ class DensityModel:
         return unpacked(self.fitted)
 
     def score(self, rows: Rows, keep: Sequence[str] = ("ts",)) -> DataFrame:
-        """``anomaly_score``, ``threshold`` and ``is_anomaly`` of the rows whose key has a model."""
-        factor = OutlierFactor(self.keys, self.settings.metric, self.settings.probes, keep)
-        scores = factor.score(self.standardized(rows), self.fitted, self.settings.n_neighbors)
-        return self.flagged(scores)
+        """``anomaly_score``, ``threshold`` and ``is_anomaly`` of the rows whose key has a model.
+
+        The threshold reaches the rows together with the scaler, so scores need no further join.
+        """
+        keys, settings = list(self.keys), self.settings
+        scaler = self.scaler.join(self.thresholds.select(*keys, "threshold"), keys)
+        points = standardize(rows, scaler, keys, self.features, ["threshold"])
+        factor = OutlierFactor(keys, settings.metric, settings.probes, [*keep, "threshold"])
+        scores = factor.score(points, self.fitted, settings.n_neighbors)
+        ordered = scores.select(*keys, "pos", *keep, "anomaly_score", "threshold")
+        return assign(ordered, is_anomaly=reaches("anomaly_score"))
 
     def standardized(self, rows: Rows) -> Rows:
         return standardize(rows, self.scaler, self.keys, self.features)

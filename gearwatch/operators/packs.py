@@ -33,6 +33,9 @@ ROW_COUNT = f"""aggregate(
     0L, (total, part) -> total + part)"""
 
 _BLOCKS_PER_PACK = 4
+# In a pack's content, this parts a column's name from the power of ten that it was multiplied by.
+_TIMES = "*10^"
+_MOST_DECIMALS, _LARGEST_DECIMAL = 6, 1e9
 
 # From a pack's rows and its own columns to the rows with further columns.
 Step = Callable[[pa.Table, dict], pa.Table]
@@ -180,9 +183,12 @@ def slice_schema(rows: Rows, shared: Sequence[str]) -> str:
 def packed_slice(samples: pa.Table, start: int, low: int, high: int, lookback: int) -> dict:
     """The columns of a pack of ``samples[low:high]``, where ``samples`` count from ``start``."""
     begin, sink = max(low - lookback, 0), pa.BufferOutputStream()
-    encodings = {"use_dictionary": False, "column_encoding": {"ts": "DELTA_BINARY_PACKED"}}
+    content = _in_whole_numbers(samples[begin:high])
+    stepping = ["ts", *(field.name for field in content.schema if field.type == pa.int64())]
+    deltas = dict.fromkeys(stepping, "DELTA_BINARY_PACKED")
+    encodings = {"use_dictionary": False, "column_encoding": deltas}
     brief = {"write_statistics": False, "store_schema": False}
-    pq.write_table(samples[begin:high], sink, compression="zstd", **encodings, **brief)
+    pq.write_table(content, sink, compression="zstd", **encodings, **brief)
     return {
         CONTENT: [sink.getvalue().to_pybytes()],
         START: [start + begin],
@@ -192,8 +198,30 @@ def packed_slice(samples: pa.Table, start: int, low: int, high: int, lookback: i
     }
 
 
+def _in_whole_numbers(samples: pa.Table) -> pa.Table:
+    """Sensors report few decimals, and steps between whole numbers take far less room than doubles.
+
+    A column is converted only if every one of its values comes back bit for bit.
+    """
+
+    def converted(name: str, column: pa.ChunkedArray) -> tuple[str, np.ndarray | pa.ChunkedArray]:
+        if column.type == pa.float64() and (np.abs(column.to_numpy()) < _LARGEST_DECIMAL).all():
+            values = column.to_numpy()
+            for decimals in range(_MOST_DECIMALS + 1):
+                whole = np.rint(values * 10**decimals).astype(np.int64)
+                if (whole / 10**decimals).tobytes() == values.tobytes():
+                    return f"{name}{_TIMES}{decimals}", whole
+        return name, column
+
+    return pa.table(dict(map(converted, samples.column_names, samples.columns)))
+
+
 def samples_of(content: pa.BinaryScalar) -> pa.Table:
-    return pq.ParquetFile(pa.BufferReader(content.as_buffer())).read(use_threads=False)
+    stored, columns = pq.ParquetFile(pa.BufferReader(content.as_buffer())), {}
+    for label, column in zip(stored.schema_arrow.names, stored.read(use_threads=False).columns):
+        name, _, decimals = label.partition(_TIMES)
+        columns[name] = column.to_numpy() / 10 ** int(decimals) if decimals else column
+    return pa.table(columns)
 
 
 def opener(rows: Rows) -> Callable[[pa.Table], Iterator[pa.Table]]:
