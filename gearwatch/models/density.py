@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from gearwatch.functions.numeric import reaches
-from gearwatch.operators.outlier_factor import FITTED, OutlierFactor
+from gearwatch.operators.outlier_factor import FITTED, BySize, OutlierFactor
 from gearwatch.operators.packs import Rows, on_carrier, unpacked, with_values
 from gearwatch.operators.quantiles import exact_quantile
 from gearwatch.operators.relational import assign, attach
@@ -122,10 +122,15 @@ class DensityFit:
 
     def scores_for(self, neighbor_counts: Sequence[int]) -> DataFrame:
         """Scores and fitted values for several values of ``n_neighbors``, from one search."""
+        points, leave_self_out = self._points_by_size(), self.settings.leave_self_out
         return self.factor.fit(
-            self.points, TRAINING, neighbor_counts, self.largest_model, self.settings.leave_self_out
+            points, TRAINING, neighbor_counts, self.largest_model, leave_self_out
         )
 
+    def _points_by_size(self) -> BySize:
+        rows = self.series.where(self.scored)
+        return self.factor.standardized(rows, self.scaler, self.features, self.largest_model)
+
     @cached_property
     def scores(self) -> DataFrame:
         return self.scores_for([self.settings.n_neighbors]).drop("n_neighbors")

@@ -106,7 +106,7 @@ def pooled(series: Packs, members: DataFrame, keys: Sequence[str], pool: Sequenc
     ends = f"min({packs.FIRST_TS})", f"max({packs.LAST_TS})"
     micros = (f"nvl({to_micros(end)}, 0)" for end in ends)
     first, last = series.table.selectExpr(*micros).first()
-    joined = on_carrier(series, attach, ranked, keys)
+    joined = on_carrier(series, attach, ranked, keys, reused=True)
     if (last - first + 1) * most >= 2**62:
         return with_position(unpacked(joined).drop("pos", "series_rows"), pool, ["ts", *keys])
 

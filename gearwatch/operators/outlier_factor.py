@@ -10,9 +10,10 @@ neighbours' values are sent to the lots that list them, so that a model may be o
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from gearwatch.operators.distances import searchable
 from gearwatch.operators.neighbors import nearest_in_lots, nearest_neighbors, search_in_task
 from gearwatch.operators.packs import Rows, carrier, marked, on_carrier, opener, tasks_for, unpacked
 from gearwatch.operators.relational import aggregate, assign, attach
+from gearwatch.operators.scaling import standardize
 from gearwatch.staging import concurrently, stage
 
 # What fitting gives each training row.
@@ -55,6 +57,13 @@ def without_self(neighbors: DataFrame) -> DataFrame:
     return assign(assign(neighbors, _place=place), **shortened).drop("_place")
 
 
+class BySize(NamedTuple):
+    """The points of ``small`` models, partitioned by key, and those of any ``large`` ones."""
+
+    small: Rows
+    large: Rows | None
+
+
 @dataclass(frozen=True)
 class OutlierFactor:
     """Fits and scores one model per key. The columns ``keep`` are carried into the results.
@@ -72,9 +81,21 @@ class OutlierFactor:
         """Neighbour lists with one entry to spare."""
         return nearest_neighbors(points, training, *self._search_for(n_neighbors))
 
+    def standardized(
+        self, rows: Rows, scaler: DataFrame, features: Sequence[str], largest: int
+    ) -> BySize:
+        """Points for ``fit``. The one shuffle that gathers a small model also brings its scaler."""
+        keys, limit, large = self.keys, _small_model_rows(rows), None
+        if largest > limit:
+            of_large = stage(scaler.where(f"model_rows > {limit}"))
+            points = standardize(rows, of_large, keys, features).select(*self._kept, "vector")
+            large = on_carrier(points, stage)
+            rows = on_carrier(rows, attach, of_large.select(*keys), keys, "left_anti")
+        return BySize(standardize(self._by_key(rows), scaler, keys, features, by_key=True), large)
+
     def fit(
         self,
-        points: Rows,
+        points: Rows | BySize,
         training: str,
         counts: Sequence[int],
         largest: int,
@@ -82,17 +103,16 @@ class OutlierFactor:
     ) -> DataFrame:
         """Fit to the ``training`` rows and score all rows, for each neighbour count in ``counts``.
 
-        ``training`` is a condition on ``keep`` that two rows of every key must meet. ``points``
-        must have ``model_rows``, the size of their key, which is at most ``largest``. Returns
-        staged rows with ``n_neighbors`` and ``anomaly_score``; training rows also have
-        ``k_distance`` and ``density``.
+        ``training`` is a condition on ``keep`` that two rows of every key must meet. Unless
+        they are divided already, ``points`` must have ``model_rows``, the size of their key, which
+        is at most ``largest``. Returns staged rows with ``n_neighbors`` and ``anomaly_score``;
+        training rows also have ``k_distance`` and ``density``.
         """
-        limit = CELL_ROWS.of(points) // _SMALL_MODELS_PER_CELL
-        small, large = points.where(f"model_rows <= {limit}"), points.where(f"model_rows > {limit}")
+        small, large = points if isinstance(points, BySize) else self._by_size(points, largest)
         parts = [lambda: self._fit_in_tasks(small, training, counts, leave_self_out)]
-        if largest > limit:
+        if large is not None:
             parts.append(lambda: self._fit_by_joins(large, training, counts, leave_self_out))
-        return reduce(DataFrame.unionByName, concurrently(points.sparkSession, *parts))
+        return reduce(DataFrame.unionByName, concurrently(small.sparkSession, *parts))
 
     def score(self, points: Rows, fitted: Rows, n_neighbors: int) -> DataFrame:
         """Staged ``anomaly_score`` of new rows, given training rows with their fitted values."""
@@ -133,15 +153,35 @@ class OutlierFactor:
     def _kept(self) -> list[str]:
         return [*self.keys, "pos", *self.keep]
 
+    def _by_key(self, rows: Rows) -> Rows:
+        return on_carrier(rows, DataFrame.repartition, _TASK_FACTOR * tasks_for(rows), *self.keys)
+
+    def _by_size(self, points: Rows, largest: int) -> BySize:
+        limit = _small_model_rows(points)
+        small = points.where(f"model_rows <= {limit}").select(*self._kept, "vector")
+        large = points.where(f"model_rows > {limit}") if largest > limit else None
+        return BySize(self._by_key(searchable(small, self.metric)), large)
+
+    def _per_model(
+        self, points: Rows, training: str, work: Callable[[pa.Table], pa.Table], added: str
+    ) -> DataFrame:
+        """``work(rows)`` for each small model, whose rows rise by ``pos`` and have ``_trains``."""
+        chosen = searchable(points.select(*self._kept, "vector"), self.metric)
+        points = marked(chosen, "_trains", training)
+        open_rows, schema = opener(points), schema_with(points, self._kept, added)
+
+        def work_on_model(model: pa.Table) -> pa.Table:
+            return released(work(pa.concat_tables(open_rows(model)).sort_by("pos")))
+
+        return carrier(points).groupBy(*self.keys).applyInArrow(work_on_model, schema)
+
     def _fit_in_tasks(
         self, points: Rows, training: str, counts: Sequence[int], leave_self_out: bool
     ) -> DataFrame:
-        kept, metric, probes = self._kept, self.metric, self.probes
-        points = marked(searchable(points.select(*kept, "vector"), metric), "_trains", training)
-        open_rows, score = opener(points), partial(_scored, kept, leave_self_out)
+        metric, probes = self.metric, self.probes
+        score = partial(_scored, self._kept, leave_self_out)
 
-        def fit_model(model: pa.Table) -> pa.Table:
-            rows = pa.concat_tables(open_rows(model)).sort_by("pos")
+        def fit_model(rows: pa.Table) -> pa.Table:
             vectors, trains = matrix(rows["vector"]), rows["_trains"].to_numpy()
             own = np.where(trains, trains.cumsum() - 1, -1)
             widest = search_in_task(vectors, vectors[trains], max(counts) + 1, metric, probes)
@@ -154,10 +194,7 @@ class OutlierFactor:
                 results.append(score(rows, found, own, count, *fitted))
             return pa.concat_tables(results)
 
-        tasks = _TASK_FACTOR * tasks_for(points)
-        models = carrier(points).repartition(tasks, *self.keys).groupBy(*self.keys)
-        schema = schema_with(points, kept, _FIT)
-        return self._staged(models.applyInArrow(lambda model: released(fit_model(model)), schema))
+        return self._staged(self._per_model(points, training, fit_model, _FIT))
 
     def _fit_by_joins(
         self, points: Rows, training: str, counts: Sequence[int], leave_self_out: bool
@@ -197,6 +234,10 @@ class OutlierFactor:
         return stage(scored.drop(*unwanted), compact=True)
 
 
+def _small_model_rows(rows: Rows) -> int:
+    return CELL_ROWS.of(rows) // _SMALL_MODELS_PER_CELL
+
+
 def _lists_of(rows: pa.Table, listed: np.ndarray) -> Lists:
     """The lists of ``rows``, with each neighbour's place among the rising positions ``listed``."""
     return Lists(listed.searchsorted(matrix(rows["neighbor_pos"])), matrix(rows["distances"]))

@@ -59,20 +59,27 @@ def standardize(
     keys: Sequence[str],
     features: Sequence[str],
     also_add: Sequence[str] = (),
+    by_key: bool = False,
 ) -> Rows:
     """Add ``vector``, the standardized features, and the scaler's columns ``also_add``.
 
-    ``features`` must be in the scaler's order. Rows of keys without a scaler are left out.
+    ``features`` must be in the scaler's order. Rows of keys without a scaler are left out. If the
+    rows are partitioned ``by_key``, the scaler comes to them and they stay where they are.
     """
+
+    def join(table: DataFrame, scaler: DataFrame) -> DataFrame:
+        if by_key:
+            return table.join(scaler.hint("shuffle_hash"), list(keys))
+        return attach(table, scaler, keys, reused=True)
+
     factors = f"transform(deviations, deviation -> 1 / {_divisor('deviation')}) AS factors"
     scaler = scaler.selectExpr(*keys, *also_add, "means", factors)
     if isinstance(rows, Packs):
-        joined = on_carrier(rows, attach, scaler.withColumnsRenamed(_IN_PACKS), keys, reused=True)
+        joined = on_carrier(rows, join, scaler.withColumnsRenamed(_IN_PACKS))
         return standardize_in_packs(joined, features)
     # Checked indexing and division would make the generated method too long for the JVM to compile.
     scaled = array(f"({c} - get(means, {i})) * get(factors, {i})" for i, c in enumerate(features))
-    joined = attach(rows, scaler, keys, reused=True)
-    return joined.selectExpr(*rows.columns, *also_add, f"{scaled} AS vector")
+    return join(rows, scaler).selectExpr(*rows.columns, *also_add, f"{scaled} AS vector")
 
 
 def standardize_in_packs(rows: Packs, features: Sequence[str]) -> Packs:
