@@ -27,11 +27,23 @@ def search(
 
 
 class Clusters:
-    """k-means clusters of at least ``k`` points, found within districts of bounded size."""
-
-    def __init__(self, points: np.ndarray, k: int, power: float):
+    """k-means clusters of at least ``k`` points, found within districts of bounded size.
+
+    The ``centres`` and ``members`` of the same points may be ``known`` from an earlier time.
+    """
+
+    def __init__(
+        self,
+        points: np.ndarray,
+        k: int,
+        power: float,
+        known: tuple[np.ndarray, list[np.ndarray]] | None = None,
+    ):
         self._origin, axes = principal_frame(points, 2)
         self._points, self._k, self._power = points, min(k, len(points)), power
+        if known is not None:
+            self.centres, self._members = known
+            return
         turned, size = (points - self._origin) @ axes, max(_CLUSTER_POINTS, 3 * k)
         districts = (district.members for district in divide(turned, _DISTRICT_POINTS))
         found = [rows[own] for rows in districts for own in _settled(turned[rows], size, k)]
@@ -42,6 +54,10 @@ class Clusters:
             host = self._from_centres(_means(points, [small])).argmin()
             self._members[host] = np.union1d(self._members[host], small)
 
+    @property
+    def members(self) -> list[np.ndarray]:
+        return self._members
+
     def needed_probes(self) -> int:
         """Rows close in time are easy to find, so a trial point leaves out those around it."""
         rows, n = np.concatenate(self._members), len(self._points)

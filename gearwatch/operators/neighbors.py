@@ -9,8 +9,9 @@ the coordinates that ``kernels.spaces`` has for the distance.
 Queries are shuffled once, by their own cell, and their tasks read the cells from the checkpoint
 folder. Only if Arrow cannot open that folder is a copy of a query shuffled to each cell it visits.
 
-The approximate search divides every cell into small clusters. A query is sent to a set number of
-them, those with the nearest centres, which are found by the same search among the centres.
+The approximate search divides every cell into small clusters. A query looks into a set number of
+them, those with the nearest centres, which are found by the same search among the centres. It too
+is shuffled once, and its task reads the cells that hold those clusters.
 
 Rows have ``pos``, unique within their key, and ``vector``. They may come in packs.
 """
@@ -302,6 +303,29 @@ def _search_from(
     return best
 
 
+def _probe_from(
+    homes: pa.ChunkedArray,
+    vectors: np.ndarray,
+    stored: StoredCells,
+    folder: str,
+    power: float,
+    k: int,
+    lot: int,
+) -> NearestSoFar:
+    """Probe as many clusters of a cell as a query's list of ``homes`` names that cell."""
+    best, cells = NearestSoFar(len(vectors), k), pc.list_flatten(homes).to_numpy()
+    asking = np.repeat(np.arange(len(vectors)), pc.list_value_length(homes).to_numpy())
+    for cell in np.unique(cells):
+        rows, probes = np.unique(asking[cells == cell], return_counts=True)
+        held, points = _in_order(stored.points(folder, str(cell)))
+        known, pos = stored.clusters(folder, str(cell)).sort_by("pos"), held["pos"].to_numpy()
+        members = [one.values.to_numpy() for one in known["members"]]
+        clusters = probing.Clusters(points, k, power, (matrix(known["vector"]), members))
+        for some in np.array_split(np.arange(len(rows)), math.ceil(len(rows) / lot)):
+            best.offer(rows[some], pos, *clusters.nearest(vectors[rows[some]], probes[some]))
+    return best
+
+
 def _with_asked(rows: pa.Table, _: dict) -> pa.Table:
     return extended(rows, _asked=rows["vector"])
 
@@ -410,7 +434,7 @@ class _NeighborJoin:
         if self.probes:
             # Copies would leave cells with too few different points to fill a list.
             cells, _ = self.grow(self._thinned(unpacked(candidates)), cell_rows)
-            return self.probe_cells(queries, cells), False
+            return self.probe_cells(queries, cells)
         cells, levels = self.grow(candidates, cell_rows)
         if "_radius" in queries.columns:
             return self.search(self.descend(queries, levels), cells), False
@@ -454,8 +478,8 @@ class _NeighborJoin:
         first = top_rows(copies, ["vector", *self.keys], ["pos"], self.k, "_n").drop("_n")
         return rare.union(stage(first))
 
-    def probe_cells(self, queries: Rows, cells: DataFrame) -> DataFrame:
-        """Send each query to the cells that hold the clusters nearest to it."""
+    def probe_cells(self, queries: Rows, cells: DataFrame) -> tuple[DataFrame, bool]:
+        """Lists from the clusters nearest to each query, and whether each query has just one."""
         keys, k, power = list(self.keys), self.k, self.space.power
 
         def summarize(bundles: pa.Table) -> pa.Table:
@@ -467,6 +491,7 @@ class _NeighborJoin:
                 pos=points["_cell"][0].as_py() * _CLUSTERS_PER_CELL + numbers,
                 vector=row_lists(clusters.centres),
                 needed=np.full(len(numbers), clusters.needed_probes()),
+                members=lists(np.concatenate(clusters.members), list(map(len, clusters.members))),
             )
 
         # Cells are numbered, so that a centre's pos can tell its cell.
@@ -474,18 +499,23 @@ class _NeighborJoin:
         numbers = firsts.selectExpr(*self.cell, f"row_number() {over(keys, ['_first'])} AS _number")
         numbered = assign(attach(cells, stage(numbers), self.cell), _cell="bigint(_number)")
         cells = numbered.drop("_number")
-        described = schema_with(cells, [*keys, "pos"], "vector array<double>, needed bigint")
+        added = "vector array<double>, needed bigint, members array<bigint>"
+        described = schema_with(cells, [*keys, "pos"], added)
         by_cell = bundled(cells, self.cell).groupBy(*self.cell)
         centres = stage(by_cell.applyInArrow(summarize, described))
-        chosen = self.cached(self._nearest_centres(queries, centres))
+        chosen = self.cached(self._nearest_centres(queries, centres.drop("members")))
         homes = f"transform(neighbor_pos, centre -> centre DIV {_CLUSTERS_PER_CELL})"
+        in_cells = assign(centres, _cell=f"pos DIV {_CLUSTERS_PER_CELL}")
+        if stored := store_cells(cells, [], keys, in_cells):
+            asking = chosen.selectExpr(*self.query, "_asked AS vector", f"{homes} AS _homes")
+            return self.search_stored(assign(asking, _cell="_homes[0]"), stored), True
         each_home = "explode(array_distinct(_homes)) AS _cell"
         visits = assign(chosen, _homes=homes).selectExpr("*", each_home)
         count = "size(_homes) - size(array_remove(_homes, _cell)) AS _probes"
         lots = math.ceil(chosen.count() / lot_rows(chosen))
         lot = f"pmod(xxhash64(pos DIV {BLOCK_ROWS.of(chosen)}), {lots}) AS _lot"
         asking = visits.selectExpr(*self.query, "_asked AS vector", "_cell", count, lot)
-        return self.search(asking, cells)
+        return self.search(asking, cells), False
 
     def _nearest_centres(self, queries: Rows, centres: DataFrame) -> DataFrame:
         """As many centres as the trials in the cells of the query's own key call for.
@@ -514,13 +544,19 @@ class _NeighborJoin:
         return reduce(DataFrame.union, map(with_probes, steps))
 
     def search_stored(self, queries: DataFrame, stored: StoredCells) -> DataFrame:
-        """Whole lists for queries in their own cells, in lots that a repeated task finds again."""
+        """Whole lists for queries in their own cells, in lots that a repeated task finds again.
+
+        Queries with ``_homes`` probe those cells only.
+        """
         kept, k, space, size = self.query, self.k, self.space, lot_rows(queries)
         chunk = [FOLDER, "_cell", "_chunk"]
 
         def answer(folder: str, home: str, bundles: Iterator[pa.Table]) -> Iterator[pa.Table]:
             asked, vectors = _in_order(chain.from_iterable(map(unbundle, bundles)))
-            best = _search_from(home, vectors, stored, folder, space, k, size)
+            if "_homes" in asked.column_names:
+                best = _probe_from(asked["_homes"], vectors, stored, folder, space.power, k, size)
+            else:
+                best = _search_from(home, vectors, stored, folder, space, k, size)
             for start in range(0, len(asked), size):
                 pos, distances, sizes = best.entries(slice(start, start + size))
                 yield extended(

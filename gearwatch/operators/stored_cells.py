@@ -22,6 +22,8 @@ from gearwatch.staging import remove_with_stages, scratch_folder
 
 FOLDER = "_folder"
 
+_PART = "concat('cell', replace(string(_cell), '/', '-'))"
+
 
 def with_folder(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``FOLDER``, the name under which the cells of each row's key are stored."""
@@ -44,6 +46,10 @@ class StoredCells:
         for bundles in self._read(f"points/{FOLDER}={folder}/_part=cell{cell.replace('/', '-')}"):
             yield from unbundle(bundles)
 
+    def clusters(self, folder: str, cell: str) -> pa.Table:
+        """The clusters that one cell has been divided into."""
+        return pa.concat_tables(self._read(f"clusters/{FOLDER}={folder}/_part=cell{cell}"))
+
     def _read(self, path: str) -> Iterator[pa.Table]:
         for file in self.store.get_file_info(FileSelector(f"{self.root}/{path}")):
             if file.extension == "parquet":
@@ -52,7 +58,10 @@ class StoredCells:
 
 
 def store_cells(
-    cells: DataFrame, levels: list[DataFrame], keys: Sequence[str]
+    cells: DataFrame,
+    levels: list[DataFrame],
+    keys: Sequence[str],
+    clusters: DataFrame | None = None,
 ) -> StoredCells | None:
     """Nothing is written or returned if Arrow cannot open the checkpoint folder."""
     folder = scratch_folder(cells.sparkSession, "cells")
@@ -63,10 +72,13 @@ def store_cells(
         return None
     remove_with_stages(target)
     bundles = with_folder(bundled(cells, [*keys, "_cell"]), keys)
-    named = assign(bundles, _part="concat('cell', replace(_cell, '/', '-'))")
+    named = assign(bundles, _part=_PART)
     writer = named.write.option("parquet.enable.dictionary", "false").partitionBy(FOLDER, "_part")
     writer.parquet(f"{folder}/points", compression="none")
     if levels:
         boxes = with_folder(reduce(DataFrame.unionByName, levels), keys)
         boxes.write.partitionBy(FOLDER).parquet(f"{folder}/boxes")
+    if clusters is not None:
+        by_cell = assign(with_folder(clusters, keys), _part=_PART)
+        by_cell.write.partitionBy(FOLDER, "_part").parquet(f"{folder}/clusters")
     return StoredCells(store, root)
