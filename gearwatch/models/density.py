@@ -117,6 +117,11 @@ class DensityFit:
         training = self.points.where(TRAINING)
         return self.factor.search(self.points, training, self.settings.n_neighbors)
 
+    def neighbors_once(self) -> DataFrame:
+        """``neighbors`` for a single reading, which spares storing them."""
+        points = self._points_by_size()
+        return self.factor.search_within(points, TRAINING, self.settings.n_neighbors)
+
     def scores_for(self, neighbor_counts: Sequence[int], level: float | None = None) -> DataFrame:
         """Scores and fitted values for several values of ``n_neighbors``, from one search."""
         points, leave_self_out = self._points_by_size(), self.settings.leave_self_out

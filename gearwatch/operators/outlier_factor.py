@@ -82,6 +82,29 @@ class OutlierFactor:
         """Neighbour lists with one entry to spare."""
         return nearest_neighbors(points, training, *self._search_for(n_neighbors))
 
+    def search_within(self, points: BySize, training: str, n_neighbors: int) -> DataFrame:
+        """``search`` among the ``training`` rows of ``points``, for lists that are read once.
+
+        Lists outweigh their points tenfold, so those of small models are found as they are read.
+        """
+        (small, large), kept, metric, probes = points, self._kept, self.metric, self.probes
+
+        def search_model(rows: pa.Table) -> pa.Table:
+            vectors, trains = matrix(rows["vector"]), rows["_trains"].to_numpy()
+            sides = vectors, vectors[trains]
+            neighbors, distances = search_in_task(*sides, n_neighbors + 1, metric, probes)
+            return extended(
+                rows.select(kept),
+                neighbor_pos=row_lists(rows["pos"].to_numpy()[trains][neighbors]),
+                distances=row_lists(distances),
+            )
+
+        added = "neighbor_pos array<bigint>, distances array<double>"
+        lists = self._per_model(small, training, search_model, added)
+        if large is None:
+            return lists
+        return lists.unionByName(self.search(large, large.where(training), n_neighbors))
+
     def standardized(
         self, rows: Rows, scaler: DataFrame, features: Sequence[str], largest: int
     ) -> BySize:

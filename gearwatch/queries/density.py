@@ -115,13 +115,15 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 @tidy
 def train_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest other training rows of every training row."""
-    return without_self(_fit(spark, data_dir).only(TRAINING).neighbors).select(*_POINT, *_LISTS)
+    found = _fit(spark, data_dir).only(TRAINING).neighbors_once()
+    return without_self(found).select(*_POINT, *_LISTS)
 
 
 @tidy
 def query_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most similar training rows of every row, itself included."""
-    return without_farthest(_fit(spark, data_dir).neighbors).select(*_POINT, "split", *_LISTS)
+    found = _fit(spark, data_dir).neighbors_once()
+    return without_farthest(found).select(*_POINT, "split", *_LISTS)
 
 
 @tidy
